@@ -1,0 +1,69 @@
+"""Inserts, updates and deletes by key on a warehouse table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.sources.warehouse import Warehouse
+
+BUCKET = "key_bucket"
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """The keys that a change concerns, and the buckets they fall in."""
+
+    keys: DataFrame
+    buckets: Sequence[int]
+
+
+class KeyedTable:
+    """A table partitioned by a hash of its key. A change reads and rewrites only the buckets of its keys.
+
+    The number of buckets is fixed by the first write. It defaults to the cluster's number of cores; aim
+    for a few hundred megabytes per bucket.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, key: str, buckets: int | None = None):
+        self.warehouse, self.name, self.key = warehouse, name, key
+        stored = warehouse.notes(name).get("buckets")
+        if stored is None and warehouse.exists(name):
+            raise ValueError(f"{name} was stored whole and can't be changed by key")
+        self.buckets = stored or buckets or warehouse.spark.sparkContext.defaultParallelism
+
+    def exists(self) -> bool:
+        return self.warehouse.exists(self.name)
+
+    def locate(self, rows: DataFrame) -> KeySet:
+        """Find the buckets of the keys in ``rows``. At most one number per bucket is collected."""
+        keys = rows.select(self.key).distinct()
+        if not self.exists():
+            return KeySet(keys, range(self.buckets))
+        return KeySet(keys, sorted(row[0] for row in rows.select(self._bucket()).distinct().collect()))
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        rows = self.warehouse.read(self.name)
+        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(list(buckets)))).drop(BUCKET)
+
+    def rows_of(self, changed: KeySet) -> DataFrame:
+        """The stored rows of the given keys."""
+        return self.read(changed.buckets).join(changed.keys, self.key, "left_semi")
+
+    def merge(self, changed: KeySet, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows`` the only rows of the changed keys. A changed key without a row is deleted."""
+        if self.exists():
+            rows = rows.unionByName(self.read(changed.buckets).join(changed.keys, self.key, "left_anti"))
+        self.rewrite(changed.buckets, rows, notes)
+
+    def rewrite(self, buckets: Sequence[int], rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows`` the whole content of the given buckets."""
+        notes = {**(notes or {}), "buckets": self.buckets}
+        self.warehouse.replace_partitions(self.name, rows.withColumn(BUCKET, self._bucket()), BUCKET, buckets, notes)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
