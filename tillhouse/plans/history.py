@@ -4,35 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import CUSTOMERS, LOAD_TIME, PRODUCTS, Feed
 from tillhouse.operators.changes import validity_periods
 from tillhouse.operators.dedup import keep_latest
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.operators.frames import stack
+from tillhouse.plans.layers import side_by_side
 from tillhouse.sources.raw import BACKFILL_CUTS, read_raw, split_by_time
+from tillhouse.sources.scratch import stored_briefly
+from tillhouse.sources.upsert import Upsert
 from tillhouse.sources.warehouse import Warehouse
 
 
-def merge_history(
-    warehouse: Warehouse, feed: Feed, rows: DataFrame, tracked: Sequence[str], buckets: int | None = None
-) -> DataFrame:
+def merge_history(warehouse: Warehouse, feed: Feed, rows: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """Merge loaded rows into ``history_<feed>``, which follows the ``tracked`` columns, and return the table.
 
     Sightings that changed nothing are kept in ``sightings_<feed>``, because a late row can turn one of them
     into a change. Batches may therefore be cut anywhere, come in any order and be merged again. Only the
     keys in the batch have their versions worked out anew.
     """
-    sightings = KeyedTable(warehouse, f"sightings_{feed.name}", feed.key, buckets)
-    history = KeyedTable(warehouse, f"history_{feed.name}", feed.key, sightings.buckets)
-    seen = rows.select(feed.key, LOAD_TIME, *tracked)
-    concerned = sightings.locate(seen)
-    if sightings.exists():
-        seen = seen.unionByName(sightings.rows_of(concerned))
-    sightings.merge(concerned, keep_latest(seen, [feed.key, LOAD_TIME], tracked))
-    history.merge(concerned, validity_periods(sightings.rows_of(concerned), feed.key, LOAD_TIME, tracked))
-    return history.read()
+    keys, history = rows.select(feed.key), f"history_{feed.name}"
+    sightings = Upsert(warehouse, f"sightings_{feed.name}", keys)
+    seen = stack([rows.select(feed.key, LOAD_TIME, *tracked), *sightings.stored_rows()])
+    with stored_briefly(warehouse.spark, keep_latest(seen, [feed.key, LOAD_TIME], tracked)) as per_load:
+
+        def update_history() -> None:
+            Upsert(warehouse, history, keys).apply(validity_periods(per_load, feed.key, LOAD_TIME, tracked))
+
+        side_by_side(warehouse.spark, [partial(sightings.apply, per_load), update_history])
+    return warehouse.read(history)
 
 
 def dim_customers_scd2(

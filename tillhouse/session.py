@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A few years of monthly folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # The layers run many similar plans; the default of 100 would compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the smaller reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -29,15 +29,15 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 
 
 @contextmanager
-def stored_briefly(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
-    """Like ``materialize``, for jobs that never end: the copy is removed when the block is left."""
-    path = scratch_path(reader, "batch")
+def stored_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for steps that recur for ever: the new folder is removed when the block is left."""
+    path = scratch_path(spark, "batch")
     rows.write.parquet(path)
     try:
-        yield reader.read.schema(rows.schema).parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        written = reader._jvm.org.apache.hadoop.fs.Path(path)
-        written.getFileSystem(reader._jsc.hadoopConfiguration()).delete(written, True)
+        own_folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -2,13 +2,13 @@
 
 Overwriting Parquet in place deletes the old files before the new ones exist, so a failed job would
 leave half a table. Here every write goes to a folder of its own, and a small numbered file then lists
-the folders that make up the table::
+the paths that make up the table::
 
     <root>/<table>/write_id=<id>/[<column>=<value>/]part-*.parquet
     <root>/<table>/_published/00000007.json
 
 A write that stops is never listed, a table can be rebuilt from itself, and running readers keep the
-files they started with. Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
+files they started with. Nothing is ever deleted; ``unused_paths`` tells a retention job what may go.
 Each table must have one writer at a time.
 """
 
@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import Folder
@@ -36,7 +37,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class _Listing:
     number: int
     schema: dict
-    folders: list[str]
+    paths: list[str]
     notes: dict
 
 
@@ -55,15 +56,15 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return bool(self._listing_files(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as last published. Later writes don't change the returned rows."""
+    def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
+        """The table as last published, or some of its files. Later writes don't change the returned rows."""
         listing = self._listing(name)
         if listing is _NEVER_PUBLISHED:
             raise MissingTableError(f"no table {name} in {self.root}")
         schema = StructType.fromJson(listing.schema)
         base = f"{self.root}/{name}"
         reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE_ID, "string")).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in listing.folders]).to(schema)
+        return reader.parquet(*[f"{base}/{path}" for path in (listing.paths if files is None else files)]).to(schema)
 
     def notes(self, name: str) -> dict[str, Any]:
         """The facts that the last write published together with its rows."""
@@ -83,41 +84,44 @@ class Warehouse:
         folders = self.stage(name, lay_out(rows, partition_by, cluster_by), partition_by)
         self._publish(name, previous, rows.schema, folders, notes)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table."""
+    def append(self, name: str, rows: DataFrame, instead_of: Sequence[str] = ()) -> None:
+        """Add rows to an unpartitioned table, and in the same step withdraw the files in ``instead_of``."""
         previous = self._listing(name)
-        self._require_same_shape(name, previous, previous.folders, rows.schema, None)
-        self._publish(name, previous, rows.schema, previous.folders + self.stage(name, rows), previous.notes)
+        self._require_same_shape(name, previous, previous.paths, rows.schema, None)
+        broken_up = {_write_of(file) for file in instead_of}
+        paths = {part for path in previous.paths for part in (self._parts(name, path) if path in broken_up else [path])}
+        kept = sorted(paths.difference(instead_of))
+        self._publish(name, previous, rows.schema, kept + self.stage(name, rows), previous.notes)
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, values: Iterable[Any], notes: Mapping[str, Any] | None = None
-    ) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable[Any]) -> None:
         """Replace, all at once, the partitions with the given values. Those that get no rows are dropped."""
         previous = self._listing(name)
         replaced = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
-        kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
+        kept = [folder for folder in previous.paths if _partition_of(folder) not in replaced]
         self._require_same_shape(name, previous, kept, rows.schema, column)
         written = self.stage(name, lay_out(rows, column), column)
         strays = sorted({_partition_of(folder) for folder in written} - replaced)
         if strays:
             raise ValueError(f"rows for {name} lie outside the partitions being replaced: {', '.join(strays)}")
-        self._publish(name, previous, rows.schema, kept + written, notes)
+        self._publish(name, previous, rows.schema, kept + written, previous.notes)
 
     def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
-        return self._partitions_in(name, folder) if partition_by else [folder]
+        return self._parts(name, folder) if partition_by else [folder]
 
-    def unused_folders(self, name: str) -> list[str]:
-        """Folders of replaced or unfinished writes, safe to expire while no job uses the table."""
-        used = set(self._listing(name).folders)
-        writes = [entry for entry in self._files.names(name) if entry.startswith(f"{_WRITE_ID}=")]
-        folders = [folder for write in writes for folder in self._partitions_in(name, write) or [write]]
-        return [f"{self.root}/{name}/{folder}" for folder in folders if folder not in used]
+    def unused_paths(self, name: str) -> list[str]:
+        """What replaced and unfinished writes have left behind, safe to expire while no job uses the table."""
+        used = set(self._listing(name).paths)
+        partly_used = {_write_of(path) for path in used}
+        writes = [entry for entry in self._files.names(name) if entry.startswith(_WRITE_ID) and entry not in used]
+        paths = [path for write in writes for path in (self._parts(name, write) if write in partly_used else [write])]
+        return [f"{self.root}/{name}/{path}" for path in paths if path not in used]
 
-    def _partitions_in(self, name: str, folder: str) -> list[str]:
-        return [f"{folder}/{entry}" for entry in self._files.names(f"{name}/{folder}") if "=" in entry]
+    def _parts(self, name: str, write: str) -> list[str]:
+        """The partition folders or the data files of one write."""
+        return [f"{write}/{entry}" for entry in self._files.names(f"{name}/{write}") if entry[0] not in "_."]
 
     def _listing_files(self, name: str) -> list[str]:
         return [entry for entry in self._files.names(f"{name}/_published") if entry.endswith(".json")]
@@ -129,9 +133,9 @@ class Warehouse:
         return _Listing(**json.loads(self._files.read_text(f"{name}/_published/{files[-1]}")))
 
     def _publish(
-        self, name: str, previous: _Listing, schema: StructType, folders: list[str], notes: Mapping[str, Any] | None
+        self, name: str, previous: _Listing, schema: StructType, paths: list[str], notes: Mapping[str, Any] | None
     ) -> None:
-        listing = _Listing(previous.number + 1, schema.toNullable().jsonValue(), folders, dict(notes or {}))
+        listing = _Listing(previous.number + 1, schema.toNullable().jsonValue(), paths, dict(notes or {}))
         self._files.create_text(f"{name}/_published/{listing.number:08}.json", json.dumps(asdict(listing)))
 
     @staticmethod
@@ -147,5 +151,16 @@ class Warehouse:
             raise ValueError(f"{name} holds {stored}, not {added}")
 
 
-def _partition_of(folder: str) -> str:
-    return unquote(folder.partition("/")[2])
+def source_file() -> Column:
+    """The file that a row of an unpartitioned table was read from, as ``read`` and ``append`` name it."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
+def _write_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
+def _partition_of(path: str) -> str:
+    """The ``column=value`` that a path stands for; empty text if the table has no partitions."""
+    part = path.partition("/")[2]
+    return unquote(part) if "=" in part else ""

@@ -13,12 +13,13 @@ from tillhouse.feeds import LOAD_TIME, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.functions.dates import month_key
 from tillhouse.functions.money import line_total, sum_money, to_money
 from tillhouse.operators.cleanse import any_of, latest, passes_rules, value_faults
-from tillhouse.operators.frames import cached, named, stack
+from tillhouse.operators.frames import named, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import each_day
 from tillhouse.plans.bronze import BATCH_ID
 from tillhouse.plans.silver import store_silver
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.scratch import stored_briefly
+from tillhouse.sources.upsert import Upsert
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import already_holds, each_batch, load_periods, replay
 
@@ -35,18 +36,17 @@ def track_revenue(warehouse: Warehouse, lines: DataFrame, orders: DataFrame, pro
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        booked = KeyedTable(warehouse, BOOKED_LINES, ORDER_ITEMS.key)
-        concerned = booked.locate(batch)
-        old = [booked.rows_of(concerned)] if booked.exists() else []
+        booked = Upsert(warehouse, BOOKED_LINES, batch.select(ORDER_ITEMS.key))
+        old = booked.stored_rows()
         winners = latest(stack(rows.select(*batch.columns) for rows in [batch, *old]), ORDER_ITEMS)
-        with cached(_book(winners, orders, products)) as new:
+        with stored_briefly(warehouse.spark, _book(winners, orders, products)) as new:
             # The totals go first, because their change can only be worked out while the old bookings exist.
             if not already_holds(warehouse, LIVE_REVENUE, batch_id):
                 entries = [_entries(new, 1), *[_entries(rows, -1) for rows in old]]
                 if warehouse.exists(LIVE_REVENUE):
                     entries.append(warehouse.read(LIVE_REVENUE))
                 warehouse.replace(LIVE_REVENUE, _add_up(stack(entries)), notes={BATCH_ID: batch_id})
-            booked.merge(concerned, new)
+            booked.apply(new)
 
     return each_batch(lines, warehouse, "track_revenue", store)
 

@@ -12,11 +12,10 @@ from tillhouse.feeds import CUSTOMERS, LOAD_TIME, ORDERS
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.text import first_label
 from tillhouse.operators.cleanse import accept, latest
-from tillhouse.operators.frames import cached
 from tillhouse.plans.bronze import BATCH_ID
 from tillhouse.shop import derive_shop
-from tillhouse.sources.keyed import BUCKET, KeyedTable
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, stored_briefly
+from tillhouse.sources.upsert import Upsert
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import already_holds, append_once, each_batch, load_periods, replay
 
@@ -35,8 +34,8 @@ def upsert_orders(warehouse: Warehouse, orders: DataFrame, customers: DataFrame)
     """
 
     def store(winners: DataFrame, _: int) -> None:
-        silver = KeyedTable(warehouse, "silver_orders", ORDERS.key)
-        silver.merge(silver.locate(winners), accept(winners, ORDERS, {CUSTOMERS.name: customers}))
+        clean = accept(winners, ORDERS, {CUSTOMERS.name: customers})
+        Upsert(warehouse, "silver_orders", winners.select(ORDERS.key)).apply(clean)
 
     return each_batch(latest(orders, ORDERS), warehouse, "upsert_orders", store, "update")
 
@@ -45,7 +44,7 @@ def stream_silver_upsert(spark: SparkSession, source: str) -> DataFrame:
     """Replay all orders through ``upsert_orders`` and return the stored table."""
     customers = materialize(derive_shop(spark, source).silver(CUSTOMERS).select(CUSTOMERS.key), "customers")
     warehouse = replay(partial(upsert_orders, customers=customers), load_periods(spark, source, ORDERS))
-    return warehouse.read("silver_orders").drop(BUCKET)
+    return warehouse.read("silver_orders")
 
 
 def close_days(warehouse: Warehouse, orders: DataFrame, allowance_days: int = 3) -> DataStreamWriter:
@@ -66,12 +65,13 @@ def close_days(warehouse: Warehouse, orders: DataFrame, allowance_days: int = 3)
         reasons = {"no_date": day.isNull(), "day_closed": day < F.greatest(oldest_allowed, was_open_from)}
         routed = batch.withColumns({"day": day, "reason": first_label(reasons)})
 
-        pending = routed.where(F.isnull("reason")).select("day", "order_id", F.lit(1).alias("rows"))
+        in_time = routed.where(F.isnull("reason")).select("day", "order_id", F.lit(1).alias("rows"))
         if warehouse.exists(OPEN_ORDERS):
-            pending = pending.unionByName(warehouse.read(OPEN_ORDERS))
+            in_time = in_time.unionByName(warehouse.read(OPEN_ORDERS))
         open_from = batch.agg(F.greatest(F.max(oldest_allowed), was_open_from).cast("string")).first()[0]
         closes = F.col("day") < F.lit(open_from).cast("date")
-        with cached(pending.groupBy("day", "order_id").agg(F.sum("rows").alias("rows"))) as pending:
+        per_order = in_time.groupBy("day", "order_id").agg(F.sum("rows").alias("rows"))
+        with stored_briefly(warehouse.spark, per_order) as pending:
             totals = pending.where(closes).groupBy("day").agg(F.count("*").alias("orders"), F.sum("rows").alias("rows"))
             append_once(warehouse, batch_id, {CLOSED_DAYS: totals, CORRECTIONS: routed.where(F.isnotnull("reason"))})
             # Published last: until then, a repeat of the batch starts from the same open days.

@@ -11,11 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.feeds import LOAD_TIME, ORDERS, PAYMENTS
 from tillhouse.functions.text import first_label
 from tillhouse.operators.cleanse import fault_names, flag_faults, passes_rules
-from tillhouse.operators.frames import cached, no_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.bronze import BATCH_ID
 from tillhouse.shop import derive_shop
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, stored_briefly
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import append_once, each_batch, load_periods, replay
 
@@ -53,22 +52,26 @@ def route_payments(warehouse: Warehouse, payments: DataFrame, clean_orders: Data
     def store(batch: DataFrame, batch_id: int) -> None:
         reason = first_label({name: F.col(name) for name in fault_names(PAYMENTS)}).alias("reason")
         flagged = flag_faults(batch, PAYMENTS, {ORDERS.name: clean_orders})
-        with cached(flagged.select(*batch.columns, reason)) as judged:
+        with stored_briefly(warehouse.spark, flagged.select(*batch.columns, reason)) as judged:
             accepted, rejected = judged.where(F.isnull("reason")).drop("reason"), judged.where(F.isnotnull("reason"))
             append_once(warehouse, batch_id, {ACCEPTED_PAYMENTS: accepted, QUARANTINED_PAYMENTS: rejected})
 
     return each_batch(payments, warehouse, "route_payments", store)
 
 
-def stream_payment_quarantine(spark: SparkSession, source: str) -> DataFrame:
-    """Replay all payments through ``route_payments`` and return both tables, each row with its route."""
-    orders = materialize(derive_shop(spark, source).silver(ORDERS).select(ORDERS.key), "clean-orders")
-    warehouse = replay(partial(route_payments, clean_orders=orders), load_periods(spark, source, PAYMENTS))
+def routed_payments(warehouse: Warehouse) -> DataFrame:
+    """Both tables together, each row with its ``route`` and ``reason``."""
     accepted = warehouse.read(ACCEPTED_PAYMENTS).withColumn("route", F.lit("accepted"))
     rejected = warehouse.read(QUARANTINED_PAYMENTS).withColumn("route", F.lit("quarantined"))
     return accepted.unionByName(rejected, allowMissingColumns=True).select(*PAYMENTS.columns, LOAD_TIME, "route", "reason")
 
 
+def stream_payment_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Replay all payments through ``route_payments`` and return where each row went."""
+    orders = materialize(derive_shop(spark, source).silver(ORDERS).select(ORDERS.key), "clean-orders")
+    return routed_payments(replay(partial(route_payments, clean_orders=orders), load_periods(spark, source, PAYMENTS)))
+
+
 def match_payments(
     warehouse: Warehouse, orders: DataFrame, payments: DataFrame, days_before: int = 2, days_after: int = 7
 ) -> DataStreamWriter:
@@ -86,7 +89,7 @@ def match_payments(
     reach = max(days_before, days_after)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        earlier = no_rows(warehouse.spark, batch.schema)
+        earlier = batch.where(F.lit(False))
         if warehouse.exists(SEEN_LOADS):
             days = {row.day + shift for row in batch.select("day").distinct().collect() for shift in range(-reach, reach + 1)}
             seen = warehouse.read(SEEN_LOADS).where((F.col(BATCH_ID) < batch_id) & F.col("day").isin(days))

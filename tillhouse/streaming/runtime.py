@@ -36,7 +36,7 @@ def each_batch(
             return
         # An aggregate's batch must be computed exactly once, since that is what commits its state. It also belongs
         # to a session without adaptive execution, and reading it back in ours restores skew handling.
-        with stored_briefly(batch, warehouse.spark) as rows:
+        with stored_briefly(warehouse.spark, batch) as rows:
             store(rows, batch_id)
 
     checkpoint = f"{warehouse.root}/_checkpoints/{name}"

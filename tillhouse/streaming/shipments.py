@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.feeds import LOAD_TIME, SHIPMENTS
 from tillhouse.operators.cleanse import convert, passes_rules
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.upsert import Upsert
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import each_batch, load_periods, replay
 
@@ -36,8 +36,7 @@ def track_parcels(warehouse: Warehouse, shipments: DataFrame) -> DataStreamWrite
     )
 
     def store(changed: DataFrame, _: int) -> None:
-        parcels = KeyedTable(warehouse, PARCELS, SHIPMENTS.key)
-        parcels.merge(parcels.locate(changed), changed)
+        Upsert(warehouse, PARCELS, changed.select(SHIPMENTS.key)).apply(changed)
 
     return each_batch(states, warehouse, "track_parcels", store, "update")
 
@@ -47,7 +46,7 @@ def parcel_states(warehouse: Warehouse, silent_days: int = 14) -> DataFrame:
 
     The flag is set on reading, since it changes with every batch for parcels that the batch doesn't mention.
     """
-    parcels = KeyedTable(warehouse, PARCELS, SHIPMENTS.key).read()
+    parcels = warehouse.read(PARCELS)
     silence = parcels.agg(F.max("last_report_at")).scalar() - F.col("last_report_at")
     return parcels.withColumn("stalled", F.isnull("delivered_at") & (silence > F.make_dt_interval(F.lit(silent_days))))
 

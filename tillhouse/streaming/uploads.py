@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.feeds import FEEDS
 from tillhouse.operators.deliveries import judge_files, refused_files, text_records
-from tillhouse.operators.frames import cached, labelled, stack
+from tillhouse.operators.frames import labelled, stack
 from tillhouse.plans.deliveries import REFUSED_FILES
 from tillhouse.sources.raw import BACKFILL_CUTS, read_deliveries, split_by_time
+from tillhouse.sources.scratch import stored_briefly
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import append_once, each_batch, replay
 
@@ -19,7 +20,7 @@ def ingest_uploads(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
     """Append each accepted file's rows, as text, to ``bronze_<feed>``, and record the others in ``refused_files``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(judge_files(batch)) as judged:
+        with stored_briefly(warehouse.spark, judge_files(batch)) as judged:
             tables = {
                 f"bronze_{name}": text_records(judged, feed).select(*feed.columns, "file_id", "row_no", "arrived_at")
                 for name, feed in FEEDS.items()
