@@ -18,7 +18,7 @@ def run_duckdb(statement: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source}/{name}.parquet')")
-        return connection.execute(with_definitions(statement)).to_arrow_table()
+        return connection.sql(with_definitions(statement)).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -50,7 +50,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure,
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k"})
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
     rows = spark.range(0, 40_000, 1, 8).selectExpr(f"CAST(if(id < 30000, 0, id) AS {kind}) AS sku", "xxhash64(id) AS load")
-    table = spark.range(40_000).selectExpr(f"CAST(id AS {kind}) AS sku").groupBy("sku").count()
+    # Only even keys have a partner, so that every kind of join returns rows and stays in the final plan.
+    table = spark.range(0, 80_000, 2).selectExpr(f"CAST(id AS {kind}) AS sku").groupBy("sku").count()
     joined = lookup(rows, table, "sku", how)
     totals = joined.groupBy("sku").agg(*map(F.max, joined.columns[1:]))
     totals.collect()

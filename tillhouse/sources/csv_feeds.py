@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Folder
@@ -32,12 +33,14 @@ class CsvFeeds:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read a feed. A file whose header differs from the others fails the read instead of shifting columns."""
-        return spark.read.options(**_DIALECT).csv(
-            f"{self.folder}/{name}.csv",
-            inferSchema=self.infer_types,
-            multiLine=self.multi_line,
-            enforceSchema=False,
-        )
+        reader = spark.read.options(**_DIALECT, multiLine=self.multi_line, enforceSchema=False)
+        try:
+            return reader.csv(f"{self.folder}/{name}.csv", inferSchema=self.infer_types)
+        except AnalysisException as fault:
+            if fault.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A folder without files reads like a file without bytes: no columns and no rows.
+            return spark.range(0).select()
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Export rows as a new feed. Reading it back changes nothing except that empty text becomes null."""
