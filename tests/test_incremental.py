@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from tests.faults import DyingWarehouse, Killed
 from tests.made_up import EARLY, LATE, frame, random_batches, tuples
 from tillhouse.expected import expected_sql
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, STAR_FEEDS
+from tillhouse.plans.fact_refresh import affected_lines, fact_incremental_refresh, refresh_fact
 from tillhouse.plans.gold import FACT, publish_fact
 from tillhouse.plans.history import dim_customers_scd2, merge_history
-from tillhouse.plans.incremental import merge_batch, refresh_fact
+from tillhouse.plans.incremental import merge_batch
 from tillhouse.plans.layers import RunFailedError
 from tillhouse.plans.silver import build_silver
+from tillhouse.shop import derive_shop
 from tillhouse.sources.raw import read_history, read_raw
 
 
@@ -85,3 +89,28 @@ def test_only_changed_months_are_written(spark, warehouse):
     ]
     assert ["2023-01" in file for file in old_files & new_files] == [True]
     assert refresh(*moved)[1] == new_files
+
+
+def test_a_line_is_affected_only_by_loads_that_can_change_its_row(spark):
+    history = batch_of(
+        spark,
+        customers=[(1, "Ava", None, EARLY), (1, "Bel", None, LATE), (2, "Ava", None, LATE)],
+        products=[(1, 1, 1, 2.0, EARLY), (1, 1, 1, 3.0, LATE), (2, 1, 1, 2.0, EARLY), (2, 1, 1, 0.0, LATE)],
+        orders=[(1, 1, 1, None, None, EARLY), (2, 2, 1, None, None, EARLY), (3, 1, 1, None, None, LATE)],
+        order_items=[
+            (10, 1, 1, 1, 2.0, EARLY),
+            (11, 1, 1, 1, 2.0, LATE),
+            (12, 1, 2, 1, 2.0, EARLY),
+            (13, 2, 1, 1, 2.0, EARLY),
+            (14, 3, 1, 1, 2.0, EARLY),
+        ],
+    )
+    assert tuples(affected_lines(spark, history, LATE)) == [(11,), (12,), (13,), (14,)]
+
+
+def test_a_fact_that_holds_some_of_the_new_loads_ends_as_the_full_rebuild(spark, warehouse, messy):
+    warehouse.replace(FACT, derive_shop(spark, messy, date(2023, 8, 1)).fact(), partition_by="order_month")
+    fact_incremental_refresh(spark, messy, warehouse.root, since=date(2023, 1, 2))
+    assert_same_table(warehouse.read(FACT), run_duckdb(f"WITH $layers FROM {FACT}", messy))
+    again = fact_incremental_refresh(spark, messy, warehouse.root, since=date(2023, 1, 2))
+    assert tuples(again.select("action").distinct()) == [("untouched",)]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import frame, tuples
-from tillhouse.operators.changes import change_feed, partition_changes
+from tillhouse.operators.changes import change_feed, changed_partitions
 from tillhouse.operators.graph import connected_components, page_rank
 from tillhouse.operators.itemsets import frequent_sets, pair_counts
 from tillhouse.operators.joins import as_of, with_parent, without_parent
@@ -118,12 +118,8 @@ def test_change_feed_treats_null_as_a_value(spark):
     ]
 
 
-def test_a_partition_differs_when_a_value_moves_to_the_next_column(spark):
-    old = frame(spark, "part string, a int, b int", (None, 1, 1), ("moved", None, 5), ("old", 1, 1))
-    new = frame(spark, "part string, a int, b int", (None, 1, 1), ("moved", 5, None), ("new", 1, 1))
-    assert tuples(partition_changes(old, new, "part")) == [
-        (None, 1, "untouched"),
-        ("moved", 1, "replaced"),
-        ("new", 0, "added"),
-        ("old", 1, "removed"),
-    ]
+def test_a_partition_differs_when_a_row_repeats_or_a_value_moves_to_the_next_column(spark):
+    schema, kept = "part string, a int, b int", [(None, 1, 1), ("doubled", 1, 1)]
+    old = frame(spark, schema, *kept, ("moved", None, 5), ("old", 1, 1))
+    new = frame(spark, schema, *kept, ("doubled", 1, 1), ("moved", 5, None), ("new", 1, 1))
+    assert tuples(changed_partitions(old, new, "part")) == [("doubled",), ("moved",), ("new",), ("old",)]

@@ -13,7 +13,7 @@ from tests.made_up import frame, tuples
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import CHECKPOINT_SETTING, scratch_path, stored_briefly
 from tillhouse.sources.store import MissingTableError
-from tillhouse.sources.upsert import Upsert
+from tillhouse.sources.upsert import changing
 from tillhouse.sources.warehouse import Warehouse
 
 SCHEMA = "shelf string, sku bigint"
@@ -81,16 +81,36 @@ def test_clustering_gives_each_file_its_own_sorted_range(spark, warehouse, confi
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
     warehouse.replace("stock", spark.range(0, 8, 1, 4).selectExpr("'old' AS shelf", "id AS sku"))
     before = files_of(warehouse.read("stock"))
-    change = Upsert(warehouse, "stock", frame(spark, "sku bigint", (0,), (2,), (2,), (9,)))
-    assert [tuples(rows) for rows in change.stored_rows()] == [[("old", 0), ("old", 2)]]
+    with changing(warehouse, "stock", frame(spark, "sku bigint", (0,), (2,), (2,), (9,))) as change:
+        assert [tuples(rows) for rows in change.stored_rows] == [[("old", 0), ("old", 2)]]
+        assert tuples(change.write(frame(spark, SCHEMA, ("new", 0), ("new", 9)))) == [("new", 0), ("new", 9)]
+        assert files_of(warehouse.read("stock")) == before
 
-    change.apply(frame(spark, SCHEMA, ("new", 0), ("new", 9)))
     after = files_of(warehouse.read("stock"))
     assert tuples(warehouse.read("stock")) == [("new", 0), ("new", 9), *[("old", sku) for sku in (1, 3, 4, 5, 6, 7)]]
     assert len(before & after) == 2
     assert set(map(Path, warehouse.unused_paths("stock"))) == before - after
 
 
+def test_a_change_whose_block_fails_is_never_seen(spark, warehouse):
+    warehouse.replace("stock", frame(spark, SCHEMA, ("old", 1)))
+    with pytest.raises(Killed), changing(warehouse, "stock", frame(spark, "sku bigint", (1,))) as change:
+        change.write(frame(spark, SCHEMA, ("new", 1)))
+        raise Killed
+    assert tuples(warehouse.read("stock")) == [("old", 1)]
+
+
+def test_compacting_keeps_rows_notes_and_partitions(spark, warehouse):
+    for sku in range(11):
+        warehouse.append("stock", frame(spark, SCHEMA, ("a", sku)), {"last_sku": sku})
+    warehouse.replace("shelves", frame(spark, SCHEMA, ("a", 1), ("b", 2)), partition_by="shelf")
+    for name in ("stock", "shelves"):
+        warehouse.compact(name)
+    assert tuples(warehouse.read("stock")) == [("a", sku) for sku in range(11)]
+    assert (len(files_of(warehouse.read("stock"))), warehouse.notes("stock")) == (1, {"last_sku": 10})
+    assert {file.parent.name for file in files_of(warehouse.read("shelves"))} == {"shelf=a", "shelf=b"}
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "first")

@@ -16,6 +16,7 @@ from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS,
 from tillhouse.plans.silver import store_silver
 from tillhouse.sources.raw import read_deliveries, read_raw
 from tillhouse.streaming import lines, orders, payments, shipments, uploads
+from tillhouse.streaming.runtime import append_once
 
 
 @pytest.fixture
@@ -114,3 +115,11 @@ def test_a_closed_day_never_changes(spark, warehouse, run_with_crash, table):
         (date(2023, 3, 4), "closed", 2, 3, 0),
         (date(2099, 12, 31), "open", 1, 1, 0),
     ]
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, warehouse):
+    for batch_id in (0, 1, 1):
+        append_once(warehouse, batch_id, {"ticks": spark.range(1)})
+    with pytest.raises(ValueError, match="checkpoint has been reset"):
+        append_once(warehouse, 0, {"ticks": spark.range(1)})
+    assert tuples(warehouse.read("ticks")) == [(0, 0), (0, 1)]

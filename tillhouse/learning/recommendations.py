@@ -20,7 +20,7 @@ from tillhouse.operators.graph import both_ways
 from tillhouse.operators.itemsets import pair_counts
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import totals_before
-from tillhouse.plans.layers import side_by_side
+from tillhouse.parallel import side_by_side
 from tillhouse.shop import Source, open_shop
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +11,8 @@ from tillhouse.feeds import CUSTOMERS, LOAD_TIME, PRODUCTS, Feed
 from tillhouse.operators.changes import validity_periods
 from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.frames import stack
-from tillhouse.plans.layers import side_by_side
 from tillhouse.sources.raw import BACKFILL_CUTS, read_raw, split_by_time
-from tillhouse.sources.scratch import stored_briefly
-from tillhouse.sources.upsert import Upsert
+from tillhouse.sources.upsert import changing, upsert
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -27,14 +24,10 @@ def merge_history(warehouse: Warehouse, feed: Feed, rows: DataFrame, tracked: Se
     keys in the batch have their versions worked out anew.
     """
     keys, history = rows.select(feed.key), f"history_{feed.name}"
-    sightings = Upsert(warehouse, f"sightings_{feed.name}", keys)
-    seen = stack([rows.select(feed.key, LOAD_TIME, *tracked), *sightings.stored_rows()])
-    with stored_briefly(warehouse.spark, keep_latest(seen, [feed.key, LOAD_TIME], tracked)) as per_load:
-
-        def update_history() -> None:
-            Upsert(warehouse, history, keys).apply(validity_periods(per_load, feed.key, LOAD_TIME, tracked))
-
-        side_by_side(warehouse.spark, [partial(sightings.apply, per_load), update_history])
+    with changing(warehouse, f"sightings_{feed.name}", keys) as sightings:
+        seen = stack([rows.select(feed.key, LOAD_TIME, *tracked), *sightings.stored_rows])
+        per_load = sightings.write(keep_latest(seen, [feed.key, LOAD_TIME], tracked))
+        upsert(warehouse, history, keys, validity_periods(per_load, feed.key, LOAD_TIME, tracked))
     return warehouse.read(history)
 
 

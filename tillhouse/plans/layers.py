@@ -71,14 +71,6 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
-    """Make independent writes at the same time. Once all have ended, the first failure is raised."""
-    with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for future in futures:
-        future.result()
-
-
 def run_layer(
     spark: SparkSession, layer: str, steps: Mapping[str, Step], parents: Mapping[str, Iterable[str]] | None = None
 ) -> list[Outcome]:

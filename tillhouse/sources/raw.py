@@ -37,6 +37,11 @@ def loaded_before(rows: DataFrame, cut: date | datetime) -> DataFrame:
     return rows.where(F.col(LOAD_TIME) < moment(cut))
 
 
+def loaded_since(rows: DataFrame, cut: date | datetime) -> DataFrame:
+    """The rows that were loaded at or after a time."""
+    return rows.where(F.col(LOAD_TIME) >= moment(cut))
+
+
 def split_by_time(rows: DataFrame, cuts: Sequence[date | datetime], column: str = LOAD_TIME) -> list[DataFrame]:
     """Cut rows into consecutive periods. Every row is in exactly one; a cut belongs to the period it starts."""
     periods = []

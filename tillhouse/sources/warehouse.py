@@ -33,6 +33,19 @@ _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written under a table's ``folder``, in ``paths`` that no reader of the table looks at yet."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    paths: list[str]
+
+    def read(self) -> DataFrame:
+        return _read_paths(self.spark, self.folder, self.schema, self.paths)
+
+
 @dataclass(frozen=True)
 class _Listing:
     number: int
@@ -40,6 +53,11 @@ class _Listing:
     paths: list[str]
     notes: dict
 
+    @property
+    def partition_column(self) -> str | None:
+        partition = _partition_of(self.paths[0]) if self.paths else ""
+        return partition.partition("=")[0] or None
+
 
 _NEVER_PUBLISHED = _Listing(0, {}, [], {})
 
@@ -54,20 +72,18 @@ class Warehouse:
         self.root = self._files.location
 
     def exists(self, name: str) -> bool:
-        return bool(self._listing_files(name))
+        return self._files.last_name(f"{name}/_published", ".json") is not None
 
     def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
         """The table as last published, or some of its files. Later writes don't change the returned rows."""
         listing = self._listing(name)
         if listing is _NEVER_PUBLISHED:
             raise MissingTableError(f"no table {name} in {self.root}")
-        schema = StructType.fromJson(listing.schema)
-        base = f"{self.root}/{name}"
-        reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE_ID, "string")).option("basePath", base)
-        return reader.parquet(*[f"{base}/{path}" for path in (listing.paths if files is None else files)]).to(schema)
+        paths = listing.paths if files is None else files
+        return _read_paths(self.spark, f"{self.root}/{name}", StructType.fromJson(listing.schema), paths)
 
     def notes(self, name: str) -> dict[str, Any]:
-        """The facts that the last write published together with its rows."""
+        """The facts that were published together with the table's rows."""
         return dict(self._listing(name).notes)
 
     def replace(
@@ -81,38 +97,51 @@ class Warehouse:
     ) -> None:
         """Create the table or replace all its rows."""
         previous = self._listing(name)
-        folders = self.stage(name, lay_out(rows, partition_by, cluster_by), partition_by)
-        self._publish(name, previous, rows.schema, folders, notes)
+        draft = self.stage(name, lay_out(rows, partition_by, cluster_by), partition_by)
+        self._publish(name, previous, draft.schema, draft.paths, notes or {})
 
-    def append(self, name: str, rows: DataFrame, instead_of: Sequence[str] = ()) -> None:
-        """Add rows to an unpartitioned table, and in the same step withdraw the files in ``instead_of``."""
-        previous = self._listing(name)
-        self._require_same_shape(name, previous, previous.paths, rows.schema, None)
+    def append(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Add rows to an unpartitioned table."""
+        self.add_drafts(name, [self.stage(name, rows)], notes=notes)
+
+    def add_drafts(
+        self, name: str, drafts: Sequence[Draft], instead_of: Sequence[str] = (), notes: Mapping[str, Any] | None = None
+    ) -> None:
+        """Add staged rows to an unpartitioned table, and in the same step withdraw the files in ``instead_of``."""
+        previous, schema = self._listing(name), drafts[0].schema
+        _require_same_shape(name, previous, schema, None)
         broken_up = {_write_of(file) for file in instead_of}
         paths = {part for path in previous.paths for part in (self._parts(name, path) if path in broken_up else [path])}
-        kept = sorted(paths.difference(instead_of))
-        self._publish(name, previous, rows.schema, kept + self.stage(name, rows), previous.notes)
+        paths = sorted(paths.difference(instead_of)) + [path for draft in drafts for path in draft.paths]
+        self._publish(name, previous, schema, paths, {**previous.notes, **(notes or {})})
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable[Any]) -> None:
         """Replace, all at once, the partitions with the given values. Those that get no rows are dropped."""
         previous = self._listing(name)
         replaced = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
         kept = [folder for folder in previous.paths if _partition_of(folder) not in replaced]
-        self._require_same_shape(name, previous, kept, rows.schema, column)
-        written = self.stage(name, lay_out(rows, column), column)
-        strays = sorted({_partition_of(folder) for folder in written} - replaced)
-        if strays:
+        if kept:
+            _require_same_shape(name, previous, rows.schema, column)
+        # The rows of a single partition need no shuffle to be kept together.
+        written = self.stage(name, lay_out(rows, column) if len(replaced) > 1 else rows, column).paths
+        if strays := sorted({_partition_of(folder) for folder in written} - replaced):
             raise ValueError(f"rows for {name} lie outside the partitions being replaced: {', '.join(strays)}")
         self._publish(name, previous, rows.schema, kept + written, previous.notes)
 
-    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        """Write rows where no reader looks yet, and return the folders that hold them."""
-        folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
-        return self._parts(name, folder) if partition_by else [folder]
+    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Draft:
+        """Write rows for a table without publishing them."""
+        folder, write = f"{self.root}/{name}", f"{_WRITE_ID}={uuid.uuid4().hex}"
+        rows.write.parquet(f"{folder}/{write}", partitionBy=partition_by)
+        return Draft(self.spark, folder, rows.schema.toNullable(), self._parts(name, write) if partition_by else [write])
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many small batches into full-sized files."""
+        listing, rows = self._listing(name), self.read(name)
+        column = listing.partition_column
+        self.replace(name, rows if column else rows.hint("rebalance"), partition_by=column, notes=listing.notes)
 
     def unused_paths(self, name: str) -> list[str]:
-        """What replaced and unfinished writes have left behind, safe to expire while no job uses the table."""
+        """The data that replaced and unfinished writes have left behind, safe to expire while no job uses the table."""
         used = set(self._listing(name).paths)
         partly_used = {_write_of(path) for path in used}
         writes = [entry for entry in self._files.names(name) if entry.startswith(_WRITE_ID) and entry not in used]
@@ -123,39 +152,39 @@ class Warehouse:
         """The partition folders or the data files of one write."""
         return [f"{write}/{entry}" for entry in self._files.names(f"{name}/{write}") if entry[0] not in "_."]
 
-    def _listing_files(self, name: str) -> list[str]:
-        return [entry for entry in self._files.names(f"{name}/_published") if entry.endswith(".json")]
-
     def _listing(self, name: str) -> _Listing:
-        files = self._listing_files(name)
-        if not files:
+        newest = self._files.last_name(f"{name}/_published", ".json")
+        if newest is None:
             return _NEVER_PUBLISHED
-        return _Listing(**json.loads(self._files.read_text(f"{name}/_published/{files[-1]}")))
+        return _Listing(**json.loads(self._files.read_text(f"{name}/_published/{newest}")))
 
     def _publish(
-        self, name: str, previous: _Listing, schema: StructType, paths: list[str], notes: Mapping[str, Any] | None
+        self, name: str, previous: _Listing, schema: StructType, paths: list[str], notes: Mapping[str, Any]
     ) -> None:
-        listing = _Listing(previous.number + 1, schema.toNullable().jsonValue(), paths, dict(notes or {}))
+        listing = _Listing(previous.number + 1, schema.toNullable().jsonValue(), paths, dict(notes))
         self._files.create_text(f"{name}/_published/{listing.number:08}.json", json.dumps(asdict(listing)))
 
-    @staticmethod
-    def _require_same_shape(
-        name: str, previous: _Listing, kept: list[str], schema: StructType, partition_by: str | None
-    ) -> None:
-        if not kept:
-            return
-        if _partition_of(kept[0]).partition("=")[0] != (partition_by or ""):
-            raise ValueError(f"{name} is partitioned differently from the rows being added")
-        stored, added = StructType.fromJson(previous.schema).simpleString(), schema.simpleString()
-        if stored != added:
-            raise ValueError(f"{name} holds {stored}, not {added}")
-
 
 def source_file() -> Column:
-    """The file that a row of an unpartitioned table was read from, as ``read`` and ``append`` name it."""
+    """The file that a row of an unpartitioned table was read from, as ``read`` and ``add_drafts`` name it."""
     return F.substring_index("_metadata.file_path", "/", -2)
 
 
+def _read_paths(spark: SparkSession, folder: str, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    reader = spark.read.schema(StructType(list(schema)).add(_WRITE_ID, "string")).option("basePath", folder)
+    return reader.parquet(*[f"{folder}/{path}" for path in paths]).to(schema)
+
+
+def _require_same_shape(name: str, stored: _Listing, schema: StructType, partition_by: str | None) -> None:
+    if not stored.paths:
+        return
+    if stored.partition_column != partition_by:
+        raise ValueError(f"{name} is partitioned differently from the rows being added")
+    held, added = StructType.fromJson(stored.schema).simpleString(), schema.simpleString()
+    if held != added:
+        raise ValueError(f"{name} holds {held}, not {added}")
+
+
 def _write_of(path: str) -> str:
     return path.partition("/")[0]
 

@@ -18,8 +18,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import each_day
 from tillhouse.plans.bronze import BATCH_ID
 from tillhouse.plans.silver import store_silver
-from tillhouse.sources.scratch import stored_briefly
-from tillhouse.sources.upsert import Upsert
+from tillhouse.sources.upsert import changing
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import already_holds, each_batch, load_periods, replay
 
@@ -36,17 +35,16 @@ def track_revenue(warehouse: Warehouse, lines: DataFrame, orders: DataFrame, pro
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        booked = Upsert(warehouse, BOOKED_LINES, batch.select(ORDER_ITEMS.key))
-        old = booked.stored_rows()
-        winners = latest(stack(rows.select(*batch.columns) for rows in [batch, *old]), ORDER_ITEMS)
-        with stored_briefly(warehouse.spark, _book(winners, orders, products)) as new:
-            # The totals go first, because their change can only be worked out while the old bookings exist.
+        # The totals are published first, because their change can only be worked out while the old bookings exist.
+        with changing(warehouse, BOOKED_LINES, batch.select(ORDER_ITEMS.key)) as bookings:
+            old = bookings.stored_rows
+            winners = latest(stack(rows.select(*batch.columns) for rows in [batch, *old]), ORDER_ITEMS)
+            new = bookings.write(_book(winners, orders, products))
             if not already_holds(warehouse, LIVE_REVENUE, batch_id):
                 entries = [_entries(new, 1), *[_entries(rows, -1) for rows in old]]
                 if warehouse.exists(LIVE_REVENUE):
                     entries.append(warehouse.read(LIVE_REVENUE))
                 warehouse.replace(LIVE_REVENUE, _add_up(stack(entries)), notes={BATCH_ID: batch_id})
-            booked.apply(new)
 
     return each_batch(lines, warehouse, "track_revenue", store)
 

@@ -15,7 +15,7 @@ from tillhouse.operators.cleanse import accept, latest
 from tillhouse.plans.bronze import BATCH_ID
 from tillhouse.shop import derive_shop
 from tillhouse.sources.scratch import materialize, stored_briefly
-from tillhouse.sources.upsert import Upsert
+from tillhouse.sources.upsert import upsert
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import already_holds, append_once, each_batch, load_periods, replay
 
@@ -35,7 +35,7 @@ def upsert_orders(warehouse: Warehouse, orders: DataFrame, customers: DataFrame)
 
     def store(winners: DataFrame, _: int) -> None:
         clean = accept(winners, ORDERS, {CUSTOMERS.name: customers})
-        Upsert(warehouse, "silver_orders", winners.select(ORDERS.key)).apply(clean)
+        upsert(warehouse, "silver_orders", winners.select(ORDERS.key), clean)
 
     return each_batch(latest(orders, ORDERS), warehouse, "upsert_orders", store, "update")
 

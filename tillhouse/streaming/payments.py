@@ -91,9 +91,9 @@ def match_payments(
     def store(batch: DataFrame, batch_id: int) -> None:
         earlier = batch.where(F.lit(False))
         if warehouse.exists(SEEN_LOADS):
-            days = {row.day + shift for row in batch.select("day").distinct().collect() for shift in range(-reach, reach + 1)}
-            seen = warehouse.read(SEEN_LOADS).where((F.col(BATCH_ID) < batch_id) & F.col("day").isin(days))
-            earlier = seen.drop(BATCH_ID)
+            first, last = batch.agg(F.min("day") - reach, F.max("day") + reach).first()
+            near = (F.col(BATCH_ID) < batch_id) & F.col("day").between(F.lit(first), F.lit(last))
+            earlier = warehouse.read(SEEN_LOADS).where(near).drop(BATCH_ID)
         append_once(warehouse, batch_id, {SEEN_LOADS: batch.distinct().subtract(earlier)})
         new = warehouse.read(SEEN_LOADS).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
         matches = match(new, new.unionByName(earlier)).unionByName(match(earlier, new))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.feeds import Feed
+from tillhouse.parallel import side_by_side
 from tillhouse.plans.bronze import BATCH_ID
-from tillhouse.plans.layers import side_by_side
 from tillhouse.sources.raw import BACKFILL_CUTS, read_raw, split_by_time
 from tillhouse.sources.scratch import scratch_path, stored_briefly
 from tillhouse.sources.warehouse import Warehouse
@@ -44,15 +44,21 @@ def each_batch(
 
 
 def append_once(warehouse: Warehouse, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
-    """Store a batch's rows as one partition of each table, which a repeat of the batch replaces."""
-    tagged = {name: rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")) for name, rows in tables.items()}
-    writes = [partial(warehouse.replace_partitions, name, rows, BATCH_ID, [batch_id]) for name, rows in tagged.items()]
-    side_by_side(warehouse.spark, writes)
+    """Append a batch's rows, tagged with its id, to those of the tables that haven't taken it in yet."""
+
+    def append(name: str, rows: DataFrame) -> None:
+        if not already_holds(warehouse, name, batch_id):
+            warehouse.append(name, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), {BATCH_ID: batch_id})
+
+    side_by_side(warehouse.spark, [partial(append, name, rows) for name, rows in tables.items()])
 
 
 def already_holds(warehouse: Warehouse, name: str, batch_id: int) -> bool:
-    """Whether a table that notes its last batch has taken this one in."""
-    return warehouse.notes(name).get(BATCH_ID, -1) >= batch_id
+    """Whether a table that notes its last batch has taken this one in. Spark only ever repeats the last batch."""
+    last = warehouse.notes(name).get(BATCH_ID, -1)
+    if last > batch_id:
+        raise ValueError(f"{name} holds batch {last}, but the stream is at {batch_id}: its checkpoint has been reset")
+    return last == batch_id
 
 
 def load_periods(spark: SparkSession, source: str, feed: Feed) -> list[DataFrame]:

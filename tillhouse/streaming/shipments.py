@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.feeds import LOAD_TIME, SHIPMENTS
 from tillhouse.operators.cleanse import convert, passes_rules
-from tillhouse.sources.upsert import Upsert
+from tillhouse.sources.upsert import upsert
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import each_batch, load_periods, replay
 
@@ -36,7 +36,7 @@ def track_parcels(warehouse: Warehouse, shipments: DataFrame) -> DataStreamWrite
     )
 
     def store(changed: DataFrame, _: int) -> None:
-        Upsert(warehouse, PARCELS, changed.select(SHIPMENTS.key)).apply(changed)
+        upsert(warehouse, PARCELS, changed.select(SHIPMENTS.key), changed)
 
     return each_batch(states, warehouse, "track_parcels", store, "update")
 
