@@ -10,10 +10,12 @@ from tests.compare import assert_same_table, run_duckdb
 from tests.made_up import EARLY, tuples, write_source
 from tillhouse.analytics.customers import approx_distinct_buyers
 from tillhouse.analytics.orders import approx_order_value_quantiles
+from tillhouse.feeds import ORDER_ITEMS, ORDERS
 from tillhouse.operators.checks import DataQualityError
 from tillhouse.operators.sketches import bloom_filter, bloom_size, distinct_estimate, distinct_sketch, surely_absent
 from tillhouse.plans.sample import consistent_customer_sample, is_drawn, require_no_orphans
-from tillhouse.quality.profiles import approx_feed_cardinality, approx_hot_keys, approx_orphan_screen
+from tillhouse.quality.profiles import approx_feed_cardinality, approx_hot_keys, approx_orphan_screen, screen_children
+from tillhouse.sources.raw import read_raw
 
 
 @pytest.fixture(params=["generated", "messy"])
@@ -95,6 +97,12 @@ def test_the_orphan_screen_raises_no_false_alarm_and_misses_little(spark, source
     assert len(unknown - found) <= max(3, 0.03 * len(unknown))
 
 
+def test_a_filter_too_large_to_broadcast_screens_alike(spark, warehouse, messy):
+    broadcast = approx_orphan_screen(spark, messy, warehouse.root)
+    joined = screen_children(warehouse, ORDERS, read_raw(spark, messy, ORDER_ITEMS), broadcast_words=0)
+    assert_same_table(joined, broadcast)
+
+
 def test_without_any_parent_every_order_is_unknown(spark, tmp_path):
     source = write_source(tmp_path, order_items=[(1, order, 1, 1, 1.0, EARLY) for order in (7, 7, None)])
     assert tuples(approx_orphan_screen(spark, source)) == [(7, 2, EARLY)]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import small_frame
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 # Categories are hashed into a fixed number of weights, so no vocabulary is collected and unseen values need no care.
@@ -31,11 +32,16 @@ def fit_classifier(
     The table has one row that describes the model and names the folder with its weights. Without both
     outcomes in the training rows there is nothing to learn, and the model is just their base rate.
     """
-    rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
+    # Rows that are alike become one weighted example, so the learner's many passes are over far fewer rows.
+    alike = materialize(training.groupBy(label, *numbers, *categories).agg(F.count("*").alias("weight")), "examples")
+    weight = F.col("weight")
+    rows, positives = alike.agg(F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(F.when(F.col(label), weight)))).first()
     folder = None
     if 0 < positives < rows:
-        examples = _with_features(training, numbers, categories).withColumn("label", F.col(label).cast("double"))
-        learner = LogisticRegression(regParam=_PRIOR_PRECISION / rows, standardization=False, maxIter=40, tol=1e-5)
+        examples = _with_features(alike, numbers, categories).withColumn("label", F.col(label).cast("double"))
+        learner = LogisticRegression(
+            weightCol="weight", regParam=_PRIOR_PRECISION / rows, standardization=False, maxIter=40, tol=1e-5
+        )
         folder = f"_models/{name}-{uuid.uuid4().hex}"
         learner.fit(examples).save(f"{warehouse.root}/{folder}")
     card = {
@@ -62,6 +68,9 @@ def _with_features(rows: DataFrame, numbers: Sequence[str], categories: Sequence
     # The hasher skips nulls, so a missing number gets a weight of its own instead of passing for 0.
     gaps = {f"{name}_is_missing": F.when(F.isnull(name), 1.0) for name in numbers}
     hasher = FeatureHasher(
-        inputCols=[*numbers, *gaps, *categories], categoricalCols=list(categories), outputCol="features", numFeatures=_WEIGHTS
+        inputCols=[*numbers, *gaps, *categories],
+        categoricalCols=list(categories),
+        outputCol="features",
+        numFeatures=_WEIGHTS,
     )
     return hasher.transform(rows.withColumns(gaps))

@@ -66,14 +66,12 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame
     not over its rows, so a key's share of the work is bounded by the calendar.
     """
     values = [name for name in versions.columns if name not in (key, day)]
-    asked = rows.select(key, day, F.lit(True).alias("_asked"))
-    known = versions.select(key, day, F.struct(*values).alias("_version"))
-    so_far = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    asked = rows.select(key, day).distinct().withColumn("_asked", F.lit(True))
+    known = versions.select(key, day, F.lit(False).alias("_asked"), F.struct(*values).alias("_version"))
+    so_far = Window.partitionBy(key).orderBy(day, "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     answers = (
         asked.unionByName(known, allowMissingColumns=True)
         .dropna(subset=[key, day])
-        .groupBy(key, day)
-        .agg(F.bool_or("_asked").alias("_asked"), F.max("_version").alias("_version"))
         .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
         .where("_asked")
         .select(key, day, "_version.*")

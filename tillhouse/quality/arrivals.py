@@ -9,7 +9,6 @@ from tillhouse.feeds import FEEDS, LOAD_TIME, Feed, ForeignKey
 from tillhouse.functions.text import first_label
 from tillhouse.operators.cleanse import latest
 from tillhouse.operators.frames import labelled, small_frame, stack
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import each_day
 from tillhouse.sources.raw import read_history
 
@@ -58,7 +57,7 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     histogram = (
         stack(_waits(history[feed.name], history[link.parent], feed, link) for feed, link in links)
         .groupBy(*names, "days")
-        .agg(F.count("*").alias("children"))
+        .agg(F.sum("children").alias("children"))
         .withColumn("waited", F.when(F.col("days") > 0, F.col("children")))
         .withColumn("reached", F.sum("waited").over(Window.partitionBy(*names).orderBy("days")))
         .withColumn("all_waited", F.sum("waited").over(Window.partitionBy(*names)))
@@ -81,10 +80,11 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _waits(children: DataFrame, parents: DataFrame, feed: Feed, link: ForeignKey) -> DataFrame:
-    """One row per child that names a parent: the days it waited, 0 if none, null if the parent never came."""
+    """The ``children`` that name a parent, by the ``days`` they waited: 0 if none, null if the parent never came."""
     first_day = F.min(F.to_date(LOAD_TIME))
     named = latest(children, feed, first_day.alias("child_day")).where(F.isnotnull(link.column))
-    paired = lookup(named, parents.groupBy(link.column).agg(first_day.alias("parent_day")), link.column, "left")
+    siblings = named.groupBy(link.column, "child_day").agg(F.count("*").alias("children"))
+    paired = siblings.join(parents.groupBy(link.column).agg(first_day.alias("parent_day")), link.column, "left")
     days = F.datediff("parent_day", "child_day")
-    waits = paired.select(F.when(days < 0, 0).otherwise(days).alias("days"))
+    waits = paired.select(F.when(days < 0, 0).otherwise(days).alias("days"), "children")
     return labelled(waits, child_table=feed.name, fk_column=link.column)

@@ -16,6 +16,9 @@ from tillhouse.sources.warehouse import Warehouse
 # The columns that the large tables are joined or grouped on.
 _JOIN_COLUMNS = {"orders": ["customer_id", "store_id", "promotion_id"], "order_items": ["order_id", "product_id"]}
 
+# The largest filter that is broadcast: 16 MB of bits, enough for 8 million keys.
+_BROADCAST_WORDS = 2_000_000
+
 
 def approx_feed_cardinality(spark: SparkSession, source: str) -> DataFrame:
     """Per feed column, its non-null values and about how many different ones there are, from one pass."""
@@ -61,11 +64,23 @@ def store_key_filter(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> None:
     warehouse.replace(f"key_filter_{feed.name}", bloom_filter(rows, feed.key, words), notes={"words": words})
 
 
-def screen_children(warehouse: Warehouse, parent: Feed, children: DataFrame) -> DataFrame:
-    """The parent keys that children name and the stored filter rules out, with their rows and first load."""
+def screen_children(
+    warehouse: Warehouse, parent: Feed, children: DataFrame, broadcast_words: int = _BROADCAST_WORDS
+) -> DataFrame:
+    """The parent keys that children name and the stored filter rules out, with their rows and first load.
+
+    A small filter is sent to every task, and only the rows it rules out are shuffled. A larger one is joined
+    instead, once the children have been reduced to one row per key.
+    """
     name = f"key_filter_{parent.name}"
-    unknown = surely_absent(children, parent.key, warehouse.read(name), warehouse.notes(name)["words"])
-    return unknown.groupBy(parent.key).agg(F.count("*").alias("line_rows"), F.min(LOAD_TIME).alias("first_seen"))
+    bloom, words = warehouse.read(name), warehouse.notes(name)["words"]
+
+    def per_key(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(parent.key).agg(F.count("*").alias("line_rows"), F.min(LOAD_TIME).alias("first_seen"))
+
+    if words <= broadcast_words:
+        return per_key(surely_absent(children, parent.key, F.broadcast(bloom), words))
+    return surely_absent(per_key(children), parent.key, bloom, words)
 
 
 def approx_orphan_screen(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import CELL_FORMATS, read_cell, split_fields
-from tillhouse.functions.text import first_label
-from tillhouse.operators.deliveries import VERDICT_COLUMNS, judge_files, names_lacking, split_files, with_declared_columns
-from tillhouse.operators.frames import named
+from tillhouse.functions.csv_text import narrowest_type, split_fields
+from tillhouse.operators.deliveries import (
+    VERDICT_COLUMNS,
+    judge_files,
+    names_lacking,
+    split_files,
+    with_declared_columns,
+)
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.raw import read_deliveries
 
@@ -23,20 +27,15 @@ def csv_type_inference(spark: SparkSession, source: str) -> DataFrame:
 
     This shows where one bad cell would turn a column into text for a reader that infers types.
     """
-    files = split_files(read_deliveries(spark, source))
+    files = split_files(read_deliveries(spark, source)).where(F.isnotnull("header"))
     # The header goes through the same steps as a record without values, so that unused columns are listed too.
     records = files.select("file_id", "header", F.explode(F.array_prepend("lines", "")).alias("line"))
     fields = F.slice(split_fields(F.col("line")), 1, F.size("header")).alias("cell")
-    cells = records.select("file_id", F.posexplode(F.arrays_zip("header", fields)).alias("index", "pair")).select(
-        "file_id",
-        (F.col("index") + 1).alias("position"),
-        F.nullif("pair.header", F.lit("")).alias("column_name"),
-        F.nullif("pair.cell", F.lit("")).alias("cell"),
-    )
-    fitting = {kind: F.count(read_cell(F.col("cell"), kind)) for kind in CELL_FORMATS}
-    columns = cells.groupBy("file_id", "position", "column_name").agg(F.count("cell").alias("value_count"), *named(fitting))
-    narrowest = first_label({kind: F.col(kind) == F.nullifzero("value_count") for kind in CELL_FORMATS}, "string")
-    return columns.withColumn("inferred_type", narrowest).drop(*CELL_FORMATS)
+    cells = records.select("file_id", F.posexplode(F.arrays_zip("header", fields)).alias("index", "pair"))
+    cell = F.nullif("pair.cell", F.lit(""))
+    return cells.groupBy(
+        "file_id", (F.col("index") + 1).alias("position"), F.nullif("pair.header", F.lit("")).alias("column_name")
+    ).agg(F.count(cell).alias("value_count"), narrowest_type(cell).alias("inferred_type"))
 
 
 def schema_drift_report(spark: SparkSession, source: str) -> DataFrame:
