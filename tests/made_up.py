@@ -33,9 +33,31 @@ _ODD_DATES = [
     *["2023", "2023-3", "2023-3-5", " 2023-03-05\t", "2023-03-05T10:00:00", "1970-01-01", "2099-12-31", "1500-06-01"],
     *["2019-12-31", "2020-01-01", "2024-01-31", "2024-02-01"],
 ]
-_CITIES = [None, "", "Ava", "ava", " Ava ", "Zé", "Ze\u0301", 'Up, "Town"', "two\r\nlines", "back\\", "\U0001f600", "\uffee"]
-_STATUSES = ["shipped", "delivered", "late", " Delivered ", "LATE", "Shipped ", "\tlate", "late\u00a0", "lost", "", None]
-_ODD_CELLS = ["", '""', "N/A", '"12,50"', "$9.99", "NULL", "2.0", "+7", " 7", "1e3", "NaN", "2147483648", "9" * 20, "true"]
+_CITIES = [
+    *[None, "", "Ava", "ava", " Ava ", "Zé", "Zé"],
+    *['Up, "Town"', "two\r\nlines", "back\\", "\U0001f600", "￮"],
+]
+_STATUSES = [
+    *["shipped", "delivered", "late", " Delivered ", "LATE", "Shipped "],
+    *["\tlate", "late ", "lost", "", None],
+]
+_ODD_CELLS = [
+    *["", '""', "N/A", '"12,50"', "$9.99", "NULL"],
+    *["2.0", "+7", " 7", "1e3", "NaN", "2147483648", "9" * 20, "true"],
+]
+_QUANTITIES = [None, 0, *[1, 2, 3] * 4]
+
+_CSV_FEEDS = {
+    "customers": "customer_id,city,signup_date\n1,Ava,2021-01-05\n2,Bel,02/03/2021\n",
+    "products": "product_id,category_id,supplier_id,price\n1,1,1,2.00\n2,1,1,0\n",
+    "orders": (
+        "order_id,customer_id,store_id,order_date,promotion_id\n1,1,1,2023-03-15 10:00:00,\n2,404,1,2023-03-16,\n"
+    ),
+    "order_items": "order_item_id,order_id,product_id,qty,price\n1,1,1,3,1.005\n1,1,1,3,1.005\n2,1,2,1,5\n3,2,1,1,5\n",
+    "payments": "payment_id,order_id,amount\n1,1,3.03\n",
+    "shipments": "shipment_id,order_id,status\n1,1, Late \n2,1,lost\n",
+    "returns": "return_id,order_item_id,refund\n1,1,1.01\n2,2,5\n",
+}
 
 
 def frame(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
@@ -55,6 +77,20 @@ def random_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     return [rows.sparkSession.createDataFrame(table.take(order[start::count]), rows.schema) for start in range(count)]
 
 
+def write_csv(folder: Path, **texts: str | None) -> str:
+    """Write a new folder with one CSV file for each feed that has a text."""
+    folder.mkdir()
+    for name, text in texts.items():
+        if text is not None:
+            (folder / f"{name}.csv").write_text(text)
+    return str(folder)
+
+
+def write_feeds(folder: Path, **changes: str | None) -> str:
+    """Write seven small CSV feeds, of which one order line is clean, with some files replaced or left out."""
+    return write_csv(folder, **(_CSV_FEEDS | changes))
+
+
 def write_source(folder: Path, feed_files: Sequence[tuple] = (), **loaded: Sequence[tuple]) -> str:
     """Write a load history from rows given by feed name. Tables that aren't named are empty."""
     tables = {f"raw_{name}": (feed.schema, loaded.get(name, ())) for name, feed in FEEDS.items()}
@@ -95,7 +131,7 @@ def messy_history(seed: int) -> dict[str, list[tuple]]:
         "customers": (120, lambda: (key(30), draw.choice(_CITIES), day())),
         "products": (80, lambda: (key(16), label(), label(), money())),
         "orders": (500, lambda: (key(150), link(30), label(), day(), label())),
-        "order_items": (3000, lambda: (key(1600), link(150), link(16), draw.choice([None, 0, *[1, 2, 3] * 4]), money())),
+        "order_items": (3000, lambda: (key(1600), link(150), link(16), draw.choice(_QUANTITIES), money())),
         "payments": (600, lambda: (key(300), link(150), money())),
         "shipments": (700, lambda: (key(250), link(150), draw.choice(_STATUSES))),
         "returns": (700, lambda: (key(500), link(1600), money())),
@@ -104,9 +140,11 @@ def messy_history(seed: int) -> dict[str, list[tuple]]:
     for rows in history.values():
         rows += draw.sample(rows, len(rows) // 10)
 
-    contents = [("orders", ""), ("orders", "\n\r\n"), ("Orders", "a,b\n1,2021-02-28 23:59:59\n"), ("gifts", "x,,x\nTRUE")]
+    contents = [("orders", ""), ("orders", "\n\r\n")]
+    contents += [("Orders", "a,b\n1,2021-02-28 23:59:59\n"), ("gifts", "x,,x\nTRUE")]
     for name, (_, make) in makers.items():
-        contents += [(name, _csv_file(draw, FEEDS[name], [make() for _ in range(draw.randrange(25))])) for _ in range(20)]
+        for _ in range(20):
+            contents.append((name, _csv_file(draw, FEEDS[name], [make() for _ in range(draw.randrange(25))])))
     uploads = [(number, name, draw.choice(loads), text) for number, (name, text) in enumerate(contents + contents[::9])]
     return {**history, "feed_files": uploads}
 

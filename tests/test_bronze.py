@@ -28,7 +28,8 @@ def load_payments(warehouse, folder, text, **options):
 
 
 def test_text_survives_csv_unchanged(spark, warehouse, tmp_path):
-    cities = [" padded ", "a,b", '"quoted"', "back\\", "two\r\nlines", "\n", "#", "\ufeffZe\u0301", "nul\0", "null", None]
+    cities = [" padded ", "a,b", '"quoted"', "back\\", "two\r\nlines", "\n"]
+    cities += ["#", "﻿Zé", "nul\0", "null", None]
     rows = frame(spark, CUSTOMERS.schema, *[(2**63 - 1, city, "2021-3-5", LATE) for city in cities * 2])
     files = CsvFeeds(str(tmp_path), multi_line=True)
     files.write("customers", rows.drop(LOAD_TIME))
@@ -119,7 +120,8 @@ def uploads(spark, *contents):
 
 
 def test_each_upload_gets_its_first_fault(spark):
-    files = uploads(spark, "", "payment_id;order_id;amount\n1;1;1", "amount,order_id,payment_id\n1,1\n", HEADER + "\n1\r\n")
+    semicolons, short_line = "payment_id;order_id;amount\n1;1;1", "amount,order_id,payment_id\n1,1\n"
+    files = uploads(spark, "", semicolons, short_line, HEADER + "\n1\r\n")
     everything = "amount,order_id,payment_id"
     assert tuples(judge_files(files).select(*VERDICT_COLUMNS).drop("feed")) == [
         (0, 0, everything, None, "empty"),

@@ -21,7 +21,8 @@ def clean_prices(spark, *versions):
 
 
 def test_the_later_load_wins_and_ties_go_to_the_greater_value(spark):
-    assert clean_prices(spark, (1, 9.0, EARLY), (1, 5.0, LATE), (2, 5.0, LATE), (2, 7.0, LATE), (2, None, LATE)) == {1: 5, 2: 7}
+    versions = [(1, 9.0, EARLY), (1, 5.0, LATE), (2, 5.0, LATE), (2, 7.0, LATE), (2, None, LATE)]
+    assert clean_prices(spark, *versions) == {1: 5, 2: 7}
 
 
 def test_an_invalid_latest_row_does_not_bring_back_an_older_one(spark):
@@ -35,12 +36,14 @@ def test_the_price_rule_comes_before_rounding(spark):
 
 def test_prices_loaded_as_text_are_compared_as_numbers(spark):
     schema = PRODUCTS.schema.replace("double", "string")
-    rows = frame(spark, schema, *[(key, 1, 1, price, LATE) for key, price in [(1, "0.5"), (2, "9"), (2, "12.5"), (3, "N/A")]])
-    assert tuples(clean(rows, PRODUCTS, {}).select("product_id", "price")) == [(1, Decimal("0.5")), (2, Decimal("12.5"))]
+    prices = [(1, "0.5"), (2, "9"), (2, "12.5"), (3, "N/A")]
+    cleaned = clean(frame(spark, schema, *[(key, 1, 1, price, LATE) for key, price in prices]), PRODUCTS, {})
+    assert tuples(cleaned.select("product_id", "price")) == [(1, Decimal("0.5")), (2, Decimal("12.5"))]
 
 
 def test_undeclared_columns_pass_through_in_their_place(spark):
-    rows = frame(spark, f"`memo.text` string, {CUSTOMERS.schema}", ("old", 1, "Ava", "", EARLY), ("new", 1, None, "2021", LATE))
+    schema = f"`memo.text` string, {CUSTOMERS.schema}"
+    rows = frame(spark, schema, ("old", 1, "Ava", "", EARLY), ("new", 1, None, "2021", LATE))
     assert [tuple(row) for row in clean(rows, CUSTOMERS, {}).collect()] == [("new", 1, None, date(2021, 1, 1), LATE)]
 
 
@@ -90,7 +93,8 @@ def test_a_new_feed_needs_only_a_declaration(spark):
         money=("worth",),
         foreign_keys=(ForeignKey("customer_id", "customers"),),
     )
-    rows = frame(spark, vouchers.schema, ("A", 1, 2.5, "Gift", LATE), ("B", 2, 2.5, "gift", LATE), ("C", 1, 2.5, "x", LATE))
+    loaded = [("A", 1, 2.5, "Gift", LATE), ("B", 2, 2.5, "gift", LATE), ("C", 1, 2.5, "x", LATE)]
+    rows = frame(spark, vouchers.schema, *loaded)
     cleaned = clean(rows, vouchers, {"customers": frame(spark, "customer_id bigint", (1,))})
     assert tuples(cleaned) == [("A", 1, Decimal("2.50"), "gift", LATE)]
 

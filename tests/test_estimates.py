@@ -52,7 +52,8 @@ def test_buyers_are_close_for_every_period(spark, source):
         FROM (SELECT *, unnest([order_month, order_month[:4], 'all']) AS period FROM sales WHERE order_date IS NOT NULL)
         GROUP BY ALL ORDER BY ALL NULLS FIRST
     """
-    assert tuples(approx_distinct_buyers(spark, source)) == [(*row[:3], about(row[3])) for row in exact(statement, source)]
+    expected = [(*row[:3], about(row[3])) for row in exact(statement, source)]
+    assert tuples(approx_distinct_buyers(spark, source)) == expected
 
 
 def test_quantiles_are_order_values_of_about_the_right_rank(spark, source):
@@ -77,7 +78,8 @@ def test_hot_keys_are_all_found_and_none_is_cold(spark, source):
     found = {row[:3]: row[3:] for row in tuples(approx_hot_keys(spark, source))}
     columns = {"orders": ["customer_id", "store_id", "promotion_id"], "order_items": ["order_id", "product_id"]}
     for table, column in [(table, column) for table in columns for column in columns[table]]:
-        counts = dict(exact(f"SELECT {column}, count(*) FROM raw_{table} WHERE {column} IS NOT NULL GROUP BY ALL", source))
+        statement = f"SELECT {column}, count(*) FROM raw_{table} WHERE {column} IS NOT NULL GROUP BY ALL"
+        counts = dict(exact(statement, source))
         total = sum(counts.values())
         for value, count in counts.items():
             if reported := found.pop((table, column, value), None):

@@ -48,7 +48,8 @@ def test_ratio_keeps_all_digits_and_is_null_for_a_zero_divisor(spark):
 
 
 def test_dates_may_be_short_padded_or_followed_by_a_time(spark):
-    cases = dict.fromkeys(["2021-03-05", "2021-3-5", "\t2021-03-05 \n", "2021-03-05T9", "2021-03-05 x"], date(2021, 3, 5))
+    spellings = ["2021-03-05", "2021-3-5", "\t2021-03-05 \n", "2021-03-05T9", "2021-03-05 x"]
+    cases = dict.fromkeys(spellings, date(2021, 3, 5))
     assert_maps(spark, parse_date, "string", cases | {"2021-3": date(2021, 3, 1), "2021": date(2021, 1, 1)})
 
 
@@ -89,5 +90,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 def test_cells_must_be_written_exactly_as_their_type(spark):
     wrong = dict.fromkeys([" 7", "7\n", "$9", "NULL", "\u0667"])
-    assert_maps(spark, lambda cell: read_cell(cell, "int"), "string", wrong | {"+7": 7, "2.0": None, "2147483648": None})
-    assert_maps(spark, lambda cell: read_cell(cell, "double"), "string", wrong | {"-1.5e2": -150, "1d": None, "inf": None})
+    integers = {"+7": 7, "2.0": None, "2147483647": 2**31 - 1, "2147483648": None, "-2147483648": -(2**31)}
+    assert_maps(spark, lambda cell: read_cell(cell, "int"), "string", wrong | integers)
+    numbers = {"-1.5e2": -150, "1d": None, "inf": None}
+    assert_maps(spark, lambda cell: read_cell(cell, "double"), "string", wrong | numbers)

@@ -32,7 +32,8 @@ def test_batches_in_any_order_give_the_full_rebuild(spark, warehouse, messy):
         merge_batch(warehouse, {name: batches[index] for name, batches in parts.items()}, index)
     publish_fact(warehouse)
     for table in (*[f"silver_{name}" for name in FEEDS], FACT):
-        assert_same_table(warehouse.read(table).drop("batch_id", "first_batch"), run_duckdb(f"WITH $layers FROM {table}", messy))
+        stored = warehouse.read(table).drop("batch_id", "first_batch")
+        assert_same_table(stored, run_duckdb(f"WITH $layers FROM {table}", messy))
 
 
 def test_lines_follow_their_parents_without_being_sent_again(spark, warehouse):

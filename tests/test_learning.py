@@ -44,7 +44,11 @@ def area_under_curve(outcome, probability):
 
 @pytest.mark.parametrize(
     ("model", "truth", "least_area", "calibration"),
-    [(return_risk_model, RETURNED, 0.6, 0.03), (late_shipment_model, LATE, 0.6, 0.05), (customer_churn_model, CHURNED, 0.67, 0.12)],
+    [
+        (return_risk_model, RETURNED, 0.6, 0.03),
+        (late_shipment_model, LATE, 0.6, 0.05),
+        (customer_churn_model, CHURNED, 0.67, 0.12),
+    ],
     ids=["returns", "lateness", "churn"],
 )
 def test_risks_rank_and_are_calibrated_on_a_later_period(spark, generated, model, truth, least_area, calibration):
@@ -74,7 +78,8 @@ def test_without_both_outcomes_the_model_is_the_base_rate(spark, warehouse, outc
 
 def test_null_and_unseen_inputs_are_scored_in_between(spark, warehouse):
     rows = [(at < hits, 1.0, store) for store, hits in [(1, 10), (2, 90)] for at in range(100)]
-    fit_classifier(warehouse, "coin", frame(spark, "hit boolean, size double, store int", *rows), "hit", ["size"], ["store"])
+    training = frame(spark, "hit boolean, size double, store int", *rows)
+    fit_classifier(warehouse, "coin", training, "hit", ["size"], ["store"])
     asked = frame(spark, "store int, size double", (None, None), (1, 1.0), (2, 1.0), (3, 1.0))
     unknown, low, high, unseen = [row[-1] for row in tuples(apply_classifier(warehouse, "coin", asked))]
     assert low < 0.3 < unknown < 0.7 < high and 0.3 < unseen < 0.7
@@ -103,7 +108,8 @@ def test_new_customers_join_the_nearest_stored_segment(spark, warehouse):
 def purchases(source, first, last):
     statement = f"""
         WITH $layers
-        SELECT customer_id, list(product_id) AS products FROM sales WHERE order_date BETWEEN '{first}' AND '{last}' GROUP BY ALL
+        SELECT customer_id, list(product_id) AS products
+        FROM sales WHERE order_date BETWEEN '{first}' AND '{last}' GROUP BY ALL
     """
     return {row["customer_id"]: set(row["products"]) for row in run_duckdb(statement, source).to_pylist()}
 
@@ -187,7 +193,8 @@ def test_planted_oddities_get_the_highest_scores(spark, warehouse):
 
 def test_every_order_with_lines_is_ranked_by_its_score(spark, messy):
     ranked = order_anomaly_scores(spark, messy).toArrow().sort_by("position")
-    assert_same_table(ranked.select(["order_id"]), run_duckdb("WITH $layers SELECT DISTINCT order_id FROM sales", messy))
+    with_lines = run_duckdb("WITH $layers SELECT DISTINCT order_id FROM sales", messy)
+    assert_same_table(ranked.select(["order_id"]), with_lines)
     assert ranked["position"].to_pylist() == list(range(1, ranked.num_rows + 1))
     scores = ranked["score"].to_numpy()
     assert np.isfinite(scores).all() and (np.diff(scores) <= 0).all()

@@ -43,7 +43,9 @@ def test_as_of_takes_the_last_version_even_if_its_value_is_null(spark):
 def test_running_totals_carry_across_slices(spark, configure, group):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(1)
-    rows = [(step, draw.choice([None, None, 1, 1, 1, 2, step]), draw.choice([None, -3, 2, step])) for step in range(400)]
+    rows = [
+        (step, draw.choice([None, None, 1, 1, 1, 2, step]), draw.choice([None, -3, 2, step])) for step in range(400)
+    ]
     expected, seen = [], defaultdict(list)
     for step, team, points in reversed(rows):
         earlier = seen[team if group else None]
@@ -62,7 +64,8 @@ def random_baskets(seed):
 
 
 def members(spark, baskets):
-    return frame(spark, "basket bigint, item bigint", *[(at, item) for at, items in enumerate(baskets) for item in items])
+    rows = [(at, item) for at, items in enumerate(baskets) for item in items]
+    return frame(spark, "basket bigint, item bigint", *rows)
 
 
 def count_subsets(baskets, sizes, minimum):

@@ -49,7 +49,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure,
     configure(NO_BROADCAST)
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k"})
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
-    rows = spark.range(0, 40_000, 1, 8).selectExpr(f"CAST(if(id < 30000, 0, id) AS {kind}) AS sku", "xxhash64(id) AS load")
+    sku = f"CAST(if(id < 30000, 0, id) AS {kind}) AS sku"
+    rows = spark.range(0, 40_000, 1, 8).selectExpr(sku, "xxhash64(id) AS load")
     # Only even keys have a partner, so that every kind of join returns rows and stays in the final plan.
     table = spark.range(0, 80_000, 2).selectExpr(f"CAST(id AS {kind}) AS sku").groupBy("sku").count()
     joined = lookup(rows, table, "sku", how)
@@ -68,6 +69,11 @@ def test_a_parent_without_rules_is_read_for_its_key_alone(spark, generated):
     assert "ReadSchema: struct<customer_id:bigint>" in plan_of(derive_shop(spark, generated).silver(ORDERS))
 
 
+def test_a_parent_is_read_only_up_to_its_last_tested_column(spark, generated):
+    read = "ReadSchema: struct<order_id:bigint,customer_id:bigint,ingestion_timestamp:timestamp_ntz>"
+    assert read in plan_of(derive_shop(spark, generated).silver(ORDER_ITEMS))
+
+
 def test_best_sellers_are_cut_before_the_shuffle(spark, generated):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(products.top_products_per_category(spark, generated)))
 

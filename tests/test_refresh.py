@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_table
 from tests.faults import DyingWarehouse, Killed
-from tests.made_up import EARLY, LATE, frame, tuples
+from tests.made_up import EARLY, LATE, frame, tuples, write_feeds
 from tillhouse.analytics.orders import order_summary
 from tillhouse.analytics.products import supplier_scorecard
 from tillhouse.analytics.revenue import revenue_cube
@@ -24,26 +24,9 @@ from tillhouse.sources.catalog import CatalogTables
 from tillhouse.sources.raw import read_history
 from tillhouse.sources.warehouse import Warehouse
 
-FILES = {
-    "customers": "customer_id,city,signup_date\n1,Ava,2021-01-05\n2,Bel,02/03/2021\n",
-    "products": "product_id,category_id,supplier_id,price\n1,1,1,2.00\n2,1,1,0\n",
-    "orders": "order_id,customer_id,store_id,order_date,promotion_id\n1,1,1,2023-03-15 10:00:00,\n2,404,1,2023-03-16,\n",
-    "order_items": "order_item_id,order_id,product_id,qty,price\n1,1,1,3,1.005\n1,1,1,3,1.005\n2,1,2,1,5\n3,2,1,1,5\n",
-    "payments": "payment_id,order_id,amount\n1,1,3.03\n",
-    "shipments": "shipment_id,order_id,status\n1,1, Late \n2,1,lost\n",
-    "returns": "return_id,order_item_id,refund\n1,1,1.01\n2,2,5\n",
-}
 FACT_ROWS = [(1, 1, 1, 1, date(2023, 3, 15), "2023-03", 3, Decimal("1.01"), Decimal("3.03"))]
 
 
-def write_feeds(folder, **changes):
-    folder.mkdir()
-    for name, text in (FILES | changes).items():
-        if text is not None:
-            (folder / f"{name}.csv").write_text(text)
-    return str(folder)
-
-
 def not_ok(outcomes):
     return {outcome.stored_name: outcome.error or outcome.status for outcome in outcomes if outcome.status != "ok"}
 
@@ -70,7 +53,8 @@ def test_tables_can_live_in_a_catalog_and_are_replaced_there(spark, tmp_path):
     store = CatalogTables(spark, "spark_catalog.retail", "orc")
     full_refresh(spark, write_feeds(tmp_path / "feeds"), store)
     build_gold(store)
-    assert tuples(spark.sql("SELECT total_price, order_month FROM retail.fact_order_items")) == [(Decimal("3.03"), "2023-03")]
+    stored = spark.sql("SELECT total_price, order_month FROM retail.fact_order_items")
+    assert tuples(stored) == [(Decimal("3.03"), "2023-03")]
     assert spark.sql("SHOW TABLES IN retail").count() == 19
 
 
@@ -97,7 +81,8 @@ def test_a_stopped_run_resumes_without_its_files(spark, warehouse, tmp_path, tab
     outcomes = full_refresh(spark, str(tmp_path / "nowhere"), warehouse.root, resume=True)
     assert len(outcomes) == 18 and all(warehouse.exists(outcome.stored_name) for outcome in outcomes)
     assert tuples(warehouse.read(FACT)) == FACT_ROWS
-    assert [layer for (layer,) in tuples(read_log(warehouse).where("attempt = 2").select("layer").distinct())] == layers_left
+    retried = read_log(warehouse).where("attempt = 2").select("layer").distinct()
+    assert [layer for (layer,) in tuples(retried)] == layers_left
 
 
 def test_a_run_is_not_resumed_over_bronze_that_a_later_run_has_touched(spark, warehouse, tmp_path):
@@ -136,7 +121,11 @@ def test_a_failed_parent_keeps_the_old_rows_of_its_descendants(spark, published,
     history = read_history(spark, empty)
     del history["products"]
     outcomes = outcomes_of(build_silver, published, history)
-    stale = {"silver_products": "missing_table", "silver_order_items": "missing_parent", "silver_returns": "missing_parent"}
+    stale = {
+        "silver_products": "missing_table",
+        "silver_order_items": "missing_parent",
+        "silver_returns": "missing_parent",
+    }
     assert not_ok(outcomes) == stale
     assert {each.stored_name for each in outcomes if not published.read(each.stored_name).isEmpty()} == set(stale)
 
@@ -150,7 +139,9 @@ def test_a_failed_check_blocks_its_table_before_any_write(published):
 
 def test_sql_sees_its_own_tables_and_leaves_the_views_of_the_session(spark):
     spark.range(5).createOrReplaceTempView("stock")
-    query = "WITH marked AS (SELECT '{x}' AS mark, * FROM stock) SELECT * FROM marked WHERE sku > :low ORDER BY sku DESC;"
+    query = """
+        WITH marked AS (SELECT '{x}' AS mark, * FROM stock) SELECT * FROM marked WHERE sku > :low ORDER BY sku DESC;
+    """
     answer = run_sql(spark, query, {"stock": frame(spark, "sku int", (1,), (2,), (3,))}, {"low": 1})
     assert [tuple(row) for row in answer.collect()] == [("{x}", 3), ("{x}", 2)]
     assert [row.viewName for row in spark.sql("SHOW VIEWS").collect()] == ["stock"]

@@ -38,7 +38,8 @@ def test_an_unfinished_write_is_never_seen(spark, warehouse):
         warehouse.read("stock")
     warehouse.replace("stock", frame(spark, SCHEMA, ("a", 1)))
     with pytest.raises(Exception, match="disk full"):
-        warehouse.replace("stock", spark.range(0, 8, 1, 8).selectExpr("if(id = 7, raise_error('disk full'), id) AS sku"))
+        failing = spark.range(0, 8, 1, 8).selectExpr("if(id = 7, raise_error('disk full'), id) AS sku")
+        warehouse.replace("stock", failing)
     assert tuples(warehouse.read("stock")) == [("a", 1)]
 
 
@@ -131,6 +132,7 @@ def cluster_session(settings):
 
 
 def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
-    assert scratch_path(cluster_session({CHECKPOINT_SETTING: "hdfs:///shared/"}), "x").startswith("hdfs:///shared/tillhouse/")
+    session = cluster_session({CHECKPOINT_SETTING: "hdfs:///shared/"})
+    assert scratch_path(session, "x").startswith("hdfs:///shared/tillhouse/")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_path(cluster_session({}), "x")

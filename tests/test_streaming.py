@@ -104,9 +104,12 @@ def test_parcel_reports_may_come_in_any_order(warehouse, shuffled, run_with_cras
 @pytest.mark.parametrize("table", [orders.CLOSED_DAYS, orders.OPEN_ORDERS])
 def test_a_closed_day_never_changes(spark, warehouse, run_with_crash, table):
     def batch(*rows):
-        return frame(spark, ORDERS.schema, *[(key, 1, 1, text, None, datetime(2023, 3, day)) for key, text, day in rows])
+        loaded = [(key, 1, 1, text, None, datetime(2023, 3, day)) for key, text, day in rows]
+        return frame(spark, ORDERS.schema, *loaded)
 
-    first = batch((1, "2023-03-01", 2), (1, "2023-3-1", 4), (2, "2023-03-01", 5), (3, "2023-03-04", 5), (4, "2099-12-31", 5))
+    first = batch(
+        (1, "2023-03-01", 2), (1, "2023-3-1", 4), (2, "2023-03-01", 5), (3, "2023-03-04", 5), (4, "2099-12-31", 5)
+    )
     second = batch((5, "2023-03-01", 2), (3, "2023-03-04", 6), (6, "2023-03-04", 7), (7, "N/A", 9))
     run_with_crash(orders.close_days, table, [first, second])
     assert tuples(orders.day_totals(warehouse)) == [

@@ -51,7 +51,7 @@ def basket_pair_affinity(spark: SparkSession, source: Source, min_baskets: int =
         "baskets_b",
         ratio("together", "baskets_a").alias("confidence_ab"),
         ratio("together", "baskets_b").alias("confidence_ba"),
-        ratio(F.col("together").cast("double") * baskets, F.col("baskets_a").cast("double") * F.col("baskets_b")).alias("lift"),
+        (ratio("together", "baskets_a") / ratio("baskets_b", baskets)).alias("lift"),
     )
 
 

@@ -121,7 +121,8 @@ def rolling_active_customers(
     relevant = orders.where(F.col("order_date").between(start - timedelta(days=max(spans)), end))
     # One row per customer and day, which bounds the busiest customer's window by the calendar.
     visits = relevant.select("customer_id", "order_date").distinct()
-    visits = visits.withColumn("next", F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date")))
+    in_time = Window.partitionBy("customer_id").orderBy("order_date")
+    visits = visits.withColumn("next", F.lead("order_date").over(in_time))
 
     each_span = F.explode(F.lit(list(spans))).alias("span")
     begins = F.struct(F.col("order_date").alias("date"), F.lit(1).alias("step"))
@@ -153,7 +154,10 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("category_id", "period")
-        .agg(F.sum("line_count").alias("line_count"), distinct_estimate(F.hll_union_agg("buyers")).alias("buyers_estimate"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            distinct_estimate(F.hll_union_agg("buyers")).alias("buyers_estimate"),
+        )
     )
 
 

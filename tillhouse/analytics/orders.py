@@ -92,9 +92,9 @@ def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     payments = (
         shop.silver(PAYMENTS, ORDERS)
         .groupBy("order_id", "amount")
-        .agg(F.count("*").alias("times"), F.sum("amount").alias("subtotal"))
+        .agg(F.count("amount").alias("times"), F.sum("amount").alias("subtotal"))
         .groupBy("order_id")
-        .agg(F.sum("subtotal").alias("received"), F.bool_or(F.isnotnull("amount") & (F.col("times") > 1)).alias("twice"))
+        .agg(F.sum("subtotal").alias("received"), F.bool_or(F.col("times") > 1).alias("twice"))
     )
     due, paid = or_zero("revenue"), or_zero("received")
     findings = {

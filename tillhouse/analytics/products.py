@@ -48,8 +48,10 @@ def product_abc_classes(spark: SparkSession, source: Source, a_percent: int = 80
     """
     shop = open_shop(spark, source)
     sold = shop.silver(ORDER_ITEMS, PRODUCTS).groupBy("product_id").agg(sum_money("total_price").alias("sales"))
-    products = shop.products().select("product_id").join(sold, "product_id", "left").withColumn("revenue", or_zero("sales"))
-    ranked = totals_before(products, [F.desc("revenue"), "product_id"], {"ahead": F.lit(1), "earlier": F.col("revenue")})
+    products = shop.products().select("product_id").join(sold, "product_id", "left")
+    products = products.withColumn("revenue", or_zero("sales"))
+    running = {"ahead": F.lit(1), "earlier": F.col("revenue")}
+    ranked = totals_before(products, [F.desc("revenue"), "product_id"], running)
     total = ranked.agg(sum_money("revenue")).scalar()
     classes = {
         "unsold": F.isnull("sales"),

@@ -1,109 +1,190 @@
-"""The command line: ``python -m tillhouse --help``. The exit status is 1 if any table wasn't built."""
+"""The command line: ``python -m tillhouse --help``. The exit status is 1 if any table wasn't built or is stale."""
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.directory import all_queries
+from tillhouse.directory import all_queries, read_arguments
 from tillhouse.plans.bronze import build_bronze
 from tillhouse.plans.gold import DEFAULT_CALENDAR, build_gold
 from tillhouse.plans.layers import OK, Outcome, outcomes_of
+from tillhouse.plans.nightly import nightly_load
 from tillhouse.plans.refresh import full_refresh
+from tillhouse.plans.run_log import read_log
 from tillhouse.plans.silver import build_silver
 from tillhouse.plans.star_sql import query_store
+from tillhouse.quality.rebuild import stale_tables
 from tillhouse.session import start_session
 from tillhouse.sources.catalog import CatalogTables
 from tillhouse.sources.csv_feeds import CsvFeeds
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.inbox import JOBS, follow_inbox
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
-    if options.command == "list":
+    if options.command is None:
         for name, query in all_queries().items():
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or start_session()
-    if options.command == "run":
-        _deliver(all_queries()[options.name](spark, options.source), options)
-        return 0
-    if options.command == "sql":
-        _deliver(query_store(_store(spark, options), options.query), options)
-        return 0
-    outcomes = outcomes_of(_build, spark, options)
-    for outcome in outcomes:
-        detail = f"{outcome.actual_rows} rows" if outcome.status == OK else outcome.message or ""
-        print(f"{outcome.stored_name:20} {outcome.status:8} {detail}")
-    return int(any(outcome.status != OK for outcome in outcomes))
+    spark = SparkSession.getActiveSession() or start_session(settings=dict(options.conf))
+    return options.command(spark, options) or 0
 
 
-def _build(spark: SparkSession, options: argparse.Namespace) -> list[Outcome]:
-    store = _store(spark, options)
-    if options.command == "gold":
-        return build_gold(store, options.calendar)
-    if options.command == "silver":
-        return build_silver(store, strict=options.strict, quarantine=options.quarantine)
-    files = CsvFeeds(options.source, options.infer_types, options.multi_line)
-    if options.command == "bronze":
-        return build_bronze(store, files, options.load_time)
+def _refresh(spark: SparkSession, options: Namespace) -> int:
     choices = {name: getattr(options, name) for name in ("resume", "strict", "quarantine", "calendar")}
-    return full_refresh(spark, files, store, options.load_time, **choices)
+    return _build(full_refresh, spark, _feeds(options), _store(spark, options), options.load_time, **choices)
+
+
+def _bronze(spark: SparkSession, options: Namespace) -> int:
+    return _build(build_bronze, _store(spark, options), _feeds(options), options.load_time)
+
+
+def _silver(spark: SparkSession, options: Namespace) -> int:
+    return _build(build_silver, _store(spark, options), strict=options.strict, quarantine=options.quarantine)
+
+
+def _gold(spark: SparkSession, options: Namespace) -> int:
+    return _build(build_gold, _store(spark, options), options.calendar)
+
+
+def _nightly(spark: SparkSession, options: Namespace) -> int:
+    warehouse, files = Warehouse(spark, options.target), CsvFeeds(options.source, multi_line=options.multi_line)
+    return _build(nightly_load, warehouse, files, options.batch, options.load_time, options.calendar)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    warehouse, clean = Warehouse(spark, options.target), Warehouse(spark, options.clean_tables or options.target)
+    follow_inbox(options.job, options.inbox, warehouse, clean, every=options.every).awaitTermination()
+
 
+def _verify(spark: SparkSession, options: Namespace) -> int:
+    stale = stale_tables(Warehouse(spark, options.target))
+    print(f"a rebuild would change: {', '.join(stale)}" if stale else "all tables follow from their inputs")
+    return int(bool(stale))
 
-def _store(spark: SparkSession, options: argparse.Namespace) -> TableStore:
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    warehouse = Warehouse(spark, options.target)
+    for name in options.tables:
+        warehouse.compact(name)
+        print(*warehouse.unused_paths(name), sep="\n")
+
+
+def _log(spark: SparkSession, options: Namespace) -> None:
+    entries = read_log(_store(spark, options)).orderBy(F.desc("started_at"))
+    shown = ("run_id", "attempt", "layer", "table_name", "status", "row_count", "started_at", "message")
+    _deliver(entries.select(*shown), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    _deliver(query_store(_store(spark, options), options.query), options)
+
+
+def _run(spark: SparkSession, options: Namespace) -> None:
+    query = all_queries()[options.name]
+    _deliver(query(spark, options.source, **read_arguments(query, dict(options.set))), options)
+
+
+def _feeds(options: Namespace) -> CsvFeeds:
+    return CsvFeeds(options.source, options.infer_types, options.multi_line)
+
+
+def _store(spark: SparkSession, options: Namespace) -> TableStore:
     if options.catalog:
         return CatalogTables(spark, options.target, options.catalog)
     return Warehouse(spark, options.target)
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+def _build(job: Callable[..., list[Outcome]], *args, **choices) -> int:
+    outcomes = outcomes_of(job, *args, **choices)
+    for outcome in outcomes:
+        rows = "" if outcome.actual_rows is None else f"{outcome.actual_rows} rows"
+        print(f"{outcome.stored_name:20} {outcome.status:8} {outcome.message or rows}")
+    return int(any(outcome.status != OK for outcome in outcomes))
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    bronze, target, silver, gold, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    bronze.add_argument("source", help="folder with <feed>.csv for each of the seven feeds")
-    bronze.add_argument("--load-time", type=datetime.fromisoformat, help="stamp for the rows (default: now, in UTC)")
-    bronze.add_argument("--infer-types", action="store_true", help="let Spark infer the types of all columns")
-    bronze.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
-    target.add_argument("target", help="root folder of the warehouse")
-    target.add_argument("--catalog", metavar="FORMAT", help="the target is a catalog database with this table format")
-    silver.add_argument("--strict", action="store_true", help="fail on dates and amounts that don't convert")
-    silver.add_argument("--quarantine", action="store_true", help="keep rejected rows with their reasons")
-    gold.add_argument(
-        "--calendar",
-        nargs=2,
-        type=date.fromisoformat,
-        default=DEFAULT_CALENDAR,
-        metavar=("FIRST", "LAST"),
-        help="days of the date dimension",
-    )
-    result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")
-
-    parser = argparse.ArgumentParser(prog="tillhouse", description="From retail feeds to a checked star schema.")
-    add = parser.add_subparsers(dest="command", required=True).add_parser
-    add("refresh", parents=[bronze, target, silver, gold], help="build all three layers").add_argument(
-        "--resume", action="store_true", help="go on with the last run if it is unfinished"
-    )
-    add("bronze", parents=[bronze, target], help="check and load the CSV feeds")
-    add("silver", parents=[target, silver], help="clean the stored bronze tables")
-    add("gold", parents=[target, gold], help="build the star schema from the stored silver tables")
-    add("sql", parents=[target, result], help="run SQL over the star schema").add_argument("query")
-    add("list", help="list the queries that run accepts")
-    run = add("run", parents=[result], help="run a report, audit, model or replay")
-    run.add_argument("name", choices=all_queries(), metavar="name")
-    run.add_argument("source", help="folder with the load history; business reports also take a warehouse")
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+# Every argument that some command takes.
+_ARGUMENTS = {
+    "source": {"help": "folder with the input"},
+    "target": {"help": "root folder of the warehouse"},
+    "inbox": {"help": "folder in whose tables new Parquet files land"},
+    "job": {"choices": JOBS},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "a name that the list command prints"},
+    "query": {"help": "a SELECT statement"},
+    "tables": {"nargs": "+", "metavar": "table"},
+    "--batch": {"type": int, "required": True, "help": "number of this batch; give it again to retry"},
+    "--calendar": {
+        "nargs": 2,
+        "type": date.fromisoformat,
+        "default": DEFAULT_CALENDAR,
+        "metavar": ("FIRST", "LAST"),
+        "help": "days of the date dimension",
+    },
+    "--catalog": {"metavar": "FORMAT", "help": "the target is a catalog database with this table format"},
+    "--clean-tables": {"metavar": "WAREHOUSE", "help": "where the job looks up silver rows (default: the target)"},
+    "--conf": {**_ASSIGNMENTS, "help": "a Spark setting"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes' (default: catch up once)"},
+    "--infer-types": {"action": "store_true", "help": "let Spark infer the types of all columns"},
+    "--load-time": {"type": datetime.fromisoformat, "help": "stamp for the rows (default: now, in UTC)"},
+    "--multi-line": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
+    "--output": {"help": "write the whole result to this new Parquet folder"},
+    "--quarantine": {"action": "store_true", "help": "keep rejected rows with their reasons"},
+    "--resume": {"action": "store_true", "help": "go on with the last run if it is unfinished"},
+    "--set": {**_ASSIGNMENTS, "help": "a parameter of the query, such as end=2024-06-30 or target=/data/models"},
+    "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "rows to print without --output"},
+    "--strict": {"action": "store_true", "help": "fail on dates and amounts that don't convert"},
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillhouse", description="From retail feeds to a checked star schema.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Callable | None, purpose: str, *arguments: str) -> None:
+        own = commands.add_parser(name, help=purpose, description=purpose)
+        own.set_defaults(command=command)
+        for argument in (*arguments, "--conf"):
+            own.add_argument(argument, **_ARGUMENTS[argument])
+
+    feeds, store = ("source", "--load-time", "--multi-line"), ("target", "--catalog")
+    bronze, silver, result = (*feeds, "--infer-types", *store), ("--strict", "--quarantine"), ("--output", "--show")
+    add("refresh", _refresh, "rebuild all three layers from CSV feeds", *bronze, *silver, "--calendar", "--resume")
+    add("bronze", _bronze, "check and load the CSV feeds", *bronze)
+    add("silver", _silver, "clean the stored bronze tables", *store, *silver)
+    add("gold", _gold, "build the star schema from the stored silver tables", *store, "--calendar")
+    add("nightly", _nightly, "merge new CSV rows into all three layers", *feeds, "target", "--batch", "--calendar")
+    add("stream", _stream, "run a streaming job", "job", "inbox", "target", "--clean-tables", "--every")
+    add("verify", _verify, "compare silver and gold with a rebuild", "target")
+    add("compact", _compact, "rewrite tables as full-sized files and list the paths no longer used", "target", "tables")
+    add("log", _log, "show the run log, newest first", *store, *result)
+    add("sql", _sql, "run SQL over the star schema", *store, "query", *result)
+    add("run", _run, "run a report, audit or model on a warehouse or load history", "name", "source", "--set", *result)
+    add("list", None, "list what the run command accepts")
     return parser

@@ -1,14 +1,18 @@
-"""Finding the library's queries by name."""
+"""Finding the library's queries by name, and calling them with arguments given as text."""
 
 from __future__ import annotations
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 from importlib import import_module
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tillhouse.feeds import FEEDS, Feed
+
 _PACKAGES = ("plans", "quality", "analytics", "streaming", "learning")
 
 
@@ -26,3 +30,21 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def _is_query(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     return [each.name for each in parameters if each.default is each.empty] == ["spark", "source"]
+
+
+def read_arguments(query: Callable, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Read each text as a value like its parameter's default. The items of a sequence are joined by commas."""
+    defaults = {name: each.default for name, each in list(inspect.signature(query).parameters.items())[2:]}
+    if unknown := sorted(set(texts) - set(defaults)):
+        raise ValueError(f"{query.__name__} has no {', '.join(unknown)}; it takes {', '.join(defaults) or 'nothing'}")
+    return {name: _read_like(defaults[name], text) for name, text in texts.items()}
+
+
+def _read_like(default: Any, text: str) -> Any:
+    if isinstance(default, tuple):
+        return tuple(_read_like(default[0], item) for item in text.split(",") if item)
+    if isinstance(default, date):
+        return default.fromisoformat(text)
+    if isinstance(default, Feed):
+        return FEEDS[text]
+    return text if default is None else type(default)(text)

@@ -7,7 +7,7 @@ is added here and nowhere else.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 LOAD_TIME = "ingestion_timestamp"
 
@@ -67,6 +67,16 @@ class Feed:
         declared = {**self.columns, LOAD_TIME: "timestamp_ntz"}
         return ", ".join(f"{name} {kind}" for name, kind in declared.items())
 
+    def decisive(self) -> Feed:
+        """The feed cut down to the columns that decide whether a key is clean.
+
+        Ties are broken from left to right, so no column after the last tested one can change a verdict.
+        """
+        names = list(self.columns)
+        tested = [self.key, *self.positive, *self.allowed, *[link.column for link in self.foreign_keys]]
+        columns = {name: self.columns[name] for name in names[: max(map(names.index, tested)) + 1]}
+        return replace(self, columns=columns, dates=(), money=(), totals={})
+
 
 SHIPMENT_STATUSES = ("shipped", "delivered", "late")
 

@@ -27,7 +27,8 @@ _YEAR = 364
 def daily_demand(sales: DataFrame) -> DataFrame:
     """Per ``category_id`` and ``date``, the ``demand``: the different orders that include the category."""
     known = sales.dropna(subset=["category_id", "order_date"])
-    return known.groupBy("category_id", F.col("order_date").alias("date")).agg(F.count_distinct("order_id").alias("demand"))
+    days = known.groupBy("category_id", F.col("order_date").alias("date"))
+    return days.agg(F.count_distinct("order_id").alias("demand"))
 
 
 def forecast_demand(demand: DataFrame, first_day: date, days: int) -> DataFrame:
@@ -67,4 +68,5 @@ def category_demand_forecast(
     key = ["category_id", "date"]
     last_year = demand.select("category_id", F.date_add("date", _YEAR).alias("date"), F.col("demand").alias("baseline"))
     compared = warehouse.read(FORECASTS).join(demand, key, "left").join(last_year, key, "left")
-    return compared.select(*key, F.zeroifnull("demand").alias("actual"), F.zeroifnull("baseline").alias("baseline"), "forecast")
+    actual, baseline = F.zeroifnull("demand").alias("actual"), F.zeroifnull("baseline").alias("baseline")
+    return compared.select(*key, actual, baseline, "forecast")

@@ -76,9 +76,11 @@ def recommend(warehouse: Warehouse, lines: DataFrame, top: int = 10) -> DataFram
     )
 
     # Rounding keeps the order in which a sum was added up from deciding between equal scores.
-    scored = lookup(candidates, popularity, "product_id").withColumn("score", F.round(F.col("pull") + F.col("reach"), 12))
+    score = F.round(F.col("pull") + F.col("reach"), 12)
+    scored = lookup(candidates, popularity, "product_id").withColumn("score", score)
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    return scored.select("customer_id", position.alias("position"), "product_id", "score").where(F.col("position") <= top)
+    ranked = scored.select("customer_id", position.alias("position"), "product_id", "score")
+    return ranked.where(F.col("position") <= top)
 
 
 def _leading_ranks(owned: DataFrame, top: int) -> DataFrame:

@@ -48,20 +48,18 @@ def fit_segments(warehouse: Warehouse, buyers: DataFrame, segments: int = 5, see
 
 def assign_segments(warehouse: Warehouse, buyers: DataFrame) -> DataFrame:
     """Add the ``segment`` with the nearest stored centre. Segments are numbered by rising spend."""
-    distances = [
-        F.struct(
-            sum((value - at) * (value - at) for value, at in zip(_point(row.means, row.spreads), row.centre)).alias("gap"),
-            F.lit(row.segment).alias("segment"),
-        )
-        for row in warehouse.read(MODEL).collect()
-    ]
+    distances = []
+    for row in warehouse.read(MODEL).collect():
+        gap = sum((value - at) * (value - at) for value, at in zip(_point(row.means, row.spreads), row.centre))
+        distances.append(F.struct(gap.alias("gap"), F.lit(row.segment).alias("segment")))
     nearest = F.array_min(F.array(*distances))["segment"] if distances else F.lit(None).cast("int")
     return buyers.withColumn("segment", nearest)
 
 
 def _point(means: Sequence[float], spreads: Sequence[float]) -> list[Column]:
     return [
-        (F.log1p(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in zip(MEASURES, means, spreads)
+        (F.log1p(name) - mean) / spread if spread else F.lit(0.0)
+        for name, mean, spread in zip(MEASURES, means, spreads)
     ]
 
 

@@ -39,7 +39,12 @@ def row_report(rows: DataFrame) -> DataFrame:
 
 def require_rows(rows: DataFrame) -> None:
     """Fail on a table without rows. Reading stops at the first row."""
-    if rows.isEmpty():
+    require_rows_counted(0 if rows.isEmpty() else 1)
+
+
+def require_rows_counted(row_count: int) -> None:
+    """The verdict of ``require_rows``, for callers that counted rows in a pass of their own."""
+    if not row_count:
         raise DataQualityError("empty", "there are no rows")
 
 
@@ -108,7 +113,9 @@ def join_report(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     compares the totals. Both sides are counted per key first, so a key that repeats on both sides costs
     one multiplication rather than its pairs.
     """
-    own, matches = F.col("own"), F.zeroifnull("matches")
+    asking = rows.select(F.col(on).try_cast(table.schema[on].dataType).alias(on), F.lit(True).alias("asks"))
+    offered = table.where(F.isnotnull(on)).select(on, F.lit(False).alias("asks"))
+    own, matches = F.col("own"), F.col("matches")
     figures = {
         "expected_rows": own,
         "actual_rows": own * matches,
@@ -116,8 +123,9 @@ def join_report(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
         "extra_rows": F.when(matches > 1, own * (matches - 1)),
     }
     return (
-        value_counts(rows, on, "own")
-        .join(value_counts(table, on, "matches"), on, "left")
+        asking.union(offered)
+        .groupBy(on)
+        .agg(F.count_if("asks").alias("own"), F.count_if(~F.col("asks")).alias("matches"))
         .agg(*[F.zeroifnull(F.sum(figure)).alias(name) for name, figure in figures.items()])
         .withColumn("passed", F.col("actual_rows") == F.col("expected_rows"))
     )

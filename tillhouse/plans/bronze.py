@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, LOAD_TIME, Feed
 from tillhouse.functions.dates import moment
-from tillhouse.operators.checks import DataQualityError, require_columns, require_no_nulls_counted, require_rows
+from tillhouse.operators.checks import (
+    DataQualityError,
+    absent_columns,
+    require_columns,
+    require_no_nulls_counted,
+    require_rows,
+    require_rows_counted,
+)
 from tillhouse.plans.layers import OK, Outcome, run_layer, run_report, utc_now
 from tillhouse.plans.run_log import next_attempt
 from tillhouse.sources.csv_feeds import CsvFeeds
+from tillhouse.sources.raw import as_declared
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
 
@@ -32,12 +40,14 @@ def stamp(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
 
 
 def admit(rows: DataFrame, feed: Feed) -> tuple[DataFrame, int]:
-    """Check columns and keys, and return the rows with their number.
+    """Check for rows, then columns, then null keys, and return the rows with their number.
 
     The same pass settles the types. A column takes its declared type if every value fits, and otherwise
     stays as it was read, so that a bad cell is stored rather than silently turned into null.
     """
-    require_columns(rows, feed.columns)
+    if absent_columns(rows, feed.columns):
+        require_rows(rows)
+        require_columns(rows, feed.columns)
     types = dict(rows.dtypes)
     recast = {
         name: F.col(name).cast("string").try_cast(kind)
@@ -49,6 +59,7 @@ def admit(rows: DataFrame, feed: Feed) -> tuple[DataFrame, int]:
         F.count_if(F.isnull(feed.key)),
         *[F.count(name) - F.count(value) for name, value in recast.items()],
     ).first()
+    require_rows_counted(row_count)
     require_no_nulls_counted({feed.key: null_keys})
     return rows.withColumns({name: recast[name] for name, lost in zip(recast, misfits) if not lost}), row_count
 
@@ -57,9 +68,7 @@ def ingest(store: TableStore, files: CsvFeeds, feed: Feed, load_time: datetime |
     """Check one CSV feed and replace ``bronze_<feed>`` with it. A refused feed leaves the table as it was."""
     if not files.has(store.spark, feed.name):
         raise DataQualityError("missing_file", f"{files.folder} has no {feed.name}.csv")
-    rows = files.read(store.spark, feed.name)
-    require_rows(rows)
-    rows, row_count = admit(rows, feed)
+    rows, row_count = admit(files.read(store.spark, feed.name), feed)
     store.replace(f"bronze_{feed.name}", stamp(rows, load_time))
     return row_count
 
@@ -98,10 +107,14 @@ def _profile(table: DataFrame) -> DataFrame:
 def append_batch(warehouse: Warehouse, feed: Feed, rows: DataFrame, batch_id: int) -> int:
     """Store loaded rows as one partition of ``bronze_<feed>`` and return their number.
 
-    Delivering a batch id again replaces that partition and no other, so a retry never doubles rows.
+    Delivering a batch id again replaces that partition and no other, so a retry never doubles rows. All batches
+    must have one shape, so only the declared columns are kept, and text stays text whatever it holds. A key that
+    can't be read counts as null.
     """
-    rows, row_count = admit(rows, feed)
-    tagged = rows.withColumn(BATCH_ID, F.lit(batch_id))
+    require_columns(rows, feed.columns)
+    row_count, null_keys = as_declared(rows, feed).agg(F.count("*"), F.count_if(F.isnull(feed.key))).first()
+    require_no_nulls_counted({feed.key: null_keys})
+    tagged = rows.select(*feed.columns, LOAD_TIME, F.lit(batch_id).alias(BATCH_ID))
     warehouse.replace_partitions(f"bronze_{feed.name}", tagged, BATCH_ID, [batch_id])
     return row_count
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STAR_FEEDS
 from tillhouse.operators import star
 from tillhouse.operators.checks import require_join_keeps_rows, require_unique
-from tillhouse.plans.layers import Outcome, money_total, run_layer, run_report
+from tillhouse.plans.layers import Outcome, Step, money_total, run_layer, run_report
 from tillhouse.plans.silver import store_silver
 from tillhouse.sources.store import TableStore
 
@@ -56,15 +56,18 @@ def _publish_dimension(store: TableStore, name: str, rows: DataFrame, key: str)
     return row_count
 
 
-def build_gold(store: TableStore, calendar: tuple[date, date] = DEFAULT_CALENDAR) -> list[Outcome]:
-    """Replace all four tables. A failed check blocks that table alone, and fails the run at the end."""
-    steps = {
-        FACT: partial(publish_fact, store),
+def dimension_steps(store: TableStore, calendar: tuple[date, date]) -> dict[str, Step]:
+    """The steps that replace the three dimensions."""
+    return {
         "dim_products": partial(publish_products, store),
         "dim_customers": partial(publish_customers, store),
         "dim_date": partial(publish_calendar, store, *calendar),
     }
-    return run_layer(store.spark, "gold", steps)
+
+
+def build_gold(store: TableStore, calendar: tuple[date, date] = DEFAULT_CALENDAR) -> list[Outcome]:
+    """Replace all four tables. A failed check blocks that table alone, and fails the run at the end."""
+    return run_layer(store.spark, "gold", {FACT: partial(publish_fact, store), **dimension_steps(store, calendar)})
 
 
 def gold_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

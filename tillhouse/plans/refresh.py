@@ -71,7 +71,7 @@ def _begin(store: TableStore, load_time: datetime | None, resume: bool) -> Attem
             return retry
     attempt = Attempt(store, run_id + 1, load_time=load_time or utc_now())
     # Logged before any table changes, so that an older unfinished run can no longer be resumed.
-    attempt.record([Outcome("refresh", "all", "started", started_at=utc_now())])
+    attempt.mark("refresh", "started")
     return attempt
 
 

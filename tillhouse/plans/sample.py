@@ -75,4 +75,5 @@ def consistent_customer_sample(
         .groupBy("customer_id")
         .agg(*[F.count_if(F.col("counts_as") == name).alias(name) for name in tables])
     )
-    return copy.read("silver_customers").select("customer_id").join(counts, "customer_id", "left").fillna(0, list(tables))
+    drawn = copy.read("silver_customers").select("customer_id")
+    return drawn.join(counts, "customer_id", "left").fillna(0, list(tables))

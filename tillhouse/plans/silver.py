@@ -13,7 +13,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, FEEDS, LOAD_TIME, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS, Feed
+from tillhouse.feeds import (
+    CUSTOMERS,
+    FEEDS,
+    LOAD_TIME,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    RETURNS,
+    SHIPMENTS,
+    Feed,
+)
 from tillhouse.operators.cleanse import REASONS, accept, clean, convert, judge, latest, require_convertible
 from tillhouse.operators.frames import labelled, stack
 from tillhouse.plans.layers import Outcome, run_layer, run_report
@@ -86,16 +97,13 @@ def silver_quarantine(spark: SparkSession, source: str, target: str | None = Non
 
 def store_silver(spark: SparkSession, source: str, target: str | None, *feeds: Feed) -> Warehouse:
     """Replace only the given silver tables, which list parents first. Other parents are cleaned on the fly."""
-    warehouse, shop, stored = Warehouse(spark, target), derive_shop(spark, source), [feed.name for feed in feeds]
+    warehouse, shop = Warehouse(spark, target), derive_shop(spark, source)
+    awaited = {feed.name: [name for name in feed.parents if FEEDS[name] in feeds] for feed in feeds}
 
     def build(feed: Feed) -> None:
-        parents = {
-            name: warehouse.read(f"silver_{name}") if name in stored else shop.silver(FEEDS[name])
-            for name in feed.parents
-        }
+        parents = shop.parents(feed) | {name: warehouse.read(f"silver_{name}") for name in awaited[feed.name]}
         warehouse.replace(f"silver_{feed.name}", accept(shop.latest(feed), feed, parents))
 
-    awaited = {feed.name: [name for name in feed.parents if name in stored] for feed in feeds}
     run_layer(spark, "silver", {feed.name: partial(build, feed) for feed in feeds}, awaited)
     return warehouse
 

@@ -1,14 +1,19 @@
-"""When rows arrive: the size of each nightly load, and how long children wait for their parents."""
+"""When rows arrive: the size of each nightly load, what it repeats, and how long children wait for their parents."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import FEEDS, LOAD_TIME, Feed, ForeignKey
+from tillhouse.feeds import FEEDS, LOAD_TIME, Feed
 from tillhouse.functions.text import first_label
 from tillhouse.operators.cleanse import latest
 from tillhouse.operators.frames import labelled, small_frame, stack
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import each_day
 from tillhouse.sources.raw import read_history
 
@@ -45,6 +50,35 @@ def load_volume_anomalies(spark: SparkSession, source: str, low: float = 0.5, hi
     return compared.withColumn("verdict", first_label(verdicts, "normal"))
 
 
+def repeated_loads(spark: SparkSession, source: str, share: Fraction = Fraction(9, 10)) -> DataFrame:
+    """Per feed and load, how many of its different rows had been delivered before, and how many the night before.
+
+    A load ``repeats_previous`` if it holds at least ``share`` of the previous load's rows. That explains a doubled
+    load, and it matters because resent rows outrank the corrections they arrive with or after.
+    """
+
+    def sightings(name: str, rows: DataFrame) -> DataFrame:
+        # Without its copies, a row occurs at most once per load.
+        last_seen = F.lag(LOAD_TIME).over(Window.partitionBy(*FEEDS[name].columns).orderBy(LOAD_TIME))
+        return labelled(rows.distinct().select(LOAD_TIME, last_seen.alias("last_seen")), table_name=name)
+
+    loads = (
+        stack(sightings(name, rows) for name, rows in read_history(spark, source).items())
+        .groupBy("table_name", LOAD_TIME, "last_seen")
+        .agg(F.count("*").alias("rows"), F.count("last_seen").alias("resent"))
+        .groupBy("table_name", LOAD_TIME)
+        .agg(
+            F.sum("rows").alias("distinct_rows"),
+            F.sum("resent").alias("resent_rows"),
+            F.max(F.struct("last_seen", "resent")).alias("nearest"),
+        )
+    )
+    previous = F.lag(F.struct(LOAD_TIME, "distinct_rows")).over(Window.partitionBy("table_name").orderBy(LOAD_TIME))
+    overlap = F.when(F.col("nearest.last_seen") == previous[LOAD_TIME], F.col("nearest.resent")).otherwise(0)
+    repeats = (overlap * share.denominator >= previous["distinct_rows"] * share.numerator).eqNullSafe(True)
+    return loads.withColumns({"from_previous_load": overlap, "repeats_previous": repeats}).drop("nearest")
+
+
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     """Per foreign key, how many children came before their parent and how many days they waited.
 
@@ -55,9 +89,9 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     links = [(feed, link) for feed in FEEDS.values() for link in feed.foreign_keys]
     names = ["child_table", "fk_column"]
     histogram = (
-        stack(_waits(history[feed.name], history[link.parent], feed, link) for feed, link in links)
+        stack(_waits(history, feed) for feed in FEEDS.values() if feed.foreign_keys)
         .groupBy(*names, "days")
-        .agg(F.sum("children").alias("children"))
+        .agg(F.count("*").alias("children"))
         .withColumn("waited", F.when(F.col("days") > 0, F.col("children")))
         .withColumn("reached", F.sum("waited").over(Window.partitionBy(*names).orderBy("days")))
         .withColumn("all_waited", F.sum("waited").over(Window.partitionBy(*names)))
@@ -79,12 +113,16 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     return complete.fillna(0, ["children", "never_arrived", "waited"])
 
 
-def _waits(children: DataFrame, parents: DataFrame, feed: Feed, link: ForeignKey) -> DataFrame:
-    """The ``children`` that name a parent, by the ``days`` they waited: 0 if none, null if the parent never came."""
-    first_day = F.min(F.to_date(LOAD_TIME))
-    named = latest(children, feed, first_day.alias("child_day")).where(F.isnotnull(link.column))
-    siblings = named.groupBy(link.column, "child_day").agg(F.count("*").alias("children"))
-    paired = siblings.join(parents.groupBy(link.column).agg(first_day.alias("parent_day")), link.column, "left")
-    days = F.datediff("parent_day", "child_day")
-    waits = paired.select(F.when(days < 0, 0).otherwise(days).alias("days"), "children")
-    return labelled(waits, child_table=feed.name, fk_column=link.column)
+def _waits(history: Mapping[str, DataFrame], feed: Feed) -> DataFrame:
+    """One row per child and parent it names, with the ``days`` it waited: 0 if none, null if the parent never came."""
+    first_day = F.to_date(F.min(LOAD_TIME))
+    links_only = replace(feed, positive=(), allowed={}).decisive()
+    children = latest(history[feed.name].select(*links_only.columns, LOAD_TIME), links_only, first_day.alias("own_day"))
+    waits = []
+    for link in feed.foreign_keys:
+        parents = history[link.parent].groupBy(link.column).agg(first_day.alias(link.parent))
+        children = lookup(children, parents, link.column, "left")
+        days = F.datediff(link.parent, "own_day")
+        wait = F.struct(F.lit(link.column).alias("fk_column"), F.when(days < 0, 0).otherwise(days).alias("days"))
+        waits.append(F.when(F.isnotnull(link.column), wait))
+    return labelled(children.select(F.inline(F.array(*waits))).where(F.isnotnull("fk_column")), child_table=feed.name)

@@ -3,40 +3,86 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import FEEDS, LOAD_TIME, ORDER_ITEMS, ORDERS, PRODUCTS, Feed, ForeignKey
+from tillhouse.feeds import FEEDS, LOAD_TIME, ORDER_ITEMS, Feed, ForeignKey
 from tillhouse.functions.money import sum_money
 from tillhouse.functions.text import all_labels, first_label
-from tillhouse.operators.checks import value_counts
-from tillhouse.operators.cleanse import any_of, conversion_report, convert, fault_names, flag_faults, passes_rules
+from tillhouse.operators.cleanse import REASONS, any_of, conversion_report, convert, passes_rules, value_faults
+from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.frames import labelled, stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, with_parent
 from tillhouse.operators.star import CALENDAR_END, CALENDAR_START
+from tillhouse.parallel import side_by_side
 from tillhouse.shop import DerivedShop, Source, derive_shop, open_shop
 from tillhouse.sources.raw import read_raw
+from tillhouse.sources.scratch import materialize
+
+
+class _Tracer:
+    """Follows every key through cleaning without dropping any."""
+
+    def __init__(self, shop: DerivedShop):
+        self._shop = shop
+        self._traced: dict[str, DataFrame] = {}
+
+    def rows(self, feed: Feed) -> DataFrame:
+        """Each key's latest row, its number of ``loaded_rows``, whether it is ``sound`` and the state of its parents.
+
+        For each foreign key, ``clean_<column>`` tells whether the parent is clean, and is null if it was never loaded.
+        """
+        rows = self._shop.latest(feed, F.count("*").alias("loaded_rows")).withColumn("sound", passes_rules(feed))
+        for link in feed.foreign_keys:
+            parent = FEEDS[link.parent]
+            *_, is_clean = _survival(parent).values()
+            states = self.keys(parent).select(parent.key, is_clean).toDF(link.column, f"clean_{link.column}")
+            rows = lookup(rows, states, link.column, "left")
+        return rows
+
+    def keys(self, feed: Feed) -> DataFrame:
+        """Like ``rows``, with only the key and the foreign keys of each row."""
+        if feed.name not in self._traced:
+            links = [link.column for link in feed.foreign_keys]
+            values = [name for name in feed.attributes if name not in links]
+            self._traced[feed.name] = self.rows(feed.decisive()).drop(LOAD_TIME, *values)
+        return self._traced[feed.name]
+
+    def all_keys(self) -> dict[str, DataFrame]:
+        """The ``keys`` of every feed. Those with parents and children are stored, so that no join is made twice."""
+        parents = {name for feed in FEEDS.values() for name in feed.parents}
+        for feed in FEEDS.values():
+            if feed.parents and feed.name in parents:
+                self._traced[feed.name] = materialize(self.keys(feed), "traced-keys")
+        return {name: self.keys(feed) for name, feed in FEEDS.items()}
+
+
+def _survival(feed: Feed) -> dict[str, Column]:
+    """For each stage of cleaning, whether a traced row is still there after it."""
+    alive = F.col("sound")
+    stages = {"latest": F.lit(True), "rules": alive}
+    for link in feed.foreign_keys:
+        alive &= F.col(f"clean_{link.column}").eqNullSafe(True)
+        stages[f"fk_{link.column}"] = alive
+    return stages
 
 
 def row_count_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per feed and cleaning stage, the rows left and the rows that the stage dropped.
 
-    The stages are input, latest, rules and then ``fk_<column>`` for each foreign key. All stages of a feed
-    are counted in one pass over flagged rows.
+    The stages are input, latest, rules and then ``fk_<column>`` for each foreign key. Each feed is read once.
     """
-    shop = derive_shop(spark, source)
-    return stack(labelled(_stages(shop, read_raw(spark, source, feed), feed), table_name=feed.name) for feed in FEEDS.values())
+    traced = _Tracer(derive_shop(spark, source)).all_keys()
+    return stack(labelled(_stage_counts(rows, FEEDS[name]), table_name=name) for name, rows in traced.items())
 
 
-def _stages(shop: DerivedShop, loaded: DataFrame, feed: Feed) -> DataFrame:
-    survives = passes_rules(feed)
-    counts = [F.count("*").alias("latest"), F.count_if(survives).alias("rules")]
-    for link in feed.foreign_keys:
-        survives &= ~F.col(link.fault)
-        counts.append(F.count_if(survives).alias(f"fk_{link.column}"))
-    flagged = flag_faults(shop.latest(feed), feed, shop.parents(feed))
-    counted = flagged.agg(*counts).select(loaded.agg(F.count("*")).scalar().alias("input"), "*")
+def _stage_counts(traced: DataFrame, feed: Feed) -> DataFrame:
+    counted = traced.agg(
+        F.zeroifnull(F.sum("loaded_rows")).alias("input"),
+        *[F.count_if(alive).alias(stage) for stage, alive in _survival(feed).items()],
+    )
     stages = [
         F.struct(
             F.lit(stage).alias("stage"),
@@ -54,22 +100,17 @@ def orphan_keys_report(spark: SparkSession, source: str) -> DataFrame:
     The cause is null_key, unknown_parent (never loaded) or rejected_parent (loaded, but not clean). Only
     latest rows that pass the value rules count, and each foreign key is tested on its own.
     """
-    shop = derive_shop(spark, source)
-    return stack(_orphans(shop, feed, link) for feed in FEEDS.values() for link in feed.foreign_keys)
+    traced = _Tracer(derive_shop(spark, source)).all_keys()
+    orphans = stack(_orphans(traced[feed.name], feed, link) for feed in FEEDS.values() for link in feed.foreign_keys)
+    counted = orphans.groupBy(*orphans.columns).agg(F.count("*").alias("orphan_rows"))
+    return counted.select("child_table", "fk_column", "fk_value", "orphan_rows", "cause")
 
 
-def _orphans(shop: DerivedShop, feed: Feed, link: ForeignKey) -> DataFrame:
-    values = value_counts(shop.latest(feed).where(passes_rules(feed)), link.column, "orphan_rows")
-    looked_up = values.join(_verdicts(shop, FEEDS[link.parent], "clean"), link.column, "left")
-    causes = {"null_key": F.isnull(link.column), "unknown_parent": F.isnull("clean"), "rejected_parent": ~F.col("clean")}
-    orphans = looked_up.select(F.col(link.column).alias("fk_value"), "orphan_rows", first_label(causes).alias("cause"))
-    return labelled(orphans.where(F.isnotnull("cause")), child_table=feed.name, fk_column=link.column)
-
-
-def _verdicts(shop: DerivedShop, feed: Feed, name: str) -> DataFrame:
-    """Every key that was ever loaded, and whether it is in silver."""
-    flagged = flag_faults(shop.latest(feed), feed, shop.parents(feed))
-    return flagged.select(feed.key, (~any_of(map(F.col, fault_names(feed)))).alias(name))
+def _orphans(traced: DataFrame, feed: Feed, link: ForeignKey) -> DataFrame:
+    value, clean = F.col(link.column), F.col(f"clean_{link.column}")
+    cause = first_label({"null_key": value.isNull(), "unknown_parent": clean.isNull()}, "rejected_parent")
+    orphans = traced.where(F.col("sound") & ~clean.eqNullSafe(True)).select(value, cause).toDF("fk_value", "cause")
+    return labelled(orphans, child_table=feed.name, fk_column=link.column)
 
 
 def lost_revenue_by_cause(spark: SparkSession, source: str) -> DataFrame:
@@ -78,16 +119,13 @@ def lost_revenue_by_cause(spark: SparkSession, source: str) -> DataFrame:
     A line counts under the first that applies: its own values (for which no value can be stated), its
     order, that order's customer, its product.
     """
-    shop = derive_shop(spark, source)
-    lines = convert(shop.latest(ORDER_ITEMS).withColumn("sound", passes_rules(ORDER_ITEMS)), ORDER_ITEMS)
-    lines = lookup(lines, _verdicts(shop, PRODUCTS, "clean_product"), "product_id", "left")
-    lines = lookup(lines, _verdicts(shop, ORDERS, "clean_order"), "order_id", "left")
+    lines = convert(_Tracer(derive_shop(spark, source)).rows(ORDER_ITEMS), ORDER_ITEMS)
     causes = {
         "bad_line": ~F.col("sound"),
-        "unknown_order": F.isnull("clean_order"),
-        "unknown_customer": ~F.col("clean_order"),
-        "unknown_product": F.isnull("clean_product"),
-        "bad_product": ~F.col("clean_product"),
+        "unknown_order": F.isnull("clean_order_id"),
+        "unknown_customer": ~F.col("clean_order_id"),
+        "unknown_product": F.isnull("clean_product_id"),
+        "bad_product": ~F.col("clean_product_id"),
     }
     return (
         lines.groupBy(first_label(causes, "kept").alias("cause"))
@@ -126,27 +164,40 @@ def strict_cast_check(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def spoiled_keys(spark: SparkSession, source: str) -> DataFrame:
+    """The keys that once had a valid row and are missing from silver because their latest row isn't.
+
+    Each is either a deliberate withdrawal, like a delisted product, or a correction gone wrong that the feed's
+    owner can repair by sending the row of ``last_valid_at`` again.
+    """
+    shop = derive_shop(spark, source)
+
+    def spoiled(feed: Feed) -> DataFrame:
+        last_valid = F.max(F.when(passes_rules(feed), F.col(LOAD_TIME))).alias("last_valid_at")
+        lost = shop.latest(feed, last_valid).where(~passes_rules(feed) & F.isnotnull("last_valid_at"))
+        reasons = all_labels(value_faults(feed)).alias(REASONS)
+        return lost.select(F.col(feed.key).alias("key_value"), LOAD_TIME, "last_valid_at", reasons)
+
+    return stack(labelled(spoiled(feed), table_name=feed.name) for feed in FEEDS.values() if value_faults(feed))
+
+
 def dedup_tie_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """The keys whose newest rows disagree, so that the tie rule and not the load time picks the survivor.
 
     Gives the number of tied rows, the different versions among them and the columns in which they differ.
     """
-    return stack(labelled(_conflicts(read_raw(spark, source, feed), feed), table_name=feed.name) for feed in FEEDS.values())
+    jobs = [partial(_loads_of_tied_keys, read_raw(spark, source, feed), feed) for feed in FEEDS.values()]
+    newest = keep_latest(stack(side_by_side(spark, jobs)), ["table_name", "key_value"], [LOAD_TIME])
+    return newest.where(F.col("versions") > 1)
 
 
-def _conflicts(loaded: DataFrame, feed: Feed) -> DataFrame:
-    # The newest rows of a key disagree exactly if the least of them isn't the greatest.
-    values = F.struct(*feed.attributes).alias("values")
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col(LOAD_TIME)
-    extremes = loaded.groupBy(feed.key).agg(
-        F.max(F.struct(LOAD_TIME, values)).alias("greatest"), F.min(F.struct(age, values)).alias("least")
-    )
-    disputed = extremes.where("greatest.values != least.values").select(feed.key, f"greatest.{LOAD_TIME}")
-
-    tied = lookup(loaded, disputed, [feed.key, LOAD_TIME], "left_semi")
-    versions = tied.groupBy(*feed.columns, LOAD_TIME).agg(F.count("*").alias("copies"))
+def _loads_of_tied_keys(loaded: DataFrame, feed: Feed) -> DataFrame:
+    """One row per load of each key that ever came twice in one load. Finding these few keys takes just two columns."""
+    tied = loaded.groupBy(feed.key, LOAD_TIME).count().where(F.col("count") > 1).select(feed.key)
+    rows = with_parent(loaded, materialize(tied, "tied-keys"), feed.key)
+    versions = rows.groupBy(*feed.columns, LOAD_TIME).agg(F.count("*").alias("copies"))
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in feed.attributes}
-    return versions.groupBy(F.col(feed.key).alias("key_value"), LOAD_TIME).agg(
+    return versions.groupBy(F.lit(feed.name).alias("table_name"), F.col(feed.key).alias("key_value"), LOAD_TIME).agg(
         F.sum("copies").alias("tied_rows"),
         F.count("*").alias("versions"),
         all_labels(differs).alias("differing_columns"),

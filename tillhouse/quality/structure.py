@@ -43,7 +43,8 @@ def key_uniqueness_check(spark: SparkSession, source: str) -> DataFrame:
     subjects = [(f"raw_{name}", history[name], column) for name, column in columns]
     subjects.append(("silver_products", derive_shop(spark, source).silver(PRODUCTS), PRODUCTS.key))
     return stack(
-        labelled(uniqueness_report(rows, column), table_name=name, column_name=column) for name, rows, column in subjects
+        labelled(uniqueness_report(rows, column), table_name=name, column_name=column)
+        for name, rows, column in subjects
     )
 
 

@@ -6,7 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be chosen before the session exists.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The layers run many similar plans; the default of 100 would compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs more than planning the smaller reports.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where neither the cluster nor the caller has chosen a value.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on foreign keys count on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -17,16 +27,16 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A few years of monthly folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # The layers run many similar plans; the default of 100 would compile the same code again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column costs more than planning the smaller reports.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; ``settings`` win over the defaults above."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Start or reuse a session; ``settings`` win over all of the above."""
+    settings = settings or {}
+    builder = SparkSession.builder.appName("tillhouse").config(map={**STARTUP_SETTINGS, **settings})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in settings and not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -7,9 +7,9 @@ from dataclasses import replace
 from datetime import date, datetime
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
+from tillhouse.feeds import CUSTOMERS, FEEDS, LOAD_TIME, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from tillhouse.operators import cleanse, star
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.raw import loaded_before, read_raw
@@ -22,15 +22,19 @@ class DerivedShop:
 
     def __init__(self, spark: SparkSession, loaded: Callable[[Feed], DataFrame]):
         self.spark = spark
-        self._latest = cache(lambda name: cleanse.latest(loaded(FEEDS[name]), FEEDS[name]))
+        self._loaded = cache(lambda name: loaded(FEEDS[name]))
+        self._clean_keys = cache(self._find_clean_keys)
 
-    def latest(self, feed: Feed) -> DataFrame:
-        """Each key's latest raw row, before any rule."""
-        return self._latest(feed.name)
+    def latest(self, feed: Feed, *figures: Column) -> DataFrame:
+        """Each key's latest raw row, before any rule. ``figures`` are aggregates over all rows of the key."""
+        return cleanse.latest(self._loaded(feed.name).select(*feed.columns, LOAD_TIME), feed, *figures)
 
     def parents(self, feed: Feed) -> dict[str, DataFrame]:
-        """The silver tables that the feed's foreign keys point to."""
-        return {name: self.silver(FEEDS[name]) for name in feed.parents}
+        """The clean keys of the feeds that the feed's foreign keys point to."""
+        return {name: self._clean_keys(name) for name in feed.parents}
+
+    def _find_clean_keys(self, name: str) -> DataFrame:
+        return self.silver(FEEDS[name].decisive()).select(FEEDS[name].key)
 
     def silver(self, feed: Feed, *joined_to: Feed) -> DataFrame:
         """The clean rows of a feed.

@@ -1,4 +1,7 @@
-"""The load history: every row that each feed has delivered so far, as Parquet tables in one folder."""
+"""The load history: every row that each feed has delivered so far.
+
+It is either a folder with one Parquet table per feed, ``raw_<feed>.parquet``, or the bronze layer of a warehouse.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, LOAD_TIME, Feed
 from tillhouse.functions.dates import moment
+from tillhouse.sources.warehouse import Warehouse
 
 DELIVERY_SCHEMA = "file_id bigint, feed string, arrived_at timestamp_ntz, content string"
 
@@ -18,10 +22,18 @@ BACKFILL_CUTS = (date(2023, 1, 1), date(2024, 1, 1))
 
 
 def read_raw(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
-    """All loaded rows of a feed, from ``raw_<feed>.parquet``."""
+    """All loaded rows of a feed, with its declared columns and types."""
+    warehouse = Warehouse(spark, source)
+    if warehouse.exists(f"bronze_{feed.name}"):
+        return as_declared(warehouse.read(f"bronze_{feed.name}"), feed)
     return spark.read.schema(feed.schema).parquet(f"{source}/raw_{feed.name}.parquet")
 
 
+def as_declared(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Loaded rows in the feed's schema. A cell that doesn't fit its declared type becomes null."""
+    return rows.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in feed.columns.items()], LOAD_TIME)
+
+
 def read_history(spark: SparkSession, source: str, feeds: Iterable[Feed] = FEEDS.values()) -> dict[str, DataFrame]:
     """All loaded rows of several feeds, by feed name."""
     return {feed.name: read_raw(spark, source, feed) for feed in feeds}

@@ -6,6 +6,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Enough shuffle buckets for most partition values to get their own, so that Spark can pack them into even tasks.
+_MIN_BUCKETS = 256
+
 
 class MissingTableError(LookupError):
     """A table was asked for that has never been stored."""
@@ -37,7 +40,8 @@ def lay_out(rows: DataFrame, partition_by: str | None = None, cluster_by: str |
     if partition_by and cluster_by:
         raise ValueError("a table is partitioned or clustered, not both")
     if partition_by:
-        return rows.hint("rebalance", partition_by)
+        buckets = max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.hint("rebalance", buckets, partition_by)
     if cluster_by:
         return rows.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
     return rows

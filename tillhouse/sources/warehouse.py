@@ -132,7 +132,8 @@ class Warehouse:
         """Write rows for a table without publishing them."""
         folder, write = f"{self.root}/{name}", f"{_WRITE_ID}={uuid.uuid4().hex}"
         rows.write.parquet(f"{folder}/{write}", partitionBy=partition_by)
-        return Draft(self.spark, folder, rows.schema.toNullable(), self._parts(name, write) if partition_by else [write])
+        paths = self._parts(name, write) if partition_by else [write]
+        return Draft(self.spark, folder, rows.schema.toNullable(), paths)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small batches into full-sized files."""

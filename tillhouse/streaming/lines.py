@@ -52,14 +52,16 @@ def track_revenue(warehouse: Warehouse, lines: DataFrame, orders: DataFrame, pro
 def _book(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Raw lines with the month and category they are ``booked`` under; null for those that silver would reject."""
     placed = lookup(lines, orders.select("order_id", F.struct("order_date").alias("order")), "order_id", "left")
-    placed = lookup(placed, products.select("product_id", F.struct("category_id").alias("product")), "product_id", "left")
+    categories = products.select("product_id", F.struct("category_id").alias("product"))
+    placed = lookup(placed, categories, "product_id", "left")
     counts = passes_rules(ORDER_ITEMS) & F.isnotnull("order") & F.isnotnull("product")
     group = F.struct(month_key("order.order_date").alias("order_month"), "product.category_id")
     return placed.select(*lines.columns, F.when(counts, group).alias("booked"))
 
 
 def _entries(lines: DataFrame, sign: int) -> DataFrame:
-    figures = {"line_count": F.lit(1), "units": F.col("qty"), "revenue": line_total(F.col("qty"), to_money(F.col("price")))}
+    units, price = F.col("qty"), to_money(F.col("price"))
+    figures = {"line_count": F.lit(1), "units": units, "revenue": line_total(units, price)}
     signed = {name: figure * sign for name, figure in figures.items()}
     return lines.where(F.isnotnull("booked")).select("booked.*", *named(signed))
 

@@ -47,7 +47,7 @@ def stream_drop_redeliveries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def route_payments(warehouse: Warehouse, payments: DataFrame, clean_orders: DataFrame) -> DataStreamWriter:
-    """Append every payment row either to ``accepted_payments`` or, with its first fault, to ``quarantined_payments``."""
+    """Append every payment row to ``accepted_payments`` or, with its first fault, to ``quarantined_payments``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         reason = first_label({name: F.col(name) for name in fault_names(PAYMENTS)}).alias("reason")
@@ -63,7 +63,8 @@ def routed_payments(warehouse: Warehouse) -> DataFrame:
     """Both tables together, each row with its ``route`` and ``reason``."""
     accepted = warehouse.read(ACCEPTED_PAYMENTS).withColumn("route", F.lit("accepted"))
     rejected = warehouse.read(QUARANTINED_PAYMENTS).withColumn("route", F.lit("quarantined"))
-    return accepted.unionByName(rejected, allowMissingColumns=True).select(*PAYMENTS.columns, LOAD_TIME, "route", "reason")
+    routed = accepted.unionByName(rejected, allowMissingColumns=True)
+    return routed.select(*PAYMENTS.columns, LOAD_TIME, "route", "reason")
 
 
 def stream_payment_quarantine(spark: SparkSession, source: str) -> DataFrame:
@@ -107,7 +108,10 @@ def _matches(order_loads: DataFrame, payment_loads: DataFrame, days_before: int,
     day, width = F.col("day"), days_before + days_after + 1
     periods = F.sequence(F.floor((day - days_before) / width), F.floor((day + days_after) / width))
     orders = order_loads.where(F.isnull("payment_id")).select(
-        "order_id", F.col(LOAD_TIME).alias("order_loaded_at"), day.alias("order_day"), F.explode(periods).alias("period")
+        "order_id",
+        F.col(LOAD_TIME).alias("order_loaded_at"),
+        day.alias("order_day"),
+        F.explode(periods).alias("period"),
     )
     payments = payment_loads.where(F.isnotnull("payment_id")).withColumn("period", F.floor(day / width))
     gap = F.col(LOAD_TIME) - F.col("order_loaded_at")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.feeds import FEEDS
+from tillhouse.feeds import FEEDS, LOAD_TIME
 from tillhouse.operators.deliveries import judge_files, refused_files, text_records
 from tillhouse.operators.frames import labelled, stack
 from tillhouse.plans.deliveries import REFUSED_FILES
@@ -18,11 +18,12 @@ from tillhouse.streaming.runtime import append_once, each_batch, replay
 
 def ingest_uploads(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
     """Append each accepted file's rows, as text, to ``bronze_<feed>``, and record the others in ``refused_files``."""
+    origin = ["file_id", "row_no", "arrived_at", F.col("arrived_at").alias(LOAD_TIME)]
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with stored_briefly(warehouse.spark, judge_files(batch)) as judged:
             tables = {
-                f"bronze_{name}": text_records(judged, feed).select(*feed.columns, "file_id", "row_no", "arrived_at")
+                f"bronze_{name}": text_records(judged, feed).select(*feed.columns, *origin)
                 for name, feed in FEEDS.items()
             }
             append_once(warehouse, batch_id, {**tables, REFUSED_FILES: refused_files(judged)})
@@ -32,7 +33,8 @@ def ingest_uploads(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
 
 def upload_totals(warehouse: Warehouse) -> DataFrame:
     """Per feed, the files loaded and refused so far, the rows stored and the time of the last loaded file."""
-    rows = stack(labelled(warehouse.read(f"bronze_{name}").select("file_id", "arrived_at"), feed=name) for name in FEEDS)
+    tables = {name: warehouse.read(f"bronze_{name}") for name in FEEDS}
+    rows = stack(labelled(table.select("file_id", "arrived_at"), feed=name) for name, table in tables.items())
     refused = warehouse.read(REFUSED_FILES).select("feed", "status")
     return (
         rows.unionByName(refused, allowMissingColumns=True)
@@ -48,4 +50,5 @@ def upload_totals(warehouse: Warehouse) -> DataFrame:
 
 def stream_bronze_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Replay all uploads through ``ingest_uploads`` and return the totals."""
-    return upload_totals(replay(ingest_uploads, split_by_time(read_deliveries(spark, source), BACKFILL_CUTS, "arrived_at")))
+    periods = split_by_time(read_deliveries(spark, source), BACKFILL_CUTS, "arrived_at")
+    return upload_totals(replay(ingest_uploads, periods))
