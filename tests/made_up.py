@@ -34,12 +34,12 @@ _ODD_DATES = [
     *["2019-12-31", "2020-01-01", "2024-01-31", "2024-02-01"],
 ]
 _CITIES = [
-    *[None, "", "Ava", "ava", " Ava ", "Zé", "Zé"],
-    *['Up, "Town"', "two\r\nlines", "back\\", "\U0001f600", "￮"],
+    *[None, "", "Ava", "ava", " Ava ", "Zé", "Ze\u0301"],
+    *['Up, "Town"', "two\r\nlines", "back\\", "\U0001f600", "\uffee"],
 ]
 _STATUSES = [
     *["shipped", "delivered", "late", " Delivered ", "LATE", "Shipped "],
-    *["\tlate", "late ", "lost", "", None],
+    *["\tlate", "late\u00a0", "lost", "", None],
 ]
 _ODD_CELLS = [
     *["", '""', "N/A", '"12,50"', "$9.99", "NULL"],

@@ -29,7 +29,7 @@ def load_payments(warehouse, folder, text, **options):
 
 def test_text_survives_csv_unchanged(spark, warehouse, tmp_path):
     cities = [" padded ", "a,b", '"quoted"', "back\\", "two\r\nlines", "\n"]
-    cities += ["#", "﻿Zé", "nul\0", "null", None]
+    cities += ["#", "\ufeffZe\u0301", "nul\0", "null", None]
     rows = frame(spark, CUSTOMERS.schema, *[(2**63 - 1, city, "2021-3-5", LATE) for city in cities * 2])
     files = CsvFeeds(str(tmp_path), multi_line=True)
     files.write("customers", rows.drop(LOAD_TIME))

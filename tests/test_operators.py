@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import frame, tuples
-from tillhouse.operators.changes import change_feed, changed_partitions
+from tillhouse.operators.changes import change_feed, changed_partitions, validity_periods
 from tillhouse.operators.graph import connected_components, page_rank
 from tillhouse.operators.itemsets import frequent_sets, pair_counts
 from tillhouse.operators.joins import as_of, with_parent, without_parent
@@ -111,6 +111,21 @@ def test_page_rank_equals_repeated_matrix_multiplication(spark):
     assert [row[-1] for row in tuples(ranked)] == pytest.approx(scores, rel=1e-12)
 
 
+@pytest.mark.parametrize("window_rows", [20, 1000])
+def test_validity_periods_are_the_same_for_busy_and_quiet_keys(spark, configure, window_rows):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    draw = random.Random(5)
+    seen = [(draw.choice([1, 2, draw.randrange(30)]), at, draw.choice([None, "Ava", "Bel"])) for at in range(400)]
+    expected = []
+    for key, rows in groupby(sorted(seen), lambda row: row[0]):
+        starts = [(city, next(run)[1]) for city, run in groupby(rows, lambda row: row[2])]
+        ends = [at for _, at in starts[1:]] + [None]
+        expected += [(key, n, *start, end, end is None) for n, (start, end) in enumerate(zip(starts, ends), start=1)]
+
+    observations = frame(spark, "id int, at int, city string", *seen)
+    assert tuples(validity_periods(observations, "id", "at", ["city"], window_rows)) == expected
+
+
 def test_change_feed_treats_null_as_a_value(spark):
     old = frame(spark, "id int, a int, b int", (1, None, None), (2, None, 5), (3, 1, None))
     new = frame(spark, "id int, a int, b int", (1, None, None), (2, 5, None), (4, None, None))

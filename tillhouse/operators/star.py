@@ -31,8 +31,8 @@ CALENDAR_COLUMNS = ("date", "year", "month", "day", "month_name", "day_name", "q
 
 def fact_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order line with its order's customer, date and month. The price is the one charged on the line."""
-    placed = orders.select("order_id", "customer_id", "order_date")
-    return lookup(lines, placed, "order_id").withColumn("order_month", month_key("order_date")).select(*FACT_COLUMNS)
+    placed = orders.select("order_id", "customer_id", "order_date", month_key("order_date").alias("order_month"))
+    return lookup(lines, placed, "order_id").select(*FACT_COLUMNS)
 
 
 def product_rows(products: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def merge_history(warehouse: Warehouse, feed: Feed, rows: DataFrame, tracked: Se
     into a change. Batches may therefore be cut anywhere, come in any order and be merged again. Only the
     keys in the batch have their versions worked out anew.
     """
-    keys, history = rows.select(feed.key), f"history_{feed.name}"
+    keys, history = rows.select(feed.key).distinct(), f"history_{feed.name}"
     with changing(warehouse, f"sightings_{feed.name}", keys) as sightings:
         seen = stack([rows.select(feed.key, LOAD_TIME, *tracked), *sightings.stored_rows])
         per_load = sightings.write(keep_latest(seen, [feed.key, LOAD_TIME], tracked))

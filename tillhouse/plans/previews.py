@@ -98,7 +98,8 @@ def restamped_products(spark: SparkSession, source: str, load_time: datetime = d
 
 def payments_of_known_orders(spark: SparkSession, source: str) -> DataFrame:
     """The loaded payments whose order was ever loaded, clean or not."""
-    return with_parent(read_raw(spark, source, PAYMENTS), read_raw(spark, source, ORDERS), "order_id")
+    known = read_raw(spark, source, ORDERS).select("order_id").distinct()
+    return with_parent(read_raw(spark, source, PAYMENTS), known, "order_id")
 
 
 def ordering_customers(spark: SparkSession, source: str) -> DataFrame:

@@ -51,30 +51,31 @@ def load_volume_anomalies(spark: SparkSession, source: str, low: float = 0.5, hi
 
 
 def repeated_loads(spark: SparkSession, source: str, share: Fraction = Fraction(9, 10)) -> DataFrame:
-    """Per feed and load, how many of its different rows had been delivered before, and how many the night before.
+    """Per feed and day of loading, how many of its different rows had been delivered on an earlier day.
 
-    A load ``repeats_previous`` if it holds at least ``share`` of the previous load's rows. That explains a doubled
-    load, and it matters because resent rows outrank the corrections they arrive with or after.
+    A day ``repeats_previous`` if it holds at least ``share`` of the rows of the last day with a load. That explains
+    a doubled load, and it matters because resent rows compete with the corrections they arrive with.
     """
 
     def sightings(name: str, rows: DataFrame) -> DataFrame:
-        # Without its copies, a row occurs at most once per load.
-        last_seen = F.lag(LOAD_TIME).over(Window.partitionBy(*FEEDS[name].columns).orderBy(LOAD_TIME))
-        return labelled(rows.distinct().select(LOAD_TIME, last_seen.alias("last_seen")), table_name=name)
+        # One row per record and day, which bounds the window of the most copied record by the calendar.
+        days = rows.select(*FEEDS[name].columns, F.to_date(LOAD_TIME).alias("load_date")).distinct()
+        last_seen = F.lag("load_date").over(Window.partitionBy(*FEEDS[name].columns).orderBy("load_date"))
+        return labelled(days.select("load_date", last_seen.alias("last_seen")), table_name=name)
 
     loads = (
         stack(sightings(name, rows) for name, rows in read_history(spark, source).items())
-        .groupBy("table_name", LOAD_TIME, "last_seen")
+        .groupBy("table_name", "load_date", "last_seen")
         .agg(F.count("*").alias("rows"), F.count("last_seen").alias("resent"))
-        .groupBy("table_name", LOAD_TIME)
+        .groupBy("table_name", "load_date")
         .agg(
             F.sum("rows").alias("distinct_rows"),
             F.sum("resent").alias("resent_rows"),
             F.max(F.struct("last_seen", "resent")).alias("nearest"),
         )
     )
-    previous = F.lag(F.struct(LOAD_TIME, "distinct_rows")).over(Window.partitionBy("table_name").orderBy(LOAD_TIME))
-    overlap = F.when(F.col("nearest.last_seen") == previous[LOAD_TIME], F.col("nearest.resent")).otherwise(0)
+    previous = F.lag(F.struct("load_date", "distinct_rows")).over(Window.partitionBy("table_name").orderBy("load_date"))
+    overlap = F.when(F.col("nearest.last_seen") == previous["load_date"], F.col("nearest.resent")).otherwise(0)
     repeats = (overlap * share.denominator >= previous["distinct_rows"] * share.numerator).eqNullSafe(True)
     return loads.withColumns({"from_previous_load": overlap, "repeats_previous": repeats}).drop("nearest")
 

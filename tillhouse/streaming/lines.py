@@ -36,7 +36,7 @@ def track_revenue(warehouse: Warehouse, lines: DataFrame, orders: DataFrame, pro
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # The totals are published first, because their change can only be worked out while the old bookings exist.
-        with changing(warehouse, BOOKED_LINES, batch.select(ORDER_ITEMS.key)) as bookings:
+        with changing(warehouse, BOOKED_LINES, batch.select(ORDER_ITEMS.key).distinct()) as bookings:
             old = bookings.stored_rows
             winners = latest(stack(rows.select(*batch.columns) for rows in [batch, *old]), ORDER_ITEMS)
             new = bookings.write(_book(winners, orders, products))

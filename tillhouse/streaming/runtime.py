@@ -4,8 +4,8 @@ A job takes a warehouse and streaming DataFrames and returns a ``DataStreamWrite
 trigger and starts it. Its checkpoint lives in the warehouse, next to the tables it feeds. After a stop Spark
 runs the unfinished micro-batch again, and every job stores a batch so that doing it twice changes nothing.
 
-No job drops a row for being late, so none has a watermark. Where state grows with the number of keys, use the
-RocksDB state store.
+No job drops a row for being late, so none has a watermark. Where state grows with the number of keys it needs the
+RocksDB state store, which ``start_session`` selects.
 """
 
 from __future__ import annotations
