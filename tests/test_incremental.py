@@ -46,6 +46,17 @@ def test_lines_follow_their_parents_without_being_sent_again(spark, warehouse):
     assert merge(1, products=products, orders=[(1, 1, 1, None, None, EARLY)], order_items=lines) == []
     assert merge(2, customers=[(1, "Ava", None, LATE)]) == [(1, 1, 2), (2, 1, 2)]
     assert merge(3, products=[(2, 1, 1, -1.0, LATE)]) == [(1, 1, 2)]
+    assert merge(4, products=[(2, 1, 1, 5.0, LATE)]) == [(1, 1, 2), (2, 1, 2)]
+
+
+def test_outdated_and_repeated_rows_rewrite_nothing(spark, warehouse):
+    newer, older = (batch_of(spark, products=[(1, 1, 1, 2.0, loaded)]) for loaded in (LATE, EARLY))
+    merge_batch(warehouse, newer, 1, [PRODUCTS])
+    files = set(warehouse.read("silver_products").inputFiles())
+    merge_batch(warehouse, older, 2, [PRODUCTS])
+    merge_batch(warehouse, newer, 1, [PRODUCTS])
+    assert files <= set(warehouse.read("silver_products").inputFiles())
+    assert warehouse.read("ledger_products").count() == 1
 
 
 @pytest.mark.parametrize("table", ["silver_customers", "ledger_orders", "silver_orders"])

@@ -13,7 +13,7 @@ from tests.made_up import frame, tuples
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import CHECKPOINT_SETTING, scratch_path, stored_briefly
 from tillhouse.sources.store import MissingTableError
-from tillhouse.sources.upsert import changing
+from tillhouse.sources.upsert import changing, upsert
 from tillhouse.sources.warehouse import Warehouse
 
 SCHEMA = "shelf string, sku bigint"
@@ -112,6 +112,15 @@ def test_compacting_keeps_rows_notes_and_partitions(spark, warehouse):
     assert {file.parent.name for file in files_of(warehouse.read("shelves"))} == {"shelf=a", "shelf=b"}
 
 
+def test_after_compacting_neighbouring_keys_share_their_files(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    upsert(warehouse, "stock", spark.range(1000), spark.range(1000).repartition(8))
+    warehouse.compact("stock")
+    before = files_of(warehouse.read("stock"))
+    upsert(warehouse, "stock", spark.range(950, 1000), spark.range(950, 1000))
+    assert (len(before), len(before - files_of(warehouse.read("stock")))) == (8, 1)
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "first")

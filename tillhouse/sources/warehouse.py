@@ -29,6 +29,9 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.store import MissingTableError, lay_out
 
+# The note that names the column by which a table is searched.
+SORT_KEY = "sort_key"
+
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -98,7 +101,8 @@ class Warehouse:
         """Create the table or replace all its rows."""
         previous = self._listing(name)
         draft = self.stage(name, lay_out(rows, partition_by, cluster_by), partition_by)
-        self._publish(name, previous, draft.schema, draft.paths, notes or {})
+        layout = {SORT_KEY: cluster_by} if cluster_by else {}
+        self._publish(name, previous, draft.schema, draft.paths, {**(notes or {}), **layout})
 
     def append(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add rows to an unpartitioned table."""
@@ -136,10 +140,12 @@ class Warehouse:
         return Draft(self.spark, folder, rows.schema.toNullable(), paths)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by many small batches into full-sized files."""
+        """Rewrite a table that has grown by many small batches into full-sized files, by partition or key range."""
         listing, rows = self._listing(name), self.read(name)
-        column = listing.partition_column
-        self.replace(name, rows if column else rows.hint("rebalance"), partition_by=column, notes=listing.notes)
+        column, key = listing.partition_column, listing.notes.get(SORT_KEY)
+        if not (column or key):
+            rows = rows.hint("rebalance")
+        self.replace(name, rows, partition_by=column, cluster_by=key, notes=listing.notes)
 
     def unused_paths(self, name: str) -> list[str]:
         """The data that replaced and unfinished writes have left behind, safe to expire while no job uses the table."""

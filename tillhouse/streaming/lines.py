@@ -30,16 +30,16 @@ LINE_QUALITY = "line_quality_windows"
 def track_revenue(warehouse: Warehouse, lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataStreamWriter:
     """Keep ``live_revenue`` per month and category current, given the clean orders and products.
 
-    ``live_revenue_lines`` holds each line's latest row and where it was booked. For the lines in a batch, the old
-    booking is taken back and the new one added, so the totals are never summed afresh.
+    Every batch appends to ``live_revenue_lines`` the latest row of each of its lines and where that is booked. The
+    line's last booking is taken back and the new one added, so the totals are never summed afresh.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # The totals are published first, because their change can only be worked out while the old bookings exist.
         with changing(warehouse, BOOKED_LINES, batch.select(ORDER_ITEMS.key).distinct()) as bookings:
-            old = bookings.stored_rows
+            old = [latest(rows, ORDER_ITEMS) for rows in bookings.stored_rows]
             winners = latest(stack(rows.select(*batch.columns) for rows in [batch, *old]), ORDER_ITEMS)
-            new = bookings.write(_book(winners, orders, products))
+            new = bookings.add(_book(winners.withColumn(BATCH_ID, F.lit(batch_id)), orders, products))
             if not already_holds(warehouse, LIVE_REVENUE, batch_id):
                 entries = [_entries(new, 1), *[_entries(rows, -1) for rows in old]]
                 if warehouse.exists(LIVE_REVENUE):
