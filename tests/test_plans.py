@@ -7,7 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_table, run_duckdb
 from tillhouse.analytics import customers, orders, products, revenue
+from tillhouse.expected import expected_sql
 from tillhouse.feeds import ORDER_ITEMS, ORDERS
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.star_sql import sql_over_star
@@ -59,6 +61,16 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure,
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize("query", [orders.order_summary, products.fact_list_price_as_of, rejections.orphan_keys_report])
+def test_results_hold_when_every_join_is_shuffled_and_split(spark, configure, messy, query):
+    configure(NO_BROADCAST)
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100"})
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_table(query(spark, messy), run_duckdb(expected_sql(query), messy))
+
+
 def test_versions_are_reduced_before_the_only_shuffle(spark, generated):
     plan = plan_of(derive_shop(spark, generated).latest(ORDER_ITEMS))
     assert plan.count("Exchange") == 1

@@ -15,6 +15,7 @@ from tillhouse.operators.joins import as_of, lookup
 from tillhouse.operators.running import totals_before
 from tillhouse.shop import Source, derive_shop, open_shop
 from tillhouse.sources.raw import read_raw
+from tillhouse.sources.scratch import materialize
 
 
 def top_products_per_category(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
@@ -115,7 +116,7 @@ def fact_list_price_as_of(spark: SparkSession, source: str) -> DataFrame:
         F.when(passes_rules(PRODUCTS), to_money(F.col("price"))).alias("list_price"),
     )
     lines = derive_shop(spark, source).fact().select("order_item_id", "product_id", "order_date", "price")
-    priced = as_of(lines, listed, "product_id", "order_date")
+    priced = as_of(materialize(lines, "sold-lines"), listed, "product_id", "order_date")
     return priced.withColumn("unit_discount", (F.col("list_price") - F.col("price")).cast(MONEY))
 
 

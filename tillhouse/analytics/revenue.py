@@ -13,6 +13,7 @@ from tillhouse.functions.money import MONEY_TOTAL, or_zero, ratio, sum_money
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import CALENDAR_END, CALENDAR_START, calendar_rows, each_day
 from tillhouse.shop import Source, open_shop
+from tillhouse.sources.scratch import materialize
 
 
 def monthly_revenue_growth(
@@ -134,22 +135,28 @@ def promotion_performance(spark: SparkSession, source: Source) -> DataFrame:
     gets no credit for running in a rich store or at Christmas. ``value_ratio`` covers the ``compared_orders``,
     for which there is such a mean.
     """
-    place = ["store_id", "month"]
-    orders = (
+    place, promoted = ["store_id", "month"], F.isnotnull("promotion_id")
+    cells = (
         order_totals(open_shop(spark, source), "left")
         .dropna(subset=["store_id", "order_date"])
-        .withColumns({"month": month_number("order_date"), "value": or_zero("revenue")})
+        .withColumn("month", month_number("order_date"))
+        .groupBy(*place, "promotion_id", F.when(promoted, F.col("customer_id")).alias("buyer"))
+        .agg(F.count("*").alias("orders"), sum_money("revenue").alias("value"))
     )
-    unpromoted = orders.where(F.isnull("promotion_id")).groupBy(*place)
-    benchmarks = unpromoted.agg(ratio(F.sum("value"), F.count("*")).alias("benchmark"))
+    cells = materialize(cells, "promotion-cells")
+    benchmarks = cells.where(~promoted).select(*place, ratio("value", "orders").alias("benchmark"))
+
+    def compared(figure: str) -> Column:
+        return F.sum(F.when(F.isnotnull("benchmark"), F.col(figure)))
+
     return (
-        lookup(orders.where(F.isnotnull("promotion_id")), benchmarks, place, "left")
+        lookup(cells.where(promoted), benchmarks, place, "left")
         .groupBy("promotion_id")
         .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct("customer_id").alias("buyers"),
+            F.sum("orders").alias("order_count"),
+            F.count_distinct("buyer").alias("buyers"),
             sum_money("value").alias("revenue"),
-            F.count("benchmark").alias("compared_orders"),
-            ratio(F.sum(F.when(F.isnotnull("benchmark"), F.col("value"))), F.sum("benchmark")).alias("value_ratio"),
+            F.zeroifnull(compared("orders")).alias("compared_orders"),
+            ratio(compared("value"), F.sum(F.col("benchmark") * F.col("orders"))).alias("value_ratio"),
         )
     )

@@ -37,7 +37,7 @@ class Feed:
         dates: text columns that become dates.
         money: number columns that become exact money.
         totals: added money columns, each the product of a quantity and a rounded price.
-        foreign_keys: checked in this order, against the clean parent.
+        foreign_keys: checked against the clean parent, and reported in this order.
     """
 
     name: str

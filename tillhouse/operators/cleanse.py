@@ -70,7 +70,8 @@ def convert(rows: DataFrame, feed: Feed) -> DataFrame:
 def accept(rows: DataFrame, feed: Feed, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Of raw rows, convert those that pass the value rules and find all their clean parents."""
     rows = rows.where(passes_rules(feed))
-    for link in feed.foreign_keys:
+    # Joining the first parent last leaves the lines of an order together, so sums per order shrink before they shuffle.
+    for link in reversed(feed.foreign_keys):
         rows = with_parent(rows, parents[link.parent], link.column)
     return convert(rows, feed)
 

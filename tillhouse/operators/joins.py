@@ -63,7 +63,7 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame
     """Give each row the other columns of its key's last version on or before its day; nulls if there is none.
 
     ``versions`` has at most one row per key and day. The search runs over the distinct days of each key,
-    not over its rows, so a key's share of the work is bounded by the calendar.
+    not over its rows, so a key's share of the work is bounded by the calendar. ``rows`` are read twice.
     """
     values = [name for name in versions.columns if name not in (key, day)]
     asked = rows.select(key, day).distinct().withColumn("_asked", F.lit(True))

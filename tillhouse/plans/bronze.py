@@ -119,6 +119,12 @@ def append_batch(warehouse: Warehouse, feed: Feed, rows: DataFrame, batch_id: in
     return row_count
 
 
+def read_bronze(store: TableStore, feed: Feed) -> DataFrame:
+    """A feed's stored rows, ready for cleaning. Those that came in batches get their declared types only now."""
+    rows = store.read(f"bronze_{feed.name}")
+    return as_declared(rows, feed) if BATCH_ID in rows.columns else rows
+
+
 def load_batches(
     warehouse: Warehouse, batches: Mapping[str, DataFrame], run_id: int, feeds: Iterable[Feed] = FEEDS.values()
 ) -> list[Outcome]:

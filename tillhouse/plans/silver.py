@@ -27,6 +27,7 @@ from tillhouse.feeds import (
 )
 from tillhouse.operators.cleanse import REASONS, accept, clean, convert, judge, latest, require_convertible
 from tillhouse.operators.frames import labelled, stack
+from tillhouse.plans.bronze import read_bronze
 from tillhouse.plans.layers import Outcome, run_layer, run_report
 from tillhouse.shop import derive_shop
 from tillhouse.sources.raw import read_history
@@ -57,7 +58,7 @@ def build_silver(
     def build(feed: Feed) -> int:
         if bronze is not None and feed.name not in bronze:
             raise MissingTableError(f"no bronze rows for {feed.name}")
-        loaded = store.read(f"bronze_{feed.name}") if bronze is None else bronze[feed.name]
+        loaded = read_bronze(store, feed) if bronze is None else bronze[feed.name]
         if strict:
             require_convertible(loaded, feed)
         parents = {name: store.read(f"silver_{name}") for name in feed.parents}

@@ -85,22 +85,26 @@ def watch_line_quality(
 ) -> DataStreamWriter:
     """Keep ``line_quality_windows`` current: the faults in every run of ``days`` load days, and whether to alert.
 
-    The stream counts per day, so its state is one row per day and each line is counted once rather than once per
-    window. The sliding windows are added up from those counts.
+    A batch is counted per day, so each line is counted once rather than once per window, and the counts are added
+    to the stored windows. A state store would write a file per shuffle partition and batch for these few rows.
     """
     faults = value_faults(ORDER_ITEMS)
     faults["null_reference"] = any_of(F.isnull(link.column) for link in ORDER_ITEMS.foreign_keys)
     faults["bad_rows"] = any_of(faults.values())
     counts = {"row_count": F.count("*"), **{name: F.count_if(fault) for name, fault in faults.items()}}
-    daily = lines.groupBy(F.to_date(LOAD_TIME).alias("day")).agg(*named(counts))
 
-    def store(all_days: DataFrame, _: int) -> None:
-        spread = all_days.withColumn("window_start", each_day(F.date_sub("day", days - 1), "day"))
-        windows = spread.groupBy("window_start").agg(*[F.sum(name).alias(name) for name in counts])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if already_holds(warehouse, LINE_QUALITY, batch_id):
+            return
+        daily = batch.groupBy(F.to_date(LOAD_TIME).alias("day")).agg(*named(counts))
+        parts = [daily.select(each_day(F.date_sub("day", days - 1), "day").alias("window_start"), *counts)]
+        if warehouse.exists(LINE_QUALITY):
+            parts.append(warehouse.read(LINE_QUALITY).drop("alert"))
+        windows = stack(parts).groupBy("window_start").agg(*[F.sum(name).alias(name) for name in counts])
         alert = F.col("bad_rows") * alert_share.denominator > F.col("row_count") * alert_share.numerator
-        warehouse.replace(LINE_QUALITY, windows.withColumn("alert", alert))
+        warehouse.replace(LINE_QUALITY, windows.withColumn("alert", alert), notes={BATCH_ID: batch_id})
 
-    return each_batch(daily, warehouse, "watch_line_quality", store, "complete")
+    return each_batch(lines, warehouse, "watch_line_quality", store)
 
 
 def stream_quality_windows(spark: SparkSession, source: str) -> DataFrame:
