@@ -6,46 +6,67 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that were handed out inside the innermost open ``scratch_scope``.
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that no one has used yet and that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/tillhouse/{label}-{uuid.uuid4().hex}"
 
+def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A path that no one has used yet and that every executor can reach.
+
+    Unless it is ``lasting``, it is removed at the end of the ``scratch_scope`` in which it was asked for.
+    """
+    path = f"{_shared_folder(spark).rstrip('/')}/tillhouse/{label}-{uuid.uuid4().hex}"
+    folders = _scoped_folders.get()
+    if folders is not None and not lasting:
+        folders.append(path)
+    return path
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
-    """Write rows to the shared folder and read them back.
+
+def materialize(rows: DataFrame, label: str = "step", lasting: bool = False) -> DataFrame:
+    """Write rows to a ``scratch_path`` and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor, and gives later joins the
     true size of the rows.
     """
-    path = scratch_path(rows.sparkSession, label)
+    path = scratch_path(rows.sparkSession, label, lasting)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def stored_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for steps that recur for ever: the new folder is removed when the block is left."""
-    path = scratch_path(spark, "batch")
-    rows.write.parquet(path)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block is left, the scratch folders that were made inside it."""
+    folders: list[str] = []
+    outer = _scoped_folders.set(folders)
     try:
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield
     finally:
-        own_folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        _scoped_folders.reset(outer)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def stored_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``scratch_scope`` that starts with a stored copy of the rows, as a frame of the given session."""
+    with scratch_scope(spark):
+        path = scratch_path(spark, "batch")
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None):
         return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
