@@ -98,6 +98,15 @@ def test_segments_are_compact_stable_and_repeatable(spark, generated):
     assert_same_table(customer_segments(spark, generated), found)
 
 
+def test_segments_do_not_depend_on_the_size_of_the_cluster(spark, generated, configure, monkeypatch):
+    found = []
+    for cores in (4, 16):
+        configure({"spark.sql.shuffle.partitions": str(cores)})
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        found.append(customer_segments(spark, generated).toArrow())
+    assert_same_table(*found)
+
+
 def test_new_customers_join_the_nearest_stored_segment(spark, warehouse):
     schema = "customer_id bigint, recency_days int, frequency bigint, spend double"
     fit_segments(warehouse, frame(spark, schema, (1, 5, 1, 10.0), (2, 5, 1, 10.0), (3, 5, 40, 9000.0)))

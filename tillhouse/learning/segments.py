@@ -18,6 +18,7 @@ from tillhouse.sources.warehouse import Warehouse
 MODEL = "model_customer_segments"
 MEASURES = ("recency_days", "frequency", "spend")
 
+_BUYERS_PER_TASK = 500_000
 _MODEL_SCHEMA = "segment int, centre array<double>, means array<double>, spreads array<double>"
 
 
@@ -34,8 +35,8 @@ def fit_segments(warehouse: Warehouse, buyers: DataFrame, segments: int = 5, see
     ).first()
     centres = []
     if count:
-        # Seeding samples rows by their position, so a rerun must present them in the same order.
-        ordered = buyers.repartition(warehouse.spark.sparkContext.defaultParallelism, "customer_id")
+        # Seeding samples rows by their partition and position, so both must follow from the buyers alone.
+        ordered = buyers.repartition(count // _BUYERS_PER_TASK + 1, "customer_id")
         features = array_to_vector(F.array(*_point(means, spreads)))
         points = ordered.sortWithinPartitions("customer_id").select(features.alias("features"))
         centres = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3).fit(points).clusterCenters()
