@@ -3,29 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import STAR_FEEDS
-from tillhouse.plans.gold import GOLD_TABLES, build_gold
+from tillhouse.plans.gold import DEFAULT_CALENDAR, GOLD_TABLES, build_gold
 from tillhouse.plans.silver import store_silver
 from tillhouse.sources.store import TableStore
 
-# The filter on order_month, not one on order_date, is what lets Spark skip the other years' folders.
+# The filter on order_month, not one on order_date, is what lets Spark skip the other years' folders. Lines are summed
+# per customer before that dimension is joined, so a guest account brings no more rows to the join than anyone else can.
 SALES_BY_WEEKDAY = """
-SELECT d.quarter, d.day_name, p.category_id,
-       count(*) AS line_count,
-       count(DISTINCT f.customer_id) AS buyers,
-       CAST(coalesce(sum(f.total_price), 0) AS DECIMAL(20, 2)) AS revenue,
-       CAST(coalesce(sum(f.total_price) FILTER (WHERE year(c.signup_date) = :year), 0) AS DECIMAL(20, 2))
-           AS new_customer_revenue
-FROM fact_order_items f
-JOIN dim_date d ON d.date = f.order_date
-JOIN dim_customers c ON c.customer_id = f.customer_id
-JOIN dim_products p ON p.product_id = f.product_id
-WHERE f.order_month >= format_string('%04d-01', :year) AND f.order_month <= format_string('%04d-12', :year)
-GROUP BY d.quarter, d.day_name, p.category_id
+WITH per_customer AS (
+    SELECT d.quarter, d.day_name, p.category_id, f.customer_id, count(*) AS lines, sum(f.total_price) AS spent
+    FROM fact_order_items f
+    JOIN dim_date d ON d.date = f.order_date
+    JOIN dim_products p ON p.product_id = f.product_id
+    WHERE f.order_month >= format_string('%04d-01', :year) AND f.order_month <= format_string('%04d-12', :year)
+    GROUP BY d.quarter, d.day_name, p.category_id, f.customer_id
+)
+SELECT quarter, day_name, category_id,
+       sum(lines) AS line_count,
+       count(*) AS buyers,
+       CAST(coalesce(sum(spent), 0) AS DECIMAL(20, 2)) AS revenue,
+       CAST(coalesce(sum(spent) FILTER (WHERE year(signup_date) = :year), 0) AS DECIMAL(20, 2)) AS new_customer_revenue
+FROM per_customer JOIN dim_customers USING (customer_id)
+GROUP BY quarter, day_name, category_id
 """
 
 
@@ -55,8 +60,9 @@ def sql_over_star(
     """Store the star schema from a load history, and answer a query about one year.
 
     The default query gives sales by quarter, weekday and category, and the part due to that year's new
-    customers.
+    customers. The calendar is extended to cover the year, so that joining it loses no sale.
     """
     warehouse = store_silver(spark, source, target, *STAR_FEEDS)
-    build_gold(warehouse)
+    days = [*DEFAULT_CALENDAR, date(year, 1, 1), date(year, 12, 31)]
+    build_gold(warehouse, (min(days), max(days)))
     return query_store(warehouse, query, {"year": year})
