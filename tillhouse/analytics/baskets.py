@@ -16,7 +16,7 @@ from tillhouse.feeds import ORDER_ITEMS
 from tillhouse.functions.money import ratio
 from tillhouse.operators.checks import value_counts
 from tillhouse.operators.graph import both_ways, connected_components, page_rank
-from tillhouse.operators.itemsets import frequent_sets, pair_counts
+from tillhouse.operators.itemsets import frequent_sets, pair_counts, with_frequent_items
 from tillhouse.operators.joins import lookup
 from tillhouse.shop import Source, open_shop
 from tillhouse.sources.scratch import materialize
@@ -33,7 +33,8 @@ def _members(spark: SparkSession, source: Source) -> DataFrame:
 
 def _pairs_with_support(members: DataFrame, min_baskets: int) -> DataFrame:
     """Pair counts with the number of baskets of each item, as ``baskets_a`` and ``baskets_b``."""
-    pairs, support = pair_counts(members, min_baskets), value_counts(members, "item")
+    members, support = with_frequent_items(members, min_baskets)
+    pairs = pair_counts(members, min_baskets)
     for side in "ab":
         pairs = lookup(pairs, support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
     return pairs
@@ -102,5 +103,6 @@ def product_centrality(
     spark: SparkSession, source: Source, min_baskets: int = 2, iterations: int = 15, damping: float = 0.85
 ) -> DataFrame:
     """PageRank of products, linked by their number of shared baskets. High scorers are those that anchor baskets."""
-    links = pair_counts(_members(spark, source), min_baskets)
+    members, _ = with_frequent_items(_members(spark, source), min_baskets)
+    links = pair_counts(members, min_baskets)
     return page_rank(links, "item_a", "item_b", "together", iterations, damping).withColumnRenamed("node", "product_id")

@@ -54,6 +54,16 @@ def pair_counts(members: DataFrame, min_baskets: int, block: int = BLOCK) -> Dat
     return totals.where(F.col("together") >= min_baskets)
 
 
+def with_frequent_items(members: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The members whose item is in at least ``min_baskets`` baskets, and each such ``item`` with its ``support``.
+
+    No set is in more baskets than its rarest item, so leaving the others out before pairing loses no result.
+    """
+    support = value_counts(members, "item", "support").where(F.col("support") >= min_baskets)
+    support = materialize(support, "frequent-items")
+    return lookup(members, support, "item", "left_semi"), support
+
+
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
 
@@ -88,9 +98,8 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, block: in
     frequent, so its own subsets are never listed. Items within a set are kept from rarest to commonest:
     the search starts from the few baskets of the rarest item, and a best seller is only ever looked up.
     """
-    support = value_counts(members, "item", "support").where(F.col("support") >= min_baskets)
-    support = materialize(support, "frequent-items")
-    members = materialize(lookup(members, support, "item", "left_semi"), "frequent-members")
+    members, support = with_frequent_items(members, min_baskets)
+    members = materialize(members, "frequent-members")
     pairs = materialize(_rarer_first(pair_counts(members, min_baskets, block), support), "frequent-pairs")
 
     levels = [pairs]
