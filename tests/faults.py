@@ -16,10 +16,10 @@ class DyingWarehouse(Warehouse):
         self, healthy: Warehouse, table: str, death: type[BaseException] = Killed, after_publishing: bool = False
     ):
         super().__init__(healthy.spark, healthy.root)
-        self._table, self._death, self._after_publishing = table, death, after_publishing
+        self._doomed, self._death, self._after_publishing = table, death, after_publishing
 
     def _publish(self, name: str, *listing) -> None:
-        if name != self._table or self._after_publishing:
+        if name != self._doomed or self._after_publishing:
             super()._publish(name, *listing)
-        if name == self._table:
+        if name == self._doomed:
             raise self._death(name)

@@ -108,7 +108,7 @@ def messy_history(seed: int) -> dict[str, list[tuple]]:
     """
     draw = random.Random(seed)
     loads = [datetime(2022, 12, 20, 2) + timedelta(days=days) for days in (0, 2, 7, 9, 14, 28, 35, 200, 380, 420)]
-    loads += [datetime(2023, 1, 1), datetime(2024, 1, 1), datetime(2024, 2, 12)]
+    loads += [datetime(2023, 1, 1), datetime(2023, 11, 20), datetime(2024, 1, 1), datetime(2024, 2, 12)]
 
     def key(count: int) -> int:
         number = 1 if draw.random() < 1 / 3 else draw.randrange(count)

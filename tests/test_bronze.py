@@ -31,7 +31,7 @@ def test_text_survives_csv_unchanged(spark, warehouse, tmp_path):
     cities = [" padded ", "a,b", '"quoted"', "back\\", "two\r\nlines", "\n"]
     cities += ["#", "\ufeffZe\u0301", "nul\0", "null", None]
     rows = frame(spark, CUSTOMERS.schema, *[(2**63 - 1, city, "2021-3-5", LATE) for city in cities * 2])
-    files = CsvFeeds(str(tmp_path), multi_line=True)
+    files = CsvFeeds(str(tmp_path), multi_line=["customers"])
     files.write("customers", rows.drop(LOAD_TIME))
     assert ingest(warehouse, files, CUSTOMERS, LATE) == 22
     assert_same_table(warehouse.read("bronze_customers"), rows)
@@ -47,12 +47,28 @@ def test_numbers_survive_csv_unchanged(spark, warehouse, tmp_path, infer_types):
     assert repr(tuples(warehouse.read("bronze_payments"))) == repr(tuples(rows))
 
 
+def test_types_are_inferred_only_on_request(spark, tmp_path):
+    (tmp_path / "gifts.csv").write_text("small,large,price,day,flag,note\n1,3000000000,2.5,2023-03-05,true,N/A\n")
+    inferred, plain = (CsvFeeds(str(tmp_path), infer).read(spark, "gifts") for infer in (True, False))
+    assert [kind for _, kind in inferred.dtypes] == ["int", "bigint", "double", "date", "boolean", "string"]
+    assert {kind for _, kind in plain.dtypes} == {"string"}
+
+
+def test_only_feeds_with_line_breaks_are_kept_in_one_task(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "0"})
+    for name in ("payments", "returns"):
+        (tmp_path / f"{name}.csv").write_text(HEADER + "1,1,1\n" * 1000)
+    files = CsvFeeds(str(tmp_path), multi_line=["returns"])
+    tasks = {name: files.read(spark, name).rdd.getNumPartitions() for name in ("returns", "payments")}
+    assert tasks["returns"] == 1 < tasks["payments"]
+
+
 def test_columns_bind_by_name_and_a_bad_cell_is_kept(warehouse, tmp_path):
     stored = load_payments(warehouse, tmp_path, "memo,amount,order_id,payment_id\nx,N/A,7,1\n,2.5,7,1\n")
     assert tuples(stored) == [(None, "2.5", 7, 1, LATE), ("x", "N/A", 7, 1, LATE)]
 
 
-@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("multi_line", [[], ["payments"]])
 @pytest.mark.parametrize(
     ("text", "kind"),
     [
@@ -60,6 +76,7 @@ def test_columns_bind_by_name_and_a_bad_cell_is_kept(warehouse, tmp_path):
         ("Payment_ID,amount\n", "empty"),
         ("Payment_ID,order_id,amount\n,1,1\n", "missing_columns"),
         (HEADER + "2,1,1\n,1,1\n", "null_keys"),
+        (HEADER + "2,1,1\nN/A,1,1\n", "null_keys"),
     ],
 )
 def test_a_refused_feed_leaves_the_old_table(warehouse, tmp_path, text, kind, multi_line):

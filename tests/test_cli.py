@@ -5,7 +5,6 @@ from __future__ import annotations
 import inspect
 from datetime import date
 from fractions import Fraction
-from pathlib import Path
 
 import pytest
 
@@ -49,7 +48,7 @@ def test_a_query_stores_its_tables_where_it_is_told(warehouse, messy):
 
 @pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 def test_every_streaming_job_is_given_all_its_inputs(job):
-    inspect.signature(job.writer).bind("warehouse", *job.follows, *job.looks_up)
+    inspect.signature(job.writer).bind("warehouse", *job.follows, **({"clean_tables": None} if job.looks_up else {}))
 
 
 def test_a_stream_catches_up_with_its_inbox_each_time(spark, warehouse, tmp_path):
@@ -63,10 +62,8 @@ def test_a_stream_catches_up_with_its_inbox_each_time(spark, warehouse, tmp_path
     assert deliver((1, None, 1, None, None, LATE), (2, 7, 1, None, None, LATE)) == [(2,)]
 
 
-def test_the_log_survives_compacting_and_no_file_is_removed(spark, warehouse, capsys):
+def test_the_log_shows_every_run(spark, warehouse, capsys):
     for run_id in (1, 2):
         load_batches(warehouse, {"payments": frame(spark, PAYMENTS.schema, (1, 1, 1.0, EARLY))}, run_id, [PAYMENTS])
-    assert main(["compact", warehouse.root, "run_log"]) == 0
-    assert [Path(line).exists() for line in capsys.readouterr().out.splitlines()] == [True, True]
     assert main(["log", warehouse.root]) == 0
     assert capsys.readouterr().out.count("payments") == 2

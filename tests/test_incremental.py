@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, run_duckdb
 from tests.faults import DyingWarehouse, Killed
-from tests.made_up import EARLY, LATE, frame, random_batches, tuples
+from tests.made_up import EARLY, LATE, frame, random_batches, tuples, write_source
 from tillhouse.expected import expected_sql
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, STAR_FEEDS
-from tillhouse.plans.fact_refresh import affected_lines, fact_incremental_refresh, refresh_fact
+from tillhouse.plans.fact_refresh import HIGH_WATER, affected_lines, fact_incremental_refresh, refresh_fact
 from tillhouse.plans.gold import FACT, publish_fact
 from tillhouse.plans.history import dim_customers_scd2, merge_history
 from tillhouse.plans.incremental import merge_batch
 from tillhouse.plans.layers import RunFailedError
 from tillhouse.plans.silver import build_silver
 from tillhouse.shop import derive_shop
+from tillhouse.sources import upsert
 from tillhouse.sources.raw import read_history, read_raw
 
 
@@ -59,6 +61,29 @@ def test_outdated_and_repeated_rows_rewrite_nothing(spark, warehouse):
     assert warehouse.read("ledger_products").count() == 1
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_other_key_ranges(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upsert, "RANGE_ROWS", 1)
+    merge_batch(warehouse, batch_of(spark, products=[(key, 1, 1, 2.0, EARLY) for key in range(30_000)]), 1, [PRODUCTS])
+    tables, intact = ("silver_products", "ledger_products"), {}
+    for name in tables:
+        *lower, _ = sorted(map(int, warehouse.partitions(name, "key_range")))
+        folder = Path(warehouse.root, name)
+        files = [file for border in lower for file in folder.glob(f"*/key_range={border}/*.parquet")]
+        assert len(files) >= 3
+        intact |= {file: file.read_bytes() for file in files}
+
+    # These files are spoilt on purpose, so that reading any of them would fail the merge.
+    for file, content in intact.items():
+        file.write_bytes(bytes(len(content)))
+    batch = batch_of(spark, products=[(29_998, 1, 1, 0.0, LATE), (29_999, 1, 1, 3.0, LATE), (40_000, 1, 1, 4.0, LATE)])
+    merge_batch(warehouse, batch, 2, [PRODUCTS])
+    for file, content in intact.items():
+        file.write_bytes(content)
+
+    assert [len(list(Path(warehouse.root, name).glob("00000002/key_range=*"))) for name in tables] == [1, 1]
+    assert tuples(warehouse.read("silver_products").groupBy("price").count()) == [(2, 29_998), (3, 1), (4, 1)]
+
+
 @pytest.mark.parametrize("table", ["silver_customers", "ledger_orders", "silver_orders"])
 def test_a_stopped_merge_is_finished_by_repeating_it(spark, warehouse, table):
     feeds = [CUSTOMERS, ORDERS]
@@ -122,7 +147,20 @@ def test_a_line_is_affected_only_by_loads_that_can_change_its_row(spark):
 
 def test_a_fact_that_holds_some_of_the_new_loads_ends_as_the_full_rebuild(spark, warehouse, messy):
     warehouse.replace(FACT, derive_shop(spark, messy, date(2023, 8, 1)).fact(), partition_by="order_month")
-    fact_incremental_refresh(spark, messy, warehouse.root, since=date(2023, 1, 2))
+    fact_incremental_refresh(spark, messy, warehouse.root)
     assert_same_table(warehouse.read(FACT), run_duckdb(f"WITH $layers FROM {FACT}", messy))
-    again = fact_incremental_refresh(spark, messy, warehouse.root, since=date(2023, 1, 2))
+    again = fact_incremental_refresh(spark, messy, warehouse.root)
     assert tuples(again.select("action").distinct()) == [("untouched",)]
+
+
+def test_the_fact_remembers_how_far_it_is_complete(spark, warehouse, tmp_path):
+    parents = {"customers": [(1, "Ava", None, EARLY)], "products": [(1, 1, 1, 2.0, EARLY)]}
+    parents["orders"] = [(1, 1, 1, "2022-04-30", None, EARLY)]
+    lines = [(1, 1, 1, 1, 2.0, EARLY), (2, 1, 1, 1, 3.0, LATE)]
+    fact_incremental_refresh(spark, write_source(tmp_path, **parents, order_items=lines[:1]), warehouse.root, date.min)
+    assert warehouse.notes(FACT) == {HIGH_WATER: str(EARLY)}
+
+    source = write_source(tmp_path, **parents, order_items=lines)
+    report = fact_incremental_refresh(spark, source, warehouse.root, date.max)
+    assert tuples(report) == [("2022-04", 1, 2, 5, "replaced")]
+    assert warehouse.notes(FACT) == {HIGH_WATER: str(LATE)}

@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same_table
 from tests.faults import DyingWarehouse, Killed
-from tests.made_up import EARLY, LATE, frame, tuples, write_feeds
+from tests.made_up import EARLY, LATE, frame, tuples, write_feeds, write_source
 from tillhouse.analytics.orders import order_summary
 from tillhouse.analytics.products import supplier_scorecard
 from tillhouse.analytics.revenue import revenue_cube
 from tillhouse.cli import main
-from tillhouse.plans.gold import FACT, build_gold
+from tillhouse.feeds import PRODUCTS
+from tillhouse.operators.checks import DataQualityError
+from tillhouse.plans.cleaning_log import CLEANING_LOG
+from tillhouse.plans.gold import FACT, SALES_REPORTING, build_gold, publish_sales
 from tillhouse.plans.layers import RunFailedError, outcomes_of, run_layer, run_report
-from tillhouse.plans.refresh import full_refresh
+from tillhouse.plans.refresh import LAYER_TABLES, full_refresh
+from tillhouse.plans.rollback import withdraw_loads
 from tillhouse.plans.run_log import read_log
 from tillhouse.plans.silver import build_silver
-from tillhouse.plans.star_sql import run_sql
-from tillhouse.sources.catalog import CatalogTables
+from tillhouse.plans.star_sql import run_sql, sql_over_star
+from tillhouse.quality.rebuild import require_sound_layers
+from tillhouse.quality.rejections import row_count_audit
 from tillhouse.sources.raw import read_history
 from tillhouse.sources.warehouse import Warehouse
 
@@ -48,14 +54,43 @@ def test_the_command_line_builds_and_queries_the_star(spark, tmp_path, capsys):
     assert "signup_date (1, first at key 2)" in capsys.readouterr().out
 
 
-def test_tables_can_live_in_a_catalog_and_are_replaced_there(spark, tmp_path):
+def test_tables_can_be_managed_by_a_catalog_and_are_replaced_audited_and_reported_there(spark, tmp_path, capsys):
     spark.sql("CREATE DATABASE retail")
-    store = CatalogTables(spark, "spark_catalog.retail", "orc")
-    full_refresh(spark, write_feeds(tmp_path / "feeds"), store)
-    build_gold(store)
+    target = "catalog:spark_catalog.retail"
+    assert main(["refresh", write_feeds(tmp_path / "feeds"), target, "--table-format", "orc"]) == 0
+    assert main(["gold", target, "--table-format", "orc"]) == 0
     stored = spark.sql("SELECT total_price, order_month FROM retail.fact_order_items")
     assert tuples(stored) == [(Decimal("3.03"), "2023-03")]
-    assert spark.sql("SHOW TABLES IN retail").count() == 19
+    assert spark.sql("SHOW TABLES IN retail").where("tableName NOT LIKE '%_log'").count() == 18
+
+    assert main(["verify", target]) == 0
+    assert main(["run", "row_count_audit", target]) == main(["run", "order_summary", target]) == 0
+    assert "fk_customer_id" in capsys.readouterr().out
+
+
+def test_all_tables_are_read_by_name_after_a_rerun_and_in_another_catalog(spark, tmp_path):
+    feeds, root = write_feeds(tmp_path / "feeds"), str(tmp_path / "warehouse")
+    for _ in range(2):
+        outcomes = full_refresh(spark, feeds, Warehouse(spark, root, "shop"))
+    Warehouse.open(spark, root, "shop_elsewhere")
+    assert len(outcomes) == sum(map(len, LAYER_TABLES.values())) == 18
+    for database in ("shop", "shop_elsewhere"):
+        counts = [spark.table(f"{database}.{outcome.stored_name}").count() for outcome in outcomes]
+        assert counts == [outcome.actual_rows for outcome in outcomes]
+
+
+def test_a_faulty_load_shows_in_the_audit_and_can_be_withdrawn(spark, warehouse, tmp_path, capsys):
+    full_refresh(spark, write_feeds(tmp_path / "feeds"), warehouse, EARLY)
+    warehouse.append("bronze_products", frame(spark, PRODUCTS.schema, (1, 1, 1, -1.0, LATE)))
+    build_silver(warehouse)
+    with pytest.raises(DataQualityError, match=r": gold dim_products \(1 surplus_rows\); gold fact_order_items"):
+        require_sound_layers(warehouse)
+
+    build_gold(warehouse)
+    assert main(["withdraw", warehouse.root, str(LATE), "2030-01-01"]) == 0
+    assert capsys.readouterr().out.count("restored") == 5 and tuples(warehouse.read(FACT)) == FACT_ROWS
+    folders = set(Path(warehouse.root).glob("*/*"))
+    assert withdraw_loads(warehouse, LATE, date.max).isEmpty() and set(Path(warehouse.root).glob("*/*")) == folders
 
 
 def test_bad_feeds_fail_together_and_stop_the_later_layers(spark, warehouse, tmp_path):
@@ -134,7 +169,37 @@ def test_a_failed_check_blocks_its_table_before_any_write(published):
     for name in ("silver_orders", "silver_customers"):
         published.append(name, published.read(name))
     assert not_ok(outcomes_of(build_gold, published)) == {FACT: "row_count", "dim_customers": "repeated_keys"}
-    assert [len(published.unused_paths(name)) for name in (FACT, "dim_customers", "dim_products")] == [0, 0, 1]
+    folders = [Path(published.root.removeprefix("file:"), name) for name in (FACT, "dim_customers", "dim_products")]
+    assert [len(list(folder.iterdir())) for folder in folders] == [1, 1, 2]
+
+
+def test_a_dimension_that_would_multiply_sales_blocks_the_flat_table(published):
+    published.append("dim_products", published.read("dim_products"))
+    with pytest.raises(DataQualityError, match="fact rows into"):
+        publish_sales(published)
+    assert not published.exists(SALES_REPORTING)
+
+
+@pytest.mark.parametrize("quarantine", [False, True])
+def test_a_silver_run_logs_the_counts_that_the_audit_finds(spark, warehouse, messy, quarantine):
+    build_silver(warehouse, read_history(spark, messy), quarantine=quarantine)
+    audit = {(table, stage): rows for table, stage, rows, _ in row_count_audit(spark, messy).collect()}
+    entries = warehouse.read(CLEANING_LOG).collect()
+    logged = {(entry.table_name, entry.step.replace("clean", "rules")): entry.rows_after for entry in entries}
+    logged |= {(entry.table_name, "input"): entry.rows_before for entry in entries if entry.step == "clean"}
+    assert logged == {key: rows for key, rows in audit.items() if key[1] != "latest"}
+
+
+def test_a_question_about_a_year_beyond_the_usual_calendar_counts_all_its_lines(spark, tmp_path):
+    days = ["2023-12-31", "2024-01-31", "2024-02-01", "2024-12-31"]
+    source = write_source(
+        tmp_path,
+        customers=[(1, "Ava", None, EARLY)],
+        products=[(1, 1, 1, 2.0, EARLY)],
+        orders=[(key, 1, 1, day, None, EARLY) for key, day in enumerate(days)],
+        order_items=[(key, key, 1, 1, 2.0, EARLY) for key in range(4)],
+    )
+    assert sum(row.line_count for row in sql_over_star(spark, source, year=2024).collect()) == 3
 
 
 def test_sql_sees_its_own_tables_and_leaves_the_views_of_the_session(spark):

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.faults import DyingWarehouse, Killed
 from tests.made_up import frame, tuples
+from tillhouse.parallel import side_by_side
 from tillhouse.sources.files import Folder
-from tillhouse.sources.scratch import CHECKPOINT_SETTING, scratch_path, stored_briefly
+from tillhouse.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope, stored_briefly
 from tillhouse.sources.store import MissingTableError
-from tillhouse.sources.upsert import changing, upsert
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.upsert import stored_rows, upsert
+from tillhouse.sources.warehouse import KEY_RANGE, Warehouse
 
 SCHEMA = "shelf string, sku bigint"
 
@@ -56,7 +57,35 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
     warehouse.replace_partitions("stock", frame(spark, SCHEMA, ("a b:", 4), ("new", 5)), "shelf", [None, "a b:", "new"])
     assert tuples(warehouse.read("stock")) == [("a b:", 4), ("kept", 3), ("new", 5)]
     assert [file.parent.name for file in before & files_of(warehouse.read("stock"))] == ["shelf=kept"]
-    assert len(warehouse.unused_paths("stock")) == 2
+    Warehouse.open(spark, warehouse.root, "reopened")
+    assert tuples(spark.table("reopened.stock")) == [(3, "kept"), (4, "a b:"), (5, "new")]
+
+
+def test_a_reader_with_its_own_catalog_entry_follows_every_kind_of_write(spark, warehouse):
+    reader = Warehouse(spark, warehouse.root, "reader")
+    writes = [
+        lambda: warehouse.replace("stock", frame(spark, SCHEMA, ("a", 1))),
+        lambda: warehouse.replace("stock", frame(spark, SCHEMA, ("a", 2), ("it's", 3)), partition_by="shelf"),
+        lambda: warehouse.replace_partitions("stock", frame(spark, SCHEMA, (None, 4)), "shelf", ["a", None]),
+        lambda: warehouse.replace_partitions("stock", frame(spark, "shelf string, n int", ("a", 5)), "shelf", ["a"]),
+        lambda: warehouse.replace("stock", warehouse.read("stock").where("sku = 4"), partition_by="shelf"),
+    ]
+    seen = [write() or tuples(reader.read("stock")) for write in writes]
+    assert seen == [
+        [("a", 1)],
+        [("a", 2), ("it's", 3)],
+        [(None, 4), ("it's", 3)],
+        [(None, 4, None), ("a", None, 5), ("it's", 3, None)],
+        [(None, 4, None)],
+    ]
+
+
+def test_a_table_that_belongs_to_someone_else_is_not_replaced(spark, tmp_path):
+    spark.sql("CREATE DATABASE shared")
+    spark.range(3).write.saveAsTable("shared.stock")
+    with pytest.raises(Exception, match="already exists"):
+        Warehouse(spark, str(tmp_path), "shared").replace("stock", frame(spark, SCHEMA, ("a", 1)))
+    assert spark.table("shared.stock").count() == 3
 
 
 def test_rows_that_do_not_fit_the_stored_table_are_refused(spark, warehouse):
@@ -79,46 +108,37 @@ def test_clustering_gives_each_file_its_own_sorted_range(spark, warehouse, confi
     assert [value for content in contents for value in content] == list(range(1000))
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
-    warehouse.replace("stock", spark.range(0, 8, 1, 4).selectExpr("'old' AS shelf", "id AS sku"))
-    before = files_of(warehouse.read("stock"))
-    with changing(warehouse, "stock", frame(spark, "sku bigint", (0,), (2,), (2,), (9,))) as change:
-        assert [tuples(rows) for rows in change.stored_rows] == [[("old", 0), ("old", 2)]]
-        assert tuples(change.write(frame(spark, SCHEMA, ("new", 0), ("new", 9)))) == [("new", 0), ("new", 9)]
-        assert files_of(warehouse.read("stock")) == before
-
-    after = files_of(warehouse.read("stock"))
-    assert tuples(warehouse.read("stock")) == [("new", 0), ("new", 9), *[("old", sku) for sku in (1, 3, 4, 5, 6, 7)]]
-    assert len(before & after) == 2
-    assert set(map(Path, warehouse.unused_paths("stock"))) == before - after
-
-
-def test_a_change_whose_block_fails_is_never_seen(spark, warehouse):
-    warehouse.replace("stock", frame(spark, SCHEMA, ("old", 1)))
-    with pytest.raises(Killed), changing(warehouse, "stock", frame(spark, "sku bigint", (1,))) as change:
-        change.write(frame(spark, SCHEMA, ("new", 1)))
-        raise Killed
-    assert tuples(warehouse.read("stock")) == [("old", 1)]
+def test_an_upsert_inserts_updates_and_deletes_at_both_ends_of_the_keys(spark, warehouse):
+    low, high = -(2**63), 2**63 - 1
+    old = frame(spark, SCHEMA, ("old", low), ("old", 0), ("old", 2), ("twin", 2), ("old", high))
+    upsert(warehouse, "stock", old.select("sku"), old)
+    keys = frame(spark, "sku bigint", (low,), (2,), (2,), (9,))
+    assert [tuples(rows) for rows in stored_rows(warehouse, "stock", keys)] == [[("old", low), ("old", 2), ("twin", 2)]]
+    upsert(warehouse, "stock", keys, frame(spark, SCHEMA, ("new", low), ("new", 9)))
+    assert tuples(warehouse.read("stock")) == [("new", low), ("new", 9), ("old", 0), ("old", high)]
 
 
-def test_compacting_keeps_rows_notes_and_partitions(spark, warehouse):
-    for sku in range(11):
-        warehouse.append("stock", frame(spark, SCHEMA, ("a", sku)), {"last_sku": sku})
-    warehouse.replace("shelves", frame(spark, SCHEMA, ("a", 1), ("b", 2)), partition_by="shelf")
-    for name in ("stock", "shelves"):
-        warehouse.compact(name)
-    assert tuples(warehouse.read("stock")) == [("a", sku) for sku in range(11)]
-    assert (len(files_of(warehouse.read("stock"))), warehouse.notes("stock")) == (1, {"last_sku": 10})
-    assert {file.parent.name for file in files_of(warehouse.read("shelves"))} == {"shelf=a", "shelf=b"}
+def test_a_stopped_upsert_leaves_the_old_table(spark, warehouse):
+    old, new = frame(spark, SCHEMA, ("old", 1)), frame(spark, SCHEMA, ("new", 1))
+    upsert(warehouse, "stock", old.select("sku"), old)
+    with pytest.raises(Killed):
+        upsert(DyingWarehouse(warehouse, "stock"), "stock", new.select("sku"), new)
+    assert tuples(warehouse.read("stock")) == [("old", 1)]
 
 
-def test_after_compacting_neighbouring_keys_share_their_files(spark, warehouse, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    upsert(warehouse, "stock", spark.range(1000), spark.range(1000).repartition(8))
-    warehouse.compact("stock")
-    before = files_of(warehouse.read("stock"))
-    upsert(warehouse, "stock", spark.range(950, 1000), spark.range(950, 1000))
-    assert (len(before), len(before - files_of(warehouse.read("stock")))) == (8, 1)
+def test_ranges_follow_sparse_keys_and_are_cut_as_they_grow(spark, warehouse):
+    ranges = []
+    for count in (40_000, 120_000):
+        keys = spark.range(count).select(F.xxhash64("id").alias("sku"))
+        upsert(warehouse, "stock", keys, keys)
+        ranges.append(len(warehouse.partitions("stock", KEY_RANGE)))
+    assert ranges[0] == 1 and 4 <= ranges[1] <= 8
+
+    negative = keys.where("sku < 0")
+    upsert(warehouse, "stock", negative, negative.limit(0))
+    assert len(warehouse.partitions("stock", KEY_RANGE)) < ranges[1]
+    upsert(warehouse, "stock", negative, negative)
+    assert tuples(warehouse.read("stock").agg(F.count("sku"), F.count_distinct("sku"))) == [(120_000, 120_000)]
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):
@@ -136,6 +156,13 @@ def test_a_brief_copy_is_gone_after_its_block(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_a_scope_frees_the_copies_of_all_its_threads_except_lasting_ones(spark):
+    with scratch_scope(spark):
+        jobs = [lambda: materialize(spark.range(3)), lambda: materialize(spark.range(3), lasting=True)]
+        passing, lasting = map(files_of, side_by_side(spark, jobs))
+    assert not any(file.exists() for file in passing) and all(file.exists() for file in lasting)
+
+
 def cluster_session(settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 

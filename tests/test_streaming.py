@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_table, run_duckdb
 from tests.faults import DyingWarehouse
-from tests.made_up import frame, random_batches, tuples
+from tests.made_up import EARLY, frame, random_batches, tuples
 from tillhouse.expected import expected_sql
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS
 from tillhouse.plans.silver import store_silver
 from tillhouse.sources.raw import read_deliveries, read_raw
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import lines, orders, payments, shipments, uploads
+from tillhouse.streaming.inbox import follow_inbox
 from tillhouse.streaming.runtime import append_once
 
 
@@ -67,7 +69,7 @@ def test_each_payment_record_is_passed_on_once(warehouse, shuffled, run_with_cra
 
 
 def test_each_payment_takes_one_route(warehouse, silver, shuffled, run_with_crash, assert_as_replayed):
-    job = partial(payments.route_payments, clean_orders=silver.read("silver_orders"))
+    job = partial(payments.route_payments, clean_tables=silver)
     run_with_crash(job, payments.ACCEPTED_PAYMENTS, shuffled(PAYMENTS))
     assert_as_replayed(payments.routed_payments(warehouse), payments.stream_payment_quarantine)
 
@@ -79,14 +81,14 @@ def test_each_match_is_found_once(warehouse, shuffled, run_with_crash, assert_as
 
 
 def test_the_latest_order_wins_whenever_it_arrives(warehouse, silver, shuffled, run_with_crash, assert_as_replayed):
-    job = partial(orders.upsert_orders, customers=silver.read("silver_customers"))
+    job = partial(orders.upsert_orders, clean_tables=silver)
     run_with_crash(job, "silver_orders", shuffled(ORDERS))
     assert_as_replayed(warehouse.read("silver_orders"), orders.stream_silver_upsert)
 
 
 @pytest.mark.parametrize("table", [lines.LIVE_REVENUE, lines.BOOKED_LINES])
 def test_corrections_are_booked_once(warehouse, silver, shuffled, run_with_crash, assert_as_replayed, table):
-    job = partial(lines.track_revenue, orders=silver.read("silver_orders"), products=silver.read("silver_products"))
+    job = partial(lines.track_revenue, clean_tables=silver)
     run_with_crash(job, table, shuffled(ORDER_ITEMS))
     assert_as_replayed(warehouse.read(lines.LIVE_REVENUE), lines.stream_monthly_revenue)
 
@@ -101,12 +103,14 @@ def test_parcel_reports_may_come_in_any_order(warehouse, shuffled, run_with_cras
     assert_as_replayed(shipments.parcel_states(warehouse), shipments.stream_shipment_tracking)
 
 
-@pytest.mark.parametrize("table", [orders.CLOSED_DAYS, orders.OPEN_ORDERS])
-def test_a_closed_day_never_changes(spark, warehouse, run_with_crash, table):
-    def batch(*rows):
-        loaded = [(key, 1, 1, text, None, datetime(2023, 3, day)) for key, text, day in rows]
-        return frame(spark, ORDERS.schema, *loaded)
+def order_loads(spark, *rows):
+    """Orders from their key, their date text and the day in March 2023 on which they were loaded."""
+    return frame(spark, ORDERS.schema, *[(key, 1, 1, text, None, datetime(2023, 3, day)) for key, text, day in rows])
+
 
+@pytest.mark.parametrize("table", [orders.COUNTED_ORDERS, orders.CLOSED_DAYS, orders.OPEN_ORDERS])
+def test_a_closed_day_never_changes(spark, warehouse, run_with_crash, table):
+    batch = partial(order_loads, spark)
     first = batch(
         (1, "2023-03-01", 2), (1, "2023-3-1", 4), (2, "2023-03-01", 5), (3, "2023-03-04", 5), (4, "2099-12-31", 5)
     )
@@ -116,8 +120,47 @@ def test_a_closed_day_never_changes(spark, warehouse, run_with_crash, table):
         (None, "no_date", 0, 0, 1),
         (date(2023, 3, 1), "closed", 1, 2, 2),
         (date(2023, 3, 4), "closed", 2, 3, 0),
-        (date(2099, 12, 31), "open", 1, 1, 0),
+        (date(2099, 12, 31), "open", 0, 0, 1),
     ]
+    assert warehouse.read(orders.OPEN_ORDERS).isEmpty()
+
+
+def test_a_corrected_order_counts_on_one_day(spark, warehouse, run_with_crash):
+    first = order_loads(spark, (1, "2023-03-01", 2), (2, "2023-03-01", 2))
+    second = order_loads(spark, (1, "2023-03-02", 4), (2, "2023-03-05", 5), (3, "2023-03-20", 20))
+    run_with_crash(orders.close_days, orders.CLOSED_DAYS, [first, second])
+    counted = {row.order_date.day: row.order_count for row in orders.day_totals(warehouse).collect()}
+    assert counted == {1: 1, 2: 1, 5: 0, 20: 1}
+    assert [(key, day.day) for key, day, _ in tuples(warehouse.read(orders.COUNTED_ORDERS))] == [(1, 2), (2, 1)]
+
+
+def test_a_running_stream_sees_parents_that_are_published_after_its_start(spark, warehouse, tmp_path):
+    def deliver(order):
+        publisher.replace("silver_orders", spark.range(order + 1).toDF("order_id"))
+        payment = frame(spark, PAYMENTS.schema, (order, order, 1.0, EARLY))
+        payment.write.parquet(str(tmp_path / "raw_payments.parquet"), "append")
+
+    publisher = Warehouse(spark, warehouse.root, "publisher")
+    deliver(1)
+    stream = follow_inbox("route_payments", str(tmp_path), warehouse, every="1 second")
+    try:
+        stream.processAllAvailable()
+        deliver(2)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(payments.routed_payments(warehouse).select("order_id", "route")) == [(1, "accepted"), (2, "accepted")]
+
+
+def test_state_is_kept_off_the_heap_unless_the_caller_chose_a_store(spark, warehouse, tmp_path):
+    def store_of(session):
+        shipments.track_parcels(warehouse, session.readStream.schema(SHIPMENTS.schema).parquet(str(tmp_path)))
+        return session.conf.get(setting)
+
+    setting, chosen = "spark.sql.streaming.stateStore.providerClass", spark.newSession()
+    chosen.conf.set(setting, "example.OwnProvider")
+    assert store_of(spark.newSession()).endswith("RocksDBStateStoreProvider")
+    assert store_of(chosen) == "example.OwnProvider"
 
 
 def test_a_stream_that_lost_its_checkpoint_is_refused(spark, warehouse):

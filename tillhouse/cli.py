@@ -11,20 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.directory import all_queries, read_arguments
+from tillhouse.feeds import FEEDS
 from tillhouse.plans.bronze import build_bronze
 from tillhouse.plans.gold import DEFAULT_CALENDAR, build_gold
 from tillhouse.plans.layers import OK, Outcome, outcomes_of
 from tillhouse.plans.nightly import nightly_load
 from tillhouse.plans.refresh import full_refresh
+from tillhouse.plans.rollback import withdraw_loads
 from tillhouse.plans.run_log import read_log
 from tillhouse.plans.silver import build_silver
 from tillhouse.plans.star_sql import query_store
-from tillhouse.quality.rebuild import stale_tables
+from tillhouse.quality.rebuild import audit_layers, stale_tables
 from tillhouse.session import start_session
 from tillhouse.sources.catalog import CatalogTables
 from tillhouse.sources.csv_feeds import CsvFeeds
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import CATALOG_PREFIX, Warehouse, open_store
 from tillhouse.streaming.inbox import JOBS, follow_inbox
 
 
@@ -38,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session(settings=dict(options.conf))
-    return options.command(spark, options) or 0
+    with scratch_scope(spark):
+        return options.command(spark, options) or 0
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> int:
@@ -59,26 +63,29 @@ def _gold(spark: SparkSession, options: Namespace) -> int:
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> int:
-    warehouse, files = Warehouse(spark, options.target), CsvFeeds(options.source, multi_line=options.multi_line)
+    warehouse, files = _warehouse(spark, options), CsvFeeds(options.source, multi_line=options.multi_line)
     return _build(nightly_load, warehouse, files, options.batch, options.load_time, options.calendar)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    warehouse, clean = Warehouse(spark, options.target), Warehouse(spark, options.clean_tables or options.target)
+    warehouse, clean = _warehouse(spark, options), options.clean_tables and open_store(spark, options.clean_tables)
     follow_inbox(options.job, options.inbox, warehouse, clean, every=options.every).awaitTermination()
 
 
 def _verify(spark: SparkSession, options: Namespace) -> int:
-    stale = stale_tables(Warehouse(spark, options.target))
+    stale = stale_tables(_store(spark, options))
     print(f"a rebuild would change: {', '.join(stale)}" if stale else "all tables follow from their inputs")
     return int(bool(stale))
 
 
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    warehouse = Warehouse(spark, options.target)
-    for name in options.tables:
-        warehouse.compact(name)
-        print(*warehouse.unused_paths(name), sep="\n")
+def _audit(spark: SparkSession, options: Namespace) -> int:
+    audit = materialize(audit_layers(_store(spark, options), options.calendar), "audit")
+    _deliver(audit, options)
+    return int(not audit.where("NOT passed").isEmpty())
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    _deliver(withdraw_loads(_warehouse(spark, options), options.start, options.end), options)
 
 
 def _log(spark: SparkSession, options: Namespace) -> None:
@@ -101,9 +108,15 @@ def _feeds(options: Namespace) -> CsvFeeds:
 
 
 def _store(spark: SparkSession, options: Namespace) -> TableStore:
-    if options.catalog:
-        return CatalogTables(spark, options.target, options.catalog)
-    return Warehouse(spark, options.target)
+    if options.target.startswith(CATALOG_PREFIX):
+        return CatalogTables(spark, options.target.removeprefix(CATALOG_PREFIX), options.table_format)
+    return _warehouse(spark, options)
+
+
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    if options.target.startswith(CATALOG_PREFIX):
+        raise SystemExit("this command needs a folder as its target; name its database with --database")
+    return Warehouse(spark, options.target, options.database)
 
 
 def _build(job: Callable[..., list[Outcome]], *args, **choices) -> int:
@@ -132,13 +145,14 @@ _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar
 
 # Every argument that some command takes.
 _ARGUMENTS = {
-    "source": {"help": "folder with the input"},
-    "target": {"help": "root folder of the warehouse"},
+    "source": {"help": "folder with the input; for reports also catalog:DATABASE"},
+    "target": {"help": "root folder of the warehouse, or catalog:DATABASE for tables that a catalog manages"},
     "inbox": {"help": "folder in whose tables new Parquet files land"},
     "job": {"choices": JOBS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "a name that the list command prints"},
     "query": {"help": "a SELECT statement"},
-    "tables": {"nargs": "+", "metavar": "table"},
+    "start": {"type": datetime.fromisoformat, "help": "first load time to withdraw"},
+    "end": {"type": datetime.fromisoformat, "help": "first load time to keep again"},
     "--batch": {"type": int, "required": True, "help": "number of this batch; give it again to retry"},
     "--calendar": {
         "nargs": 2,
@@ -147,19 +161,26 @@ _ARGUMENTS = {
         "metavar": ("FIRST", "LAST"),
         "help": "days of the date dimension",
     },
-    "--catalog": {"metavar": "FORMAT", "help": "the target is a catalog database with this table format"},
     "--clean-tables": {"metavar": "WAREHOUSE", "help": "where the job looks up silver rows (default: the target)"},
     "--conf": {**_ASSIGNMENTS, "help": "a Spark setting"},
+    "--database": {"help": "the catalog database of a warehouse (default: named after its folder)"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes' (default: catch up once)"},
     "--infer-types": {"action": "store_true", "help": "let Spark infer the types of all columns"},
     "--load-time": {"type": datetime.fromisoformat, "help": "stamp for the rows (default: now, in UTC)"},
-    "--multi-line": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
+    "--multi-line": {
+        "action": "append",
+        "default": [],
+        "choices": FEEDS,
+        "metavar": "FEED",
+        "help": "a feed that may have line breaks inside quoted fields",
+    },
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--quarantine": {"action": "store_true", "help": "keep rejected rows with their reasons"},
     "--resume": {"action": "store_true", "help": "go on with the last run if it is unfinished"},
     "--set": {**_ASSIGNMENTS, "help": "a parameter of the query, such as end=2024-06-30 or target=/data/models"},
     "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "rows to print without --output"},
     "--strict": {"action": "store_true", "help": "fail on dates and amounts that don't convert"},
+    "--table-format": {"default": "parquet", "help": "format of the tables written to catalog:DATABASE"},
 }
 
 
@@ -173,16 +194,18 @@ def _parser() -> ArgumentParser:
         for argument in (*arguments, "--conf"):
             own.add_argument(argument, **_ARGUMENTS[argument])
 
-    feeds, store = ("source", "--load-time", "--multi-line"), ("target", "--catalog")
+    feeds, folder = ("source", "--load-time", "--multi-line"), ("target", "--database")
+    store = (*folder, "--table-format")
     bronze, silver, result = (*feeds, "--infer-types", *store), ("--strict", "--quarantine"), ("--output", "--show")
     add("refresh", _refresh, "rebuild all three layers from CSV feeds", *bronze, *silver, "--calendar", "--resume")
     add("bronze", _bronze, "check and load the CSV feeds", *bronze)
     add("silver", _silver, "clean the stored bronze tables", *store, *silver)
     add("gold", _gold, "build the star schema from the stored silver tables", *store, "--calendar")
-    add("nightly", _nightly, "merge new CSV rows into all three layers", *feeds, "target", "--batch", "--calendar")
-    add("stream", _stream, "run a streaming job", "job", "inbox", "target", "--clean-tables", "--every")
-    add("verify", _verify, "compare silver and gold with a rebuild", "target")
-    add("compact", _compact, "rewrite tables as full-sized files and list the paths no longer used", "target", "tables")
+    add("nightly", _nightly, "merge new CSV rows into all three layers", *feeds, *folder, "--batch", "--calendar")
+    add("stream", _stream, "run a streaming job", "job", "inbox", *folder, "--clean-tables", "--every")
+    add("verify", _verify, "compare silver and gold with a rebuild", *store)
+    add("audit", _audit, "count the rows that differ from a rebuild, table by table", *store, "--calendar", *result)
+    add("withdraw", _withdraw, "take a period's loads out of all three layers", *folder, "start", "end", *result)
     add("log", _log, "show the run log, newest first", *store, *result)
     add("sql", _sql, "run SQL over the star schema", *store, "query", *result)
     add("run", _run, "run a report, audit or model on a warehouse or load history", "name", "source", "--set", *result)

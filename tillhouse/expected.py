@@ -9,6 +9,10 @@ like the input tables, and share these definitions:
     the same, from the rows loaded before that day.
 ``$cleaning``
     silver and gold alone, for a statement that defines its own ``bronze_<feed>`` tables.
+``$stages``
+    the rows of each feed that are left after each stage of cleaning; it follows one of the above.
+``$keyed_rows``
+    the rows of all silver and keyed gold tables in one; it follows ``$layers`` or ``$cleaning`` too.
 ``$deliveries``
     the uploaded files split into lines and fields, and each file's verdict.
 """
@@ -21,18 +25,27 @@ from importlib.resources import files
 
 from tillhouse.feeds import FEEDS, LOAD_TIME
 
+_DEFINITIONS = {
+    "$cleaning": "clean_tables",
+    "$stages": "cleaning_stages",
+    "$keyed_rows": "keyed_rows",
+    "$deliveries": "split_deliveries",
+}
+
 
 def expected_sql(query: Callable) -> str | None:
     """The complete statement for a query function; none if its result is open, like an estimate or a model's."""
-    statement = _read(query.__module__.rpartition(".")[0], query.__name__)
+    package = query.__module__.rpartition(".")[0]
+    statement = _read(package, query.__name__) if package else None
     return statement and with_definitions(statement)
 
 
 def with_definitions(statement: str) -> str:
     """Fill in the shared definitions that a statement mentions."""
     statement = re.sub(r"\$layers(?:_before\(([0-9-]+)\))?", lambda found: _layers(found[1]), statement)
-    statement = statement.replace("$cleaning", _read("tillhouse.plans", "clean_tables"))
-    return statement.replace("$deliveries", _read("tillhouse.plans", "split_deliveries"))
+    for name, file in _DEFINITIONS.items():
+        statement = statement.replace(name, _read("tillhouse.plans", file))
+    return statement
 
 
 def _layers(before: str | None) -> str:

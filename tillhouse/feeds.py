@@ -6,11 +6,14 @@ is added here and nowhere else.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 LOAD_TIME = "ingestion_timestamp"
 
+# The columns that loading and merging add to a feed's own.
+BOOKKEEPING = (LOAD_TIME, "arrived_at", "batch_id", "file_id", "first_batch", "key_range", "row_no", "verdict")
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -67,6 +70,10 @@ class Feed:
         declared = {**self.columns, LOAD_TIME: "timestamp_ntz"}
         return ", ".join(f"{name} {kind}" for name, kind in declared.items())
 
+    def extras(self, columns: Iterable[str]) -> list[str]:
+        """Which of a table's columns the source has sent beyond the required ones, sorted."""
+        return sorted(set(columns).difference(self.columns, self.totals, BOOKKEEPING))
+
     def decisive(self) -> Feed:
         """The feed cut down to the columns that decide whether a key is clean.
 

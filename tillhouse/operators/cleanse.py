@@ -28,17 +28,30 @@ from tillhouse.operators.joins import flag_orphans, with_parent
 REASONS = "reasons"
 
 
+def declared_numbers(rows: DataFrame, feed: Feed) -> dict[str, Column]:
+    """The number columns that lack their declared type, read as that type. A cell that doesn't fit becomes null."""
+    types, numbers = dict(rows.dtypes), {}
+    for name, kind in feed.columns.items():
+        if kind not in (types[name], "string"):
+            number = F.col(name).try_cast(kind)
+            # A cast would cut the fraction off a double, whereas it refuses the same number as text.
+            numbers[name] = F.when(number == F.col(name), number) if types[name] == "double" else number
+    return numbers
+
+
+def typed(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows with their ``declared_numbers``, and all other columns as they are."""
+    return rows.withColumns(declared_numbers(rows, feed))
+
+
 def latest(rows: DataFrame, feed: Feed, *figures: Column) -> DataFrame:
-    """Each key's row with the greatest load time; among rows loaded together, the greatest raw values.
+    """Each key's row with the greatest load time; among rows loaded together, the greatest values.
 
-    A number column that was loaded as text, because some cell was no number, is read as numbers first;
-    such cells become null. Loading refuses null keys, and saying so here lets all uses of a feed in one
-    plan share a single shuffle.
+    Declared columns are compared first, in their declared types, and then extra columns in the order of their
+    names. Loading refuses null keys, and saying so here lets all uses of a feed in one plan share a single shuffle.
     """
-    types = dict(rows.dtypes)
-    numbers = {name: F.col(name).try_cast(feed.columns[name]) for name in feed.positive if types[name] == "string"}
-    keyed = rows.withColumns(numbers).where(F.col(feed.key).isNotNull())
-    return keep_latest(keyed, [feed.key], [LOAD_TIME, *feed.attributes], *figures)
+    keyed = typed(rows, feed).where(F.col(feed.key).isNotNull())
+    return keep_latest(keyed, [feed.key], [LOAD_TIME, *feed.attributes, *feed.extras(rows.columns)], *figures)
 
 
 def value_faults(feed: Feed) -> dict[str, Column]:
@@ -96,8 +109,12 @@ def fault_names(feed: Feed) -> list[str]:
 
 def judge(rows: DataFrame, feed: Feed, parents: Mapping[str, DataFrame]) -> DataFrame:
     """All raw rows with their ``reasons`` for rejection, joined by commas; empty text for a clean row."""
+    return name_faults(flag_faults(rows, feed, parents), feed)
+
+
+def name_faults(flagged: DataFrame, feed: Feed) -> DataFrame:
+    """Turn the columns of ``flag_faults`` into ``reasons``."""
     faults = fault_names(feed)
-    flagged = flag_faults(rows, feed, parents)
     return flagged.withColumn(REASONS, all_labels({name: F.col(name) for name in faults})).drop(*faults)
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import quoted
+
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *figures: Column) -> DataFrame:
     """One whole row per key: the greatest by the ``order`` columns, with nulls lowest and NaN highest.
@@ -16,13 +18,9 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *fig
     and it works on streams. ``figures`` are further aggregates over all versions of the key.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    version = F.struct(*[_quoted(name) for name in (*order, *others)])
+    version = F.struct(*[quoted(name) for name in (*order, *others)])
     chosen = rows.groupBy(*keys).agg(F.max(version).alias("_version"), *figures)
     return chosen.select(
         *[name if name in keys else F.col("_version")[name].alias(name) for name in rows.columns],
         *chosen.columns[len(keys) + 1 :],
     )
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -13,9 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def stack(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name. With ``fill``, a column that a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill), frames)
+
+
+def quoted(name: str) -> str:
+    """A column's name, safe from being read as a path into a struct."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def labelled(rows: DataFrame, **labels: Any) -> DataFrame:

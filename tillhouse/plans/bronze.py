@@ -1,8 +1,7 @@
 """Bronze: feeds stored as they arrived, once their structure has been checked.
 
-A feed must have rows, all its required columns and no null key. Nothing else is judged here: repeated
-rows and bad values are kept, so that silver can be rebuilt under new rules without asking for the files
-again.
+A feed must have rows, all its required columns and no null or unreadable key. Nothing else is judged here:
+repeated rows and bad values are kept, so that silver can be rebuilt under new rules without asking for the files again.
 """
 
 from __future__ import annotations
@@ -24,10 +23,10 @@ from tillhouse.operators.checks import (
     require_rows,
     require_rows_counted,
 )
+from tillhouse.operators.cleanse import declared_numbers, typed
 from tillhouse.plans.layers import OK, Outcome, run_layer, run_report, utc_now
 from tillhouse.plans.run_log import next_attempt
 from tillhouse.sources.csv_feeds import CsvFeeds
-from tillhouse.sources.raw import as_declared
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,7 +39,7 @@ def stamp(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
 
 
 def admit(rows: DataFrame, feed: Feed) -> tuple[DataFrame, int]:
-    """Check for rows, then columns, then null keys, and return the rows with their number.
+    """Check for rows, then columns, then null or unreadable keys, and return the rows with their number.
 
     The same pass settles the types. A column takes its declared type if every value fits, and otherwise
     stays as it was read, so that a bad cell is stored rather than silently turned into null.
@@ -48,15 +47,10 @@ def admit(rows: DataFrame, feed: Feed) -> tuple[DataFrame, int]:
     if absent_columns(rows, feed.columns):
         require_rows(rows)
         require_columns(rows, feed.columns)
-    types = dict(rows.dtypes)
-    recast = {
-        name: F.col(name).cast("string").try_cast(kind)
-        for name, kind in feed.columns.items()
-        if kind not in (types[name], "string")
-    }
+    recast = declared_numbers(rows, feed)
     row_count, null_keys, *misfits = rows.agg(
         F.count("*"),
-        F.count_if(F.isnull(feed.key)),
+        F.count("*") - F.count(recast.get(feed.key, feed.key)),
         *[F.count(name) - F.count(value) for name, value in recast.items()],
     ).first()
     require_rows_counted(row_count)
@@ -107,24 +101,18 @@ def _profile(table: DataFrame) -> DataFrame:
 def append_batch(warehouse: Warehouse, feed: Feed, rows: DataFrame, batch_id: int) -> int:
     """Store loaded rows as one partition of ``bronze_<feed>`` and return their number.
 
-    Delivering a batch id again replaces that partition and no other, so a retry never doubles rows. All batches
-    must have one shape, so only the declared columns are kept, and text stays text whatever it holds. A key that
-    can't be read counts as null.
+    Delivering a batch id again replaces that partition and no other, so a retry never doubles rows. Text stays text
+    whatever it holds. A column that the source adds is kept, and is null in the batches without it. A key that can't
+    be read counts as null.
     """
     require_columns(rows, feed.columns)
-    row_count, null_keys = as_declared(rows, feed).agg(F.count("*"), F.count_if(F.isnull(feed.key))).first()
+    row_count, null_keys = typed(rows, feed).agg(F.count("*"), F.count_if(F.isnull(feed.key))).first()
     require_no_nulls_counted({feed.key: null_keys})
-    tagged = rows.select(*feed.columns, LOAD_TIME, F.lit(batch_id).alias(BATCH_ID))
+    tagged = rows.withColumn(BATCH_ID, F.lit(batch_id))
     warehouse.replace_partitions(f"bronze_{feed.name}", tagged, BATCH_ID, [batch_id])
     return row_count
 
 
-def read_bronze(store: TableStore, feed: Feed) -> DataFrame:
-    """A feed's stored rows, ready for cleaning. Those that came in batches get their declared types only now."""
-    rows = store.read(f"bronze_{feed.name}")
-    return as_declared(rows, feed) if BATCH_ID in rows.columns else rows
-
-
 def load_batches(
     warehouse: Warehouse, batches: Mapping[str, DataFrame], run_id: int, feeds: Iterable[Feed] = FEEDS.values()
 ) -> list[Outcome]:

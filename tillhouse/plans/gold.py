@@ -6,6 +6,7 @@ folder. All tables go under ``target``, by default a new scratch folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -14,18 +15,29 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STAR_FEEDS
 from tillhouse.operators import star
-from tillhouse.operators.checks import require_join_keeps_rows, require_unique
+from tillhouse.operators.checks import DataQualityError, require_join_keeps_rows, require_unique
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.layers import Outcome, Step, money_total, run_layer, run_report
 from tillhouse.plans.silver import store_silver
 from tillhouse.sources.store import TableStore
 
 FACT = "fact_order_items"
+SALES_REPORTING = "sales_reporting"
 GOLD_TABLES = (FACT, "dim_products", "dim_customers", "dim_date")
 DEFAULT_CALENDAR = (star.CALENDAR_START, star.CALENDAR_END)
 
 _MONTH_KEYS = ("order_month", "signup_month", "year_month")
 
 
+def star_rows(silver: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """The rows of the fact and of both keyed dimensions, each with its key first, given silver rows by feed name."""
+    return {
+        FACT: star.fact_rows(silver("order_items"), silver("orders")),
+        "dim_products": star.product_rows(silver("products")),
+        "dim_customers": star.customer_rows(silver("customers")),
+    }
+
+
 def publish_fact(store: TableStore) -> int:
     """Replace the fact, partitioned by month, unless adding the orders would lose or multiply lines."""
     lines, orders = store.read("silver_order_items"), store.read("silver_orders")
@@ -70,6 +82,31 @@ def build_gold(store: TableStore, calendar: tuple[date, date] = DEFAULT_CALENDAR
     return run_layer(store.spark, "gold", {FACT: partial(publish_fact, store), **dimension_steps(store, calendar)})
 
 
+def publish_sales(store: TableStore) -> int:
+    """Replace the flat table for reporting tools, partitioned by month, unless a dimension would multiply lines.
+
+    Every fact row gets the attributes of its product, customer and day; nulls where a dimension lacks them.
+    """
+    rows = fact = store.read(FACT)
+    rows = lookup(rows, store.read("dim_products").withColumnRenamed("price", "list_price"), "product_id", "left")
+    rows = lookup(rows, store.read("dim_customers"), "customer_id", "left")
+    rows = lookup(rows, store.read("dim_date").withColumnRenamed("date", "order_date"), "order_date", "left")
+    expected, actual = fact.count(), rows.count()
+    if actual != expected:
+        message = f"the dimensions turn {expected} fact rows into {actual}"
+        raise DataQualityError("row_count", message, expected_rows=expected, actual_rows=actual)
+    store.replace(SALES_REPORTING, rows, partition_by="order_month")
+    return actual
+
+
+def sales_reporting_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the star schema, then store and return one flat table of all sales with their dimensions' attributes."""
+    warehouse = store_silver(spark, source, target, *STAR_FEEDS)
+    build_gold(warehouse)
+    publish_sales(warehouse)
+    return warehouse.read(SALES_REPORTING)
+
+
 def gold_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the star schema, and report each stored table's rows, different keys, months and money."""
     warehouse = store_silver(spark, source, target, *STAR_FEEDS)

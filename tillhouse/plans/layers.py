@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -83,7 +84,8 @@ def run_layer(
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         for name, step in steps.items():
             awaited = {parent: running.get(parent) for parent in (parents or {}).get(name, ())}
-            running[name] = pool.submit(inheritable_thread_target(spark)(_attempt), layer, name, step, awaited)
+            attempt = inheritable_thread_target(spark)(_attempt)
+            running[name] = pool.submit(copy_context().run, attempt, layer, name, step, awaited)
     outcomes = [future.result() for future in running.values()]
     if any(outcome.status != OK for outcome in outcomes):
         raise RunFailedError(outcomes)

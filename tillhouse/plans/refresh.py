@@ -50,7 +50,7 @@ def full_refresh(
     attempt = _begin(store, load_time, resume)
     jobs = {
         "bronze": partial(build_bronze, store, files, attempt.load_time),
-        "silver": partial(build_silver, store, strict=strict, quarantine=quarantine),
+        "silver": partial(build_silver, store, strict=strict, quarantine=quarantine, run_id=attempt.run_id),
         "gold": partial(build_gold, store, calendar),
     }
     outcomes: list[Outcome] = []

@@ -7,7 +7,8 @@ that take a ``source`` treat the load history in that folder as bronze, and stor
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,23 @@ from tillhouse.feeds import (
     SHIPMENTS,
     Feed,
 )
-from tillhouse.operators.cleanse import REASONS, accept, clean, convert, judge, latest, require_convertible
+from tillhouse.operators.cleanse import (
+    REASONS,
+    accept,
+    any_of,
+    convert,
+    fault_names,
+    flag_faults,
+    latest,
+    name_faults,
+    require_convertible,
+)
 from tillhouse.operators.frames import labelled, stack
-from tillhouse.plans.bronze import read_bronze
+from tillhouse.plans.cleaning_log import CLEANING_LOG, VERSIONS, CleaningCounts
 from tillhouse.plans.layers import Outcome, run_layer, run_report
 from tillhouse.shop import derive_shop
-from tillhouse.sources.raw import read_history
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.raw import BACKFILL_CUTS, loaded_before, read_history
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import MissingTableError, TableStore
 from tillhouse.sources.warehouse import Warehouse
 
@@ -43,6 +54,7 @@ def build_silver(
     *,
     strict: bool = False,
     quarantine: bool = False,
+    run_id: int | None = None,
 ) -> list[Outcome]:
     """Replace ``silver_<feed>`` for every feed, each after its parents.
 
@@ -53,27 +65,33 @@ def build_silver(
         bronze: loaded rows by feed name; by default the store's bronze tables.
         strict: fail a table whose dates or amounts don't all convert, instead of storing nulls.
         quarantine: keep rejected rows, with raw values and reasons, in ``quarantine_<feed>``.
+        run_id: under which the rows left after each step go to ``cleaning_log``; by default the next number.
     """
+    counts = CleaningCounts()
 
     def build(feed: Feed) -> int:
         if bronze is not None and feed.name not in bronze:
             raise MissingTableError(f"no bronze rows for {feed.name}")
-        loaded = read_bronze(store, feed) if bronze is None else bronze[feed.name]
+        loaded = store.read(f"bronze_{feed.name}") if bronze is None else bronze[feed.name]
         if strict:
             require_convertible(loaded, feed)
         parents = {name: store.read(f"silver_{name}") for name in feed.parents}
+        flagged = flag_faults(latest(loaded, feed, F.count("*").alias(VERSIONS)), feed, parents)
+        faulty = any_of(map(F.col, fault_names(feed)))
         if quarantine:
-            judged = materialize(judge(latest(loaded, feed), feed, parents), "judged")
-            store.replace(f"quarantine_{feed.name}", judged.where(F.col(REASONS) != ""))
-            accepted = convert(judged.where(F.col(REASONS) == "").drop(REASONS), feed)
-        else:
-            accepted = clean(loaded, feed, parents)
-        store.replace(f"silver_{feed.name}", accepted)
-        return store.read(f"silver_{feed.name}").count()
+            flagged = materialize(flagged, "judged")
+            store.replace(f"quarantine_{feed.name}", name_faults(flagged.where(faulty).drop(VERSIONS), feed))
+        accepted = counts.watch(flagged, feed).where(~faulty).drop(VERSIONS, *fault_names(feed))
+        store.replace(f"silver_{feed.name}", convert(accepted, feed))
+        return counts.take(feed)
 
     feeds = list(feeds)
     steps = {feed.name: partial(build, feed) for feed in feeds}
-    return run_layer(store.spark, "silver", steps, {feed.name: feed.parents for feed in feeds})
+    try:
+        with scratch_scope(store.spark):
+            return run_layer(store.spark, "silver", steps, {feed.name: feed.parents for feed in feeds})
+    finally:
+        counts.record(store, run_id)
 
 
 def silver_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -84,6 +102,17 @@ def silver_run(spark: SparkSession, source: str, target: str | None = None) -> D
     return report.join(read, "table_name").select("table_name", "status", "rows_in", "row_count", "money_total")
 
 
+def silver_cleaning_log(
+    spark: SparkSession, source: str, target: str | None = None, earlier_runs: Sequence[date] = BACKFILL_CUTS[:1]
+) -> DataFrame:
+    """Build silver as it stood on earlier days and then in full, and return the row counts that these runs logged."""
+    warehouse, history = Warehouse(spark, target), read_history(spark, source)
+    for day in earlier_runs:
+        build_silver(warehouse, {name: loaded_before(rows, day) for name, rows in history.items()})
+    build_silver(warehouse, history)
+    return warehouse.read(CLEANING_LOG).drop("logged_at")
+
+
 def silver_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build silver with a quarantine, and list every rejected key with all its reasons."""
     warehouse = Warehouse(spark, target)

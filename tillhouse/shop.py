@@ -14,7 +14,7 @@ from tillhouse.operators import cleanse, star
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.raw import loaded_before, read_raw
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_store
 
 
 class DerivedShop:
@@ -86,7 +86,8 @@ class StoredShop:
 
 Shop = DerivedShop | StoredShop
 
-# What a report runs on: a folder with the load history, the root of a warehouse, or an opened shop.
+# What a report runs on: a folder with the load history, the root of a warehouse, ``catalog:<database>``, or an
+# opened shop.
 Source = str | Shop
 
 
@@ -98,8 +99,8 @@ def derive_shop(spark: SparkSession, source: str, before: date | datetime | None
 
 
 def open_shop(spark: SparkSession, source: Source) -> Shop:
-    """Use the published tables if ``source`` is a warehouse, and derive them if it is a load history."""
+    """Use the published tables if ``source`` has them, and derive them if it is a load history."""
     if isinstance(source, Shop):
         return source
-    warehouse = Warehouse(spark, source)
-    return StoredShop(warehouse) if warehouse.exists("fact_order_items") else derive_shop(spark, source)
+    store = open_store(spark, source)
+    return StoredShop(store) if store.exists("fact_order_items") else derive_shop(spark, source)

@@ -1,13 +1,20 @@
-"""Tables in a Spark catalog, for teams whose tools find tables through a metastore."""
+"""Tables in a Spark catalog: those that a table format manages, and those that merely point at Parquet folders."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.store import MissingTableError, lay_out
 
+# Spark's own file formats, which only take note of a clustering, and their name for the partition of nulls.
+_PLAIN_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class CatalogTables:
@@ -27,12 +34,16 @@ class CatalogTables:
     def read(self, name: str) -> DataFrame:
         if not self.exists(name):
             raise MissingTableError(f"no table {self._full(name)}")
+        # Otherwise the session would keep the list of files that it saw before another job replaced the table.
+        self.spark.catalog.refreshTable(self._full(name))
         return self.spark.table(self._full(name))
 
     def replace(
         self, name: str, rows: DataFrame, *, partition_by: str | None = None, cluster_by: str | None = None
     ) -> None:
         writer = lay_out(rows, partition_by, cluster_by).write
+        if cluster_by and self.table_format not in _PLAIN_FORMATS:
+            writer = writer.clusterBy(cluster_by)
         writer.saveAsTable(self._full(name), self.table_format, "overwrite", partition_by)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -40,3 +51,71 @@ class CatalogTables:
 
     def _full(self, name: str) -> str:
         return f"{self.namespace}.{name}"
+
+
+@dataclass(frozen=True)
+class ExternalTable:
+    """A Parquet table of the session catalog. It owns no files, so nothing done to it here touches any."""
+
+    spark: SparkSession
+    name: str
+    partition_by: str | None = None
+
+    def properties(self) -> dict[str, str]:
+        """The table's properties; none if there is no such table."""
+        if not self.spark.catalog.tableExists(self.name):
+            return {}
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        self._alter(f"SET {_properties(properties)}")
+
+    def create(self, schema: StructType, folder: str, properties: Mapping[str, str]) -> None:
+        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        clauses = f"USING parquet {layout} LOCATION {literal(folder)} {_properties(properties)}"
+        self.spark.sql(f"CREATE TABLE {self.name} ({schema.toDDL()}) {clauses}")
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE {self.name}")
+
+    def point_at(self, folder: str) -> None:
+        self._alter(f"SET LOCATION {literal(folder)}")
+
+    def partitions(self) -> list[str | None]:
+        """The values that have a partition, as text."""
+        return [partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
+    def point_partitions_at(self, folders: Mapping[str | None, str | None], drop_others: bool) -> None:
+        """Give each partition value its folder. A partition whose folder is None is dropped."""
+        present = set(self.partitions())
+        kept = {value: f"LOCATION {literal(folder)}" for value, folder in folders.items() if folder}
+        self._alter_all("ADD", " ", [f"{self._partition(value)} {kept[value]}" for value in kept.keys() - present])
+        for value in kept.keys() & present:
+            self._alter(f"{self._partition(value)} SET {kept[value]}")
+        gone = (present if drop_others else present & folders.keys()) - kept.keys()
+        self._alter_all("DROP", ", ", map(self._partition, gone))
+
+    def _partition(self, value: str | None) -> str:
+        return f"PARTITION ({self.partition_by} = {literal(value)})"
+
+    def _alter_all(self, action: str, separator: str, parts: Iterable[str]) -> None:
+        if listed := separator.join(parts):
+            self._alter(f"{action} {listed}")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+
+def partition_value(name: str) -> str | None:
+    """The value in a partition's name, ``column=value``."""
+    value = unquote(name.partition("=")[2])
+    return None if value == _NULL_PARTITION else value
+
+
+def _properties(properties: Mapping[str, str]) -> str:
+    return f"TBLPROPERTIES ({', '.join(f'{literal(key)} = {literal(value)}' for key, value in properties.items())})"
+
+
+def literal(text: str | None) -> str:
+    """A text as it is written in SQL."""
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -20,20 +21,20 @@ class CsvFeeds:
     Attributes:
         infer_types: let Spark find every column's type, at the price of one more pass over the files.
             Otherwise all columns are read as text.
-        multi_line: allow line breaks inside quoted fields. Such files can't be split between tasks, so a
-            large feed should then come as many files.
+        multi_line: the feeds that may have line breaks inside quoted fields. Their files can't be split
+            between tasks, so a large one should come as many files.
     """
 
     folder: str
     infer_types: bool = False
-    multi_line: bool = False
+    multi_line: Collection[str] = ()
 
     def has(self, spark: SparkSession, name: str) -> bool:
         return Folder(spark, self.folder).exists(f"{name}.csv")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read a feed. A file whose header differs from the others fails the read instead of shifting columns."""
-        reader = spark.read.options(**_DIALECT, multiLine=self.multi_line, enforceSchema=False)
+        reader = spark.read.options(**_DIALECT, multiLine=name in self.multi_line, enforceSchema=False)
         try:
             return reader.csv(f"{self.folder}/{name}.csv", inferSchema=self.infer_types)
         except AnalysisException as fault:

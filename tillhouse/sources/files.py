@@ -24,11 +24,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
 
-    def last_name(self, name: str, suffix: str) -> str | None:
-        """The greatest entry of a subfolder with the given ending, without fetching all the others."""
-        matches = self._system.globStatus(self._at(f"{name}/*{suffix}"))
-        return matches[-1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -1,6 +1,7 @@
 """The load history: every row that each feed has delivered so far.
 
-It is either a folder with one Parquet table per feed, ``raw_<feed>.parquet``, or the bronze layer of a warehouse.
+It is either a folder with one Parquet table per feed, ``raw_<feed>.parquet``, or the bronze layer of a warehouse
+or of a database named as ``catalog:<database>``.
 """
 
 from __future__ import annotations
@@ -8,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, LOAD_TIME, Feed
 from tillhouse.functions.dates import moment
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.operators.cleanse import typed
+from tillhouse.sources.warehouse import open_store
 
 DELIVERY_SCHEMA = "file_id bigint, feed string, arrived_at timestamp_ntz, content string"
 
@@ -23,15 +25,15 @@ BACKFILL_CUTS = (date(2023, 1, 1), date(2024, 1, 1))
 
 def read_raw(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     """All loaded rows of a feed, with its declared columns and types."""
-    warehouse = Warehouse(spark, source)
-    if warehouse.exists(f"bronze_{feed.name}"):
-        return as_declared(warehouse.read(f"bronze_{feed.name}"), feed)
+    store = open_store(spark, source)
+    if store.exists(f"bronze_{feed.name}"):
+        return as_declared(store.read(f"bronze_{feed.name}"), feed)
     return spark.read.schema(feed.schema).parquet(f"{source}/raw_{feed.name}.parquet")
 
 
 def as_declared(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Loaded rows in the feed's schema. A cell that doesn't fit its declared type becomes null."""
-    return rows.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in feed.columns.items()], LOAD_TIME)
+    """Loaded rows in exactly the feed's schema. A cell that doesn't fit its declared type becomes null."""
+    return typed(rows, feed).select(*[F.col(name).cast(kind) for name, kind in feed.columns.items()], LOAD_TIME)
 
 
 def read_history(spark: SparkSession, source: str, feeds: Iterable[Feed] = FEEDS.values()) -> dict[str, DataFrame]:
@@ -44,14 +46,19 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{source}/feed_files.parquet")
 
 
-def loaded_before(rows: DataFrame, cut: date | datetime) -> DataFrame:
+def loaded_before(rows: DataFrame, cut: date | datetime | str) -> DataFrame:
     """The rows that had been loaded at an earlier time."""
     return rows.where(F.col(LOAD_TIME) < moment(cut))
 
 
-def loaded_since(rows: DataFrame, cut: date | datetime) -> DataFrame:
+def is_loaded_since(cut: date | datetime | str) -> Column:
+    """Whether a row was loaded at or after a time."""
+    return F.col(LOAD_TIME) >= moment(cut)
+
+
+def loaded_since(rows: DataFrame, cut: date | datetime | str) -> DataFrame:
     """The rows that were loaded at or after a time."""
-    return rows.where(F.col(LOAD_TIME) >= moment(cut))
+    return rows.where(is_loaded_since(cut))
 
 
 def split_by_time(rows: DataFrame, cuts: Sequence[date | datetime], column: str = LOAD_TIME) -> list[DataFrame]:

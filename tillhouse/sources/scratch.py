@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that were handed out inside the innermost open ``scratch_scope``.
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+# For each open ``scratch_scope``, the innermost first, the folders that it will remove.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
     """A path that no one has used yet and that every executor can reach.
 
-    Unless it is ``lasting``, it is removed at the end of the ``scratch_scope`` in which it was asked for.
+    It is removed at the end of the ``scratch_scope`` in which it was asked for, if any. A ``lasting`` one is for a
+    job's result: it belongs to the scope around that one.
     """
     path = f"{_shared_folder(spark).rstrip('/')}/tillhouse/{label}-{uuid.uuid4().hex}"
-    folders = _scoped_folders.get()
-    if folders is not None and not lasting:
-        folders.append(path)
+    if owners := _scopes.get()[1 if lasting else 0 :]:
+        owners[0].append(path)
     return path
 
 
@@ -43,22 +43,29 @@ def materialize(rows: DataFrame, label: str = "step", lasting: bool = False) ->
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block is left, the scratch folders that were made inside it."""
     folders: list[str] = []
-    outer = _scoped_folders.set(folders)
+    outer = _scopes.set((folders, *_scopes.get()))
     try:
         yield
     finally:
-        _scoped_folders.reset(outer)
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _scopes.reset(outer)
+        for folder in folders:
+            _remove(spark, folder)
 
 
 @contextmanager
 def stored_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """A ``scratch_scope`` that starts with a stored copy of the rows, as a frame of the given session."""
-    with scratch_scope(spark):
-        path = scratch_path(spark, "batch")
+    """A stored copy of the rows, as a frame of the given session, that is removed when the block is left."""
+    path = scratch_path(spark, "batch")
+    try:
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,93 +1,103 @@
-"""Parquet tables in a folder, written first and published afterwards.
+"""A catalog database whose tables are Parquet folders, written first and published afterwards.
 
-Overwriting Parquet in place deletes the old files before the new ones exist, so a failed job would
-leave half a table. Here every write goes to a folder of its own, and a small numbered file then lists
-the paths that make up the table::
+Overwriting Parquet in place deletes the old files before the new ones exist, so a failed job would leave half a
+table. Here every write goes to a new folder, which is marked once it is complete::
 
-    <root>/<table>/write_id=<id>/[<column>=<value>/]part-*.parquet
-    <root>/<table>/_published/00000007.json
+    <root>/<table>/00000007/[<column>=<value>/]part-*.parquet
 
-A write that stops is never listed, a table can be rebuilt from itself, and running readers keep the
-files they started with. Nothing is ever deleted; ``unused_paths`` tells a retention job what may go.
-Each table must have one writer at a time.
+The catalog table, or the partitions that were written, are then pointed at it. A session whose catalog doesn't know
+the table yet does the same with the newest complete folders. Nothing is ever deleted, and each table must have one
+writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import takewhile
+from threading import Lock
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.catalog import CatalogTables, ExternalTable, literal, partition_value
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.store import MissingTableError, lay_out
+from tillhouse.sources.store import MissingTableError, TableStore, lay_out
 
-# The note that names the column by which a table is searched.
-SORT_KEY = "sort_key"
+# The partition column of tables that are kept by key. It is no part of their rows.
+KEY_RANGE = "key_range"
 
-_WRITE_ID = "write_id"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+CATALOG_PREFIX = "catalog:"
 
+_MARKER = "_COMPLETE"
+_SHAPE, _WRITE = "tillhouse.shape", "tillhouse.write"
 
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written under a table's ``folder``, in ``paths`` that no reader of the table looks at yet."""
-
-    spark: SparkSession
-    folder: str
-    schema: StructType
-    paths: list[str]
-
-    def read(self) -> DataFrame:
-        return _read_paths(self.spark, self.folder, self.schema, self.paths)
+# Tables are built side by side, and two threads may be the first to ask for the same one.
+_REGISTERING: dict[str, Lock] = defaultdict(Lock)
 
 
 @dataclass(frozen=True)
-class _Listing:
-    number: int
+class _Write:
+    """A complete folder's marker. Unless the folder holds the whole table, it names the partitions it ``replaces``."""
+
     schema: dict
-    paths: list[str]
+    partition_by: str | None
+    replaces: Sequence[str | None] | None
     notes: dict
-
-    @property
-    def partition_column(self) -> str | None:
-        partition = _partition_of(self.paths[0]) if self.paths else ""
-        return partition.partition("=")[0] or None
-
-
-_NEVER_PUBLISHED = _Listing(0, {}, [], {})
+    id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
 class Warehouse:
-    """Named tables under one root folder."""
+    """The tables under one root folder, which Spark knows as ``<database>.<table>``."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
+        """Use the tables under ``root``, or start afresh in the shared scratch folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        """Open the tables under ``root``, or start afresh in the shared scratch folder."""
+        A table enters the catalog when it is first used. By default the database is named after the root.
+        """
         self.spark = spark
         self._files = Folder(spark, root or scratch_path(spark, "warehouse"))
         self.root = self._files.location
+        self.database = database or _database_for(self.root)
+        self._registered: dict[str, tuple[int, _Write]] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, database: str | None = None) -> Warehouse:
+        """Enter all tables under ``root`` in the catalog, so that any code in the session can read them by name."""
+        warehouse = cls(spark, root, database)
+        for name in filter(re.compile(r"[a-z]\w*").fullmatch, warehouse._files.names("")):
+            warehouse.exists(name)
+        return warehouse
 
     def exists(self, name: str) -> bool:
-        return self._files.last_name(f"{name}/_published", ".json") is not None
+        return self._newest(name) is not None
 
-    def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
-        """The table as last published, or some of its files. Later writes don't change the returned rows."""
-        listing = self._listing(name)
-        if listing is _NEVER_PUBLISHED:
+    def read(self, name: str, partitions: Sequence[Any] | None = None) -> DataFrame:
+        """The table, or only some of its partitions, with its columns in the order in which they were written."""
+        write = self._newest(name)
+        if write is None:
             raise MissingTableError(f"no table {name} in {self.root}")
-        paths = listing.paths if files is None else files
-        return _read_paths(self.spark, f"{self.root}/{name}", StructType.fromJson(listing.schema), paths)
+        rows = self.spark.table(f"{self.database}.{name}")
+        if partitions is not None:
+            rows = rows.where(F.col(write.partition_by).isin(*partitions))
+        return rows.to(StructType.fromJson(write.schema)).drop(KEY_RANGE) if write.partition_by else rows
 
     def notes(self, name: str) -> dict[str, Any]:
         """The facts that were published together with the table's rows."""
-        return dict(self._listing(name).notes)
+        write = self._newest(name)
+        return dict(write.notes) if write else {}
+
+    def partitions(self, name: str, column: str) -> list[str | None]:
+        """The partition values, as text, of a table that is partitioned by ``column`` or doesn't exist."""
+        return self._table(name, column).partitions() if self._partitioned_by(name, column) else []
 
     def replace(
         self,
@@ -99,104 +109,131 @@ class Warehouse:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Create the table or replace all its rows."""
-        previous = self._listing(name)
-        draft = self.stage(name, lay_out(rows, partition_by, cluster_by), partition_by)
-        layout = {SORT_KEY: cluster_by} if cluster_by else {}
-        self._publish(name, previous, draft.schema, draft.paths, {**(notes or {}), **layout})
-
-    def append(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Add rows to an unpartitioned table."""
-        self.add_drafts(name, [self.stage(name, rows)], notes=notes)
+        write = _Write(rows.schema.toNullable().jsonValue(), partition_by, None, dict(notes or {}))
+        self._store(name, lay_out(rows, partition_by, cluster_by), write)
 
-    def add_drafts(
-        self, name: str, drafts: Sequence[Draft], instead_of: Sequence[str] = (), notes: Mapping[str, Any] | None = None
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Iterable[Any], notes: Mapping[str, Any] | None = None
     ) -> None:
-        """Add staged rows to an unpartitioned table, and in the same step withdraw the files in ``instead_of``."""
-        previous, schema = self._listing(name), drafts[0].schema
-        _require_same_shape(name, previous, schema, None)
-        broken_up = {_write_of(file) for file in instead_of}
-        paths = {part for path in previous.paths for part in (self._parts(name, path) if path in broken_up else [path])}
-        paths = sorted(paths.difference(instead_of)) + [path for draft in drafts for path in draft.paths]
-        self._publish(name, previous, schema, paths, {**previous.notes, **(notes or {})})
-
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable[Any]) -> None:
-        """Replace, all at once, the partitions with the given values. Those that get no rows are dropped."""
-        previous = self._listing(name)
-        replaced = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
-        kept = [folder for folder in previous.paths if _partition_of(folder) not in replaced]
-        if kept:
-            _require_same_shape(name, previous, rows.schema, column)
-        # The rows of a single partition need no shuffle to be kept together.
-        written = self.stage(name, lay_out(rows, column) if len(replaced) > 1 else rows, column).paths
-        if strays := sorted({_partition_of(folder) for folder in written} - replaced):
-            raise ValueError(f"rows for {name} lie outside the partitions being replaced: {', '.join(strays)}")
-        self._publish(name, previous, rows.schema, kept + written, previous.notes)
-
-    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Draft:
-        """Write rows for a table without publishing them."""
-        folder, write = f"{self.root}/{name}", f"{_WRITE_ID}={uuid.uuid4().hex}"
-        rows.write.parquet(f"{folder}/{write}", partitionBy=partition_by)
-        paths = self._parts(name, write) if partition_by else [write]
-        return Draft(self.spark, folder, rows.schema.toNullable(), paths)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by many small batches into full-sized files, by partition or key range."""
-        listing, rows = self._listing(name), self.read(name)
-        column, key = listing.partition_column, listing.notes.get(SORT_KEY)
-        if not (column or key):
-            rows = rows.hint("rebalance")
-        self.replace(name, rows, partition_by=column, cluster_by=key, notes=listing.notes)
-
-    def unused_paths(self, name: str) -> list[str]:
-        """The data that replaced and unfinished writes have left behind, safe to expire while no job uses the table."""
-        used = set(self._listing(name).paths)
-        partly_used = {_write_of(path) for path in used}
-        writes = [entry for entry in self._files.names(name) if entry.startswith(_WRITE_ID) and entry not in used]
-        paths = [path for write in writes for path in (self._parts(name, write) if write in partly_used else [write])]
-        return [f"{self.root}/{name}/{path}" for path in paths if path not in used]
-
-    def _parts(self, name: str, write: str) -> list[str]:
-        """The partition folders or the data files of one write."""
-        return [f"{write}/{entry}" for entry in self._files.names(f"{name}/{write}") if entry[0] not in "_."]
-
-    def _listing(self, name: str) -> _Listing:
-        newest = self._files.last_name(f"{name}/_published", ".json")
-        if newest is None:
-            return _NEVER_PUBLISHED
-        return _Listing(**json.loads(self._files.read_text(f"{name}/_published/{newest}")))
-
-    def _publish(
-        self, name: str, previous: _Listing, schema: StructType, paths: list[str], notes: Mapping[str, Any]
-    ) -> None:
-        listing = _Listing(previous.number + 1, schema.toNullable().jsonValue(), paths, dict(notes))
-        self._files.create_text(f"{name}/_published/{listing.number:08}.json", json.dumps(asdict(listing)))
-
-
-def source_file() -> Column:
-    """The file that a row of an unpartitioned table was read from, as ``read`` and ``add_drafts`` name it."""
-    return F.substring_index("_metadata.file_path", "/", -2)
-
-
-def _read_paths(spark: SparkSession, folder: str, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    reader = spark.read.schema(StructType(list(schema)).add(_WRITE_ID, "string")).option("basePath", folder)
-    return reader.parquet(*[f"{folder}/{path}" for path in paths]).to(schema)
-
+        """Replace the partitions with the given values. Those that get no rows are dropped.
 
-def _require_same_shape(name: str, stored: _Listing, schema: StructType, partition_by: str | None) -> None:
-    if not stored.paths:
-        return
-    if stored.partition_column != partition_by:
-        raise ValueError(f"{name} is partitioned differently from the rows being added")
-    held, added = StructType.fromJson(stored.schema).simpleString(), schema.simpleString()
-    if held != added:
-        raise ValueError(f"{name} holds {held}, not {added}")
-
-
-def _write_of(path: str) -> str:
-    return path.partition("/")[0]
-
-
-def _partition_of(path: str) -> str:
-    """The ``column=value`` that a path stands for; empty text if the table has no partitions."""
-    part = path.partition("/")[2]
-    return unquote(part) if "=" in part else ""
+        A column that either the rows or the table lack reads as null there.
+        """
+        stored, values = self._partitioned_by(name, column), [None if each is None else str(each) for each in values]
+        schema = _widened(name, StructType.fromJson(stored.schema), rows.schema) if stored else rows.schema
+        notes = {**(stored.notes if stored else {}), **(notes or {})}
+        # The rows of a single partition need no shuffle to be kept together.
+        rows = lay_out(rows, column) if len(values) > 1 else rows
+        write = _Write(schema.toNullable().jsonValue(), column, values if stored else None, notes)
+        self._store(name, rows, write, values)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Insert rows into an unpartitioned table. Unlike replacing a partition, repeating this doubles them."""
+        if self._partitioned_by(name, None):
+            CatalogTables(self.spark, self.database).append(name, rows)
+        else:
+            self.replace(name, rows)
+
+    def _partitioned_by(self, name: str, column: str | None) -> _Write | None:
+        write = self._newest(name)
+        if write and write.partition_by != column:
+            raise ValueError(f"{name} is partitioned differently: by {write.partition_by}, not by {column}")
+        return write
+
+    def _store(self, name: str, rows: DataFrame, write: _Write, allowed: Sequence[str | None] | None = None) -> None:
+        folder = _folder(name, max(self._numbers(name), default=0) + 1)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=write.partition_by)
+        if allowed is not None and (strays := self._partitions_in(folder).keys() - allowed):
+            raise ValueError(f"rows for {name} lie outside the partitions being replaced: {sorted(map(str, strays))}")
+        self._publish(name, folder, write)
+
+    def _publish(self, name: str, folder: str, write: _Write) -> None:
+        self._files.create_text(f"{folder}/{_MARKER}", json.dumps(asdict(write)))
+        self._newest(name)
+
+    def _newest(self, name: str) -> _Write | None:
+        """The table's last complete write, which the catalog is brought up to."""
+        with _REGISTERING[name]:
+            if name in self._registered and self._is_last(name, self._registered[name][0]):
+                return self._registered[name][1]
+            for number, write in self._complete_writes(name):
+                self._register(name, write)
+                self._registered[name] = number, write
+                return write
+            return None
+
+    def _is_last(self, name: str, number: int) -> bool:
+        return self._files.exists(_folder(name, number)) and not self._files.exists(_folder(name, number + 1))
+
+    def _register(self, name: str, newest: _Write) -> None:
+        """Point the catalog table at all that was written after the write which its properties name."""
+        table, schema = self._table(name, newest.partition_by), StructType.fromJson(newest.schema)
+        known, shape = table.properties(), _digest(f"{schema.simpleString()} by {newest.partition_by}")
+        reached = known.get(_WRITE) if known.get(_SHAPE) == shape else None
+        if reached == newest.id:
+            return
+        whole, partitions = self._written_after(name, reached)
+        if reached is None:
+            if _SHAPE in known:
+                table.drop()
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(self.root)}")
+            table.create(schema, whole, {_SHAPE: shape})
+        elif whole:
+            table.point_at(whole)
+        if newest.partition_by:
+            table.point_partitions_at(partitions, drop_others=bool(whole))
+        table.set_properties({_WRITE: newest.id})
+
+    def _written_after(self, name: str, write_id: str | None) -> tuple[str | None, dict[str | None, str | None]]:
+        """Among later writes: the newest folder with the whole table, and each partition's; None if it was dropped."""
+        partitions: dict[str | None, str | None] = {}
+        for number, write in takewhile(lambda each: each[1].id != write_id, self._complete_writes(name)):
+            if write.partition_by:
+                written = self._partitions_in(_folder(name, number))
+                partitions = dict.fromkeys(write.replaces or ()) | written | partitions
+            if write.replaces is None:
+                return f"{self.root}/{_folder(name, number)}", partitions
+        return None, partitions
+
+    def _numbers(self, name: str) -> list[int]:
+        return [int(entry) for entry in self._files.names(name) if entry.isdigit()]
+
+    def _complete_writes(self, name: str) -> Iterator[tuple[int, _Write]]:
+        """The numbers and markers of a table's complete folders, the newest first."""
+        for number in reversed(self._numbers(name)):
+            if self._files.exists(marker := f"{_folder(name, number)}/{_MARKER}"):
+                yield number, _Write(**json.loads(self._files.read_text(marker)))
+
+    def _partitions_in(self, folder: str) -> dict[str | None, str]:
+        entries = [entry for entry in self._files.names(folder) if "=" in entry]
+        return {partition_value(entry): f"{self.root}/{folder}/{entry}" for entry in entries}
+
+    def _table(self, name: str, partition_by: str | None) -> ExternalTable:
+        return ExternalTable(self.spark, f"{self.database}.{name}", partition_by)
+
+
+def open_store(spark: SparkSession, location: str) -> TableStore:
+    """The tables at a location: the root of a warehouse, or ``catalog:`` and the name of any database."""
+    if location.startswith(CATALOG_PREFIX):
+        return CatalogTables(spark, location.removeprefix(CATALOG_PREFIX))
+    return Warehouse(spark, location)
+
+
+def _folder(name: str, number: int) -> str:
+    return f"{name}/{number:08}"
+
+
+def _database_for(root: str) -> str:
+    return f"{re.sub('[^a-z]+', '_', root.rpartition('/')[2].lower())[:20]}_{_digest(root)}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
+def _widened(name: str, stored: StructType, added: StructType) -> StructType:
+    """The stored columns and then the new ones. Those that both have must be of one type."""
+    for column in set(stored.names) & set(added.names):
+        if stored[column].dataType.simpleString() != added[column].dataType.simpleString():
+            raise ValueError(f"{name} holds {stored.simpleString()}, not {added.simpleString()}")
+    return StructType([*stored, *(column for column in added if column.name not in stored.names)])

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
+from tillhouse.feeds import FEEDS
 from tillhouse.sources.raw import DELIVERY_SCHEMA
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
@@ -18,23 +18,23 @@ _SCHEMAS = {"feed_files": DELIVERY_SCHEMA, **{f"raw_{name}": feed.schema for nam
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A job with its arguments: the inputs that it follows, then the clean tables that it looks rows up in."""
+    """A job with its arguments: the inputs that it follows, then the clean tables if it looks rows up."""
 
     writer: Callable[..., DataStreamWriter]
     follows: tuple[str, ...]
-    looks_up: tuple[Feed, ...] = ()
+    looks_up: bool = False
 
 
 JOBS: Mapping[str, StreamingJob] = {
     job.writer.__name__: job
     for job in (
         StreamingJob(uploads.ingest_uploads, ("feed_files",)),
-        StreamingJob(orders.upsert_orders, ("raw_orders",), (CUSTOMERS,)),
+        StreamingJob(orders.upsert_orders, ("raw_orders",), looks_up=True),
         StreamingJob(orders.close_days, ("raw_orders",)),
-        StreamingJob(lines.track_revenue, ("raw_order_items",), (ORDERS, PRODUCTS)),
+        StreamingJob(lines.track_revenue, ("raw_order_items",), looks_up=True),
         StreamingJob(lines.watch_line_quality, ("raw_order_items",)),
         StreamingJob(payments.drop_redeliveries, ("raw_payments",)),
-        StreamingJob(payments.route_payments, ("raw_payments",), (ORDERS,)),
+        StreamingJob(payments.route_payments, ("raw_payments",), looks_up=True),
         StreamingJob(payments.match_payments, ("raw_orders", "raw_payments")),
         StreamingJob(shipments.track_parcels, ("raw_shipments",)),
     )
@@ -54,7 +54,7 @@ def follow_inbox(
 
     Args:
         inbox: laid out like a load history, with each table a folder to which Parquet files are added.
-        clean_tables: where the job's silver tables are, by default the warehouse. They are read as they stand now.
+        clean_tables: where the job's silver tables are, by default the warehouse. Each micro-batch reads them anew.
         every: an interval such as ``5 minutes``. Without it the job takes in what has arrived and stops.
         files_per_batch: a backlog is worked off in micro-batches of this many files.
     """
@@ -65,6 +65,6 @@ def follow_inbox(
         .parquet(f"{inbox}/{table}.parquet")
         for table in job.follows
     ]
-    tables = [(clean_tables or warehouse).read(f"silver_{feed.name}") for feed in job.looks_up]
-    writer = job.writer(warehouse, *streams, *tables)
+    lookups = {"clean_tables": clean_tables or warehouse} if job.looks_up else {}
+    writer = job.writer(warehouse, *streams, **lookups)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -11,14 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.feeds import LOAD_TIME, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.functions.dates import month_key
-from tillhouse.functions.money import line_total, sum_money, to_money
+from tillhouse.functions.money import MONEY, line_total, sum_money, to_money
 from tillhouse.operators.cleanse import any_of, latest, passes_rules, value_faults
 from tillhouse.operators.frames import named, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import each_day
 from tillhouse.plans.bronze import BATCH_ID
 from tillhouse.plans.silver import store_silver
-from tillhouse.sources.upsert import changing
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.store import TableStore
+from tillhouse.sources.upsert import stored_rows, upsert
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import already_holds, each_batch, load_periods, replay
 
@@ -26,44 +28,55 @@ LIVE_REVENUE = "live_revenue"
 BOOKED_LINES = "live_revenue_lines"
 LINE_QUALITY = "line_quality_windows"
 
+_BOOKING = f"struct<order_month: string, category_id: bigint, units: int, revenue: {MONEY}>"
 
-def track_revenue(warehouse: Warehouse, lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataStreamWriter:
-    """Keep ``live_revenue`` per month and category current, given the clean orders and products.
 
-    Every batch appends to ``live_revenue_lines`` the latest row of each of its lines and where that is booked. The
-    line's last booking is taken back and the new one added, so the totals are never summed afresh.
+def track_revenue(warehouse: Warehouse, lines: DataFrame, clean_tables: TableStore) -> DataStreamWriter:
+    """Keep ``live_revenue`` per month and category current, by the clean orders and products at each batch's time.
+
+    ``live_revenue_lines`` holds each line's latest row, what is ``booked`` for it, and the booking that this has
+    ``undone``. A batch moves the totals by the difference, so they are never summed afresh.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # The totals are published first, because their change can only be worked out while the old bookings exist.
-        with changing(warehouse, BOOKED_LINES, batch.select(ORDER_ITEMS.key).distinct()) as bookings:
-            old = [latest(rows, ORDER_ITEMS) for rows in bookings.stored_rows]
-            winners = latest(stack(rows.select(*batch.columns) for rows in [batch, *old]), ORDER_ITEMS)
-            new = bookings.add(_book(winners.withColumn(BATCH_ID, F.lit(batch_id)), orders, products))
-            if not already_holds(warehouse, LIVE_REVENUE, batch_id):
-                entries = [_entries(new, 1), *[_entries(rows, -1) for rows in old]]
-                if warehouse.exists(LIVE_REVENUE):
-                    entries.append(warehouse.read(LIVE_REVENUE))
-                warehouse.replace(LIVE_REVENUE, _add_up(stack(entries)), notes={BATCH_ID: batch_id})
+        if already_holds(warehouse, LIVE_REVENUE, batch_id):
+            return
+        keys = batch.select(ORDER_ITEMS.key)
+        stored = stored_rows(warehouse, BOOKED_LINES, keys)
+        if already_holds(warehouse, BOOKED_LINES, batch_id):
+            bookings = stack(stored)
+        else:
+            contenders = stack([batch.withColumn("booked", F.lit(None).cast(_BOOKING)), *stored], fill=True)
+            winners = latest(contenders, ORDER_ITEMS, F.max("booked").alias("before"))
+            winners = winners.select(*batch.columns, F.col("before").alias("undone"))
+            bookings = materialize(_book(winners, clean_tables), "bookings")
+            upsert(warehouse, BOOKED_LINES, keys, bookings, {BATCH_ID: batch_id})
+        entries = [_entries(bookings, "booked", 1), _entries(bookings, "undone", -1)]
+        if warehouse.exists(LIVE_REVENUE):
+            entries.append(warehouse.read(LIVE_REVENUE))
+        warehouse.replace(LIVE_REVENUE, _add_up(stack(entries)), notes={BATCH_ID: batch_id})
 
     return each_batch(lines, warehouse, "track_revenue", store)
 
 
-def _book(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Raw lines with the month and category they are ``booked`` under; null for those that silver would reject."""
-    placed = lookup(lines, orders.select("order_id", F.struct("order_date").alias("order")), "order_id", "left")
-    categories = products.select("product_id", F.struct("category_id").alias("product"))
-    placed = lookup(placed, categories, "product_id", "left")
+def _book(lines: DataFrame, clean_tables: TableStore) -> DataFrame:
+    """Raw lines with the month, category and amounts that are ``booked``; null for those that silver would reject."""
+    orders = clean_tables.read("silver_orders").select("order_id", F.struct("order_date").alias("order"))
+    products = clean_tables.read("silver_products").select("product_id", F.struct("category_id").alias("product"))
+    placed = lookup(lookup(lines, orders, "order_id", "left"), products, "product_id", "left")
     counts = passes_rules(ORDER_ITEMS) & F.isnotnull("order") & F.isnotnull("product")
-    group = F.struct(month_key("order.order_date").alias("order_month"), "product.category_id")
-    return placed.select(*lines.columns, F.when(counts, group).alias("booked"))
+    booking = F.struct(
+        month_key("order.order_date").alias("order_month"),
+        "product.category_id",
+        F.col("qty").alias("units"),
+        line_total(F.col("qty"), to_money(F.col("price"))).alias("revenue"),
+    )
+    return placed.select(*lines.columns, F.when(counts, booking).alias("booked"))
 
 
-def _entries(lines: DataFrame, sign: int) -> DataFrame:
-    units, price = F.col("qty"), to_money(F.col("price"))
-    figures = {"line_count": F.lit(1), "units": units, "revenue": line_total(units, price)}
-    signed = {name: figure * sign for name, figure in figures.items()}
-    return lines.where(F.isnotnull("booked")).select("booked.*", *named(signed))
+def _entries(lines: DataFrame, column: str, sign: int) -> DataFrame:
+    signed = {"line_count": F.lit(sign), "units": F.col("units") * sign, "revenue": F.col("revenue") * sign}
+    return lines.where(F.isnotnull(column)).select(f"{column}.*").withColumns(signed)
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
@@ -75,8 +88,7 @@ def _add_up(entries: DataFrame) -> DataFrame:
 
 def stream_monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Replay all order lines through ``track_revenue`` and return the totals."""
-    parents = store_silver(spark, source, None, ORDERS, PRODUCTS)
-    job = partial(track_revenue, orders=parents.read("silver_orders"), products=parents.read("silver_products"))
+    job = partial(track_revenue, clean_tables=store_silver(spark, source, None, ORDERS, PRODUCTS))
     return replay(job, load_periods(spark, source, ORDER_ITEMS)).read(LIVE_REVENUE)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,29 +12,35 @@ from tillhouse.feeds import CUSTOMERS, LOAD_TIME, ORDERS
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.text import first_label
 from tillhouse.operators.cleanse import accept, latest
+from tillhouse.operators.dedup import keep_latest
+from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import without_parent
 from tillhouse.plans.bronze import BATCH_ID
-from tillhouse.shop import derive_shop
+from tillhouse.plans.silver import store_silver
 from tillhouse.sources.scratch import materialize, stored_briefly
-from tillhouse.sources.upsert import upsert
+from tillhouse.sources.store import TableStore
+from tillhouse.sources.upsert import rows_near, upsert
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import already_holds, append_once, each_batch, load_periods, replay
 
 OPEN_ORDERS = "open_day_orders"
 CLOSED_DAYS = "closed_day_totals"
+COUNTED_ORDERS = "closed_day_orders"
 CORRECTIONS = "order_corrections"
 
 _OPEN_FROM = "open_from"
 
 
-def upsert_orders(warehouse: Warehouse, orders: DataFrame, customers: DataFrame) -> DataStreamWriter:
+def upsert_orders(warehouse: Warehouse, orders: DataFrame, clean_tables: TableStore) -> DataStreamWriter:
     """Keep ``silver_orders`` equal to a full rebuild from all rows so far.
 
     The stream's state holds each order's latest raw row, rejected or not, so an older row that arrives late can
-    neither overwrite an order nor bring back a withdrawn one.
+    neither overwrite an order nor bring back a withdrawn one. An order is judged by the clean customers at the time
+    when a row of it arrives.
     """
 
     def store(winners: DataFrame, _: int) -> None:
-        clean = accept(winners, ORDERS, {CUSTOMERS.name: customers})
+        clean = accept(winners, ORDERS, {CUSTOMERS.name: clean_tables.read("silver_customers")})
         upsert(warehouse, "silver_orders", winners.select(ORDERS.key), clean)
 
     return each_batch(latest(orders, ORDERS), warehouse, "upsert_orders", store, "update")
@@ -42,9 +48,8 @@ def upsert_orders(warehouse: Warehouse, orders: DataFrame, customers: DataFrame)
 
 def stream_silver_upsert(spark: SparkSession, source: str) -> DataFrame:
     """Replay all orders through ``upsert_orders`` and return the stored table."""
-    customers = materialize(derive_shop(spark, source).silver(CUSTOMERS).select(CUSTOMERS.key), "customers")
-    warehouse = replay(partial(upsert_orders, customers=customers), load_periods(spark, source, ORDERS))
-    return warehouse.read("silver_orders")
+    job = partial(upsert_orders, clean_tables=store_silver(spark, source, None, CUSTOMERS))
+    return replay(job, load_periods(spark, source, ORDERS)).read("silver_orders")
 
 
 def close_days(warehouse: Warehouse, orders: DataFrame, allowance_days: int = 3) -> DataStreamWriter:
@@ -52,27 +57,40 @@ def close_days(warehouse: Warehouse, orders: DataFrame, allowance_days: int = 3)
 
     A day stays open for loads of up to ``allowance_days`` later. Then its totals are appended to
     ``closed_day_totals`` and never change. A row goes to ``order_corrections`` instead if it has no readable date,
-    was loaded after the allowance, or reaches the stream after its day was closed. The clock is the load time: a
-    watermark on the order date would close every day at the first placeholder date in the far future.
+    is dated more than the allowance before or after its load, or reaches the stream after its day was closed.
+
+    An order counts on one day only. While its day is open a newer row moves it; once that day has closed it stays
+    there. The clock is the load time: a watermark on the order date would close every day at the first placeholder
+    date in the far future.
     """
-    day = parse_date(F.col("order_date"))
-    oldest_allowed = F.date_sub(F.to_date(LOAD_TIME), allowance_days)
+    day, loaded_on = parse_date(F.col("order_date")), F.to_date(LOAD_TIME)
+    oldest_allowed = F.date_sub(loaded_on, allowance_days)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if already_holds(warehouse, OPEN_ORDERS, batch_id):
             return
         was_open_from = F.lit(warehouse.notes(OPEN_ORDERS).get(_OPEN_FROM)).cast("date")
-        reasons = {"no_date": day.isNull(), "day_closed": day < F.greatest(oldest_allowed, was_open_from)}
+        reasons = {
+            "no_date": day.isNull(),
+            "day_closed": day < F.greatest(oldest_allowed, was_open_from),
+            "future_date": day > F.date_add(loaded_on, allowance_days),
+        }
         routed = batch.withColumns({"day": day, "reason": first_label(reasons)})
+        open_from = batch.agg(F.greatest(F.max(oldest_allowed), was_open_from).cast("string")).first()[0]
+        closes = F.col("day") < F.lit(open_from).cast("date")
 
-        in_time = routed.where(F.isnull("reason")).select("day", "order_id", F.lit(1).alias("rows"))
+        in_time = routed.where(F.isnull("reason")).drop("reason")
+        in_time = in_time.withColumn("open_until", F.date_add("day", allowance_days))
         if warehouse.exists(OPEN_ORDERS):
             in_time = in_time.unionByName(warehouse.read(OPEN_ORDERS))
-        open_from = batch.agg(F.greatest(F.max(oldest_allowed), was_open_from).cast("string")).first()[0]
-        closes = F.col("day") < F.lit(open_from).cast("date")
-        per_order = in_time.groupBy("day", "order_id").agg(F.sum("rows").alias("rows"))
-        with stored_briefly(warehouse.spark, per_order) as pending:
-            totals = pending.where(closes).groupBy("day").agg(F.count("*").alias("orders"), F.sum("rows").alias("rows"))
+        with stored_briefly(warehouse.spark, in_time) as pending:
+            counted = _deciding_rows(pending).where(closes)
+            if warehouse.exists(COUNTED_ORDERS):
+                earlier = rows_near(warehouse, COUNTED_ORDERS, pending.select(ORDERS.key))
+                counted = without_parent(counted, earlier.where(F.col(BATCH_ID) < batch_id), ORDERS.key)
+            counted = materialize(counted.withColumn(BATCH_ID, F.lit(batch_id)), "counted-orders")
+            upsert(warehouse, COUNTED_ORDERS, counted.select(ORDERS.key), counted)
+            totals = _per_day(pending.where(closes), counted)
             append_once(warehouse, batch_id, {CLOSED_DAYS: totals, CORRECTIONS: routed.where(F.isnotnull("reason"))})
             # Published last: until then, a repeat of the batch starts from the same open days.
             warehouse.replace(OPEN_ORDERS, pending.where(~closes), notes={BATCH_ID: batch_id, _OPEN_FROM: open_from})
@@ -80,14 +98,31 @@ def close_days(warehouse: Warehouse, orders: DataFrame, allowance_days: int = 3)
     return each_batch(orders, warehouse, "close_days", store)
 
 
+def _deciding_rows(in_time: DataFrame) -> DataFrame:
+    """Each order with the ``day`` of its first row that no newer one replaced while that day was open.
+
+    Rows are first reduced to one per order and day of loading, so the calendar bounds what a task gets of one order.
+    """
+    daily = in_time.withColumn("loaded_on", F.to_date(LOAD_TIME))
+    daily = keep_latest(daily, [ORDERS.key, "loaded_on"], [LOAD_TIME, *ORDERS.attributes])
+    next_load = F.lead("loaded_on").over(Window.partitionBy(ORDERS.key).orderBy("loaded_on"))
+    standing = daily.withColumn("next_load", next_load).where("next_load IS NULL OR next_load > open_until")
+    return standing.groupBy(ORDERS.key).agg(F.min_by("day", "loaded_on").alias("day"))
+
+
+def _per_day(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    both = stack([rows.select("day", F.lit(1).alias("row")), orders.select("day", ORDERS.key)], fill=True)
+    return both.groupBy("day").agg(F.count(ORDERS.key).alias("orders"), F.count("row").alias("rows"))
+
+
 def day_totals(warehouse: Warehouse) -> DataFrame:
-    """Per order date: whether it is open or closed, its different orders and rows in time, and its diverted rows."""
-    open_from = F.lit(warehouse.notes(OPEN_ORDERS)[_OPEN_FROM]).cast("date")
+    """Per order date: whether it is open or closed, its orders, its rows in time, and its diverted rows."""
+    open_from, pending = F.lit(warehouse.notes(OPEN_ORDERS)[_OPEN_FROM]).cast("date"), warehouse.read(OPEN_ORDERS)
+    uncounted = without_parent(_deciding_rows(pending), warehouse.read(COUNTED_ORDERS), ORDERS.key)
+    diverted = warehouse.read(CORRECTIONS).select("day", "reason")
     states = {"no_date": F.isnull("day"), "closed": F.col("day") < open_from}
     return (
-        warehouse.read(CLOSED_DAYS)
-        .unionByName(warehouse.read(OPEN_ORDERS).withColumn("orders", F.lit(1)), allowMissingColumns=True)
-        .unionByName(warehouse.read(CORRECTIONS).select("day", "reason"), allowMissingColumns=True)
+        stack([warehouse.read(CLOSED_DAYS), _per_day(pending, uncounted), diverted], fill=True)
         .groupBy(F.col("day").alias("order_date"), first_label(states, "open").alias("state"))
         .agg(
             F.zeroifnull(F.sum("orders")).alias("order_count"),

@@ -13,8 +13,9 @@ from tillhouse.functions.text import first_label
 from tillhouse.operators.cleanse import fault_names, flag_faults, passes_rules
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.bronze import BATCH_ID
-from tillhouse.shop import derive_shop
-from tillhouse.sources.scratch import materialize, stored_briefly
+from tillhouse.plans.silver import store_silver
+from tillhouse.sources.scratch import stored_briefly
+from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import append_once, each_batch, load_periods, replay
 
@@ -46,12 +47,12 @@ def stream_drop_redeliveries(spark: SparkSession, source: str) -> DataFrame:
     return replay(drop_redeliveries, load_periods(spark, source, PAYMENTS)).read(DISTINCT_PAYMENTS).drop(BATCH_ID)
 
 
-def route_payments(warehouse: Warehouse, payments: DataFrame, clean_orders: DataFrame) -> DataStreamWriter:
+def route_payments(warehouse: Warehouse, payments: DataFrame, clean_tables: TableStore) -> DataStreamWriter:
     """Append every payment row to ``accepted_payments`` or, with its first fault, to ``quarantined_payments``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         reason = first_label({name: F.col(name) for name in fault_names(PAYMENTS)}).alias("reason")
-        flagged = flag_faults(batch, PAYMENTS, {ORDERS.name: clean_orders})
+        flagged = flag_faults(batch, PAYMENTS, {ORDERS.name: clean_tables.read("silver_orders")})
         with stored_briefly(warehouse.spark, flagged.select(*batch.columns, reason)) as judged:
             accepted, rejected = judged.where(F.isnull("reason")).drop("reason"), judged.where(F.isnotnull("reason"))
             append_once(warehouse, batch_id, {ACCEPTED_PAYMENTS: accepted, QUARANTINED_PAYMENTS: rejected})
@@ -69,8 +70,8 @@ def routed_payments(warehouse: Warehouse) -> DataFrame:
 
 def stream_payment_quarantine(spark: SparkSession, source: str) -> DataFrame:
     """Replay all payments through ``route_payments`` and return where each row went."""
-    orders = materialize(derive_shop(spark, source).silver(ORDERS).select(ORDERS.key), "clean-orders")
-    return routed_payments(replay(partial(route_payments, clean_orders=orders), load_periods(spark, source, PAYMENTS)))
+    job = partial(route_payments, clean_tables=store_silver(spark, source, None, ORDERS))
+    return routed_payments(replay(job, load_periods(spark, source, PAYMENTS)))
 
 
 def match_payments(

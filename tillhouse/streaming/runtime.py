@@ -4,13 +4,14 @@ A job takes a warehouse and streaming DataFrames and returns a ``DataStreamWrite
 trigger and starts it. Its checkpoint lives in the warehouse, next to the tables it feeds. After a stop Spark
 runs the unfinished micro-batch again, and every job stores a batch so that doing it twice changes nothing.
 
-No job drops a row for being late, so none has a watermark. Where state grows with the number of keys it needs the
-RocksDB state store, which ``start_session`` selects.
+No job drops a row for being late, so none has a watermark. A job whose state grows with the number of keys
+therefore selects the RocksDB state store for its session, unless the caller has chosen a store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,17 @@ from tillhouse.feeds import Feed
 from tillhouse.parallel import side_by_side
 from tillhouse.plans.bronze import BATCH_ID
 from tillhouse.sources.raw import BACKFILL_CUTS, read_raw, split_by_time
-from tillhouse.sources.scratch import scratch_path, stored_briefly
+from tillhouse.sources.scratch import scratch_path, scratch_scope, stored_briefly
 from tillhouse.sources.warehouse import Warehouse
 
+# Spark's default store keeps all state on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None], mode: str = "append"
@@ -31,24 +40,26 @@ def each_batch(
     """A writer that hands each micro-batch and its id to ``store``, which may read the batch repeatedly."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if mode == "append":
-            store(batch, batch_id)
-            return
         # An aggregate's batch must be computed exactly once, since that is what commits its state. It also belongs
         # to a session without adaptive execution, and reading it back in ours restores skew handling.
-        with stored_briefly(warehouse.spark, batch) as rows:
+        readable = nullcontext(batch) if mode == "append" else stored_briefly(warehouse.spark, batch)
+        with scratch_scope(warehouse.spark), readable as rows:
             store(rows, batch_id)
 
+    if mode != "append":
+        for setting, value in STATE_SETTINGS.items():
+            stream.sparkSession.conf.set(setting, stream.sparkSession.conf.get(setting, value))
     checkpoint = f"{warehouse.root}/_checkpoints/{name}"
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
 def append_once(warehouse: Warehouse, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
-    """Append a batch's rows, tagged with its id, to those of the tables that haven't taken it in yet."""
+    """Add a batch's rows, as a partition named by its id, to those of the tables that haven't taken it in yet."""
 
     def append(name: str, rows: DataFrame) -> None:
         if not already_holds(warehouse, name, batch_id):
-            warehouse.append(name, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), {BATCH_ID: batch_id})
+            tagged = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+            warehouse.replace_partitions(name, tagged, BATCH_ID, [batch_id], {BATCH_ID: batch_id})
 
     side_by_side(warehouse.spark, [partial(append, name, rows) for name, rows in tables.items()])
 
@@ -74,9 +85,11 @@ def replay(job: Callable[..., DataStreamWriter], *inputs: Sequence[DataFrame]) -
     """
     spark = inputs[0][0].sparkSession
     warehouse = Warehouse(spark)
-    inboxes = [scratch_path(spark, "inbox") for _ in inputs]
-    for delivery in zip(*inputs, strict=True):
-        side_by_side(spark, [partial(rows.write.parquet, inbox, "append") for rows, inbox in zip(delivery, inboxes)])
-        streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(delivery, inboxes)]
-        job(warehouse, *streams).trigger(availableNow=True).start().awaitTermination()
+    with scratch_scope(spark):
+        inboxes = [scratch_path(spark, "inbox") for _ in inputs]
+        for delivery in zip(*inputs, strict=True):
+            landing = list(zip(delivery, inboxes))
+            side_by_side(spark, [partial(rows.write.parquet, inbox, "append") for rows, inbox in landing])
+            streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in landing]
+            job(warehouse, *streams).trigger(availableNow=True).start().awaitTermination()
     return warehouse
