@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from tests.compare import assert_same_table, run_duckdb
 from tillhouse.analytics import customers, orders, products, revenue
 from tillhouse.expected import expected_sql
 from tillhouse.feeds import ORDER_ITEMS, ORDERS
+from tillhouse.learning.recommendations import POPULARITY, RULES, recommend
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.star_sql import sql_over_star
+from tillhouse.operators.star import calendar_rows
+from tillhouse.plans.star_sql import SALES_BY_WEEKDAY, run_sql, sql_over_star
 from tillhouse.quality import arrivals, rejections, structure, uploads
 from tillhouse.shop import derive_shop
 
@@ -99,3 +102,39 @@ def test_files_are_judged_without_a_shuffle_and_split_once(spark, generated):
 def test_a_question_about_one_year_reads_only_its_months(spark, configure, messy):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     assert re.search(r"PartitionFilters: \[[^]]*>= 2023-01[^]]*<= 2023-12", plan_of(sql_over_star(spark, messy)))
+
+
+def shuffled_joins(rows):
+    """Run a query, and return for each join that wasn't a broadcast its description and the rows that it made."""
+    rows.collect()
+    pending, joins = [rows._jdf.queryExecution().executedPlan().executedPlan()], {}
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+        if re.match("SortMergeJoin|ShuffledHashJoin", node.nodeName()):
+            joins[node.simpleString(10)] = node.metrics().apply("numOutputRows").value()
+    return joins
+
+
+def test_a_guest_account_is_summed_before_it_meets_the_customers(spark, configure):
+    configure(NO_BROADCAST)
+    day = "DATE '2023-03-01'"
+    fact = ["if(id < 30000, 0, id) AS customer_id", "0L AS product_id", f"{day} AS order_date", "1.0 AS total_price"]
+    tables = {
+        "fact_order_items": spark.range(30_100).selectExpr(*fact, "'2023-03' AS order_month"),
+        "dim_customers": spark.range(40_000).selectExpr("id AS customer_id", f"{day} AS signup_date"),
+        "dim_products": F.broadcast(spark.range(1).selectExpr("id AS product_id", "id AS category_id")),
+        "dim_date": F.broadcast(calendar_rows(spark, date(2023, 3, 1), date(2023, 3, 2))),
+    }
+    assert list(shuffled_joins(run_sql(spark, SALES_BY_WEEKDAY, tables, {"year": 2023})).values()) == [101]
+
+
+def test_the_products_that_everyone_is_offered_pass_no_shuffled_join(spark, configure, warehouse):
+    configure(NO_BROADCAST)
+    warehouse.replace(POPULARITY, spark.range(40).selectExpr("id AS product_id", "id AS rank", "1 / (id + 2) AS reach"))
+    warehouse.replace(RULES, spark.range(1).selectExpr("id AS product_id", "39L AS implied_id", "0.5D AS confidence"))
+    lines = spark.range(1000).selectExpr("id AS customer_id", "id % 3 AS product_id")
+    assert max(shuffled_joins(recommend(warehouse, lines)).values()) == 1000
+    assert_same_table(recommend(warehouse, lines, common_ranks=4), recommend(warehouse, lines))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.baskets import basket_members
 from tillhouse.functions.money import ratio
 from tillhouse.operators.checks import value_counts
+from tillhouse.operators.frames import stack
 from tillhouse.operators.graph import both_ways
 from tillhouse.operators.itemsets import pair_counts
 from tillhouse.operators.joins import lookup
@@ -30,6 +31,9 @@ POPULARITY = "model_product_popularity"
 
 _RANKS_PER_ROW = 1000
 
+# Every customer asks for the first ranks, so this many are broadcast. Only those who own as many products need more.
+COMMON_RANKS = 10_000
+
 
 def fit_recommender(warehouse: Warehouse, lines: DataFrame, min_baskets: int = 3, min_confidence: float = 0.02) -> None:
     """Store the rules "who buys this also buys that" and every product's popularity, learned from fact rows.
@@ -57,27 +61,30 @@ def fit_recommender(warehouse: Warehouse, lines: DataFrame, min_baskets: int = 3
     side_by_side(warehouse.spark, [store_rules, store_popularity])
 
 
-def recommend(warehouse: Warehouse, lines: DataFrame, top: int = 10) -> DataFrame:
+def recommend(warehouse: Warehouse, lines: DataFrame, top: int = 10, common_ranks: int = COMMON_RANKS) -> DataFrame:
     """For each customer in ``lines``, the stored model's best products among those they haven't bought there."""
     popularity = warehouse.read(POPULARITY)
     bought = lines.select("customer_id", "product_id").distinct()
     owned = value_counts(bought, "customer_id", "owned")
 
-    implied = lookup(lookup(bought, owned, "customer_id"), warehouse.read(RULES), "product_id").select(
-        "customer_id", F.col("implied_id").alias("product_id"), (F.col("confidence") / F.col("owned")).alias("pull")
-    )
-    popular = lookup(_leading_ranks(owned, top), popularity, "rank").select("customer_id", "product_id")
+    reaches = popularity.select(F.col("product_id").alias("implied_id"), "reach")
+    rules = lookup(warehouse.read(RULES), reaches, "implied_id")
+    pull = (F.col("confidence") / F.col("owned")).alias("pull")
+    implied = lookup(lookup(bought, owned, "customer_id"), rules, "product_id")
+    implied = implied.select("customer_id", F.col("implied_id").alias("product_id"), "reach", pull)
+
+    asked, common = _leading_ranks(owned, top), F.col("rank") < common_ranks
+    usual = asked.join(F.broadcast(popularity.where(common)), "rank")
+    rare = lookup(asked.where(~common), popularity.where(~common), "rank")
     candidates = (
-        implied.unionByName(popular, allowMissingColumns=True)
-        .unionByName(bought.withColumn("has_it", F.lit(True)), allowMissingColumns=True)
+        stack([implied, usual, rare, bought.withColumn("has_it", F.lit(True))], fill=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.zeroifnull(F.sum("pull")).alias("pull"), F.count("has_it").alias("has_it"))
+        .agg((F.zeroifnull(F.sum("pull")) + F.max("reach")).alias("score"), F.count("has_it").alias("has_it"))
         .where(F.col("has_it") == 0)
     )
 
     # Rounding keeps the order in which a sum was added up from deciding between equal scores.
-    score = F.round(F.col("pull") + F.col("reach"), 12)
-    scored = lookup(candidates, popularity, "product_id").withColumn("score", score)
+    scored = candidates.withColumn("score", F.round("score", 12))
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     ranked = scored.select("customer_id", position.alias("position"), "product_id", "score")
     return ranked.where(F.col("position") <= top)
