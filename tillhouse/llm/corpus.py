@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import text_slices
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, stored_briefly
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -44,17 +45,20 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return whole.withColumn("rank", F.row_number().over(ranking)).where("rank = 1").select("row.*")
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that has a ``label`` which isn't null, with the greatest of them as a double."""
+    return labels.groupBy("doc_id").agg(F.max(F.col("label").cast("double")).alias("label")).dropna()
+
+
 def bounded_sample(docs: DataFrame, max_documents: int, max_bytes: int, labels: DataFrame | None = None) -> DataFrame:
     """A stored, repeatable draw of whole documents for training, as ``doc_id`` and ``text``.
 
-    With ``labels`` (``doc_id``, ``label``), only documents that have a label are drawn, and they come with the
-    greatest of theirs.
+    With ``labels``, only documents with one of the ``known_labels`` are drawn, and they come with it.
     """
     docs = distinct_documents(docs.select("doc_id", "text"))
     sizes = docs.select("doc_id", byte_length().alias("size")).where(F.col("size") <= max_bytes)
     if labels is not None:
-        labels = labels.groupBy("doc_id").agg(F.max(F.col("label").cast("double")).alias("label"))
-        sizes = sizes.join(labels.dropna(), "doc_id")
+        sizes = sizes.join(known_labels(labels), "doc_id")
     lottery = [F.xxhash64("doc_id"), "doc_id"]
     drawn = sizes.orderBy(*lottery).limit(max_documents)
     drawn = drawn.withColumn("size", F.sum("size").over(Window.orderBy(*lottery))).where(F.col("size") <= max_bytes)
@@ -63,13 +67,25 @@ def bounded_sample(docs: DataFrame, max_documents: int, max_bytes: int, labels:
 
 def settle(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Store rows in the shared folder, and have Spark drop at once the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _dropping_shuffles(rows.sparkSession):
         return materialize(rows, label, lasting)
+
+
+@contextmanager
+def settled_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``settle``, for rows that only the block needs."""
+    with _dropping_shuffles(rows.sparkSession), stored_briefly(rows.sparkSession, rows) as stored:
+        yield stored
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def bucket_count(spark: SparkSession, records: int, per_bucket: int) -> int:

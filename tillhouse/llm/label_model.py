@@ -8,12 +8,16 @@ under either label, and the tree of parents, which links the voters with the mos
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-_ROUNDS = 30
-# Before any evidence, a voter is taken to fire at these rates on negatives and on positives, with the weight of two texts.
+_ROUNDS = 100
+
+# Weaker links are left out: with them, the votes of the corpus would no longer pin down the share of positives.
+_LEAST_CORRELATION = 0.25
+
+# Before any evidence, a voter is taken to fire at these rates on negatives and positives, as if seen in so many texts.
 _ASSUMED_RATES, _ASSUMED_TEXTS = (0.02, 0.5), 2
 
 
@@ -64,7 +68,7 @@ def fit_label_model(ballots: np.ndarray, counts: np.ndarray, voters: int) -> Lab
         totals = weights.sum(axis=1) + _ASSUMED_TEXTS
         seen = np.stack([(said.T * weight) @ said for weight in weights]).reshape(assumed.shape)
         prior, pairs = totals / totals.sum(), (seen + assumed) / totals.reshape(2, 1, 1, 1, 1)
-        model = LabelModel(prior, pairs, _strongest_tree(prior, pairs))
+        model = _with_strongest_links(LabelModel(prior, pairs, np.arange(voters)))
         positive = model.posterior(ballots)
     return model
 
@@ -82,13 +86,15 @@ def _independent_pairs(rate: float, voters: int) -> np.ndarray:
     return same * np.diag(single)[:, None, :] + (1 - same) * np.outer(single, single)[:, None, :]
 
 
-def _strongest_tree(prior: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning tree of most conditional mutual information. The root is its own."""
-    apart = np.einsum("yia,yjb->yiajb", _singles(pairs), _singles(pairs))
-    information = np.einsum("y,yiajb->ij", prior, pairs * np.log(np.maximum(pairs, 1e-300) / apart))
-    parents, inside = np.zeros(len(information), int), np.arange(len(information)) == 0
+def _with_strongest_links(model: LabelModel) -> LabelModel:
+    """Take parents from the spanning tree of most conditional mutual information. A voter without one is its own."""
+    singles, voters = _singles(model.pairs), np.arange(len(model.parents))
+    lift = np.maximum(model.pairs, 1e-300) / np.einsum("yia,yjb->yiajb", singles, singles)
+    information = np.einsum("y,yiajb->ij", model.prior, model.pairs * np.log(lift))
+    parents, inside = voters.copy(), voters == 0
     while not inside.all():
         across = np.where(np.outer(inside, ~inside), information, -np.inf)
         parent, child = np.unravel_index(across.argmax(), across.shape)
         parents[child], inside[child] = parent, True
-    return parents
+    strong = np.abs(model.correlations[voters, parents]) >= _LEAST_CORRELATION
+    return replace(model, parents=np.where(strong, parents, voters))

@@ -21,6 +21,10 @@ _WIDE_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _STEM_LENGTHS = (4, 5, 6, 7)
 _COUNTED_BYTES = 1 << 21
 
+# How many uses of a term in one text count as evidence, and how much of the way from the usual rate to certainty
+# a telling term must go.
+_USES_PER_TEXT, _LEAST_EXCESS = 20, 0.2
+
 
 @dataclass(frozen=True)
 class TermCounts:
@@ -58,24 +62,27 @@ def count_terms(batch: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Te
 
 
 def telling_terms(sample: DataFrame, limit: int) -> list[str]:
-    """The terms that most surely go with a high ``label`` (0 to 1) in a sample, by binomial likelihood ratio."""
+    """The terms that most surely go with a high ``label`` (0 to 1) in a sample, by binomial likelihood ratio.
+
+    A term that a text repeats is stronger evidence, but it must stand in two such texts at least.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _COUNTED_BYTES):
                 found, terms = count_terms(batch["text"][part])
-                marks = np.bincount(found.terms, batch["marks"][part].to_numpy()[found.texts]).astype(np.int64)
-                yield pa.record_batch({"term": terms, "texts": np.bincount(found.terms), "marks": marks})
+                marks, uses = batch["marks"][part].to_numpy()[found.texts], np.minimum(found.counts, _USES_PER_TEXT)
+                sums = [np.bincount(found.terms, cells).astype(np.int64) for cells in (marks, uses, marks * uses)]
+                yield pa.record_batch([terms, *sums], ["term", "marks", "uses", "marked_uses"])
 
     # Labels are added up as whole thousandths, so that no rounding depends on the order of the rows.
     marked = sample.select("text", F.round(F.col("label") * 1000).cast("long").alias("marks"))
     usual = min(max(marked.agg(F.avg("marks")).first()[0] or 0, 1), 999) / 1000
-    totals = marked.mapInArrow(tally, "term string, texts bigint, marks bigint").groupBy("term")
-    totals = totals.agg(F.sum("texts").alias("texts"), (F.sum("marks") / F.sum("texts") / 1000).alias("rate"))
-
-    rate = F.col("rate")
-    evidence = F.col("texts") * (_surprise(rate, usual) + _surprise(1 - rate, 1 - usual))
-    telling = totals.where((rate >= (1 + usual) / 2) & (F.col("texts") > 1)).orderBy(evidence.desc(), "term")
+    totals = marked.mapInArrow(tally, "term string, marks bigint, uses bigint, marked_uses bigint").groupBy("term")
+    rate = F.sum("marked_uses") / F.sum("uses") / 1000
+    evidence = F.sum("uses") * (_surprise(rate, usual) + _surprise(1 - rate, 1 - usual))
+    stands_out = (rate >= usual + _LEAST_EXCESS * (1 - usual)) & (F.sum("marks") > 1500)
+    telling = totals.agg(F.when(stands_out, evidence).alias("evidence")).dropna().orderBy(F.desc("evidence"), "term")
     return [row.term for row in telling.select("term").limit(limit).collect()]
 
 

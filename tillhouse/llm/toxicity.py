@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import bounded_sample, map_texts
+from tillhouse.llm.corpus import bounded_sample, known_labels, map_texts
 from tillhouse.llm.descent import Weights, descend, sigmoid
 from tillhouse.llm.label_model import LabelModel, fit_label_model
 from tillhouse.llm.terms import TermCounts, collect_terms, count_terms, telling_terms
@@ -27,7 +27,8 @@ from tillhouse.sources.scratch import materialize, scratch_scope
 # The distinct ballots are gathered in one place, and there are at most 2 ** MAX_VOTERS of them.
 MAX_VOTERS = 18
 
-_ABSOLUTE_PENALTY, _SQUARE_PENALTY = 0.3, 0.05
+_ABSOLUTE_PENALTY, _SQUARE_PENALTY = 1.0, 0.5
+_ROUNDS = 5
 
 
 @dataclass(frozen=True)
@@ -74,10 +75,13 @@ def train_toxicity_model(
         candidates = telling_terms(labelled, max_terms)
         mined = mine_lexicons(*collect_terms(labelled, candidates), candidates, mined_lexicons)
         voters = Voters({**voters.lexicons, **mined}, voters.patterns)
-        label_model = _fit_to_corpus(docs, labels, voters)
+        known = known_labels(labels)
+        label_model = _fit_to_corpus(docs, known, voters)
 
-        posterior = map_texts(lambda texts: pa.array(label_model.posterior(voters.vote(texts))), "double")
-        sample = materialize(bounded_sample(docs, max_documents, max_bytes).withColumn("label", posterior), "sample")
+        # Where a label is known, it is its own posterior.
+        guess = map_texts(lambda texts: pa.array(label_model.posterior(voters.vote(texts))), "double")
+        sample = lookup(bounded_sample(docs, max_documents, max_bytes), known, "doc_id", "left")
+        sample = materialize(sample.withColumn("label", F.coalesce("label", guess)), "sample")
         vocabulary = sorted({*voters.terms, *telling_terms(sample, max_terms)})
         weights, bias = _fit_classifier(*collect_terms(sample, vocabulary), len(vocabulary))
     useful = np.flatnonzero(weights > 1e-3)
@@ -94,10 +98,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
-def _fit_to_corpus(docs: DataFrame, labels: DataFrame, voters: Voters) -> LabelModel:
+def _fit_to_corpus(docs: DataFrame, known: DataFrame, voters: Voters) -> LabelModel:
     ballots = docs.select("doc_id", map_texts(lambda texts: pa.array(voters.vote(texts)), "bigint").alias("ballot"))
-    known = labels.groupBy("doc_id").agg((F.max(F.col("label").cast("double")) >= 0.5).alias("toxic"))
-    toxic = F.col("toxic")
+    toxic = F.col("label") >= 0.5
     counts = [F.count_if(~toxic), F.count_if(toxic), F.count_if(toxic.isNull())]
     tally = lookup(ballots, known, "doc_id", "left").groupBy("ballot").agg(*counts)
     tally = np.array(sorted(tally.collect()), np.int64).reshape(-1, 4)
@@ -109,16 +112,23 @@ def _densities(found: TermCounts) -> np.ndarray:
     return 10 * found.counts / np.sqrt(found.n_words[found.texts] + 10)
 
 
-def _fit_classifier(found: TermCounts, labels: np.ndarray, terms: int) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression on soft labels. Weights are squares, so no term can excuse another."""
-    densities = _densities(found)
+def _fit_classifier(found: TermCounts, posteriors: np.ndarray, terms: int) -> tuple[np.ndarray, float]:
+    """Elastic-net logistic regression on soft labels. Weights are squares, so no term can excuse another.
+
+    Voters miss more than they invent. So after each round, a text that isn't known to be clean takes the classifier's
+    own score as its label if that is higher.
+    """
+    densities, targets = _densities(found), posteriors
+
+    def scores(current: Weights) -> np.ndarray:
+        return sigmoid(current["bias"] + found.per_text((current["roots"] ** 2)[found.terms] * densities))
 
     def gradients(current: Weights) -> Weights:
-        weights = current["roots"] ** 2
-        errors = sigmoid(current["bias"] + found.per_text(weights[found.terms] * densities)) - labels
+        errors, roots = scores(current) - targets, current["roots"]
         by_weight = np.bincount(found.terms, errors[found.texts] * densities, terms)
-        by_weight = by_weight + _ABSOLUTE_PENALTY + _SQUARE_PENALTY * weights
-        return {"roots": 2 * current["roots"] * by_weight, "bias": errors.sum()}
+        return {"roots": 2 * roots * (by_weight + _ABSOLUTE_PENALTY + _SQUARE_PENALTY * roots**2), "bias": errors.sum()}
 
-    fitted = descend({"roots": np.full(terms, 0.3), "bias": np.array(-3.0)}, gradients, steps=400, rate=0.1)
+    for _ in range(_ROUNDS):
+        fitted = descend({"roots": np.full(terms, 0.3), "bias": np.array(-3.0)}, gradients, steps=300, rate=0.1)
+        targets = np.where(posteriors > 0, np.maximum(posteriors, scores(fitted)), 0)
     return fitted["roots"] ** 2, float(fitted["bias"])
