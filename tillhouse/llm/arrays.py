@@ -76,6 +76,12 @@ def as_lists(values: np.ndarray | pa.Array, owners: np.ndarray, count: int) -> p
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
 
 
+def byte_strings(data: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The raw bytes of an array, cut into strings of so many of its items each. Nothing is copied."""
+    offsets = pa.array(offsets_of(lengths) * data.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(data)])
+
+
 def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive whole texts in portions of about ``limit`` bytes."""
     return slices_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
@@ -127,6 +133,5 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.texts.data, self.starts, self.ends)
 
-    def spellings(self) -> pa.LargeBinaryArray:
-        buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(self.texts.data[self.inside])]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+    def spellings(self) -> pa.BinaryArray:
+        return byte_strings(self.texts.data[self.inside], self.ends - self.starts)

@@ -149,11 +149,12 @@ def _scan(batch: pa.Array, vocabulary: pa.Array, item_words: np.ndarray, item_id
     starts, ends = (border & 0xFFFFFFFF for border in unite(starts + apart, ends + apart))
     owners = words.owners[starts]
     first_word, first_byte = words.offsets[owners], words.texts.offsets[owners]
+    byte_starts, byte_ends = words.starts[starts] - first_byte, words.ends[ends - 1] - first_byte
     holders, items = np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
     fields = {
         "n_words": words.per_text,
         "hit_words": span_lists(starts - first_word, ends - first_word, owners, len(batch)),
-        "hit_spans": span_lists(words.starts[starts] - first_byte, words.ends[ends - 1] - first_byte, owners, len(batch)),
+        "hit_spans": span_lists(byte_starts, byte_ends, owners, len(batch)),
         "item_ids": as_lists(item_ids.take(items), holders, len(batch)),
     }
     return pa.record_batch(fields).to_struct_array()

@@ -32,7 +32,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, full: float = 0.998, gr
     """
     if not 1 <= group_size <= 1 << (_NUMBER_BITS - 2):
         raise ValueError(f"group_size must be from 1 to {1 << (_NUMBER_BITS - 2)}")
-    pieces = settle(pieces.drop("sequence_id", "offset"), "pieces", lasting=True)
+    pieces = settle(pieces.drop("sequence_id", "offset"), "pieces")
     with scratch_scope(pieces.sparkSession):
         groups = pieces.count() // group_size + 1
         items = pieces.select(F.struct("doc_id", "piece").alias("item"), F.col("length").cast("long"))
@@ -70,7 +70,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int], list[int]]:
-    """Put each item in turn into the fullest bin with room. Returns the items' bins and offsets, and the bins' fills."""
+    """Put each item in turn into the fullest bin with room. Returns their bins and offsets, and the bins' fills."""
     bins, offsets, fills = [], [], []
     rooms, bins_with_room = [], defaultdict(list)
     for length in lengths:

@@ -143,10 +143,8 @@ def train_secret_model(
     findings = findings.select(columns).dropna(subset=["value", "is_secret"]).fillna("").distinct()
     with scratch_scope(findings.sparkSession):
         drawn = materialize(findings.orderBy(F.xxhash64(*columns), *columns).limit(max_findings), "findings")
-        words = _with_words(drawn)
-        features = SecretFeatures(
-            sorted({*dictionary, *_COMMON_WORDS}), _most_telling(words, "neighbours"), _most_telling(words, "path_parts")
-        )
+        telling = [_most_telling(_with_words(drawn), column) for column in ("neighbours", "path_parts")]
+        features = SecretFeatures(sorted({*dictionary, *_COMMON_WORDS}), *telling)
         examples = features.describe(drawn).select("features", F.col("is_secret").alias("label"))
         # In one partition, the draws of the forest don't depend on the cluster.
         return SecretModel(features, grow_forest(materialize(examples, "examples").coalesce(1), trees, depth))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import Texts, offsets_of, ranges, text_slices
+from tillhouse.llm.arrays import Texts, byte_strings, ranges, text_slices
 from tillhouse.llm.corpus import WHITE_SPACE, distinct_documents
 
 _SLICE_BYTES = 1 << 22
@@ -52,14 +52,13 @@ def _pieces(doc_ids: np.ndarray, ids: np.ndarray, lengths: np.ndarray, capacity:
     counts = -(-lengths // capacity)
     piece = ranges(np.zeros_like(counts), counts)
     length = np.minimum(lengths.repeat(counts) - piece * capacity, capacity)
-    buffers = [None, pa.py_buffer((4 * offsets_of(length)).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.repeat(counts),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.binary(), len(piece), buffers),
+            "ids": byte_strings(ids.astype("<u4"), length),
         }
     )
 
@@ -85,7 +84,7 @@ class Encoder:
             lists = self._ask(texts.fill_null(""))
             return lists.flatten().to_numpy(), lists.offsets.to_numpy().astype(np.int64)
         words = Texts.of(texts).words(WHITE_SPACE)
-        distinct = words.spellings().cast(pa.binary()).dictionary_encode()
+        distinct = words.spellings().dictionary_encode()
         lists = self._recall(distinct.dictionary).take(distinct.indices)
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.offsets].astype(np.int64)
 
