@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import is_repeated, run_starts, scramble, text_slices
+from tillhouse.llm.arrays import byte_strings, is_repeated, run_lengths, run_starts, scramble, text_slices
 from tillhouse.llm.corpus import bucket_count
 from tillhouse.operators.joins import lookup
 
@@ -45,7 +45,8 @@ def repeated_keys(
         return pa.table({name: values[repeated] for name, values in records.items()})
 
     packed = ", ".join(["bucket bigint", *(f"{name} binary" for name in [*columns, "known"])])
-    dealt = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(deal, packed)
+    # With its rows in a fixed order, a task that is repeated after a loss deals them just as it did before.
+    dealt = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id").mapInArrow(deal, packed)
     return dealt.groupBy("bucket").applyInArrow(sift, ", ".join(f"{name} bigint" for name in columns))
 
 
@@ -60,12 +61,9 @@ def _pack(records: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
 
     order = np.argsort(bucket, kind="stable")
     starts = run_starts(bucket[order])
-    row = {"bucket": bucket[order[starts]].astype(np.int64)}
-    for name, values in {**records, "known": known}.items():
-        offsets = (np.append(starts, len(order)) * values.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
-        row[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return pa.record_batch(row)
+    sizes = run_lengths(starts, len(order))
+    packed = {name: byte_strings(values[order], sizes) for name, values in {**records, "known": known}.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **packed})
 
 
 def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
