@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py SOURCE TARGET``.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again, so a failure costs
 no more than one stage. All stages but the last return the columns that they were given.
@@ -11,6 +11,8 @@ columns pass through the filters untouched, whatever they are called.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ from tillhouse.llm.corpus import read_table, settle
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.line_dedup import strip_repeated_chunks
-from tillhouse.llm.packing import pack_pieces
+from tillhouse.llm.packing import assemble_sequences, pack_pieces
 from tillhouse.llm.queries import TOXICITY_THRESHOLD, default_tokenizer, training_labels
 from tillhouse.llm.tokenizing import tokenize_pieces
 from tillhouse.llm.toxicity import drop_toxic, train_toxicity_model
+from tillhouse.session import start_session
 from tillhouse.sources.scratch import scratch_scope
 
 
@@ -71,3 +74,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = settle(stage(spark, docs, sf_dir), name, lasting=stage is STAGES[-1][1])
     return docs
+
+
+def write_sequences(spark: SparkSession, source: str, target: str) -> None:
+    """Run the pipeline and write one row per training sequence to a new folder. No working copy stays behind."""
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, source)).write.parquet(target)
+
+
+if __name__ == "__main__":
+    write_sequences(start_session(), *sys.argv[1:])
