@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import messy_history, write_source
 from tillhouse.session import start_session
+from tillhouse.sources import scratch
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -18,7 +20,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = start_session("local[*]", settings)
@@ -41,6 +42,13 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def own_scratch(monkeypatch, tmp_path) -> Path:
+    """The folder in which this test's scratch copies are made, and no others."""
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path / "shared"))
+    return tmp_path / "shared" / "tillhouse"
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
