@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import corpus_pipeline
 from tests.llm.corpora import distinct_texts, documents, keeps_extras, odd_rows, prose, records
 from tests.made_up import frame
 from tillhouse.llm.corpus import read_table
-from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.scratch import materialize
 
 QUESTION, BLOCK, ONE_LINE = prose(700, 20, 20), prose(701, 320), prose(702, 200, 200)
 CLEAN = [(number, prose(number, 60)) for number in range(100)]
@@ -50,9 +48,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert all(each["n_chars"] == len(each["text"]) for each in given if each["text"] is not None)
 
 
-def test_an_empty_corpus_gives_no_sequences_and_leaves_no_working_copy(spark, tmp_path):
-    scratch = Path(scratch_path(spark, "unused").removeprefix("file:")).parent
-    before = set(scratch.glob("*"))
+def test_an_empty_corpus_gives_no_sequences_and_leaves_no_working_copy(spark, own_scratch, tmp_path):
     corpus_pipeline.write_sequences(spark, write_tables(spark, tmp_path, []), str(tmp_path / "sequences"))
     sequences = spark.read.parquet(str(tmp_path / "sequences"))
-    assert "ids" in sequences.columns and sequences.isEmpty() and set(scratch.glob("*")) == before
+    assert "ids" in sequences.columns and sequences.isEmpty() and list(own_scratch.iterdir()) == []
