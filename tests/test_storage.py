@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
@@ -80,6 +81,14 @@ def test_a_reader_with_its_own_catalog_entry_follows_every_kind_of_write(spark,
     ]
 
 
+def test_another_session_sees_replaced_and_appended_rows_under_a_relative_root(spark, tmp_path):
+    writer, reader = (Warehouse(session, os.path.relpath(tmp_path)) for session in (spark, spark.newSession()))
+    for count in (1, 2):
+        writer.replace("stock", spark.range(count))
+        writer.append("visits", spark.range(1))
+        assert reader.read("stock").count() == reader.read("visits").count() == count
+
+
 def test_a_table_that_belongs_to_someone_else_is_not_replaced(spark, tmp_path):
     spark.sql("CREATE DATABASE shared")
     spark.range(3).write.saveAsTable("shared.stock")

@@ -78,6 +78,10 @@ class ExternalTable:
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE {self.name}")
 
+    def refresh(self) -> None:
+        """Have the session forget the table's folders and files, which another session may have changed."""
+        self.spark.catalog.refreshTable(self.name)
+
     def point_at(self, folder: str) -> None:
         self._alter(f"SET LOCATION {literal(folder)}")
 

@@ -14,6 +14,9 @@ class Folder:
         self.location = str(location).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        if not self._path(self.location).isAbsolute():
+            # A catalog would take a relative path to start at its own folder.
+            self.location = self._system.makeQualified(self._path(self.location)).toString()
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))

@@ -38,6 +38,9 @@ KEY_RANGE = "key_range"
 CATALOG_PREFIX = "catalog:"
 
 _MARKER = "_COMPLETE"
+
+# The note on a table that gains files within its folder, and the properties by which a catalog table is recognised.
+_GROWS = "grows"
 _SHAPE, _WRITE = "tillhouse.shape", "tillhouse.write"
 
 # Tables are built side by side, and two threads may be the first to ask for the same one.
@@ -85,7 +88,10 @@ class Warehouse:
         write = self._newest(name)
         if write is None:
             raise MissingTableError(f"no table {name} in {self.root}")
-        rows = self.spark.table(f"{self.database}.{name}")
+        table = self._table(name, write.partition_by)
+        if write.notes.get(_GROWS):
+            table.refresh()
+        rows = self.spark.table(table.name)
         if partitions is not None:
             rows = rows.where(F.col(write.partition_by).isin(*partitions))
         return rows.to(StructType.fromJson(write.schema)).drop(KEY_RANGE) if write.partition_by else rows
@@ -132,7 +138,7 @@ class Warehouse:
         if self._partitioned_by(name, None):
             CatalogTables(self.spark, self.database).append(name, rows)
         else:
-            self.replace(name, rows)
+            self.replace(name, rows, notes={_GROWS: True})
 
     def _partitioned_by(self, name: str, column: str | None) -> _Write | None:
         write = self._newest(name)
@@ -171,6 +177,7 @@ class Warehouse:
         known, shape = table.properties(), _digest(f"{schema.simpleString()} by {newest.partition_by}")
         reached = known.get(_WRITE) if known.get(_SHAPE) == shape else None
         if reached == newest.id:
+            table.refresh()
             return
         whole, partitions = self._written_after(name, reached)
         if reached is None:
