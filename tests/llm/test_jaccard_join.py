@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import distinct_texts, documents, keeps_extras, odd_rows, prose, records
 from tests.made_up import tuples
+from tillhouse.llm import jaccard_join as module
 from tillhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tillhouse.llm.prefix_tree import PrefixTree, TokenSet
 
@@ -67,7 +68,7 @@ def rows():
 
 @pytest.mark.parametrize(("width", "percent", "block_load"), [(5, 80, 500_000), (2, 90, 9000)])
 def test_classes_and_links_equal_comparing_all_pairs(spark, rows, width, percent, block_load):
-    found = jaccard_join(documents(spark, rows, "n_shingles", "component_id"), width, percent, block_load)
+    found = jaccard_join(documents(spark, rows, "n_shingles", "component_id"), width, percent, True, block_load)
     assert tuples(found) == by_brute_force(rows, width, percent)
 
 
@@ -78,5 +79,18 @@ def test_dropping_keeps_the_first_of_each_class_though_it_skips_most_tiles(spark
     assert 9002 in firsts and 9100 not in firsts
 
 
+@pytest.mark.parametrize(("own_words", "classes"), [(1, 1), (15, 400)])
+def test_neither_near_copies_nor_pages_of_one_template_are_all_compared(spark, monkeypatch, own_words, classes):
+    def count_tiles(dealt, *others):
+        tiles.extend(home.parties * home.blocks for home in dealt.dropDuplicates(["home"]).collect())
+        return compare(dealt, *others)
+
+    tiles, compare = [], module._compare
+    monkeypatch.setattr(module, "_compare", count_tiles)
+    rows = [(key, prose(0, 89) + "".join(f" {key}-{word}" for word in range(own_words))) for key in range(400)]
+    assert jaccard_join(documents(spark, rows), block_load=10_000).select("component_id").distinct().count() == classes
+    assert sum(tiles) <= 40
+
+
 def test_an_empty_corpus_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).collect() == []

@@ -4,8 +4,9 @@
    sets with too many of them can have no partner. Equal sets are represented by one.
 2. Two similar sets must have their first common shingle near the front of both. Each shingle has a *home*, the first
    document that holds it, and a set is sent to the homes of its leading shingles, which are mostly the same few.
-3. At each home the sets are compared through a prefix tree. A large home is cut into blocks, so that no task holds
-   more than two of them.
+3. At each home the sets are stored in a prefix tree. The smaller set of a pair has that shingle nearer still to its
+   front, so only such sets probe the tree: pages that merely share a template are never compared. At a large home
+   the stored sets are cut into blocks and the probes into parties, and a task gets one of each, a *tile*.
 4. Tasks report a spanning forest and counts rather than pairs, and the forests are joined into components.
 
 Shingles are compared by 64-bit hash; two texts of a million words each confuse any with a chance below 1e-7.
@@ -34,57 +35,48 @@ from tillhouse.sources.scratch import scratch_scope
 _LEAST_LOAD = 1000
 
 
-def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, block_load: int = 500_000) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, words: int = 5, percent: int = 80, count_links: bool = False, block_load: int = 500_000
+) -> DataFrame:
     """Link the documents whose shingle sets overlap by at least ``percent`` of their union.
 
     Words are separated by ASCII white space, with A-Z in lower case. A text of fewer than ``words`` words is one
     shingle. A text without words, or null, has none and is linked to nothing. ``block_load``, the shingles in a
-    block, doesn't affect the result.
+    block or party, doesn't affect the result.
 
-    Returns one row per ``doc_id`` (from its greatest text; none for null): ``n_shingles``, ``component_id``, the
-    smallest ``doc_id`` that links lead to, and ``n_links``. Counting links takes time for each one; where only the
-    classes matter, ``drop_near_duplicates`` skips the links that add nothing to them.
+    Returns one row per ``doc_id`` (from its greatest text; none for null): ``n_shingles``, and ``component_id``, the
+    smallest ``doc_id`` that links lead to. ``count_links`` adds ``n_links``. That takes time for every link, so a
+    huge group of near copies then costs the square of its size, whereas finding its component costs only its size.
     """
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("a shingle needs a word, and the threshold must be from 1 to 100 percent")
+    texts = distinct_documents(docs.select("doc_id", "text"))
     with scratch_scope(docs.sparkSession):
-        members, guests = _prepare(distinct_documents(docs.select("doc_id", "text")), words, percent, block_load)
-        found = _compare(_seat(guests, F.sequence(F.lit(0), F.col("blocks") - 1)), percent)
-        links = found.groupBy(F.col("doc_id").alias("set_id")).agg(F.sum("links").alias("links"))
-        joined = lookup(_with_components(members, found), links, "set_id", "left")
-        n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
-        return settle(joined.select("doc_id", "n_shingles", "component_id", n_links), "classes", lasting=True)
-
-
-def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_load: int = 500_000) -> DataFrame:
-    """Keep, unchanged, the document with the smallest ``doc_id`` of each component of ``jaccard_join``.
-
-    A huge group of near copies costs no more than its size: at first each block is only compared with itself and its
-    home's first block. That puts most sets of the home into one component, and only the others need a second look.
-    """
+        members = _group_equal_sets(texts, words)
+        expected = members.agg(F.sum("n_shingles")).first()[0] or 0
+        shared = settle(repeated_keys(texts, partial(_shingles, words=words), expected), "shingles")
+        sets = members.where("doc_id = set_id").select("doc_id", "n_shingles", "copies")
+        guests = _send_home(_ordered_sets(sets, shared, percent), percent)
+        dealt = _deal(guests, F.col("may_probe"), F.lit(True), block_load)
+
+        columns = ["doc_id", "n_shingles", "component_id"]
+        if count_links:
+            found = _compare(dealt, percent, F.col("n_shingles"))
+            links = found.groupBy(F.col("doc_id").alias("set_id")).agg(F.sum("links").alias("links"))
+            members = lookup(members, links, "set_id", "left")
+            columns.append((F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"))
+        else:
+            found = _connecting_links(dealt, percent, block_load)
+        return settle(_with_components(members, found).select(columns), "classes", lasting=True)
+
+
+def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
+    """Keep, unchanged, the document with the smallest ``doc_id`` of each component of ``jaccard_join``."""
     docs = distinct_documents(docs)
-    with scratch_scope(docs.sparkSession):
-        members, guests = _prepare(docs.select("doc_id", "text"), words, percent, block_load)
-        every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-        partners = F.when(F.col("block") == 0, every_block).otherwise(F.array(F.lit(0), "block"))
-        found = _compare(_seat(guests, partners), percent)
-        unfinished = guests.where("blocks > 2 AND block > 0")
-        if not unfinished.isEmpty():
-            found = found.union(_compare(_seat_outsiders(_with_components(unfinished, found)), percent))
-        later = _with_components(members, found).where("doc_id > component_id").select("doc_id")
-        later = settle(later, "duplicates", lasting=True)
+    later = jaccard_join(docs, **options).where("doc_id > component_id").select("doc_id")
     return lookup(docs, later, "doc_id", "left_anti")
 
 
-def _prepare(texts: DataFrame, words: int, percent: int, block_load: int) -> tuple[DataFrame, DataFrame]:
-    """Every document with its set, and every set that may have a partner at each of its homes."""
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("a shingle needs a word, and the threshold must be from 1 to 100 percent")
-    members = _group_equal_sets(texts, words)
-    expected = members.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = settle(repeated_keys(texts, partial(_shingles, words=words), expected), "shingles")
-    sets = members.where("doc_id = set_id").select("doc_id", "n_shingles", "copies")
-    return members, _send_home(_ordered_sets(sets, shared, percent), percent, block_load)
-
-
 def _shingles(batch: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, as the text's number and ascending hashes."""
     found = Texts.of(pc.ascii_lower(batch)).words(WHITE_SPACE)
@@ -132,51 +124,78 @@ def _ordered_sets(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame
     return sets.join(ranked, "doc_id").where(suffices(F.size("tokens")))
 
 
-def _send_home(sets: DataFrame, percent: int, block_load: int) -> DataFrame:
-    """A row for each set and ``home``, with the home's number of ``blocks`` and the set's ``block``."""
-    needed = F.expr(f"({percent} * n_shingles + 99) DIV 100")
-    leading = F.slice(F.col("tokens.home"), 1, (F.size("tokens") - needed + 1).cast("int"))
-    load = F.greatest(F.size("tokens"), F.lit(_LEAST_LOAD))
-    sets = settle(sets.withColumns({"home": F.array_distinct(leading), "load": load}), "ordered")
-    guests = sets.withColumn("home", F.explode("home")).withColumnRenamed("doc_id", "set_id")
-    blocks = F.least(F.ceil(F.sum("load") / block_load), F.count("*")).alias("blocks")
-    homes = guests.groupBy("home").agg(blocks, F.count("*").alias("count")).where("count > 1").drop("count")
-    return lookup(guests, homes, "home").withColumn("block", F.pmod(F.xxhash64("set_id", "home"), "blocks"))
-
-
-def _seat(guests: DataFrame, partners: Column) -> DataFrame:
-    """Send each set to one ``tile`` for its block and each of the ``partners``. The later block is the stored one."""
-    block, partner = F.col("block"), F.col("partner")
-    tile = F.array(F.least(block, partner), F.greatest(block, partner))
-    seated = guests.withColumn("partner", F.explode(partners))
-    return seated.withColumns({"tile": tile, "probes": block <= partner, "stored": block >= partner})
-
-
-def _seat_outsiders(guests: DataFrame) -> DataFrame:
-    """Tiles in which the sets outside their home's largest component probe all blocks."""
-    guests = settle(guests, "guests")
-    components = guests.groupBy("home", "component_id").agg(F.sum("load").alias("load"))
-    inside = F.max(F.struct("load", "component_id"))
-    outside = (1 - inside["load"] / F.sum("load")).alias("outside")
-    homes = components.groupBy("home").agg(inside["component_id"].alias("largest"), outside).where("outside > 0")
-    guests = lookup(guests, homes, "home").withColumn("parties", F.ceil(F.col("outside") * F.col("blocks")))
-
-    stored = guests.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
-    probing = guests.where("component_id != largest").withColumn("party", F.pmod(F.xxhash64("set_id"), "parties"))
-    probing = probing.withColumn("block", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)))
-    seated = stored.withColumn("stored", F.lit(True)).unionByName(probing.withColumn("stored", F.lit(False)))
-    return seated.withColumns({"tile": F.array("party", "block"), "probes": ~F.col("stored")})
-
-
-def _compare(seated: DataFrame, percent: int) -> DataFrame:
-    """For each tile's linked sets: their ``links`` in it, in documents, and a ``root`` that they are connected to."""
-    tiles = seated.select("home", "tile", "set_id", "n_shingles", "copies", "tokens", "probes", "stored")
+def _send_home(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for each set and ``home``, which tells whether the set ``may_probe`` there."""
+
+    def homes(part: int, whole: int) -> Column:
+        """The homes of the shingles from which on the set still has the given share of its own."""
+        leading = F.size("tokens") - F.expr(f"({part} * n_shingles + {whole - 1}) DIV {whole}") + 1
+        return F.array_distinct(F.slice("tokens.home", 1, F.greatest(leading, F.lit(0)).cast("int")))
+
+    figures = {
+        "homes": homes(percent, 100),
+        "probed_homes": F.size(homes(2 * percent, 100 + percent)),
+        "load": F.greatest(F.size("tokens"), F.lit(_LEAST_LOAD)),
+    }
+    sets = settle(sets.withColumns(figures).withColumnRenamed("doc_id", "set_id"), "ordered")
+    guests = sets.select("*", F.posexplode("homes").alias("number", "home"))
+    return guests.withColumn("may_probe", F.col("number") < F.col("probed_homes")).drop("homes")
+
+
+def _deal(guests: DataFrame, probes: Column, stored: Column, block_load: int) -> DataFrame:
+    """Give each set that probes one of its home's ``parties``, and each that is stored one of its ``blocks``."""
+
+    def parts(role: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(role, F.col("load"))) / block_load), F.count_if(role))
+
+    guests = guests.where(probes | stored).drop("parties", "blocks")
+    figures = parts(probes).alias("parties"), parts(stored).alias("blocks"), F.count("*").alias("count")
+    homes = guests.groupBy("home").agg(*figures).where("parties > 0 AND blocks > 0 AND count > 1").drop("count")
+    lot = F.xxhash64("set_id", "home")
+    places = {"party": F.when(probes, F.pmod(lot, "parties")), "block": F.when(stored, F.pmod(lot, "blocks"))}
+    return lookup(guests, homes, "home").withColumns(places)
+
+
+def _connecting_links(dealt: DataFrame, percent: int, block_load: int) -> DataFrame:
+    """Links that give the same components as all links do.
+
+    At first only one party probes at each home. In a huge group of near copies, that puts nearly all sets into one
+    component. The other parties are then needed only for the pairs with a set outside their home's largest component.
+    """
+    by_role = F.col("stored").cast("int") - F.col("probes").cast("int")
+    first_party = dealt.withColumns({"parties": F.lit(1), "party": F.when(F.col("party") == 0, F.col("party"))})
+    found = _compare(first_party, percent, by_role)
+    if dealt.where("parties > 1").isEmpty():
+        return found
+
+    guests = settle(_with_components(dealt.where("parties > 1"), found), "guests")
+    sizes = guests.groupBy("home", "component_id").count().groupBy("home")
+    largest = sizes.agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+    guests = settle(lookup(guests, largest, "home"), "guests")
+    waiting, outside = F.col("party") > 0, F.col("component_id") != F.col("largest")
+    for probes, stored in [(waiting & outside, F.lit(True)), (waiting & ~outside, outside)]:
+        found = found.union(_compare(_deal(guests, probes, stored, block_load), percent, by_role))
+    return found
+
+
+def _compare(dealt: DataFrame, percent: int, rank: Column) -> DataFrame:
+    """Have every party probe every block of its home. A probe looks only at the sets of a higher ``rank``, or id.
+
+    Returns each tile's linked sets, with their ``links`` in it, in documents, and a ``root`` that they are tied to.
+    """
+    party, block = F.col("party"), F.col("block")
+    to_probe = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.array(party, other))
+    to_store = F.transform(F.sequence(F.lit(0), F.col("parties") - 1), lambda other: F.array(other, block))
+    tiles = F.when(party.isNull(), to_store).when(block.isNull(), to_probe).otherwise(F.array_union(to_probe, to_store))
+    roles = {"probes": F.col("tile")[0].eqNullSafe(party), "stored": F.col("tile")[1].eqNullSafe(block)}
+    seated = dealt.withColumn("tile", F.explode(tiles)).withColumns(roles)
+    seated = seated.select("home", "tile", "set_id", "n_shingles", "copies", "tokens", *roles, rank.alias("rank"))
     schema = "doc_id bigint, root bigint, links bigint"
-    return settle(tiles.groupBy("home", "tile").applyInArrow(lambda tile: _join_tile(tile, percent), schema), "links")
+    return settle(seated.groupBy("home", "tile").applyInArrow(lambda tile: _join_tile(tile, percent), schema), "links")
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
-    tile = tile.sort_by([("stored", "ascending"), ("set_id", "ascending")])
+    tile = tile.sort_by([("rank", "ascending"), ("set_id", "ascending")])
     lists = tile["tokens"].combine_chunks()
     frequency, home, key = (field.to_numpy() for field in lists.flatten().flatten())
     _, firsts, token = np.unique(key, return_index=True, return_inverse=True)

@@ -23,6 +23,4 @@ links AS (
 reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles, (SELECT min(reached) FROM reach r WHERE r.doc_id = s.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
-FROM sizes s
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
