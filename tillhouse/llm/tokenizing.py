@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -37,6 +38,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
+            # Every core has a task of its own, so the tokenizer's threads would only get in each other's way.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
