@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Texts, offsets_of, ranges, run_lengths, run_starts, slices_of, span_hashes
-from tillhouse.llm.corpus import bucket_count, byte_length, distinct_documents, settle
+from tillhouse.llm.corpus import bucket_count, byte_length, distinct_documents, settle, settled_briefly
 from tillhouse.llm.repeats import flag_copies, repeated_keys
 from tillhouse.llm.spans import excerpt, spans_by_document, with_spans, without_spans
 from tillhouse.llm.suffix_array import suffix_arrays
@@ -65,9 +65,10 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, crowd: int = 4
 def _shared_snippets(docs: DataFrame, length: int, crowd: int) -> DataFrame:
     """The snippets whose core is in several documents, with the core's hash as their ``key``."""
     expected = 4 * (docs.agg(F.sum(byte_length())).first()[0] or 0) // length
-    cores = settle(repeated_keys(docs, partial(_find_cores, length=length), expected, ["place"]), "cores")
-    wanted = _rate_cores(cores, crowd).repartition("doc_id").groupBy("doc_id")
-    wanted = settle(wanted.agg(F.sort_array(F.collect_list(F.struct("place", "crowded"))).alias("wanted")), "wanted")
+    with settled_briefly(repeated_keys(docs, partial(_find_cores, length=length), expected, ["place"])) as cores:
+        wanted = _rate_cores(cores, crowd).repartition("doc_id").groupBy("doc_id")
+        wanted = wanted.agg(F.sort_array(F.collect_list(F.struct("place", "crowded"))).alias("wanted"))
+        wanted = settle(wanted, "wanted")
 
     start = F.shiftright("place", 2 * _FIELD_BITS)
     windows = F.shiftright("place", _FIELD_BITS).bitwiseAND(_FIELD_MASK)
