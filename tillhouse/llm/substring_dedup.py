@@ -6,8 +6,8 @@ One suffix array over a corpus can't be built in parallel, so the corpus is cut
 1. A window's *core* is a part of it that is chosen by its content: the half with the smallest hash. Consecutive
    windows mostly have the same core, and together they form a *snippet*.
 2. Snippets whose core is in no other document hold no repeat, and are never read again.
-3. The snippets of one core form a text. In its suffix array equal windows are neighbours, which tells each window
-   the first document that holds it.
+3. The snippets of one core form a text, in which the core itself is a single symbol. In its suffix array equal
+   windows are neighbours, which tells each window the first document that holds it.
 4. A core with too many snippets for one text is split. Of equal snippets only the first stays, and the rest are cut
    into bands of windows that share a longer core, until a core is a whole window.
 """
@@ -24,7 +24,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Texts, offsets_of, ranges, run_lengths, run_starts, slices_of, span_hashes
+from tillhouse.llm.arrays import (
+    Texts,
+    byte_strings,
+    offsets_of,
+    ranges,
+    run_lengths,
+    run_starts,
+    slices_of,
+    span_hashes,
+)
 from tillhouse.llm.corpus import bucket_count, byte_length, distinct_documents, settle, settled_briefly
 from tillhouse.llm.repeats import flag_copies, repeated_keys
 from tillhouse.llm.spans import excerpt, spans_by_document, with_spans, without_spans
@@ -34,6 +43,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import scratch_scope
 
 _BANDS = 5
+_CORE_SYMBOL = 257
 _SNIPPETS_PER_BUCKET = 100_000
 _SYMBOLS_PER_SORT = 1 << 19
 
@@ -104,8 +114,10 @@ def _find_cores(batch: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _with_key(snippets: DataFrame, length: int, width: int) -> DataFrame:
-    """Add the hash of the core that a band of ``width`` consecutive windows has in common."""
-    return snippets.withColumn("key", F.xxhash64(excerpt(F.col("bytes"), F.col("lead"), F.lit(length - width + 1))))
+    """Add the length and the hash of the core that a band of ``width`` consecutive windows has in common."""
+    core_length = F.lit(length - width + 1)
+    key = F.xxhash64(excerpt(F.col("bytes"), F.col("lead"), core_length))
+    return snippets.withColumns({"core_length": core_length, "key": key})
 
 
 def _rate_cores(snippets: DataFrame, crowd: int) -> DataFrame:
@@ -131,7 +143,7 @@ def _find_repeats(snippets: DataFrame, length: int, crowd: int) -> Iterator[Data
 
     snippets = stack(sortable)
     buckets = bucket_count(snippets.sparkSession, snippets.count(), _SNIPPETS_PER_BUCKET)
-    grouped = snippets.select("doc_id", "start", "key", "bytes").groupBy(F.pmod("key", F.lit(buckets)))
+    grouped = snippets.withColumn("bucket", F.pmod("key", F.lit(buckets))).drop("key", "crowded").groupBy("bucket")
     yield grouped.applyInArrow(lambda bucket: _seen_before(bucket, length), "doc_id bigint, start bigint, end bigint")
 
 
@@ -153,16 +165,17 @@ def _seen_before(snippets: pa.Table, length: int) -> pa.Table:
     """For each snippet, the span of its windows that an earlier document holds. They always overlap."""
     doc_ids, starts = snippets["doc_id"].to_numpy().astype(np.int64), snippets["start"].to_numpy()
     encoded = snippets["bytes"].combine_chunks().dictionary_encode()
-    distinct, which = encoded.dictionary, encoded.indices.to_numpy()
-    keys, holders = np.empty(len(distinct), np.int64), np.full(len(distinct), np.iinfo(np.int64).max)
-    keys[which] = snippets["key"].to_numpy()
+    which = encoded.indices.to_numpy()
+    example, holders = np.empty((2, len(encoded.dictionary)), np.int64)
+    example[which], holders[which] = np.arange(len(which)), doc_ids
     np.minimum.at(holders, which, doc_ids)
+    distinct = snippets.take(example).append_column("holder", [holders]).combine_chunks().to_batches()[0]
 
-    counts = pc.binary_length(distinct).to_numpy() - length + 1
+    counts = pc.binary_length(distinct["bytes"]).to_numpy() - length + 1
     first_windows = offsets_of(counts)
     earliest = np.empty(first_windows[-1], np.int64)
-    for members in _sorts(keys, counts + length):
-        found = _earliest_holders(distinct.take(members), keys[members], holders[members], length)
+    for members, cores in _sorts(distinct):
+        found = _earliest_holders(distinct.take(members), cores, length)
         earliest[ranges(first_windows[members], counts[members])] = found
 
     rows = np.arange(len(which)).repeat(counts[which])
@@ -173,25 +186,34 @@ def _seen_before(snippets: pa.Table, length: int) -> pa.Table:
     return pa.table({"doc_id": doc_ids[rows[firsts]], "start": positions[firsts], "end": positions[lasts] + length})
 
 
-def _sorts(keys: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """Snippets by core, in portions whose texts are about equally long, since they are sorted in lockstep."""
-    _, core, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    totals = np.bincount(core, sizes).astype(np.int64)
-    by_size, order = np.argsort(totals, kind="stable"), np.lexsort((core, totals[core]))
-    offsets = offsets_of(counts[by_size])
-    return (order[offsets[part.start] : offsets[part.stop]] for part in slices_of(totals[by_size], _SYMBOLS_PER_SORT))
+def _locate_cores(snippets: pa.RecordBatch) -> tuple[Texts, np.ndarray, np.ndarray]:
+    texts = Texts.of(snippets["bytes"])
+    return texts, texts.offsets[:-1] + snippets["lead"].to_numpy(), snippets["core_length"].to_numpy()
 
 
-def _earliest_holders(snippets: pa.Array, keys: np.ndarray, holders: np.ndarray, length: int) -> np.ndarray:
-    """For every window of snippets that are grouped by key, the smallest holder of a snippet that contains it."""
-    texts = Texts.of(snippets)
+def _sorts(snippets: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Snippets and their cores' numbers, in portions whose texts are about equally long for sorting in lockstep."""
+    texts, starts, lengths = _locate_cores(snippets)
+    cores = byte_strings(texts.data[ranges(starts, lengths)], lengths).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(cores, np.diff(texts.offsets) - lengths).astype(np.int64)
+    by_size, order = np.argsort(totals, kind="stable"), np.lexsort((cores, totals[cores]))
+    offsets = offsets_of(np.bincount(cores)[by_size])
+    for part in slices_of(totals[by_size], _SYMBOLS_PER_SORT):
+        members = order[offsets[part.start] : offsets[part.stop]]
+        yield members, cores[members]
+
+
+def _earliest_holders(snippets: pa.RecordBatch, cores: np.ndarray, length: int) -> np.ndarray:
+    """For every window of snippets that are grouped by core, the smallest holder of a snippet that contains it."""
+    texts, core_starts, core_lengths = _locate_cores(snippets)
     symbols = texts.data.astype(np.int16) + 1
-    symbols[texts.offsets[run_starts(keys)] - 1] = 0
+    symbols[core_starts], symbols[texts.offsets[run_starts(cores)] - 1] = _CORE_SYMBOL, 0
+    positions = np.delete(np.arange(len(symbols)), ranges(core_starts + 1, core_lengths - 1))
 
-    counts = np.diff(texts.offsets) - length
+    counts, holders = np.diff(texts.offsets) - length, snippets["holder"].to_numpy()
     window_at = np.full(len(symbols), -1)
     window_at[ranges(texts.offsets[:-1], counts)] = np.arange(counts.sum())
-    suffixes = suffix_arrays(symbols)
+    suffixes = positions[suffix_arrays(symbols[positions])]
     suffixes = suffixes[window_at[suffixes] >= 0]
     windows = window_at[suffixes]
 
