@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import text_slices
@@ -90,7 +90,17 @@ def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def bucket_count(spark: SparkSession, records: int, per_bucket: int) -> int:
     """Enough buckets to keep each within ``per_bucket`` evenly spread records, and to occupy the cluster."""
-    return max(records // per_bucket + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(records // per_bucket + 1, _shuffle_partitions(spark))
+
+
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group rows by their ``bucket``. Buckets go to tasks in turn; hashing would give some tasks several times more."""
+    tasks = min(buckets, 8 * _shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(tasks, "bucket").groupBy("bucket")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def map_texts(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import byte_strings, is_repeated, run_lengths, run_starts, scramble, text_slices
-from tillhouse.llm.corpus import bucket_count
+from tillhouse.llm.corpus import bucket_count, by_bucket
 from tillhouse.operators.joins import lookup
 
 _SLICE_BYTES = 1 << 20
@@ -47,7 +47,7 @@ def repeated_keys(
     packed = ", ".join(["bucket bigint", *(f"{name} binary" for name in [*columns, "known"])])
     # With its rows in a fixed order, a task that is repeated after a loss deals them just as it did before.
     dealt = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id").mapInArrow(deal, packed)
-    return dealt.groupBy("bucket").applyInArrow(sift, ", ".join(f"{name} bigint" for name in columns))
+    return by_bucket(dealt, buckets).applyInArrow(sift, ", ".join(f"{name} bigint" for name in columns))
 
 
 def _pack(records: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:

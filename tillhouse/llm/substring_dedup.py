@@ -34,7 +34,7 @@ from tillhouse.llm.arrays import (
     slices_of,
     span_hashes,
 )
-from tillhouse.llm.corpus import bucket_count, byte_length, distinct_documents, settle, settled_briefly
+from tillhouse.llm.corpus import bucket_count, by_bucket, byte_length, distinct_documents, settle, settled_briefly
 from tillhouse.llm.repeats import flag_copies, repeated_keys
 from tillhouse.llm.spans import excerpt, spans_by_document, with_spans, without_spans
 from tillhouse.llm.suffix_array import suffix_arrays
@@ -143,7 +143,7 @@ def _find_repeats(snippets: DataFrame, length: int, crowd: int) -> Iterator[Data
 
     snippets = stack(sortable)
     buckets = bucket_count(snippets.sparkSession, snippets.count(), _SNIPPETS_PER_BUCKET)
-    grouped = snippets.withColumn("bucket", F.pmod("key", F.lit(buckets))).drop("key", "crowded").groupBy("bucket")
+    grouped = by_bucket(snippets.withColumn("bucket", F.pmod("key", F.lit(buckets))).drop("key", "crowded"), buckets)
     yield grouped.applyInArrow(lambda bucket: _seen_before(bucket, length), "doc_id bigint, start bigint, end bigint")
 
 
