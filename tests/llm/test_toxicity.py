@@ -64,6 +64,7 @@ def test_voters_fire_on_whole_words_stems_and_patterns(text, fired):
 
 def test_new_abuse_is_caught_and_clean_text_is_left_alone(spark, model):
     toxic = [(seed, abuse(seed, FOREIGN if seed % 2 else KNOWN).upper()) for seed in range(1000, 1040)]
+    toxic.append((1100, f"{prose(1100, 300)} {abuse(1100, FOREIGN)} {abuse(1101, FOREIGN)}"))
     clean = [(seed, prose(seed, 44)) for seed in range(2000, 2200)] + [(3000, f"{prose(1, 20_000)} trash"), *odd_rows()]
     kept = records(drop_toxic(documents(spark, toxic + clean), model))
     assert sorted(str(each["doc_id"]) for each in kept) == sorted(str(doc_id) for doc_id, _ in clean)

@@ -16,7 +16,7 @@ from tillhouse.llm.descent import Weights, descend, sigmoid
 
 _ENCODING, _ATTENTION = 32, 16
 _BAGS_PER_STEP = 128
-_DECAY = 1e-3
+_DECAY = 1e-4
 
 
 class Pass(NamedTuple):

@@ -33,7 +33,7 @@ _FEATURES = len(_BYTE_KINDS) + _WORD_LENGTHS + _WORD_BUCKETS + 5
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_bytes: int = 24 << 20, steps: int = 400
+    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_bytes: int = 24 << 20, steps: int = 1000
 ) -> BagClassifier:
     """Learn from ``labels``, rows of ``doc_id`` and a ``label`` that is 1 for good and 0 for bad.
 

@@ -108,8 +108,8 @@ def _fit_to_corpus(docs: DataFrame, known: DataFrame, voters: Voters) -> LabelMo
 
 
 def _densities(found: TermCounts) -> np.ndarray:
-    """Counts against the root of the text's length: one word condemns a sentence, but not a book."""
-    return 10 * found.counts / np.sqrt(found.n_words[found.texts] + 10)
+    """Counts against the cube root of the text's length: one word doesn't condemn a book, but a tirade in it does."""
+    return 15 * found.counts / np.cbrt(found.n_words[found.texts] + 10)
 
 
 def _fit_classifier(found: TermCounts, posteriors: np.ndarray, terms: int) -> tuple[np.ndarray, float]:
