@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -15,6 +16,8 @@ from tillhouse.sources.store import MissingTableError, lay_out
 _PLAIN_FORMATS = ("avro", "csv", "json", "orc", "parquet")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_STATEMENTS_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class CatalogTables:
@@ -94,8 +97,10 @@ class ExternalTable:
         present = set(self.partitions())
         kept = {value: f"LOCATION {literal(folder)}" for value, folder in folders.items() if folder}
         self._alter_all("ADD", " ", [f"{self._partition(value)} {kept[value]}" for value in kept.keys() - present])
-        for value in kept.keys() & present:
-            self._alter(f"{self._partition(value)} SET {kept[value]}")
+        # Moving takes a statement per partition, but unlike dropping and adding never hides one from a reader.
+        moves = [f"{self._partition(value)} SET {kept[value]}" for value in kept.keys() & present]
+        with ThreadPoolExecutor(_STATEMENTS_AT_ONCE) as pool:
+            list(pool.map(self._alter, moves))
         gone = (present if drop_others else present & folders.keys()) - kept.keys()
         self._alter_all("DROP", ", ", map(self._partition, gone))
 
