@@ -41,6 +41,9 @@ def find_contamination(
       though its words are hit. One without words matches nothing.
     * ``contaminated``: whether there is a hit, and at least ``percent`` of the words are hit.
 
+    Rows are judged one by one, so repeated rows and null ids stay as they are, and no documents give no rows.
+    Repeated items count once, and an empty benchmark hits nothing.
+
     ``benchmark`` has an ``item_id`` and a ``text``. No more than ``broadcast_bytes`` of it and one item are broadcast
     at once. A larger benchmark gives the same result, at the cost of one pass over the documents per part.
     """

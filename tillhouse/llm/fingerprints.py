@@ -25,6 +25,7 @@ def fingerprint(text: Column | str, bins: int = 128) -> Column:
     """The minimum-hash signature of a whole text's phrases, ``2 * bins`` bytes long.
 
     It depends on nothing but the text, so equal texts get equal fingerprints. That of a null or empty text is zero.
+    A text of any length is parsed to its end. As a column, it leaves all rows and all other columns alone.
     """
     return map_texts(partial(_signatures, bins=bins), "binary", text)
 

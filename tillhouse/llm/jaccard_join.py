@@ -42,7 +42,8 @@ def jaccard_join(
 
     Words are separated by ASCII white space, with A-Z in lower case. A text of fewer than ``words`` words is one
     shingle. A text without words, or null, has none and is linked to nothing. ``block_load``, the shingles in a
-    block or party, doesn't affect the result.
+    block or party, doesn't affect the result. Texts of any length are compared whole, other columns are ignored, and
+    no documents give no rows.
 
     Returns one row per ``doc_id`` (from its greatest text; none for null): ``n_shingles``, and ``component_id``, the
     smallest ``doc_id`` that links lead to. ``count_links`` adds ``n_links``. That takes time for every link, so a

@@ -72,7 +72,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Add or replace ``lang_pred`` and ``lang_score`` (0 to 1) in every row, from its whole ``text`` alone.
 
     Of equally near languages the first in the alphabet wins. A text that is null or has no letter gets ``und`` and
-    0, and so does every text if no language was learned.
+    0, and so does every text if no language was learned. Repeated rows and null ids stay as they are, and no
+    documents give no rows.
     """
     fields = pa.struct([("language", pa.string()), ("score", pa.float64())])
     found = map_texts(

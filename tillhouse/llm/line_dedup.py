@@ -41,7 +41,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
     and single lines stay as they are; the copy of a whole document becomes empty, but for blank lines.
 
     Returns one row per ``doc_id`` (the one with the greatest text; none for null) with all its columns. ``text`` is
-    what remains, and ``removed``, the spans cut from the original, is added or replaced.
+    what remains, and ``removed``, the spans cut from the original, is added or replaced. Texts of any length are
+    chunked whole, and no documents give no rows.
     """
     docs = distinct_documents(docs)
     texts = docs.select("doc_id", "text")

@@ -29,6 +29,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, full: float = 0.998, gr
     ``pieces`` are told apart by ``doc_id`` and ``piece``, and have a ``length`` from 1 to ``capacity``. A bin is
     finished once the share ``full`` of it is used, and a task packs about ``group_size`` items at a time. A sequence
     has no gaps. Ties go to the smaller id, so the result doesn't depend on the order of rows or on the cluster.
+    Other columns stay as they are, and no pieces give no sequences.
     """
     if not 1 <= group_size <= 1 << (_NUMBER_BITS - 2):
         raise ValueError(f"group_size must be from 1 to {1 << (_NUMBER_BITS - 2)}")

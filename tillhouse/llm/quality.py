@@ -58,6 +58,7 @@ def score_quality(docs: DataFrame, model: BagClassifier) -> DataFrame:
     """Add or replace, in every row, ``quality`` from 0 to 1 and the ``attention`` that each passage was given.
 
     Both depend on the whole ``text`` and on nothing else. A null or empty text is a bag of one empty passage.
+    Repeated rows and null ids stay as they are, and no documents give no rows.
     """
 
     def score(texts: pa.Array) -> pa.Array:

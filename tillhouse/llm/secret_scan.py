@@ -78,11 +78,13 @@ class SecretModel:
 
 
 def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
-    """Every possible secret: ``doc_id``, ``path``, ``start`` (in characters, from 0), ``value``, and the bit of its
-    line ``before`` and ``after`` it, up to the next candidate.
+    """Every possible secret, as ``doc_id``, ``path``, ``start`` (in characters, from 0) and ``value``.
+
+    ``before`` and ``after`` are the nearest parts of its line, up to any other candidate.
 
     Null and empty texts have none. Of rows that share a ``doc_id`` the greatest text is scanned, and rows without one
-    are left out.
+    are left out. Texts of any length are scanned whole, a null path is empty, other columns are ignored, and no
+    documents give no rows.
     """
     docs = distinct_documents(docs.select("doc_id", "text", F.concat_ws("", path).alias("path")))
     # The line feed makes sure that the first part is the one without a candidate; all others begin with theirs.

@@ -61,7 +61,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, crowd: int = 4
 
     Returns one row per ``doc_id`` (the one with the greatest text; none for null) with all its columns, adding or
     replacing ``removed``, the spans, and ``kept``, the remaining bytes. A cut can fall inside a character:
-    ``make_valid_utf8`` turns the bytes into a text again.
+    ``make_valid_utf8`` turns the bytes into a text again. Texts of any length are searched whole, and no
+    documents give no rows.
     """
     if not 2 <= length <= 2 * _FIELD_MASK:
         raise ValueError(f"length must be from 2 to {2 * _FIELD_MASK} bytes")

@@ -31,7 +31,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; executors don't need to reach it. Returns a row
     per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, and ``ids`` as
     unsigned little-endian 32-bit numbers. A null or empty text is one piece of ``end_id`` alone. Of rows that share a
-    ``doc_id`` the greatest text is taken, and rows without one are left out.
+    ``doc_id`` the greatest text is taken, and rows without one are left out. Other columns are ignored, and no
+    documents give no pieces.
     """
     # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it knows.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})

@@ -89,7 +89,11 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace ``toxicity`` in every row, from its ``text`` alone. Null and empty texts get the lowest score."""
+    """Add or replace ``toxicity`` in every row, from its whole ``text`` alone.
+
+    Null and empty texts get the lowest score. Repeated rows and null ids stay as they are, and no documents give no
+    rows.
+    """
     return docs.withColumn("toxicity", model.score("text"))
 
 
