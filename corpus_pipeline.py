@@ -29,13 +29,19 @@ from tillhouse.sources.scratch import scratch_scope
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, taught by voters and the table ``labels``, finds toxic."""
+    """Drop the documents that a classifier, taught by voters and the table ``labels``, finds toxic.
+
+    Null and empty texts stay, and so do rows whose id is null or repeats.
+    """
     model = train_toxicity_model(docs, training_labels(spark, sf_dir, "toxic"))
     return drop_toxic(docs, model, TOXICITY_THRESHOLD)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut blocks of lines that came before, drop the documents that consist of nothing else, and mend ``n_chars``."""
+    """Cut blocks of lines that came before, drop the documents that consist of nothing else, and mend ``n_chars``.
+
+    Null and empty texts stay. One row goes on per id, that with the greatest text, and none without an id.
+    """
     kept = strip_repeated_chunks(docs)
     if "n_chars" not in docs.columns:
         return kept
@@ -44,17 +50,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by a similarity of 0.8 in 5-word shingles."""
+    """Keep one document of each group that is linked by a similarity of 0.8 in 5-word shingles.
+
+    That is the one with the smallest id. Null and empty texts are like nothing, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words from the table ``benchmark``."""
+    """Drop the documents that have a twentieth or more of their words from the table ``benchmark``.
+
+    All others stay unchanged, null and empty texts among them.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return each piece with its ``ids``, their checksum and its place in a sequence of 2,048."""
+    """Tokenize, and return each piece with its ``ids``, their checksum and its place in a sequence of 2,048.
+
+    A long text is cut into full pieces, and a null or empty one is a piece of one token.
+    """
     return pack_pieces(tokenize_pieces(docs, default_tokenizer())).withColumn("ids_crc32", F.crc32("ids"))
 
 
