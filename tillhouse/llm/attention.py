@@ -15,7 +15,7 @@ from tillhouse.llm.arrays import offsets_of, ranges
 from tillhouse.llm.descent import Weights, descend, sigmoid
 
 _ENCODING, _ATTENTION = 32, 16
-_BAGS_PER_STEP = 128
+_BAGS_PER_STEP, _LARGE_BAG = 128, 256
 _DECAY = 1e-4
 
 
@@ -61,9 +61,11 @@ def fit_bag_classifier(instances: np.ndarray, sizes: np.ndarray, labels: np.ndar
     # The floor keeps a feature that hardly varies in the sample from dominating where it does vary.
     centre, spread = instances.mean(axis=0), instances.std(axis=0) + 0.05
     instances, offsets = (instances - centre) / spread, offsets_of(sizes)
+    # A huge bag is drawn less often, so that a book among the examples doesn't slow down every step.
+    chances = 1 / np.maximum(sizes, _LARGE_BAG)
 
     def step(current: Weights) -> Weights:
-        bags = random.integers(len(labels), size=_BAGS_PER_STEP)
+        bags = random.choice(len(labels), _BAGS_PER_STEP, p=chances / chances.sum())
         slopes = gradients(current, instances[ranges(offsets[bags], sizes[bags])], sizes[bags], labels[bags])
         return {name: slope + _DECAY * current[name] for name, slope in slopes.items()}
 
