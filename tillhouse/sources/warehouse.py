@@ -18,6 +18,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import takewhile
 from threading import Lock
@@ -71,6 +72,7 @@ class Warehouse:
         self.root = self._files.location
         self.database = database or _database_for(self.root)
         self._registered: dict[str, tuple[int, _Write]] = {}
+        self._held_back: dict[str, list[tuple[str, _Write]]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, database: str | None = None) -> Warehouse:
@@ -140,6 +142,17 @@ class Warehouse:
         else:
             self.replace(name, rows, notes={_GROWS: True})
 
+    @contextmanager
+    def publishing_last(self, name: str) -> Iterator[None]:
+        """Let a table be written side by side with others, but publish it only once the whole block has succeeded."""
+        self._held_back[name] = []
+        try:
+            yield
+        finally:
+            writes = self._held_back.pop(name)
+        for folder, write in writes:
+            self._publish(name, folder, write)
+
     def _partitioned_by(self, name: str, column: str | None) -> _Write | None:
         write = self._newest(name)
         if write and write.partition_by != column:
@@ -151,7 +164,10 @@ class Warehouse:
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=write.partition_by)
         if allowed is not None and (strays := self._partitions_in(folder).keys() - allowed):
             raise ValueError(f"rows for {name} lie outside the partitions being replaced: {sorted(map(str, strays))}")
-        self._publish(name, folder, write)
+        if name in self._held_back:
+            self._held_back[name].append((folder, write))
+        else:
+            self._publish(name, folder, write)
 
     def _publish(self, name: str, folder: str, write: _Write) -> None:
         self._files.create_text(f"{folder}/{_MARKER}", json.dumps(asdict(write)))
