@@ -84,7 +84,9 @@ def byte_strings(data: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
 
 def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive whole texts in portions of about ``limit`` bytes."""
-    return slices_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    yield from slices_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    # Workers are reused, and Arrow would hold on to the memory of the greediest step for all later ones.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
