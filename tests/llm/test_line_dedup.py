@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import distinct_texts, documents, keeps_extras, odd_rows, prose, records
@@ -13,6 +16,23 @@ def chunks_of(spark, texts, **options):
     return {each["doc_id"]: each["chunks"] for each in records(found)}
 
 
+def remainders(spark, texts, **options):
+    found = remove_repeated_chunks(documents(spark, texts.items()), **options)
+    return {each["doc_id"]: each["text"] for each in records(found)}
+
+
+def brute_force(texts, min_lines=2):
+    first_ends, kept = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        lines, gone = text.split("\n"), set()
+        filled = [number for number, line in enumerate(lines) if max(line, default=" ") > " "]
+        for first, last in zip(filled, filled[min_lines - 1 :]):
+            if first_ends.setdefault(tuple(lines[first : last + 1]), (doc_id, last)) < (doc_id, first):
+                gone.update(range(first, last + 1))
+        kept[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in gone)
+    return kept
+
+
 def test_chunks_tile_a_text_and_survive_a_shift(spark):
     texts = {1: BLOCK, 2: f"one more line\n{BLOCK}", 3: "single line", 4: "two\n\n \nlines", 5: None}
     chunks = chunks_of(spark, texts, min_lines=3)
@@ -28,15 +48,7 @@ def test_later_chunks_go_and_all_else_stays(spark):
     rows += [(40, "a\nb"), (41, "a\nb"), (42, "a\nB"), (43, "a"), (44, "a"), (45, f"{prose(45, 400)}\n" * 2)]
     rows += odd_rows()
     texts = distinct_texts(rows)
-    chunks, seen, expected = chunks_of(spark, texts), set(), {}
-    for doc_id, text in texts.items():
-        data, gone = text.encode(), set()
-        for chunk in chunks[doc_id]:
-            content = data[chunk["start"] : chunk["end"]]
-            if content in seen:
-                gone.update(range(data.count(b"\n", 0, chunk["start"]), data.count(b"\n", 0, chunk["end"]) + 1))
-            seen.add(content)
-        expected[doc_id] = "\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone)
+    expected = brute_force(texts)
 
     found = records(remove_repeated_chunks(documents(spark, rows, "removed")))
     assert len(found) == len(expected) and keeps_extras(found)
@@ -45,6 +57,26 @@ def test_later_chunks_go_and_all_else_stays(spark):
     assert all(len(expected[doc_id]) < len(texts[doc_id]) - 0.7 * len(BLOCK) for doc_id in [*range(2, 30), 45])
 
 
+def test_short_blocks_go_whole_between_any_neighbours(spark):
+    texts, expected = {}, {}
+    for lines in range(2, 7):
+        for key in range(100 * lines, 100 * lines + 16):
+            above, below = prose(key, 8 * (key % 4)).splitlines(), prose(key + 1000, 8 * (key // 4 % 4)).splitlines()
+            texts[key] = "\n".join([*above, prose(lines, 8 * lines), *below])
+            expected[key] = "\n".join(above + below) if key % 100 else texts[key]
+    assert remainders(spark, texts) == expected
+
+
+@pytest.mark.parametrize(("window", "min_lines"), [(2, 2), (1, 3)])
+def test_overlapping_repeats_agree_with_brute_force(spark, window, min_lines):
+    draw = random.Random(0)
+    texts = {key: "\n".join(draw.choices([*"abcdefghé", "", " "], k=draw.randint(0, 14))) for key in range(200)}
+    texts |= {200: "x\nx\nx", 201: "\n".join("y" * 50), 202: "x\nx\nx"}
+    found = remainders(spark, texts, window=window, min_lines=min_lines)
+    assert found == brute_force(texts, min_lines)
+    assert [found[key] for key in (200, 201, 202)] == [texts[200], "\n".join("y" * min_lines), ""]
+
+
 def test_equal_hashes_alone_remove_nothing(spark):
     # A Thue-Morse string and its mirror image have the same polynomial hash.
     twins = ["".join(letters[number.bit_count() % 2] for number in range(4096)) + "\nend" for letters in ("ab", "ba")]

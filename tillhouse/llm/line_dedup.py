@@ -3,6 +3,11 @@
 Every line is hashed, and a rolling hash runs over the line hashes. A text is cut where that hash is smaller than
 all others nearby. Such a cut depends only on the lines around it, so a block is cut alike wherever it stands, and
 inserting a line moves no cut but the nearest.
+
+A short block would share its chunk with its neighbours, though. So the few lines from every line on, a *stretch*, are
+first counted by hash, and only the *passages* that repeated stretches cover are chunked. Equal chunks settle most of a
+passage, and its other stretches are compared one by one. Any repeated block is covered by its stretches, so the result
+doesn't depend on where the cuts fall.
 """
 
 from __future__ import annotations
@@ -15,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Texts, as_lists, run_lengths, span_hashes
-from tillhouse.llm.corpus import distinct_documents, map_texts, settle
-from tillhouse.llm.repeats import flag_copies
+from tillhouse.llm.corpus import distinct_documents, map_texts, settle, settled_briefly
 from tillhouse.llm.spans import excerpt, spans_by_document, with_spans, without_spans
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import scratch_scope
@@ -28,29 +32,35 @@ def line_chunks(text: Column | str, window: int = 2, min_lines: int = 2) -> Colu
     The rolling hash covers ``window`` lines. A chunk has at least ``min_lines`` lines, and on average about twice as
     many. Blank lines don't count, so a text with too few others has no chunks.
     """
-    if window < 1 or min_lines < 2:
-        raise ValueError("the window needs a line, and a chunk at least two")
+    _check_sizes(window, min_lines)
     chunks = partial(_chunks, window=window, min_lines=min_lines)
     return map_texts(chunks, "array<struct<start: bigint, end: bigint, hash: bigint>>", text)
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """Remove every chunk of lines, with its line end, whose bytes equal those of an earlier chunk.
+    """Remove every block of ``min_lines`` or more lines, with its line end, whose bytes equal an earlier block's.
 
-    Chunks are ordered by ``doc_id`` and then by position, so repeats within a document go too. Null and empty texts
-    and single lines stay as they are; the copy of a whole document becomes empty, but for blank lines.
+    A block is earlier if it has a smaller ``doc_id``, or ends before the other begins, so repeats within a document go
+    too. Blank lines don't count as lines, but go with a block around them. Null and empty texts and single lines stay
+    as they are; the copy of a longer document becomes empty, but for blank lines at its ends.
 
     Returns one row per ``doc_id`` (the one with the greatest text; none for null) with all its columns. ``text`` is
     what remains, and ``removed``, the spans cut from the original, is added or replaced. Texts of any length are
     chunked whole, and no documents give no rows.
     """
+    _check_sizes(window, min_lines)
     docs = distinct_documents(docs)
     texts = docs.select("doc_id", "text")
     with scratch_scope(docs.sparkSession):
-        chunks = settle(texts.select("doc_id", F.inline_outer(line_chunks("text", window, min_lines))), "chunks")
-        copies = flag_copies(_suspects(texts, chunks.dropna()), F.struct("doc_id", "start")).where("is_copy")
+        passages = _repeated_passages(texts, window, min_lines)
+        chunks = settle(_copies(_blocks(passages, line_chunks("text", window, min_lines))), "copies")
+        # A stretch within a copied chunk goes anyway, and is never the first of its kind.
+        stretches = _blocks(passages, _line_stretches(window, min_lines))
+        stretches = stretches.withColumn("chunk", F.col("origin") + F.col("chunk"))
+        copied = chunks.select("doc_id", F.col("start").alias("chunk"))
+        copies = chunks.union(_copies(lookup(stretches, copied, ["doc_id", "chunk"], "left_anti")))
         spans = settle(spans_by_document(copies.withColumn("end", F.col("end") + 1)), "copies", lasting=True)
-    marked = with_spans(docs, spans, "removed").withColumn("removed", F.transform("removed", _within_text))
+    marked = with_spans(docs, _hashed(spans), "removed").withColumn("removed", F.transform("removed", _within_text))
     return marked.withColumn("text", without_spans(F.col("text"), "removed").cast("string"))
 
 
@@ -61,17 +71,53 @@ def strip_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
     return kept.select("doc_id", "text", "others.*").to(docs.schema.toNullable())
 
 
+def _check_sizes(window: int, min_lines: int) -> None:
+    if window < 1 or min_lines < 2:
+        raise ValueError("the window needs a line, and a chunk at least two")
+
+
 def _other_columns(docs: DataFrame) -> Column:
     return F.struct(docs.colRegex("`(?!(doc_id|text)$).*`")).alias("others")
 
 
-def _suspects(texts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The chunks whose hash repeats, with their ``bytes``."""
-    repeated = lookup(chunks, chunks.groupBy("hash").count().where("count > 1"), "hash", "left_semi")
-    spans = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    placed = texts.join(spans, "doc_id").withColumn("text", F.col("text").cast("binary")).select("*", F.inline("spans"))
-    content = excerpt(F.col("text"), F.col("start"), F.col("end") - F.col("start"))
-    return settle(placed.select("doc_id", "start", "end", content.alias("bytes")), "suspects")
+def _line_stretches(window: int, min_lines: int) -> Column:
+    stretches = partial(_stretches, window=window, min_lines=min_lines)
+    return map_texts(stretches, "array<struct<start: bigint, end: bigint, hash: bigint, chunk: bigint>>")
+
+
+def _repeated_passages(texts: DataFrame, window: int, min_lines: int) -> DataFrame:
+    """The runs of stretches whose hash repeats: their bytes as ``text``, and their ``origin`` in the document."""
+    stretches = texts.select("doc_id", F.inline_outer(_line_stretches(window, min_lines))).drop("chunk")
+    with settled_briefly(stretches) as stored:
+        repeated = lookup(stored.dropna(), stored.groupBy("hash").count().where("count > 1"), "hash", "left_semi")
+        spans = settle(spans_by_document(repeated), "runs")
+    placed = texts.join(_hashed(spans), "doc_id").withColumn("text", F.col("text").cast("binary"))
+    placed = placed.select("*", F.inline("spans"))
+    return settle(placed.select("doc_id", F.col("start").alias("origin"), _content().alias("text")), "passages")
+
+
+def _hashed(spans: DataFrame) -> DataFrame:
+    """Spans are far smaller than their texts, so a join should hash them rather than sort the texts."""
+    return spans.hint("shuffle_hash")
+
+
+def _blocks(passages: DataFrame, spans: Column) -> DataFrame:
+    """A row for each of a passage's spans, with its ``bytes`` and its place in the document."""
+    blocks = passages.select("*", F.inline_outer(spans)).withColumn("bytes", _content()).drop("text")
+    return blocks.withColumns({side: F.col("origin") + F.col(side) for side in ("start", "end")})
+
+
+def _content() -> Column:
+    return excerpt(F.col("text"), F.col("start"), F.col("end") - F.col("start"))
+
+
+def _copies(blocks: DataFrame) -> DataFrame:
+    """The blocks that begin after the first one with the very same ``bytes`` has ended."""
+    blocks = settle(blocks.select("doc_id", "start", "end", "bytes"), "suspects")
+    begins, ends = (F.struct("doc_id", F.col(side).alias("at")) for side in ("start", "end"))
+    firsts = blocks.groupBy("bytes").agg(F.min(ends).alias("first_end"), F.count("*").alias("count"))
+    copies = lookup(blocks, firsts.where("count > 1"), "bytes").where(begins > F.col("first_end"))
+    return copies.select("doc_id", "start", "end")
 
 
 def _within_text(span: Column) -> Column:
@@ -81,12 +127,41 @@ def _within_text(span: Column) -> Column:
 
 
 def _chunks(batch: pa.Array, window: int, min_lines: int) -> pa.ListArray:
+    starts, ends, hashes, owners = _lines(batch)
+    opening = _openings(hashes, owners, window, min_lines)
+    lines = run_lengths(opening, len(owners))
+    opening, closing = opening[lines >= min_lines], (opening + lines)[lines >= min_lines]
+    fields = [starts[opening], ends[closing - 1], span_hashes(hashes, opening, closing).view("i8")]
+    return as_lists(pa.StructArray.from_arrays(fields, ["start", "end", "hash"]), owners[opening], len(batch))
+
+
+def _stretches(batch: pa.Array, window: int, min_lines: int) -> pa.ListArray:
+    """Every ``min_lines`` successive lines, with the start of the ``chunk`` that holds them all, if one does."""
+    starts, ends, hashes, owners = _lines(batch)
+    opening = _openings(hashes, owners, window, min_lines)
+    opened_at = opening.repeat(run_lengths(opening, len(owners)))
+    first = np.flatnonzero(np.searchsorted(owners, owners, "right") - np.arange(len(owners)) >= min_lines)
+    last = first + min_lines - 1
+    chunk = pa.array(starts[opened_at[first]], mask=opened_at[first] != opened_at[last])
+    fields = [starts[first], ends[last], span_hashes(hashes, first, last + 1).view("i8"), chunk]
+    return as_lists(pa.StructArray.from_arrays(fields, ["start", "end", "hash", "chunk"]), owners[first], len(batch))
+
+
+def _lines(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lines that aren't blank: where each starts and ends in its text, its hash, and that text's number."""
     texts = Texts.of(batch)
     ends = np.flatnonzero(texts.data == ord("\n"))
     starts = np.append(0, ends[:-1] + 1)
     filled = np.maximum.reduceat(texts.data, starts) > ord(" ")
     starts, ends = starts[filled], ends[filled]
-    hashes, owners, line = span_hashes(texts.data, starts, ends), texts.owners(starts), np.arange(len(starts))
+    owners = texts.owners(starts)
+    origin = texts.offsets[owners]
+    return starts - origin, ends - origin, span_hashes(texts.data, starts, ends), owners
+
+
+def _openings(hashes: np.ndarray, owners: np.ndarray, window: int, min_lines: int) -> np.ndarray:
+    """The numbers of the lines that begin a text or follow a cut."""
+    line = np.arange(len(owners))
     first, after_last = np.searchsorted(owners, owners), np.searchsorted(owners, owners, "right")
 
     # The hash for the place before a line covers lines on both sides of that place.
@@ -95,10 +170,4 @@ def _chunks(batch: pa.Array, window: int, min_lines: int) -> pa.ListArray:
     cut = (line - first >= min_lines) & (after_last - line >= min_lines)
     for distance in range(1, min_lines):
         cut &= (rolling < np.roll(rolling, distance)) & (rolling <= np.roll(rolling, -distance))
-
-    opening = np.flatnonzero(cut | (line == first))
-    lines = run_lengths(opening, len(line))
-    opening, closing = opening[lines >= min_lines], (opening + lines)[lines >= min_lines]
-    origin = texts.offsets[owners[opening]]
-    fields = [starts[opening] - origin, ends[closing - 1] - origin, span_hashes(hashes, opening, closing).view("i8")]
-    return as_lists(pa.StructArray.from_arrays(fields, ["start", "end", "hash"]), owners[opening], len(batch))
+    return np.flatnonzero(cut | (line == first))
