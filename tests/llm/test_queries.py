@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table
+from tests.llm.corpora import documents, prose
+from tests.made_up import tuples
 from tillhouse.expected import expected_sql
 from tillhouse.llm import queries
 from tillhouse.llm.corpus import read_table
@@ -22,6 +24,14 @@ def test_query_agrees_with_its_sql(spark, generated, query):
         assert_same_table(query(spark, generated), connection.sql(expected_sql(query)).to_arrow_table())
 
 
+def test_near_duplicate_classes_count_every_link(spark, tmp_path):
+    text = prose(0, 100)
+    texts = [text, text, f"{text} more", f"also {text}", prose(1, 100), None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.near_duplicate_classes(spark, str(tmp_path)).select("doc_id", "component_id", "n_links")
+    assert tuples(found) == [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 0, 3), (4, 4, 0), (5, 5, 0)]
+
+
 @pytest.mark.parametrize(
     ("query", "table", "truth", "prediction", "accuracy"),
     [

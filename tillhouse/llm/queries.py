@@ -51,8 +51,8 @@ def repeated_line_chunks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's class, among those that are linked by a Jaccard similarity of 0.8 in 5-word shingles."""
-    return jaccard_join(_texts(spark, source))
+    """Each document's class and number of links, where a link is a Jaccard similarity of 0.8 in 5-word shingles."""
+    return jaccard_join(_texts(spark, source), count_links=True)
 
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
