@@ -1,9 +1,9 @@
 """Finding passwords, keys and tokens in text, with DataFrame functions only.
 
-One generous pattern finds the candidates: whatever is assigned to something, or mixes digits or capitals into a word.
-Most are dates, hashes, addresses or placeholders. A random forest, trained on findings that someone has labelled,
-tells them apart by their length, their changes between kinds of characters, the share of them that dictionary words
-cover, the document's path, and the words next to them.
+One generous pattern finds the candidates: whatever is assigned to something, mixes digits or capitals into a word, or
+begins like a provider's key. Most are dates, hashes, addresses or placeholders. A random forest, trained on findings
+that someone has labelled, tells them apart by their length, their changes between kinds of characters, the share of
+them that dictionary words cover, the document's path, and the words next to them.
 """
 
 from __future__ import annotations
@@ -19,16 +19,21 @@ from tillhouse.llm.corpus import distinct_documents
 from tillhouse.llm.forest import Forest, grow_forest
 from tillhouse.sources.scratch import materialize, scratch_scope
 
-# A value is a run of these characters. A candidate has eight or more, and follows an equals sign or a colon, or has a
-# digit or a capital after a small letter.
-_VALUE = r"[A-Za-z0-9!#$%*+./@^_~-]"
-_BEFORE_CANDIDATE = rf"""(?<!{_VALUE})(?={_VALUE}{{8}})(?:(?<=[=:] ?["']?)|(?={_VALUE}*?(?:[0-9]|[a-z][A-Z])))"""
-_CANDIDATE = rf"^{_VALUE}{{8}}(?:{_VALUE}*(?<!\.))?(?:={{1,2}}(?![\w\"']))?"
-
 # Words that announce a credential, words that announce a harmless code, and how well-known providers begin their keys.
 _ALARMING = r"(?i)passw|pwd|secret|token|key|credential|auth|bearer"
 _CALMING = r"(?i)commit|sha|md5|checksum|digest|hash|uuid|etag|version|example|\bid\b"
-_PROVIDER_PREFIX = r"^(?:AKIA|ASIA|AIza|eyJ|gh[pousr]_|glpat-|[sr]k[-_]|xox[abprs]-)"
+_PROVIDER_PREFIX = r"(?:AKIA|ASIA|AIza|eyJ|gh[pousr]_|glpat-|[sr]k[-_]|xox[abprs]-)"
+
+# A value is a run of these characters. Whatever its length, it is a candidate if it has a provider's prefix or is
+# assigned to an alarming name. With eight or more, it is enough to follow an equals sign or a colon, or to have a digit
+# or a capital after a small letter.
+_VALUE = r"[A-Za-z0-9!#$%*+./@^_~-]"
+_LONG_VALUE = rf"""(?={_VALUE}{{8}})(?:(?<=[=:] ?["']?)|(?={_VALUE}*?(?:[0-9]|[a-z][A-Z])))"""
+_ASSIGNMENT = rf"""{_VALUE}++["']?\]?[ \t]*+(?::=|=>|[=:])[ \t]*+["']?(?i:bearer +|basic +)?"""
+_ANNOUNCEMENT = rf"(?={_ASSIGNMENT})(?={_VALUE}*?(?:{_ALARMING})){_ASSIGNMENT}"
+_ANNOUNCED = rf"{_ANNOUNCEMENT}(?={_VALUE})"
+_UP_TO_CANDIDATE = rf"(?s){_ANNOUNCED}|.+?(?:(?<!{_VALUE})(?:{_LONG_VALUE}|(?={_PROVIDER_PREFIX})|{_ANNOUNCED})|\z)"
+_CANDIDATE = rf"^(?:{_VALUE}{{8}}|{_VALUE})(?:{_VALUE}*(?<!\.))?(?:={{1,2}}(?![\w\"']))?"
 
 # Words of which placeholders and identifiers are made, whatever else the corpus holds.
 _COMMON_WORDS = (
@@ -60,7 +65,7 @@ class SecretFeatures:
             F.regexp_count(value, F.lit("|".join(transitions))) / length,
             F.size(F.array_distinct(F.split(value, ""))) / length,
             F.translate(value, string.hexdigits, "") == "",
-            value.rlike(_PROVIDER_PREFIX),
+            value.rlike(f"^{_PROVIDER_PREFIX}"),
             dictionary_coverage("value", self.dictionary),
             before.rlike("""[=:] ?["']?$"""),
             *(F.array_join("words_before", " ").rlike(cues) for cues in (_ALARMING, _CALMING)),
@@ -80,7 +85,8 @@ class SecretModel:
 def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
     """Every possible secret, as ``doc_id``, ``path``, ``start`` (in characters, from 0) and ``value``.
 
-    ``before`` and ``after`` are the nearest parts of its line, up to any other candidate.
+    ``before`` and ``after`` are the nearest parts of its line, up to any other candidate. If the previous
+    candidate is short or an alarming name, ``before`` reads on through it, since it may be what announces this one.
 
     Null and empty texts have none. Of rows that share a ``doc_id`` the greatest text is scanned, and rows without one
     are left out. Texts of any length are scanned whole, a null path is empty, other columns are ignored, and no
@@ -88,10 +94,11 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
     """
     docs = distinct_documents(docs.select("doc_id", "text", F.concat_ws("", path).alias("path")))
     # The line feed makes sure that the first part is the one without a candidate; all others begin with theirs.
-    parts = F.split(F.concat(F.lit("\n"), "text"), _BEFORE_CANDIDATE)
+    parts = F.regexp_extract_all(F.concat(F.lit("\n"), "text"), F.lit(_UP_TO_CANDIDATE), 0)
     parts = docs.select("doc_id", "path", F.posexplode_outer(parts).alias("number", "part"))
     parts = parts.withColumn("value", F.regexp_extract("part", _CANDIDATE, 0))
     rest = F.substr("part", F.length("value") + 1)
+    is_context = (F.length("value") < 8) | F.col("part").rlike(rf"^{_ANNOUNCEMENT}\z")
     edges = parts.select(
         "doc_id",
         "path",
@@ -99,11 +106,14 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
         "value",
         F.length("part").alias("length"),
         F.substring_index(F.left(rest, F.lit(_CONTEXT_CHARACTERS)), "\n", 1).alias("after"),
-        F.substring_index(F.right(rest, F.lit(_CONTEXT_CHARACTERS)), "\n", -1).alias("ending"),
+        F.right(F.when(is_context, F.col("part")).otherwise(rest), F.lit(_CONTEXT_CHARACTERS)).alias("ending"),
+        is_context.alias("is_context"),
     )
     in_text = Window.partitionBy("doc_id").orderBy("number")
     start = F.sum("length").over(in_text.rowsBetween(Window.unboundedPreceding, -1)) - 1
-    placed = edges.withColumns({"start": start, "before": F.lag("ending").over(in_text)}).where("number > 0")
+    farther = F.when(F.lag("is_context").over(in_text), F.lag("ending", 2).over(in_text))
+    before = F.right(F.concat_ws("", farther, F.lag("ending").over(in_text)), F.lit(_CONTEXT_CHARACTERS))
+    placed = edges.withColumns({"start": start, "before": F.substring_index(before, "\n", -1)}).where("number > 0")
     return placed.select("doc_id", "path", "start", "value", "before", "after")
 
 
