@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.money import MONEY
 from tillhouse.functions.text import first_label
+from tillhouse.operators.changes import near_differences
 from tillhouse.operators.checks import require_join_keeps_rows, require_unique
 from tillhouse.operators.cleanse import clean
 from tillhouse.operators.frames import quoted, stack
-from tillhouse.operators.joins import without_parent
+from tillhouse.operators.key_sets import pack_keys
 from tillhouse.parallel import side_by_side
 from tillhouse.plans.fact_refresh import replace_changed_months
 from tillhouse.plans.gold import FACT, build_gold, star_rows
@@ -48,10 +49,11 @@ def withdraw_loads(warehouse: Warehouse, start: date | datetime, end: date | dat
             warehouse.replace(f"bronze_{name}", rows.where(~withdrawn))
 
     def repair_silver(feed: Feed) -> None:
-        rebuilt = clean(warehouse.read(f"bronze_{feed.name}"), feed, {name: silver(name) for name in feed.parents})
+        parents = {name: silver(name) for name in feed.parents}
+        rebuilt = clean(warehouse.read(f"bronze_{feed.name}"), feed, parents, in_place=True)
         changes = _differences(silver(feed.name), rebuilt, feed.key)
         if not changes.isEmpty():
-            unchanged = without_parent(silver(feed.name), changes, feed.key)
+            unchanged = pack_keys(changes.select(feed.key)).drop(silver(feed.name), feed.key)
             warehouse.replace(f"silver_{feed.name}", unchanged.unionByName(_new_rows(changes)))
         reports.append(_report(feed.name, changes, silver(feed.name)))
 
@@ -76,6 +78,7 @@ def withdraw_loads(warehouse: Warehouse, start: date | datetime, end: date | dat
 def _differences(stored: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
     """The keys whose rows differ, with the whole row ``before`` and ``after``; null where there is none."""
     row = F.struct(*map(quoted, rebuilt.columns))
+    stored, rebuilt = near_differences(stored.select(*map(quoted, rebuilt.columns)), rebuilt, key)
     paired = stored.select(key, row.alias("before")).join(rebuilt.select(key, row.alias("after")), key, "full")
     return materialize(paired.where("NOT before <=> after"), "withdrawal")
 
@@ -90,6 +93,7 @@ def _report(name: str, changes: DataFrame, stored: DataFrame) -> DataFrame:
     def money(side: str) -> Column:
         return (F.col(side)[amounts[-1]] if amounts else F.lit(None).cast(MONEY)).alias(f"money_{side}")
 
+    stored = pack_keys(changes.select(key)).keep(stored, key)
     paired = changes.drop("after").join(stored.select(key, F.struct(key, *amounts).alias("after")), key, "left")
     change = first_label({"removed": F.isnull("after"), "restored": F.isnull("before")}, "reverted").alias("change")
     identity = F.lit(name).alias("table_name"), F.col(key).alias("key_value")

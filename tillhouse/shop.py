@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date, datetime
 from functools import cache
@@ -18,16 +18,23 @@ from tillhouse.sources.warehouse import open_store
 
 
 class DerivedShop:
-    """Clean tables as lazy plans over loaded rows. Nothing is stored, and unused steps are optimised away."""
+    """Clean tables as lazy plans over loaded rows. Unused steps are optimised away.
 
-    def __init__(self, spark: SparkSession, loaded: Callable[[Feed], DataFrame]):
+    Nothing is stored, except the keys that it takes to clean some feeds ``in_place``; see ``cleanse``.
+    """
+
+    def __init__(self, spark: SparkSession, loaded: Callable[[Feed], DataFrame], in_place: Collection[Feed] = ()):
         self.spark = spark
+        self._in_place = {feed.name for feed in in_place}
         self._loaded = cache(lambda name: loaded(FEEDS[name]))
         self._clean_keys = cache(self._find_clean_keys)
 
     def latest(self, feed: Feed, *figures: Column) -> DataFrame:
         """Each key's latest raw row, before any rule. ``figures`` are aggregates over all rows of the key."""
-        return cleanse.latest(self._loaded(feed.name).select(*feed.columns, LOAD_TIME), feed, *figures)
+        return cleanse.latest(self._versions(feed), feed, *figures)
+
+    def _versions(self, feed: Feed) -> DataFrame:
+        return self._loaded(feed.name).select(*feed.columns, LOAD_TIME)
 
     def parents(self, feed: Feed) -> dict[str, DataFrame]:
         """The clean keys of the feeds that the feed's foreign keys point to."""
@@ -44,7 +51,7 @@ class DerivedShop:
         """
         skipped = [parent.name for parent in joined_to]
         feed = replace(feed, foreign_keys=tuple(link for link in feed.foreign_keys if link.parent not in skipped))
-        return cleanse.accept(self.latest(feed), feed, self.parents(feed))
+        return cleanse.clean(self._versions(feed), feed, self.parents(feed), feed.name in self._in_place)
 
     def fact(self) -> DataFrame:
         return star.fact_rows(self.silver(ORDER_ITEMS, ORDERS), self.silver(ORDERS))
@@ -91,16 +98,18 @@ Shop = DerivedShop | StoredShop
 Source = str | Shop
 
 
-def derive_shop(spark: SparkSession, source: str, before: date | datetime | None = None) -> DerivedShop:
+def derive_shop(
+    spark: SparkSession, source: str, before: date | datetime | None = None, in_place: Collection[Feed] = ()
+) -> DerivedShop:
     """Clean tables from the load history in ``source``; with ``before``, as they stood at that time."""
     if before is None:
-        return DerivedShop(spark, lambda feed: read_raw(spark, source, feed))
-    return DerivedShop(spark, lambda feed: loaded_before(read_raw(spark, source, feed), before))
+        return DerivedShop(spark, lambda feed: read_raw(spark, source, feed), in_place)
+    return DerivedShop(spark, lambda feed: loaded_before(read_raw(spark, source, feed), before), in_place)
 
 
-def open_shop(spark: SparkSession, source: Source) -> Shop:
+def open_shop(spark: SparkSession, source: Source, in_place: Collection[Feed] = ()) -> Shop:
     """Use the published tables if ``source`` has them, and derive them if it is a load history."""
     if isinstance(source, Shop):
         return source
     store = open_store(spark, source)
-    return StoredShop(store) if store.exists("fact_order_items") else derive_shop(spark, source)
+    return StoredShop(store) if store.exists("fact_order_items") else derive_shop(spark, source, in_place=in_place)
