@@ -30,3 +30,10 @@ def test_a_withdrawal_moves_only_the_rows_near_its_changes(spark, shop):
     # The lines meet their orders once more, for the checksums of the rebuilt fact.
     assert sum(shuffles) + full_shuffles(report) == TO_BUILD_THE_FACT + 1
     assert tuples(report.groupBy("change").count()) == [("restored", 22), ("reverted", 2)]
+
+
+def test_buyers_are_profiled_without_moving_their_lines(spark, shop):
+    with full_shuffles_of_writes() as shuffles:
+        buyers = segments.customer_segments(spark, shop)
+    assert sum(shuffles) == 0
+    assert tuples(buyers.select("frequency", "spend")) == [(1, 2 * 90), (39, 2 * (LINES - 96))]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import buyer_profiles
+from tillhouse.feeds import STAR_FEEDS
 from tillhouse.operators.frames import small_frame
 from tillhouse.shop import Source, open_shop
 from tillhouse.sources.scratch import materialize
@@ -67,6 +68,6 @@ def _point(means: Sequence[float], spreads: Sequence[float]) -> list[Column]:
 def customer_segments(spark: SparkSession, source: Source, target: str | None = None, segments: int = 5) -> DataFrame:
     """Learn segments from all buyers, store the model under ``target``, and return each buyer's segment."""
     warehouse = Warehouse(spark, target)
-    buyers = materialize(buyer_profiles(open_shop(spark, source)), "buyers")
+    buyers = materialize(buyer_profiles(open_shop(spark, source, in_place=STAR_FEEDS)), "buyers")
     fit_segments(warehouse, buyers, segments)
     return assign_segments(warehouse, buyers)
