@@ -37,3 +37,9 @@ def test_buyers_are_profiled_without_moving_their_lines(spark, shop):
         buyers = segments.customer_segments(spark, shop)
     assert sum(shuffles) == 0
     assert tuples(buyers.select("frequency", "spend")) == [(1, 2 * 90), (39, 2 * (LINES - 96))]
+
+
+def test_the_keys_of_the_fact_are_counted_without_moving_them(spark, shop):
+    report = gold.gold_run(spark, shop)
+    assert full_shuffles(report) == 0
+    assert tuples(report.select("distinct_keys")) == [(1,), (2,), (1492,), (LINES - 10,)]

@@ -12,11 +12,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STAR_FEEDS
 from tillhouse.operators import star
 from tillhouse.operators.checks import DataQualityError, require_join_keeps_rows, require_unique
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_sets import key_bit
 from tillhouse.plans.layers import Outcome, Step, money_total, run_layer, run_report
 from tillhouse.plans.silver import store_silver
 from tillhouse.sources.store import TableStore
@@ -119,10 +121,17 @@ def _profile(table: DataFrame) -> DataFrame:
     months: Column = F.lit(None)
     for name in set(_MONTH_KEYS) & set(table.columns):
         months = table.agg(F.count_distinct(name)).scalar()
-    figures = table.agg(
-        F.count("*").alias("row_count"), F.count_distinct(table.columns[0]).alias("distinct_keys"), money_total(table)
-    )
-    return figures.withColumn("months", months.cast("bigint"))
+    figures = table.agg(F.count("*").alias("row_count"), money_total(table))
+    return figures.withColumns({"distinct_keys": _distinct_keys(table).scalar(), "months": months.cast("bigint")})
+
+
+def _distinct_keys(table: DataFrame) -> DataFrame:
+    """The exact number of different values in the first column. Integers are counted as bits, 64 to a row."""
+    key = table.columns[0]
+    if not isinstance(table.schema[key].dataType, IntegralType):
+        return table.agg(F.count_distinct(key))
+    words = table.groupBy(F.shiftright(key, 6)).agg(F.bit_or(key_bit(key)).alias("bits"))
+    return words.agg(F.zeroifnull(F.sum(F.bit_count("bits"))))
 
 
 def fact_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
