@@ -43,3 +43,10 @@ def test_the_keys_of_the_fact_are_counted_without_moving_them(spark, shop):
     report = gold.gold_run(spark, shop)
     assert full_shuffles(report) == 0
     assert tuples(report.select("distinct_keys")) == [(1,), (2,), (1492,), (LINES - 10,)]
+
+
+def test_nightly_batches_move_a_line_once_for_both_ledger_and_silver(spark, shop):
+    with full_shuffles_of_writes() as shuffles:
+        fact = nightly.nightly_backfill(spark, shop, cuts=[LATE])
+    assert sum(shuffles) == 1 + TO_BUILD_THE_FACT
+    assert tuples(fact.groupBy("qty").count()) == [(1, LINES - 11), (5, 1)]

@@ -13,7 +13,7 @@ from tillhouse.operators.dedup import keep_latest
 from tillhouse.operators.frames import stack
 from tillhouse.parallel import side_by_side
 from tillhouse.sources.raw import BACKFILL_CUTS, read_raw, split_by_time
-from tillhouse.sources.scratch import stored_briefly
+from tillhouse.sources.scratch import scratch_scope, stored_briefly
 from tillhouse.sources.upsert import stored_rows, upsert
 from tillhouse.sources.warehouse import Warehouse
 
@@ -26,15 +26,16 @@ def merge_history(warehouse: Warehouse, feed: Feed, rows: DataFrame, tracked: Se
     keys in the batch have their versions worked out anew.
     """
     sightings, history = f"sightings_{feed.name}", f"history_{feed.name}"
-    earlier = stored_rows(warehouse, sightings, rows.select(feed.key))
-    seen = stack([rows.select(feed.key, LOAD_TIME, *tracked), *earlier])
-    with stored_briefly(warehouse.spark, keep_latest(seen, [feed.key, LOAD_TIME], tracked)) as per_load:
-        keys = per_load.select(feed.key)
-        upserts = [
-            lambda: upsert(warehouse, sightings, keys, per_load),
-            lambda: upsert(warehouse, history, keys, validity_periods(per_load, feed.key, LOAD_TIME, tracked)),
-        ]
-        side_by_side(warehouse.spark, upserts)
+    with scratch_scope(warehouse.spark):
+        earlier = stored_rows(warehouse, sightings, rows.select(feed.key))
+        seen = stack([rows.select(feed.key, LOAD_TIME, *tracked), *earlier])
+        with stored_briefly(warehouse.spark, keep_latest(seen, [feed.key, LOAD_TIME], tracked)) as per_load:
+            keys = per_load.select(feed.key)
+            upserts = [
+                lambda: upsert(warehouse, sightings, keys, per_load),
+                lambda: upsert(warehouse, history, keys, validity_periods(per_load, feed.key, LOAD_TIME, tracked)),
+            ]
+            side_by_side(warehouse.spark, upserts)
     return warehouse.read(history)
 
 
