@@ -50,3 +50,15 @@ def test_nightly_batches_move_a_line_once_for_both_ledger_and_silver(spark, shop
         fact = nightly.nightly_backfill(spark, shop, cuts=[LATE])
     assert sum(shuffles) == 1 + TO_BUILD_THE_FACT
     assert tuples(fact.groupBy("qty").count()) == [(1, LINES - 11), (5, 1)]
+
+
+def test_an_audit_moves_only_the_rows_near_its_faults(spark, shop, warehouse):
+    history = read_history(spark, shop)
+    for name, rows in history.items():
+        warehouse.replace(f"bronze_{name}", rows)
+    silver.build_silver(warehouse, {**history, "order_items": history["order_items"].where("qty = 1")})
+    calendar = date(2023, 1, 1), date(2023, 2, 28)
+    gold.build_gold(warehouse, calendar)
+    audit = audit_layers(warehouse, calendar).where("NOT passed").select("table_name", "stored_rows", "changed_rows")
+    assert full_shuffles(audit) == 0
+    assert tuples(audit) == [(gold.FACT, LINES - 10, 1), ("order_items", LINES - 10, 1)]
