@@ -62,3 +62,10 @@ def test_an_audit_moves_only_the_rows_near_its_faults(spark, shop, warehouse):
     audit = audit_layers(warehouse, calendar).where("NOT passed").select("table_name", "stored_rows", "changed_rows")
     assert full_shuffles(audit) == 0
     assert tuples(audit) == [(gold.FACT, LINES - 10, 1), ("order_items", LINES - 10, 1)]
+
+
+def test_a_merge_copies_the_other_lines_of_its_ranges_without_a_shuffle(spark, shop):
+    with full_shuffles_of_writes() as shuffles:
+        lines = incremental.silver_merge_order_items(spark, shop, cuts=[LATE])
+    assert sum(shuffles) == 1
+    assert tuples(lines.groupBy("qty", "first_batch").count()) == [(1, 1, LINES - 11), (5, 1, 1)]
