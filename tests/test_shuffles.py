@@ -69,3 +69,14 @@ def test_a_merge_copies_the_other_lines_of_its_ranges_without_a_shuffle(spark, s
         lines = incremental.silver_merge_order_items(spark, shop, cuts=[LATE])
     assert sum(shuffles) == 1
     assert tuples(lines.groupBy("qty", "first_batch").count()) == [(1, 1, LINES - 11), (5, 1, 1)]
+
+
+def test_candidates_are_scored_in_as_many_tasks_as_their_number_needs(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 1000)
+    popularity = spark.range(40).selectExpr("id AS product_id", "id AS rank", "1 / (id + 2) AS reach")
+    rules = spark.range(1).selectExpr("id AS product_id", "39L AS implied_id", "0.5D AS confidence")
+    warehouse.replace(recommendations.POPULARITY, popularity)
+    warehouse.replace(recommendations.RULES, rules)
+    offers = recommendations.recommend(warehouse, spark.range(1000).selectExpr("id AS customer_id", "0L AS product_id"))
+    tasks = [node.numPartitions() for node in plan_nodes(offers) if node.nodeName() == "Exchange"]
+    assert max(tasks) == 14

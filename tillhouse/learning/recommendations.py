@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import basket_members
+from tillhouse.feeds import STAR_FEEDS
 from tillhouse.functions.money import ratio
 from tillhouse.operators.checks import value_counts
 from tillhouse.operators.frames import stack
@@ -31,6 +32,9 @@ POPULARITY = "model_product_popularity"
 
 _RANKS_PER_ROW = 1000
 
+# Candidates are made from far fewer rows, so Spark can't size their tasks by the bytes that these read.
+CANDIDATES_PER_TASK = 500_000
+
 # Every customer asks for the first ranks, so this many are broadcast. Only those who own as many products need more.
 COMMON_RANKS = 10_000
 
@@ -64,7 +68,7 @@ def fit_recommender(warehouse: Warehouse, lines: DataFrame, min_baskets: int = 3
 def recommend(warehouse: Warehouse, lines: DataFrame, top: int = 10, common_ranks: int = COMMON_RANKS) -> DataFrame:
     """For each customer in ``lines``, the stored model's best products among those they haven't bought there."""
     popularity = warehouse.read(POPULARITY)
-    bought = lines.select("customer_id", "product_id").distinct()
+    bought = materialize(lines.select("customer_id", "product_id").distinct(), "bought")
     owned = value_counts(bought, "customer_id", "owned")
 
     reaches = popularity.select(F.col("product_id").alias("implied_id"), "reach")
@@ -73,11 +77,13 @@ def recommend(warehouse: Warehouse, lines: DataFrame, top: int = 10, common_rank
     implied = lookup(lookup(bought, owned, "customer_id"), rules, "product_id")
     implied = implied.select("customer_id", F.col("implied_id").alias("product_id"), "reach", pull)
 
-    asked, common = _leading_ranks(owned, top), F.col("rank") < common_ranks
+    tasks = _candidate_count(owned, implied, top) // CANDIDATES_PER_TASK + 1
+    asked, common = _leading_ranks(owned, top, tasks), F.col("rank") < common_ranks
     usual = asked.join(F.broadcast(popularity.where(common)), "rank")
     rare = lookup(asked.where(~common), popularity.where(~common), "rank")
     candidates = (
         stack([implied, usual, rare, bought.withColumn("has_it", F.lit(True))], fill=True)
+        .repartition(tasks, "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg((F.zeroifnull(F.sum("pull")) + F.max("reach")).alias("score"), F.count("has_it").alias("has_it"))
         .where(F.col("has_it") == 0)
@@ -90,7 +96,13 @@ def recommend(warehouse: Warehouse, lines: DataFrame, top: int = 10, common_rank
     return ranked.where(F.col("position") <= top)
 
 
-def _leading_ranks(owned: DataFrame, top: int) -> DataFrame:
+def _candidate_count(owned: DataFrame, implied: DataFrame, top: int) -> int:
+    """The most rows that are scored: each customer's own products, their leading ranks, and what rules imply."""
+    sizes = owned.select((2 * F.col("owned") + top).alias("rows")).union(implied.select(F.lit(1)))
+    return sizes.agg(F.zeroifnull(F.sum("rows"))).first()[0]
+
+
+def _leading_ranks(owned: DataFrame, top: int, tasks: int) -> DataFrame:
     """For each customer, enough popularity ranks to hold ``top`` products that they don't own.
 
     The ranks are listed in pieces, so a customer who owns most of the catalogue needs no huge array.
@@ -98,7 +110,7 @@ def _leading_ranks(owned: DataFrame, top: int) -> DataFrame:
     last = F.col("owned") + top - 1
     pieces = owned.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last))
-    return pieces.repartition("customer_id", "first").select("customer_id", F.explode(ranks).alias("rank"))
+    return pieces.repartition(tasks, "customer_id", "first").select("customer_id", F.explode(ranks).alias("rank"))
 
 
 def product_recommendations(
@@ -111,7 +123,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Learn from a period's sales, store the model under ``target``, and recommend to everyone who bought then."""
     warehouse = Warehouse(spark, target)
-    lines = open_shop(spark, source).fact().where(F.col("order_date").between(start, end))
+    lines = open_shop(spark, source, in_place=STAR_FEEDS).fact().where(F.col("order_date").between(start, end))
     lines = materialize(lines.select("customer_id", "order_id", "product_id"), "purchases")
     fit_recommender(warehouse, lines)
     return recommend(warehouse, lines, top)
