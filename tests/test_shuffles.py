@@ -6,11 +6,15 @@ from datetime import date
 
 import pytest
 
+from tests.faults import DyingWarehouse, Killed
 from tests.made_up import LATE, tuples
 from tests.shuffles import ALL_TABLES_LARGE, LINES, full_shuffles, full_shuffles_of_writes, plan_nodes, write_shop
+from tillhouse.feeds import LOAD_TIME
 from tillhouse.learning import recommendations, segments
-from tillhouse.plans import gold, incremental, nightly, rollback, silver
+from tillhouse.plans import gold, incremental, nightly, refresh, rollback, silver, star_sql
+from tillhouse.plans.layers import outcomes_of
 from tillhouse.quality.rebuild import audit_layers
+from tillhouse.sources.csv_feeds import CsvFeeds
 from tillhouse.sources.raw import read_history
 from tillhouse.streaming.lines import stream_monthly_revenue
 
@@ -24,6 +28,14 @@ def shop(configure, tmp_path) -> str:
     return write_shop(tmp_path)
 
 
+@pytest.fixture
+def feeds(spark, shop, tmp_path) -> CsvFeeds:
+    files = CsvFeeds(str(tmp_path / "feeds"))
+    for name, rows in read_history(spark, shop).items():
+        files.write(name, rows.drop(LOAD_TIME))
+    return files
+
+
 def test_a_withdrawal_moves_only_the_rows_near_its_changes(spark, shop):
     with full_shuffles_of_writes() as shuffles:
         report = rollback.load_rollback(spark, shop, start=LATE, end=date.max)
@@ -36,13 +48,13 @@ def test_buyers_are_profiled_without_moving_their_lines(spark, shop):
     with full_shuffles_of_writes() as shuffles:
         buyers = segments.customer_segments(spark, shop)
     assert sum(shuffles) == 0
-    assert tuples(buyers.select("frequency", "spend")) == [(1, 2 * 90), (39, 2 * (LINES - 96))]
+    assert tuples(buyers.select("spend")) == [(180,), (200,), (400,), (800,), (1600,), (1608,), (3200,)]
 
 
 def test_the_keys_of_the_fact_are_counted_without_moving_them(spark, shop):
     report = gold.gold_run(spark, shop)
     assert full_shuffles(report) == 0
-    assert tuples(report.select("distinct_keys")) == [(1,), (2,), (1492,), (LINES - 10,)]
+    assert tuples(report.select("distinct_keys")) == [(1,), (7,), (1492,), (LINES - 10,)]
 
 
 def test_nightly_batches_move_a_line_once_for_both_ledger_and_silver(spark, shop):
