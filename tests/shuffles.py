@@ -20,10 +20,12 @@ def write_shop(folder: Path) -> str:
     lines = [(key, key * 40 // LINES, 2 if key < 10 else 1, 1, 2.0, EARLY) for key in range(LINES)]
     return write_source(
         folder,
-        customers=[(1, "Ava", None, EARLY), (2, "Bel", None, EARLY)],
+        customers=[(key, "Ava", None, EARLY) for key in range(7)],
         products=[(1, 1, 1, 2.0, EARLY), (2, 1, 1, 2.0, EARLY), (2, 1, 1, 0.0, LATE)],
-        orders=[(key, 1 if key else 2, 1, f"2023-0{1 + key // 20}-05", None, EARLY) for key in range(40)],
+        orders=[(key, key.bit_length(), 1, f"2023-0{1 + key // 20}-05", None, EARLY) for key in range(40)],
         order_items=[*lines, (LINES - 1, 39, 1, 5, 2.0, LATE)],
+        payments=[(1, 1, 200.0, EARLY)],
+        shipments=[(1, 1, "late", EARLY)],
         returns=[(1, 500, 1.0, EARLY)],
     )
 

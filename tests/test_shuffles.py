@@ -92,3 +92,12 @@ def test_candidates_are_scored_in_as_many_tasks_as_their_number_needs(spark, war
     offers = recommendations.recommend(warehouse, spark.range(1000).selectExpr("id AS customer_id", "0L AS product_id"))
     tasks = [node.numPartitions() for node in plan_nodes(offers) if node.nodeName() == "Exchange"]
     assert max(tasks) == 14
+
+
+def test_a_resumed_refresh_moves_lines_only_into_the_fact(spark, feeds, warehouse):
+    with pytest.raises(Killed):
+        refresh.full_refresh(spark, feeds, DyingWarehouse(warehouse, "silver_order_items"))
+    with full_shuffles_of_writes() as shuffles:
+        refresh.full_refresh(spark, feeds, warehouse, resume=True)
+    assert sum(shuffles) == TO_BUILD_THE_FACT
+    assert warehouse.read(gold.FACT).count() == LINES
