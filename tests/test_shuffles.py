@@ -101,3 +101,10 @@ def test_a_resumed_refresh_moves_lines_only_into_the_fact(spark, feeds, warehous
         refresh.full_refresh(spark, feeds, warehouse, resume=True)
     assert sum(shuffles) == TO_BUILD_THE_FACT
     assert warehouse.read(gold.FACT).count() == LINES
+
+
+def test_storing_the_star_for_a_question_moves_lines_only_into_the_fact(spark, shop):
+    with full_shuffles_of_writes() as shuffles:
+        answer = star_sql.sql_over_star(spark, shop)
+    assert sum(shuffles) == TO_BUILD_THE_FACT
+    assert tuples(answer.select("day_name", "line_count")) == [("Sunday", LINES // 2), ("Thursday", LINES // 2 - 10)]
