@@ -103,6 +103,13 @@ def test_a_resumed_refresh_moves_lines_only_into_the_fact(spark, feeds, warehous
     assert warehouse.read(gold.FACT).count() == LINES
 
 
+def test_a_full_refresh_moves_lines_only_into_the_fact(spark, feeds, warehouse):
+    with full_shuffles_of_writes() as shuffles:
+        refresh.full_refresh(spark, feeds, warehouse)
+    assert sum(shuffles) == TO_BUILD_THE_FACT
+    assert tuples(warehouse.read(gold.FACT).groupBy("qty").count()) == [(1, LINES - 1), (5, 1)]
+
+
 def test_storing_the_star_for_a_question_moves_lines_only_into_the_fact(spark, shop):
     with full_shuffles_of_writes() as shuffles:
         answer = star_sql.sql_over_star(spark, shop)
