@@ -94,6 +94,13 @@ def test_candidates_are_scored_in_as_many_tasks_as_their_number_needs(spark, war
     assert max(tasks) == 14
 
 
+def test_live_revenue_moves_a_line_only_to_its_order_and_its_product(spark, shop):
+    with full_shuffles_of_writes() as shuffles:
+        totals = stream_monthly_revenue(spark, shop)
+    assert sum(shuffles) == 2
+    assert tuples(totals.select("order_month", "units")) == [("2023-01", LINES // 2 - 10), ("2023-02", LINES // 2 + 4)]
+
+
 def test_a_resumed_refresh_moves_lines_only_into_the_fact(spark, feeds, warehouse):
     with pytest.raises(Killed):
         refresh.full_refresh(spark, feeds, DyingWarehouse(warehouse, "silver_order_items"))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.feeds import LOAD_TIME, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.functions.dates import month_key
 from tillhouse.functions.money import MONEY, line_total, sum_money, to_money
-from tillhouse.operators.cleanse import any_of, latest, passes_rules, value_faults
+from tillhouse.operators.cleanse import any_of, latest_in_place, passes_rules, value_faults
 from tillhouse.operators.frames import named, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import each_day
@@ -47,9 +47,9 @@ def track_revenue(warehouse: Warehouse, lines: DataFrame, clean_tables: TableSto
             bookings = stack(stored)
         else:
             contenders = stack([batch.withColumn("booked", F.lit(None).cast(_BOOKING)), *stored], fill=True)
-            winners = latest(contenders, ORDER_ITEMS, F.max("booked").alias("before"))
+            winners = latest_in_place(contenders, ORDER_ITEMS, before=(F.max("booked"), F.col("booked")))
             winners = winners.select(*batch.columns, F.col("before").alias("undone"))
-            bookings = materialize(_book(winners, clean_tables), "bookings")
+            bookings = materialize(_book(winners, clean_tables), "bookings", compact=True)
             upsert(warehouse, BOOKED_LINES, keys, bookings, {BATCH_ID: batch_id})
         entries = [_entries(bookings, "booked", 1), _entries(bookings, "undone", -1)]
         if warehouse.exists(LIVE_REVENUE):
