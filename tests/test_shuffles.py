@@ -101,6 +101,14 @@ def test_live_revenue_moves_a_line_only_to_its_order_and_its_product(spark, shop
     assert tuples(totals.select("order_month", "units")) == [("2023-01", LINES // 2 - 10), ("2023-02", LINES // 2 + 4)]
 
 
+def test_silver_is_built_and_counted_without_moving_its_lines(spark, shop):
+    with full_shuffles_of_writes() as shuffles:
+        log = silver.silver_cleaning_log(spark, shop, earlier_runs=[])
+    assert sum(shuffles) == 0
+    counts = log.where("table_name = 'order_items'").select("rows_before", "rows_after")
+    assert tuples(counts) == [(LINES, LINES - 10), (LINES, LINES), (LINES + 1, LINES)]
+
+
 def test_a_resumed_refresh_moves_lines_only_into_the_fact(spark, feeds, warehouse):
     with pytest.raises(Killed):
         refresh.full_refresh(spark, feeds, DyingWarehouse(warehouse, "silver_order_items"))
