@@ -130,3 +130,12 @@ def test_storing_the_star_for_a_question_moves_lines_only_into_the_fact(spark, s
         answer = star_sql.sql_over_star(spark, shop)
     assert sum(shuffles) == TO_BUILD_THE_FACT
     assert tuples(answer.select("day_name", "line_count")) == [("Sunday", LINES // 2), ("Thursday", LINES // 2 - 10)]
+
+
+def test_a_run_with_a_failed_table_cleans_the_others_in_place(spark, shop, warehouse):
+    history = read_history(spark, shop)
+    del history["payments"]
+    with full_shuffles_of_writes() as shuffles:
+        outcomes = outcomes_of(silver.build_silver, warehouse, history)
+    assert sum(shuffles) == 0
+    assert [outcome.actual_rows for outcome in outcomes] == [7, 1, 40, LINES - 10, None, 1, 1]
