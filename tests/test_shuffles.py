@@ -109,6 +109,19 @@ def test_silver_is_built_and_counted_without_moving_its_lines(spark, shop):
     assert tuples(counts) == [(LINES, LINES - 10), (LINES, LINES), (LINES + 1, LINES)]
 
 
+def test_the_flat_table_is_counted_without_joining_sound_dimensions(spark, shop, monkeypatch):
+    frames, shuffles = type(spark.range(0)), []
+    count = frames.count
+
+    def watched(rows):
+        shuffles.append(full_shuffles(rows.groupBy().count()))
+        return count(rows)
+
+    monkeypatch.setattr(frames, "count", watched)
+    assert gold.sales_reporting_table(spark, shop).count() == LINES - 10
+    assert sum(shuffles) == 0
+
+
 def test_a_resumed_refresh_moves_lines_only_into_the_fact(spark, feeds, warehouse):
     with pytest.raises(Killed):
         refresh.full_refresh(spark, feeds, DyingWarehouse(warehouse, "silver_order_items"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType
 
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STAR_FEEDS
 from tillhouse.operators import star
-from tillhouse.operators.checks import DataQualityError, require_join_keeps_rows, require_unique
+from tillhouse.operators.checks import DataQualityError, require_join_keeps_rows, require_unique, uniqueness_report
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.key_sets import key_bit
 from tillhouse.plans.layers import Outcome, Step, money_total, run_layer, run_report
@@ -90,10 +90,18 @@ def publish_sales(store: TableStore) -> int:
     Every fact row gets the attributes of its product, customer and day; nulls where a dimension lacks them.
     """
     rows = fact = store.read(FACT)
-    rows = lookup(rows, store.read("dim_products").withColumnRenamed("price", "list_price"), "product_id", "left")
-    rows = lookup(rows, store.read("dim_customers"), "customer_id", "left")
-    rows = lookup(rows, store.read("dim_date").withColumnRenamed("date", "order_date"), "order_date", "left")
-    expected, actual = fact.count(), rows.count()
+    dimensions = {
+        "product_id": store.read("dim_products").withColumnRenamed("price", "list_price"),
+        "customer_id": store.read("dim_customers"),
+        "order_date": store.read("dim_date").withColumnRenamed("date", "order_date"),
+    }
+    # Only a dimension whose key repeats can change the count, so the others needn't be joined twice.
+    counted = fact
+    for key, dimension in dimensions.items():
+        rows = lookup(rows, dimension, key, "left")
+        if not uniqueness_report(dimension, key).first().passed:
+            counted = lookup(counted, dimension, key, "left")
+    expected, actual = fact.count(), counted.count()
     if actual != expected:
         message = f"the dimensions turn {expected} fact rows into {actual}"
         raise DataQualityError("row_count", message, expected_rows=expected, actual_rows=actual)
