@@ -152,3 +152,10 @@ def test_a_run_with_a_failed_table_cleans_the_others_in_place(spark, shop, wareh
         outcomes = outcomes_of(silver.build_silver, warehouse, history)
     assert sum(shuffles) == 0
     assert [outcome.actual_rows for outcome in outcomes] == [7, 1, 40, LINES - 10, None, 1, 1]
+
+
+def test_a_silver_run_and_its_report_move_no_lines(spark, shop):
+    with full_shuffles_of_writes() as shuffles:
+        report = silver.silver_run(spark, shop)
+    assert sum(shuffles) + full_shuffles(report) == 0
+    assert (LINES + 1, LINES - 10) in tuples(report.select("rows_in", "row_count"))
