@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.faults import DyingWarehouse, Killed
-from tests.made_up import LATE, tuples
+from tests.made_up import EARLY, LATE, tuples
 from tests.shuffles import ALL_TABLES_LARGE, LINES, full_shuffles, full_shuffles_of_writes, plan_nodes, write_shop
 from tillhouse.feeds import LOAD_TIME
 from tillhouse.learning import recommendations, segments
@@ -83,6 +83,13 @@ def test_a_merge_copies_the_other_lines_of_its_ranges_without_a_shuffle(spark, s
     assert tuples(lines.groupBy("qty", "first_batch").count()) == [(1, 1, LINES - 11), (5, 1, 1)]
 
 
+def test_a_later_batch_finds_its_stored_rows_without_moving_its_keys(spark, shop):
+    with full_shuffles_of_writes() as shuffles:
+        lines = incremental.silver_merge_order_items(spark, shop, cuts=[EARLY])
+    assert sum(shuffles) == 1
+    assert tuples(lines.groupBy("qty", "first_batch").count()) == [(1, 2, LINES - 11), (5, 2, 1)]
+
+
 def test_candidates_are_scored_in_as_many_tasks_as_their_number_needs(spark, warehouse, monkeypatch):
     monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 1000)
     popularity = spark.range(40).selectExpr("id AS product_id", "id AS rank", "1 / (id + 2) AS reach")
