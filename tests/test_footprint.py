@@ -3,6 +3,20 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
+
+from tests.faults import DyingWarehouse, Killed
+from tests.made_up import EARLY, LATE, frame, tuples, write_feeds
+from tillhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
+from tillhouse.plans.bronze import build_bronze
+from tillhouse.plans.cleaning_log import CLEANING_LOG, CleaningCounts
+from tillhouse.plans.refresh import full_refresh
+from tillhouse.plans.silver import build_silver
+from tillhouse.sources.csv_feeds import CsvFeeds
+
+
+def silver_writes(folder, feeds):
+    return [len(list(folder.glob(f"warehouse/silver_{feed.name}/0*"))) for feed in feeds]
 
 
 def test_foreign_keys_are_stored_as_differences(spark, warehouse, tmp_path):
@@ -11,3 +25,30 @@ def test_foreign_keys_are_stored_as_differences(spark, warehouse, tmp_path):
     columns = pq.read_metadata(file).row_group(0)
     assert columns.column(0).total_compressed_size < 3000
     assert "DELTA_BINARY_PACKED" in columns.column(0).encodings and "RLE_DICTIONARY" in columns.column(1).encodings
+
+
+def test_a_resumed_refresh_writes_only_unfinished_silver_tables_but_logs_all(spark, warehouse, tmp_path, monkeypatch):
+    feeds = write_feeds(tmp_path / "feeds")
+    with monkeypatch.context() as dying, pytest.raises(Killed):
+        # A process that is killed has no time to log its counts.
+        dying.setattr(CleaningCounts, "record", lambda *_: None)
+        full_refresh(spark, feeds, DyingWarehouse(warehouse, "silver_order_items"))
+    outcomes = full_refresh(spark, feeds, warehouse.root, resume=True)
+    assert silver_writes(tmp_path, FEEDS.values()) == [1, 1, 1, 2, 1, 1, 1]
+    assert [each.actual_rows for each in outcomes] == [warehouse.read(each.stored_name).count() for each in outcomes]
+
+    build_silver(warehouse)
+    resumed, rebuilt = (warehouse.read(CLEANING_LOG).where(f"run_id = {run}") for run in (1, 2))
+    assert resumed.count() == 13
+    assert tuples(resumed.drop("run_id", "logged_at")) == tuples(rebuilt.drop("run_id", "logged_at"))
+
+
+def test_a_silver_table_is_not_kept_once_its_input_a_parent_or_an_option_has_changed(spark, warehouse, tmp_path):
+    feeds = [CUSTOMERS, PRODUCTS, ORDERS]
+    build_bronze(warehouse, CsvFeeds(write_feeds(tmp_path / "feeds")), EARLY, feeds)
+    build_silver(warehouse, feeds=feeds)
+    warehouse.append("bronze_customers", frame(spark, CUSTOMERS.schema, (1, "Ava", None, LATE)))
+    build_silver(warehouse, feeds=feeds, resume=True)
+    assert silver_writes(tmp_path, feeds) == [2, 1, 2]
+    build_silver(warehouse, feeds=[PRODUCTS], quarantine=True, resume=True)
+    assert silver_writes(tmp_path, feeds) == [2, 2, 2] and warehouse.exists("quarantine_products")

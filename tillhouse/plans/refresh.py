@@ -41,16 +41,17 @@ def full_refresh(
         target: the root of a warehouse, or any other table store.
         load_time: stamped on all bronze rows; by default the current time in UTC.
         resume: if the last run is unfinished, and no other load time is given, go on from its first
-            unfinished layer instead of starting over.
+            unfinished layer instead of starting over. A warehouse also keeps the silver tables that it finished.
         strict, quarantine: see ``build_silver``.
         calendar: first and last day of the date dimension.
     """
     files = source if isinstance(source, CsvFeeds) else CsvFeeds(source)
     store = Warehouse(spark, target) if isinstance(target, str) else target
     attempt = _begin(store, load_time, resume)
+    cleaning = {"strict": strict, "quarantine": quarantine, "run_id": attempt.run_id, "resume": attempt.number > 1}
     jobs = {
         "bronze": partial(build_bronze, store, files, attempt.load_time),
-        "silver": partial(build_silver, store, strict=strict, quarantine=quarantine, run_id=attempt.run_id),
+        "silver": partial(build_silver, store, **cleaning),
         "gold": partial(build_gold, store, calendar),
     }
     outcomes: list[Outcome] = []
