@@ -52,3 +52,13 @@ def test_a_silver_table_is_not_kept_once_its_input_a_parent_or_an_option_has_cha
     assert silver_writes(tmp_path, feeds) == [2, 1, 2]
     build_silver(warehouse, feeds=[PRODUCTS], quarantine=True, resume=True)
     assert silver_writes(tmp_path, feeds) == [2, 2, 2] and warehouse.exists("quarantine_products")
+
+
+def test_an_exported_feed_is_compressed_in_files_of_bounded_size(spark, tmp_path):
+    rows = spark.range(10**10, 10**10 + 500_001, 1, 1).selectExpr("string(id) AS shipment_id", "'late' AS status")
+    files = CsvFeeds(str(tmp_path), multi_line=["shipments"])
+    files.write("shipments", rows)
+    sizes = [file.stat().st_size for file in tmp_path.glob("shipments.csv/part-*")]
+    assert len(sizes) == 2 and sum(sizes) < 500_001 * len("10000000000,late") / 3
+    read = files.read(spark, "shipments")
+    assert read.count() == 500_001 and rows.exceptAll(read).isEmpty()

@@ -13,6 +13,9 @@ from tillhouse.sources.files import Folder
 # Quotes inside a field are doubled, and spaces around a value belong to it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A gzip file can't be split between tasks, so none may grow large.
+_EXPORT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 500_000}
+
 
 @dataclass(frozen=True)
 class CsvFeeds:
@@ -44,5 +47,5 @@ class CsvFeeds:
             return spark.range(0).select()
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Export rows as a new feed. Reading it back changes nothing except that empty text becomes null."""
-        rows.write.options(**_DIALECT).csv(f"{self.folder}/{name}.csv")
+        """Export rows as a new, gzipped feed. Reading it back changes nothing except that empty text becomes null."""
+        rows.write.options(**_DIALECT, **_EXPORT).csv(f"{self.folder}/{name}.csv")
