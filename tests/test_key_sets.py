@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table
 from tests.made_up import EARLY, frame, tuples
-from tests.shuffles import ALL_TABLES_LARGE
+from tests.shuffles import ALL_TABLES_LARGE, LINES, full_shuffles
 from tillhouse.feeds import PRODUCTS
 from tillhouse.operators import key_sets
 from tillhouse.operators.changes import near_differences
@@ -29,6 +29,14 @@ def test_a_set_holds_exactly_its_keys_and_is_broadcast_only_if_small(spark, conf
     assert_same_table(packed.flag_absent(rows, "sku", "lost"), plain.flag_absent(rows, "sku", "lost"))
 
 
+def test_rows_stay_in_place_when_only_the_bare_keys_are_small_enough_to_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(8 * 1000)})
+    rows = spark.range(LINES).toDF("sku")
+    flagged = key_sets.pack_keys(spark.range(1000)).flag_absent(rows, "sku", "lost")
+    assert full_shuffles(flagged) == 0
+    assert tuples(flagged.groupBy("lost").count()) == [(False, 1000), (True, LINES - 1000)]
+
+
 def test_a_key_keeps_one_row_however_often_it_comes(spark, configure):
     configure(ALL_TABLES_LARGE)
     copies = {key: 1 + place % 5 for place, key in enumerate([*EDGES, None, *range(1000, 1200, 7)])}
