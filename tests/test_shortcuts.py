@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from tests.made_up import INF, NAN, frame
 from tillhouse.feeds import PAYMENTS
-from tillhouse.functions import money
+from tillhouse.functions import dates, money
 from tillhouse.operators import cleanse
 
 
@@ -30,3 +31,18 @@ def test_any_double_becomes_the_money_that_a_cast_gives(spark):
     rows = rows.union(spark.range(100_000).selectExpr("id / 1000")).withColumn("cast", money.to_money(F.col("amount")))
     converted = cleanse.convert(rows, PAYMENTS)
     assert dict(converted.dtypes)["amount"] == money.MONEY and converted.where("NOT amount <=> `cast`").isEmpty()
+
+
+def test_plain_dates_are_read_without_the_pattern(spark, monkeypatch):
+    monkeypatch.setattr(dates, "_DATE_TEXT", "matches no date")
+    days = spark.range(3000).selectExpr("date_add(DATE '2019-01-01', int(id)) AS day")
+    assert days.where(dates.parse_date(F.col("day").cast("string")) == F.col("day")).count() == 3000
+
+
+def test_any_text_gives_the_date_that_the_pattern_allows(spark):
+    starts, years = ["", " ", "+", "-", "\x01", "0"], ["202", "2023", "2-23", "20 3", "2\u066023"]
+    months, days = ["", "-", "-3", "-03", "-003", "-13"], ["", "-", "-5", "-05", "-005", "-32"]
+    ends = ["", " ", "\n", "\x01", "\x7f", "\x011", "\t1", "-1", "T", "T1", "t1", " 10:30", " \n1"]
+    rows = frame(spark, "text string", *[("".join(parts),) for parts in product(starts, years, months, days, ends)])
+    allowed = F.when(F.col("text").rlike(dates._DATE_TEXT), F.col("text").try_cast("date"))
+    assert rows.where(~dates.parse_date(F.col("text")).eqNullSafe(allowed)).isEmpty()
