@@ -7,9 +7,9 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from tests.made_up import INF, NAN, frame
-from tillhouse.feeds import PAYMENTS
-from tillhouse.functions import dates, money
+from tests.made_up import INF, NAN, frame, tuples
+from tillhouse.feeds import PAYMENTS, SHIPMENTS
+from tillhouse.functions import dates, money, text
 from tillhouse.operators import cleanse
 
 
@@ -46,3 +46,15 @@ def test_any_text_gives_the_date_that_the_pattern_allows(spark):
     rows = frame(spark, "text string", *[("".join(parts),) for parts in product(starts, years, months, days, ends)])
     allowed = F.when(F.col("text").rlike(dates._DATE_TEXT), F.col("text").try_cast("date"))
     assert rows.where(~dates.parse_date(F.col("text")).eqNullSafe(allowed)).isEmpty()
+
+
+def test_statuses_that_are_spelt_right_are_not_normalised(spark, monkeypatch):
+    monkeypatch.setattr(text, "normalize", never)
+    rows = frame(spark, "status string", ("late",), ("shipped",))
+    assert tuples(cleanse.convert(rows.where(cleanse.passes_rules(SHIPMENTS)), SHIPMENTS)) == [("late",), ("shipped",)]
+
+
+def test_any_text_is_normalised_alike_whatever_words_are_expected(spark):
+    rows = frame(spark, "word string", *[(word,) for word in ["late", " late", "LATE", "late\t", "Lost", "", None]])
+    for words in ([], ["late"], ["LATE", " late"]):
+        assert rows.where(~text.normalize_word(F.col("word"), words).eqNullSafe(text.normalize("word"))).isEmpty()
